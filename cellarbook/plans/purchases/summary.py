@@ -69,7 +69,8 @@ def build_report(purchases: DataFrame, subjects: DataFrame | None = None) -> Dat
         *rolled_up_figures(), *bands, _counted("region_code").alias("regions")
     )
     band_counts = [
-        F.struct(F.lit(band).alias("name"), F.sum(f"band_{index}").alias("n")) for index, band in enumerate(PRICE_BANDS)
+        F.struct(F.lit(band).alias("name"), F.zeroifnull(F.sum(f"band_{index}")).alias("n"))
+        for index, band in enumerate(PRICE_BANDS)
     ]
     return types.groupBy(*keys).agg(
         *final_figures(),

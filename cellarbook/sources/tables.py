@@ -65,3 +65,15 @@ RECEIPT_REQUESTS = InputTable(
     "receipt_requests", "request_id BIGINT, member_id BIGINT, requested_at TIMESTAMP_NTZ, order_number STRING"
 )
 DOWNLOADS = InputTable("downloads", "file_path STRING, kind STRING, modified_at TIMESTAMP_NTZ, size_bytes BIGINT")
+
+INPUT_TABLES = (
+    PURCHASES,
+    EXPORT_FILES,
+    TYPE_LABELS,
+    SAVED_VIEWS,
+    MEMBER_REQUESTS,
+    CRAWLED_PAGES,
+    ORDER_RECORDS,
+    RECEIPT_REQUESTS,
+    DOWNLOADS,
+)
