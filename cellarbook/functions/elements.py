@@ -7,6 +7,7 @@ shop's pages: callers select from the list with Spark's array functions.
 import html
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -44,8 +45,8 @@ _ELEMENTS = pa.list_(
     )
 )
 
-# The last alternative swallows a tag that the end of the page has cut off.
-_TOKEN = re.compile(f"({TEXT})|{HIDDEN}|<(/?)({TAG_NAME})({ATTRIBUTES})>|.++", re.ASCII | re.DOTALL | re.IGNORECASE)
+# Any text, and the markup that ends it. The last alternative swallows a tag that the page's end has cut off.
+_TOKEN = re.compile(f"(?ais)({TEXT})?+(?:{HIDDEN}|<(/?)({TAG_NAME})({ATTRIBUTES})>|.*+)")
 _ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){ATTRIBUTE_VALUE}", re.ASCII)
 
 # HTML's elements that have no content, and the start tags that end an element left open.
@@ -129,27 +130,29 @@ def _read_tree(page: str) -> tuple[list[_Node], list[str]]:
     nodes: list[_Node] = []
     texts: list[str] = []
     open_nodes = [_Node(0, 0, "", "", 0)]
+    open_counts: defaultdict[str, int] = defaultdict(int)
 
     def close_innermost() -> str:
         node = open_nodes.pop()
         node.text_end, node.last_descendant = len(texts), len(nodes)
+        open_counts[node.tag] -= 1
         return node.tag
 
     for text, is_end_tag, tag, attributes in _TOKEN.findall(page):
-        tag = tag.lower()
         if text:
             texts.append(html.unescape(text))
             if open_nodes[-1].own_text is None:
                 open_nodes[-1].own_text = texts[-1]
-        elif is_end_tag:
-            if open_nodes[-1].tag == tag or any(node.tag == tag for node in open_nodes):
-                while close_innermost() != tag:
-                    pass
+        tag = tag.lower()
+        if is_end_tag:
+            while open_counts[tag] and close_innermost() != tag:
+                pass
         elif tag:
             while tag in _ENDED_BY.get(open_nodes[-1].tag, ()):
                 close_innermost()
             nodes.append(_Node(len(nodes) + 1, open_nodes[-1].position, tag, attributes, len(texts)))
             open_nodes.append(nodes[-1])
+            open_counts[tag] += 1
             if tag in _VOID_TAGS:
                 close_innermost()
     return nodes, texts

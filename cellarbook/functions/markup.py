@@ -73,7 +73,7 @@ def visible_lines(page: Column) -> Column:
 
 def decode_value(value: str) -> str:
     """Decode as browsers do in attributes, where the ``&copy`` of ``?a=1&copy=2`` is no entity."""
-    return _REFERENCE.sub(_decode_reference, value)
+    return _REFERENCE.sub(_decode_reference, value) if "&" in value else value
 
 
 def _decode_reference(reference: re.Match) -> str:

@@ -5,23 +5,26 @@ pounds, so totals don't depend on partitioning or arrival order. Unlike a DECIMA
 readable price, however large or finely divided, and keeps the aggregation on primitive values.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellarbook.functions.text import matches_whole
 
-_DECIMAL_NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
+# Of text in these characters, the cast to DOUBLE reads decimal numbers and nothing else.
+_NUMBER_CHARACTERS = "[-+0-9.eE ]++"
 _DISPLAYED_AMOUNT = r"-?£[0-9]{1,12}(?:\.[0-9]{2})?"
 
 # The price bands, each with its highest price in pounds. The first starts just above zero.
-PRICE_BANDS = {"Under £10": 10.0, "£10-20": 20.0, "£20-50": 50.0, "£50-100": 100.0, "Over £100": float("inf")}
+PRICE_BANDS = {"Under £10": 10.0, "£10-20": 20.0, "£20-50": 50.0, "£50-100": 100.0, "Over £100": math.inf}
 
 
 def parse_price(text: Column) -> Column:
     """Read a finite decimal number. ``£9``, ``1,200``, ``NaN`` and the like become null."""
-    number = F.when(matches_whole(text, _DECIMAL_NUMBER), text).cast("double")
-    # The difference is NaN where the number overflowed to infinity, and otherwise 0.
-    return F.nanvl(number + (number - number), F.lit(None))
+    number = F.when(matches_whole(text, _NUMBER_CHARACTERS), text).try_cast("double")
+    # The remainder is the number itself, or NaN if that overflowed. Adding zero drops the sign of ``-0``.
+    return F.nanvl(number % math.inf + 0.0, F.lit(None))
 
 
 def parse_display_total(text: Column) -> Column:
@@ -45,14 +48,9 @@ def pence(price: Column) -> Column:
     return F.when(whole / 100 == price, whole).otherwise(scaled)
 
 
-def sum_in_pounds(amount_in_pence: Column | str) -> Column:
-    """Aggregate: the total in pounds, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(amount_in_pence), F.lit(0.0)) / 100
-
-
 def total_price(price: Column) -> Column:
     """Aggregate: the sum of the prices, 0 if there are none."""
-    return sum_in_pounds(pence(price))
+    return F.zeroifnull(F.sum(pence(price))) / 100
 
 
 def mean_price(price: Column) -> Column:
@@ -60,6 +58,26 @@ def mean_price(price: Column) -> Column:
     return F.try_divide(F.sum(pence(price)), F.count(price) * 100)
 
 
+def price_sums(price: str = "purchase_price") -> list[Column]:
+    """Aggregates that add up across groups: the numbers of ``purchases`` and of ``priced`` ones, and the ``pence``."""
+    return [F.count("*").alias("purchases"), F.count(price).alias("priced"), F.sum(pence(F.col(price))).alias("pence")]
+
+
+def combined_sums() -> list[Column]:
+    """Aggregates that carry ``price_sums`` over to a coarser grouping."""
+    return [F.sum(column).alias(column) for column in ("purchases", "priced", "pence")]
+
+
+def combined_total() -> Column:
+    """Aggregate over ``price_sums``: the total in pounds, 0 if nothing has a price."""
+    return F.zeroifnull(F.sum("pence")) / 100
+
+
+def combined_mean() -> Column:
+    """Aggregate over ``price_sums``: the mean price, null if nothing has one."""
+    return F.try_divide(F.sum("pence"), F.sum("priced") * 100)
+
+
 def round_to_pence(amount: Column) -> Column:
     """Round half up, after removing the binary noise that a sum of fractions of a penny can carry."""
     return F.round(F.round(amount, 9), 2)

@@ -41,8 +41,8 @@ def _print_page(lines: list[str] | None, source: str | None) -> bytes:
     objects = [
         b"<</Type/Catalog/Pages 2 0 R"
         b"/Names<</EmbeddedFiles<</Names[(page.html)<</Type/Filespec/F(page.html)/EF<</F 3 0 R>>>>]>>>>>>",
-        b"<</Type/Pages/Kids[%b]/Count %d/MediaBox[0 0 595 842]/Resources<</Font<</F1"
-        b"<</Type/Font/Subtype/Type1/BaseFont/Courier/Encoding/WinAnsiEncoding>>>>>>>>" % (sheet_references, len(sheets)),
+        b"<</Type/Pages/Kids[%b]/Count %d/MediaBox[0 0 595 842]/Resources<</Font<</F1<</Type/Font"
+        b"/Subtype/Type1/BaseFont/Courier/Encoding/WinAnsiEncoding>>>>>>>>" % (sheet_references, len(sheets)),
         _stream((source or "").encode()),
     ]
     for sheet in sheets:

@@ -73,7 +73,9 @@ SUBJECTS: dict[str, list[Job]] = {
         charts.dashboard_selection,
         detail.dashboard_detail_rows,
         detail.purchase_detail_page,
+        startup.member_dashboard_startup,
         requests.member_request_totals,
+        requests.member_request_charts,
         requests.member_request_pages,
         summaries.dashboard_cube,
         summaries.approx_view_reach,
@@ -89,6 +91,7 @@ SUBJECTS: dict[str, list[Job]] = {
         links.history_link_counts,
         links.order_product_links,
         coverage.crawl_backlog,
+        coverage.product_page_coverage,
         coverage.crawl_link_depth,
     ],
     "Orders": [

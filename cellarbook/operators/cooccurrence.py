@@ -1,87 +1,131 @@
 """Exact counts of the item pairs that share several baskets, for baskets of any size.
 
-An item in a small basket has a bounded number of partners. Large baskets are tamed in two ways:
+The counts are the product of the sparse basket-by-item matrix with itself. It is computed in stripes, much
+as in Li et al., "PFP: Parallel FP-Growth for Query Recommendation" (2008): items are dealt into stripes of
+bounded load, and a basket travels once to each stripe that it has an item of. A task counts its items'
+partners in NumPy and returns only the frequent ones, so the pairs within a basket never become rows.
 
-* Prefix filtering. A pair that shares ``n`` baskets still shares one after each item has withheld its
-  ``n - 1`` largest. Withheld entries form no pairs; they are only looked up for the pairs found without
-  them. A giant basket therefore costs no more than its size.
-* Tiling. What remains of a large basket is cut into tiles, and a task sees two tiles at a time.
+* An item whose load exceeds a stripe's is counted by its partners' stripes. Pairs of two such items are
+  counted per share of the baskets and added up afterwards.
+* A pair that shares ``n`` baskets still shares one without the ``n - 1`` largest. Those giants are never
+  gathered and never travel. Each is just a bit that its items carry, so it costs no more than its size.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import salted_join
-from cellarbook.operators.ranking import top_per_group
+from cellarbook.operators.joins import lookup
 from cellarbook.operators.sizing import shuffle_partitions
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import checkpoint, stage
+
+# Tasks get this module's functions with the job, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# An item's load is the total size of its baskets. A stripe of this load takes about 200 MB to count.
+STRIPE_LOAD = 8_000_000
 
-TILE_SIZE = 256
+# The giants' bits fit in a signed byte.
+_MAX_GIANTS = 7
 
+# Two item ids, and the numbers of ordinary and of giant baskets that they share.
+_STRIPE_COUNTS = "one LONG, other LONG, ordinary LONG, giants LONG"
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Rows of ``item_a`` < ``item_b`` with the number of ``baskets`` they share, if at least ``min_baskets``.
 
-    ``entries`` holds distinct rows of ``basket`` and ``item``. It is read several times, so it should be
-    a stored result.
+def frequent_pairs(entries: DataFrame, min_baskets: int, stripe_load: int = STRIPE_LOAD) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
+
+    ``baskets`` is the number they share; ``baskets_a`` and ``baskets_b`` are each item's own. ``entries``
+    has ``basket`` and ``item``, and may repeat rows. It is read twice, so it should be a stored result.
     """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    large = checkpoint(sizes.where(F.col("size") > tile_size))
-    if large.isEmpty():
-        pairs = _count_pairs(entries.withColumn("tiles", F.lit(1)))
-    else:
-        sized = checkpoint(salted_join(entries, large, ["basket"], spread_by=["item"], how="left"))
-        pairs = _count_with_prefix_filter(sized, min_baskets, tile_size)
-    return pairs.where(F.col("baskets") >= min_baskets)
-
-
-def _count_with_prefix_filter(entries: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
-    """``entries`` carries the ``size`` of large baskets, and null for the others."""
-    in_large = entries.where(F.col("size").isNotNull())
-    largest_first = [F.desc("size"), "basket"]
-    withheld = checkpoint(top_per_group(in_large, ["item"], largest_first, min_baskets - 1).select("item", "basket"))
-    remaining = in_large.join(withheld, ["item", "basket"], "left_anti").unionByName(entries.where(F.isnull("size")))
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    candidates = checkpoint(_count_pairs(remaining.withColumn("tiles", tiles)))
-
-    # Each candidate asks, for every basket that one of its items withheld, whether the other is in it.
-    ends = candidates.select("item_a", "item_b", F.explode(F.array("item_a", "item_b")).alias("item"))
-    other_item = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    confirmed = (
-        salted_join(ends, withheld, ["item"], spread_by=["item_a", "item_b"])
-        .withColumn("item", other_item)
-        .join(in_large, ["item", "basket"], "left_semi")
-        .select("item_a", "item_b", "basket")
-        .distinct()
-        .select("item_a", "item_b", F.lit(1).alias("baskets"))
+    if min_baskets < 1:
+        raise ValueError("min_baskets must be at least 1")
+    contents = _distinct_contents(entries, giants=min(min_baskets - 1, _MAX_GIANTS))
+    items = stage(
+        contents.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.sum("size").alias("load"), F.bit_or("giant").alias("giants"))
+        .where(F.col("baskets") >= min_baskets)
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    pairs = checkpoint(
+        _parcels(contents, items, stripe_load)
+        .groupBy("stripe")
+        .applyInArrow(lambda stripe: _count_stripe(stripe, min_baskets), _STRIPE_COUNTS)
+        .groupBy("one", "other")
+        .agg((F.sum("ordinary") + F.max("giants")).alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
     )
-    return candidates.unionByName(confirmed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
-
-
-def _count_pairs(entries: DataFrame) -> DataFrame:
-    """Count shared baskets. A basket's items are dealt into ``tiles`` tiles; every two tiles meet once."""
-    tile, other = F.col("tile"), F.col("other_tile")
-    dealt = entries.select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_tile"),
-    ).withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)})
-
-    def items_of(side: str) -> Column:
-        return F.collect_list(F.when(tile == F.col(side), F.col("item")))
-
-    # The partition count is explicit because the work grows after this shuffle, unseen by coalescing.
-    meetings = (
-        dealt.repartition(shuffle_partitions(entries), "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(items_of("low").alias("low_items"), items_of("high").alias("high_items"))
+    described = items.select("id", F.struct("item", "baskets"))
+    pairs = lookup(pairs, described.toDF("one", "this"), ["one"], spread_by=["other"])
+    pairs = lookup(pairs, described.toDF("other", "that"), ["other"], spread_by=["one"])
+    a, b = F.least("this", "that"), F.greatest("this", "that")
+    named = pairs.select(a["item"], b["item"], "baskets", a["baskets"], b["baskets"])
+    return named.toDF("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
+
+
+def _distinct_contents(entries: DataFrame, giants: int) -> DataFrame:
+    """Each basket's distinct items with its ``size``. A giant has a bit in ``giant``, and a size of 1."""
+    largest_first = [F.desc("count"), "basket"]
+    bit = F.pow(2, F.row_number().over(Window.orderBy(*largest_first)) - 1).cast("byte").alias("giant")
+    largest = entries.groupBy("basket").count().orderBy(*largest_first).limit(giants).select("basket", bit)
+    baskets = checkpoint(
+        entries.join(F.broadcast(largest), "basket", "left")
+        .fillna({"giant": 0})
+        .groupBy("basket", "giant", F.when(F.col("giant") > 0, F.col("item")).alias("kept_apart"))
+        .agg(F.collect_set("item").alias("items"))
+    )
+    sized = baskets.withColumn("size", F.size("items"))
+    return sized.select("basket", "giant", "size", F.explode("items").alias("item"))
+
+
+def _parcels(contents: DataFrame, items: DataFrame, stripe_load: int) -> DataFrame:
+    """For each basket and stripe, the ``ids`` of the stripe's ``own`` items followed by those of later stripes.
+
+    Stripes are in descending order. Overloaded items come last, in a negative stripe that the basket picks.
+    """
+    total_load = items.agg(F.sum("load")).first()[0] or 0
+    stripe_count = max(4 * shuffle_partitions(items), total_load // stripe_load + 1)
+    by_item, by_basket = (F.pmod(F.xxhash64(column), F.lit(stripe_count)) for column in ("id", "basket"))
+    stripe = F.when(F.col("load") <= stripe_load, by_item).otherwise(-1 - by_basket).alias("stripe")
+    baskets = (
+        lookup(contents.where(F.col("size") > 1), items, ["item"], spread_by=["basket"])
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list(F.struct(stripe, "id", "giants")), asc=False).alias("items"))
+        .select(F.col("items.stripe").alias("stripes"), F.col("items.id").alias("ids"), "items.giants")
     )
-    later_items = F.slice("high_items", F.col("index") + 2, F.size("high_items"))
-    partners = F.when(F.col("low") == F.col("high"), later_items).otherwise(F.col("high_items"))
-    return (
-        meetings.select("*", F.posexplode("low_items").alias("index", "item"))
-        .select("item", F.explode(partners).alias("partner"))
-        .groupBy(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
-        .agg(F.count("*").alias("baskets"))
+    start, size = F.array_position("stripes", F.col("stripe")), F.size("stripes")
+    return baskets.withColumn("stripe", F.explode(F.array_distinct(F.slice("stripes", 1, size - 1)))).select(
+        "stripe",
+        (size - F.size(F.array_remove("stripes", F.col("stripe")))).alias("own"),
+        *(F.slice(column, start, size).alias(column) for column in ("ids", "giants")),
     )
+
+
+def _count_stripe(parcels: pa.Table, min_baskets: int) -> pa.Table:
+    """Count each own item with every item after it. A negative stripe's counts are partial, so it keeps all."""
+    lists = parcels["ids"].combine_chunks()
+    encoded = lists.values.dictionary_encode()
+    ids, items = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+    giants = np.zeros(len(ids), np.int8)
+    giants[items] = parcels["giants"].combine_chunks().values
+
+    offsets, own = lists.offsets.to_numpy(), parcels["own"].to_numpy()
+    places = _runs(offsets[:-1], own)
+    partners = np.repeat(offsets[1:], own) - places - 1
+    cells = np.repeat(items[places] * len(ids), partners) + items[_runs(places + 1, partners)]
+    cells, ordinary = np.unique(cells, return_counts=True)
+
+    one, other = np.divmod(cells, len(ids))
+    shared_giants = np.bitwise_count(giants[one] & giants[other]).astype(np.int64)
+    kept = (ordinary + shared_giants >= min_baskets) | (parcels["stripe"][0].as_py() < 0)
+    columns = [ids.take(one[kept]), ids.take(other[kept]), ordinary[kept], shared_giants[kept]]
+    return pa.table(columns, ["one", "other", "ordinary", "giants"])
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs of consecutive numbers, one after the other."""
+    return np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())

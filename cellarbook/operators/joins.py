@@ -1,11 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.sizing import fits_broadcast, shuffle_partitions
+from cellarbook.operators.sizing import is_small, shuffle_partitions
+
+# At most this many keys are salted. Every other key then holds less than a thousandth of the rows.
+HOT_KEY_CANDIDATES = 1000
 
 
 def salted_join(
@@ -13,15 +17,21 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
-    Rows of one key are split by a hash of ``spread_by``, and a table row is copied once for every part
-    that asks for it, so cold keys cost no copies. Adaptive execution can't do this for a table that was
-    just aggregated on the join key, since it only splits joins between two fresh shuffles.
+    The rows of a hot key are split by a hash of ``spread_by``, and its table rows are copied to every
+    part. Other keys cost nothing extra. Adaptive execution can't do this for a table that was just
+    aggregated on the join key, since it only splits joins between two fresh shuffles.
 
-    ``rows`` is evaluated twice, so it should be a scan or a stored result. ``how`` is ``inner``, ``left``,
+    ``rows`` is read twice, so it should be a scan or a stored result. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows))))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    key = F.xxhash64(*(F.col(column).try_cast(rows.schema[column].dataType) for column in on))
+    hot = {} if is_small(rows) else _parts_of_hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, list(on), how)
+    parts_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    parts = F.when(key.isin(*hot), F.element_at(parts_by_key, key)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), parts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -29,6 +39,22 @@ def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a stored table: by broadcast if its files are small enough, else as ``salted_join`` does."""
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, spread_by=spread_by, how=how)
+
+
+def prefilter(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Drop the rows that a later join with a stored table can't match, if that is possible without a shuffle."""
+    return rows.join(F.broadcast(table.select(on)), on, "left_semi") if is_small(table) else rows
+
+
+def _parts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
+    """Into how many parts to cut each key so that none exceeds a quarter of a partition.
+
+    The shares come from a sketch, in one pass. An error in them affects the balance, never the result.
+    """
+    commonest = F.expr(f"approx_top_k(key, {HOT_KEY_CANDIDATES}, {10 * HOT_KEY_CANDIDATES})")
+    total, counts = rows.select(key.alias("key")).agg(F.count("*"), commonest).first()
+    rows_per_part = max(1, total / (4 * shuffle_partitions(rows)))
+    return {value: math.ceil(count / rows_per_part) for value, count in counts if count > rows_per_part}

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarbook.operators.joins import salted_join
+from cellarbook.operators.joins import lookup
 from cellarbook.operators.ranking import top_per_group
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.sources.scratch import checkpoint, stage
@@ -18,7 +18,8 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     drawn row stands for. Equal rows are drawn independently. Only fingerprints are shuffled; the drawn
     rows are then picked up in a second scan.
     """
-    marked = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns))
+    # The hash passes over nulls, so their places are hashed as well.
+    marked = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
     counted = checkpoint(marked.groupBy(stratum, "_fingerprint").agg(F.count("*").alias("_copies")))
     drawn = stage(_draw(counted, stratum, size, seed))
     return marked.join(broadcast_if_small(drawn), [stratum, "_fingerprint"]).drop("_fingerprint").distinct()
@@ -30,7 +31,7 @@ def _draw(counted: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
     Among ``c`` equal rows the next one comes up after a further wait of rate ``c``, then ``c - 1`` and so
     on. This yields the ``size`` earliest copies directly, however many there are.
     """
-    sizes = counted.groupBy(stratum).agg(F.sum("_copies").alias("_rows"))
+    sizes = stage(counted.groupBy(stratum).agg(F.sum("_copies").alias("_rows")))
     copies, copy_no, stratum_rows = F.col("_copies"), F.col("_copy_no"), F.col("_rows")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_fingerprint", copy_no), 12) + 0.5) / 2.0**52
     wait = -F.log(uniform) / (copies - copy_no + 1)
@@ -38,7 +39,7 @@ def _draw(counted: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
     # Rows later than this are so far behind that the chance of needing one is below 1e-30.
     generous_share = (size + 12 * math.sqrt(size) + 150) / stratum_rows
     contenders = (
-        salted_join(counted, sizes, [stratum], spread_by=["_fingerprint"])
+        lookup(counted, sizes, [stratum], spread_by=["_fingerprint"])
         .withColumn("_copy_no", F.lit(1).cast("long"))
         .where(-F.expm1(-wait) <= generous_share)
         .withColumn("_copy_no", F.explode(F.sequence(copy_no, F.least(copies, F.lit(size)))))

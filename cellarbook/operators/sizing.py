@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 << 20
+# Up to this size on disk, a table may be broadcast, and one task can take all of it.
+SMALL_TABLE_BYTES = 8 << 20
 
-# Spark's file scans don't make splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark's file scans make no splits below the first size. Less than the second isn't worth a task.
+SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_TASK_BYTES = 128 << 10
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -14,13 +16,13 @@ def size_in_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    return size_in_bytes(frame) <= BROADCAST_LIMIT_BYTES
+def is_small(frame: DataFrame) -> bool:
+    return size_in_bytes(frame) <= SMALL_TABLE_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it is within the limit. Beyond it the join is shuffled."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -28,11 +30,13 @@ def shuffle_partitions(frame: DataFrame) -> int:
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
-    """Share costly per-row work among all cores when the input is too small to give each one a split.
+    """Share costly per-row work among the cores when the input is too small to give each one a split.
 
-    Larger inputs are left as they are, so big texts are never shuffled in bulk.
+    Larger inputs are left as they are, so raw text is never shuffled in bulk.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or size_in_bytes(frame) >= cores * _SMALLEST_SPLIT_BYTES:
+    if frame.isStreaming:
         return frame
-    return frame.repartition(cores, key)
+    size, cores = size_in_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    splits = size // SMALLEST_SPLIT_BYTES + 1
+    return frame.repartition(tasks, key) if tasks > splits else frame

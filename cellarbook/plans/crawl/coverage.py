@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.shop import ORDER_PATH
+from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.paths import shortest_depths
 from cellarbook.plans.crawl.pages import anchors, history_pages, order_pages
@@ -44,6 +44,21 @@ def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
     )
 
 
+def cover_product_pages(pages: DataFrame) -> DataFrame:
+    """Each product url on the order pages, how many of them link to it, and when it was last fetched with success."""
+    linked = (
+        anchors(order_pages(pages), PRODUCT_PATH)
+        .groupBy(F.col("link_url").alias("product_url"))
+        .agg(F.count_distinct("fetch_id").alias("order_pages"))
+    )
+    fetched = (
+        pages.where(F.col("url").contains(PRODUCT_PATH) & (F.col("http_status") == 200))
+        .groupBy(F.col("url").alias("product_url"))
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    )
+    return linked.join(fetched, "product_url", "left")
+
+
 def measure_link_depths(pages: DataFrame, fetches_per_block: int = FETCHES_PER_BLOCK) -> DataFrame:
     """For every url of a run, the fewest links from the run's first history page; null if none lead there."""
     fetched = pages.select(F.col("run_id").alias("graph"), F.col("url").alias("node")).distinct()
@@ -80,6 +95,11 @@ def crawl_backlog(spark: SparkSession, data_dir: str, *, output: str | None = No
     return publish(backlog, output, "work_list")
 
 
+def product_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the product pages that orders link to, so that the crawler visits each once and not once per order."""
+    return cover_product_pages(CRAWLED_PAGES.read(spark, data_dir))
+
+
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many links from its run's first history page each fetched url lies."""
     return measure_link_depths(CRAWLED_PAGES.read(spark, data_dir))

@@ -1,45 +1,49 @@
-"""The data of the six charts, for any number of views from one scan of the purchases.
+"""The data of the six charts, for any number of filter settings from one scan of the purchases.
 
-Purchases are aggregated before they meet the views, so another view costs work on totals only. All
-charts are cut from the same stored totals and therefore always show the same selection.
+Purchases are reduced to totals before they meet the filters, so another view costs work on totals only.
+All charts are cut from the same stored totals and therefore always show the same selection.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import pence, sum_in_pounds
+from cellarbook.functions.money import combined_mean, combined_sums, combined_total, price_sums
 from cellarbook.operators.histogram import price_bins
 from cellarbook.operators.ranking import top_per_group
-from cellarbook.plans.dashboard.detail import detail_rows
-from cellarbook.plans.dashboard.filters import CELL, Selection, match_views
+from cellarbook.operators.sizing import broadcast_if_small
+from cellarbook.plans.dashboard.detail import DETAIL_COLUMNS
+from cellarbook.plans.dashboard.filters import ALL, CELL, match_filters, select_purchases
 from cellarbook.plans.purchases.cleaning import read_cleaned
 from cellarbook.plans.purchases.summary import TOP_REGIONS
 from cellarbook.sources.scratch import checkpoint
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import SAVED_VIEWS
 
+Charts = dict[str, DataFrame]
 
-def build_charts(purchases: DataFrame, views: DataFrame) -> dict[str, DataFrame]:
-    """Each chart's data as a typed DataFrame with a ``view_id``. A view that selects nothing has no rows."""
-    totals = checkpoint(_view_totals(purchases, views))
-    by_date, by_price, by_origin = (totals.where(F.col("facet") == facet) for facet in ("date", "price", "origin"))
-    spend, count = sum_in_pounds("pence").alias("spend"), F.sum("purchases").alias("purchases")
-    mean = F.try_divide(F.sum("pence"), F.sum("priced") * 100).alias("avg_price")
-    regions = by_origin.dropna(subset="region_code").groupBy("view_id", "region_code").agg(count)
-    return {
-        "timeline": by_date.groupBy("view_id", "purchase_date").agg(spend),
-        "types": by_origin.groupBy("view_id", "product_type").agg(count),
-        "prices": price_bins(by_price, ["view_id"]),
-        "regions": top_per_group(regions, ["view_id"], [F.desc("purchases"), "region_code"], TOP_REGIONS),
-        "vintages": by_origin.dropna(subset="vintage").groupBy("view_id", "vintage").agg(mean),
-        "months": by_date.groupBy("view_id", F.month("purchase_date").alias("purchase_month")).agg(spend),
-    }
+# Three groupings of the purchases are enough for all six charts.
+_FACETS = {"date": ["purchase_date"], "price": ["purchase_price"], "origin": ["wine_type", "region_code", "vintage"]}
+_FACET_COLUMNS = [column for columns in _FACETS.values() for column in columns]
+
+
+def build_charts(purchases: DataFrame) -> Charts:
+    """Each chart's data as a typed DataFrame, for purchases that are selected already."""
+    return _cut_charts(_facet_totals(purchases, []), [])
+
+
+def build_filtered_charts(
+    purchases: DataFrame, filters: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()
+) -> Charts:
+    """The charts of every row of ``filters``, which ``keys`` identifies. One that selects nothing has no rows."""
+    matched = match_filters(_facet_totals(purchases, [*scope, *CELL]), filters, scope)
+    return _cut_charts(matched.groupBy(*keys, "facet", *_FACET_COLUMNS).agg(*combined_sums()), keys)
 
 
-def as_points(charts: dict[str, DataFrame]) -> DataFrame:
-    """The six charts in one table of ``view_id``, ``chart``, ``item`` and ``value``."""
+def as_points(charts: Charts, keys: Sequence[str] = ()) -> DataFrame:
+    """The six charts in one table of the keys, ``chart``, ``item`` and ``value``."""
     axes: dict[str, tuple[Column, str]] = {
         "timeline": (F.col("purchase_date"), "spend"),
         "types": (F.col("product_type"), "purchases"),
@@ -49,60 +53,60 @@ def as_points(charts: dict[str, DataFrame]) -> DataFrame:
         "months": (F.col("purchase_month"), "spend"),
     }
     points = (
-        charts[chart].select("view_id", F.lit(chart), item.cast("string"), F.col(value).cast("double"))
+        charts[chart].select(*keys, F.lit(chart), item.cast("string"), F.col(value).cast("double"))
         for chart, (item, value) in axes.items()
     )
-    return reduce(DataFrame.union, points).toDF("view_id", "chart", "item", "value")
-
-
-def _view_totals(purchases: DataFrame, views: DataFrame) -> DataFrame:
-    """Counts and sums per view in three facets: by date, by price, and by type, region and vintage."""
-    price = F.col("purchase_price")
-    details = ["purchase_date", "purchase_price", "region_code", "vintage"]
-    facet = F.when(F.grouping("purchase_date") == 0, "date").when(F.grouping(price) == 0, "price").otherwise("origin")
-    cells = (
-        purchases.withColumn("pence", pence(price))
-        .groupingSets(
-            [[*CELL, "purchase_date"], [*CELL, "purchase_price"], [*CELL, "region_code", "vintage"]], *CELL, *details
-        )
-        .agg(
-            facet.alias("facet"),
-            F.count("*").alias("purchases"),
-            F.count("pence").alias("priced"),
-            F.sum("pence").alias("pence"),
-        )
-    )
-    product_type = F.when(F.col("facet") == "origin", F.col("product_type")).alias("product_type")
+    return reduce(DataFrame.union, points).toDF(*keys, "chart", "item", "value")
+
+
+def _facet_totals(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts and sums per key in each facet. The columns of the other facets are null."""
+    facet = F.coalesce(*(F.when(F.grouping(columns[0]) == 0, name) for name, columns in _FACETS.items()))
     return (
-        match_views(cells, views)
-        .groupBy("view_id", "facet", product_type, *details)
-        .agg(*(F.sum(measure).alias(measure) for measure in ("purchases", "priced", "pence")))
+        purchases.withColumns({"wine_type": F.col("product_type"), "price": F.col("purchase_price")})
+        .groupingSets([[*keys, *columns] for columns in _FACETS.values()], *keys, *_FACET_COLUMNS)
+        .agg(facet.alias("facet"), *price_sums("price"))
     )
 
 
-def _publish(datasets: dict[str, DataFrame], store: Store) -> DataFrame:
-    store.replace(**datasets)
-    return as_points({name: store.read(name, frame.schema) for name, frame in datasets.items()})
+def _cut_charts(totals: DataFrame, keys: Sequence[str]) -> Charts:
+    totals = checkpoint(totals)
+    by_date, by_price, by_origin = (totals.where(F.col("facet") == facet) for facet in _FACETS)
+    spend, count = combined_total().alias("spend"), F.sum("purchases").alias("purchases")
+    regions = by_origin.dropna(subset="region_code").groupBy(*keys, "region_code").agg(count)
+    vintages = by_origin.dropna(subset="vintage").groupBy(*keys, "vintage")
+    return {
+        "timeline": by_date.groupBy(*keys, "purchase_date").agg(spend),
+        "types": by_origin.groupBy(*keys, F.col("wine_type").alias("product_type")).agg(count),
+        "prices": price_bins(by_price, keys),
+        "regions": top_per_group(regions, keys, [F.desc("purchases"), "region_code"], TOP_REGIONS),
+        "vintages": vintages.agg(combined_mean().alias("avg_price")),
+        "months": by_date.groupBy(*keys, F.month("purchase_date").alias("purchase_month")).agg(spend),
+    }
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the six charts of every saved view, one dataset per chart, and return their points."""
-    charts = build_charts(read_cleaned(spark, data_dir), SAVED_VIEWS.read(spark, data_dir))
-    return _publish(charts, Store(spark, output))
+    views = broadcast_if_small(SAVED_VIEWS.read(spark, data_dir))
+    charts = build_filtered_charts(read_cleaned(spark, data_dir), views, ["view_id"])
+    with Store(spark, output).commit() as commit:
+        commit.write_all(**charts)
+    return as_points({name: commit.read(name, like=chart) for name, chart in charts.items()}, ["view_id"])
 
 
 def dashboard_selection(
     spark: SparkSession,
     data_dir: str,
     *,
-    product_type: str = Selection.product_type,
-    price_band: str = Selection.price_band,
-    year_from: int = Selection.year_from,
-    year_to: int = Selection.year_to,
+    product_type: str = ALL,
+    price_band: str = ALL,
+    year_from: int = 1,
+    year_to: int = 9999,
     output: str | None = None,
 ) -> DataFrame:
-    """Write the six charts and the detail table for one setting of the filters, and return the charts' points."""
-    selection = Selection(product_type, price_band, year_from, year_to)
-    selected, view = selection.apply(read_cleaned(spark, data_dir)), selection.as_view(spark)
-    datasets = {**build_charts(selected, view), "detail": detail_rows(selected, view)}
-    return _publish(datasets, Store(spark, output)).drop("view_id")
+    """Write the detail table and the six charts for one setting of the filters, and return the charts' points."""
+    selected = select_purchases(read_cleaned(spark, data_dir), product_type, price_band, year_from, year_to)
+    with Store(spark, output).commit() as commit:
+        charts = build_charts(commit.write_and_read("detail", selected.select(*DETAIL_COLUMNS)))
+        commit.write_all(**charts)
+    return as_points({name: commit.read(name, like=chart) for name, chart in charts.items()})

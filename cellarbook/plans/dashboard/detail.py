@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import salted_join
+from cellarbook.operators.ranking import top_per_group
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.dashboard.filters import (
     CHOICES,
@@ -94,13 +95,17 @@ def _rows_on_days(purchases: DataFrame, days: DataFrame, scope: Sequence[str], p
         .groupBy(*scope, "price_band", *DETAIL_COLUMNS)
         .agg(F.count("*").alias("copies"))
     )
-    in_order = Window.partitionBy(*page, "purchase_date").orderBy(*map(F.asc_nulls_last, _ORDER_WITHIN_DAY))
+    on_days = with_choices(lines).join(broadcast_if_small(days), [*day, *CHOICES])
+
+    # No page reaches further into a day than this, so the rest of a crowded day is dropped before the shuffle.
+    reach = days.agg(F.max(F.col("last_row") - F.col("rows_before"))).first()[0] or 0
+    page_and_day, order = [*page, "purchase_date"], [F.asc_nulls_last(column) for column in _ORDER_WITHIN_DAY]
+    copies_so_far = F.sum("copies").over(Window.partitionBy(*page_and_day).orderBy(*order))
     first = F.greatest("first_row", F.col("last_copy") - F.col("copies") + 1)
     last = F.least("last_row", "last_copy")
     return (
-        with_choices(lines)
-        .join(broadcast_if_small(days), [*day, *CHOICES])
-        .withColumn("last_copy", F.col("rows_before") + F.sum("copies").over(in_order))
+        top_per_group(on_days, page_and_day, order, reach)
+        .withColumn("last_copy", F.col("rows_before") + copies_so_far)
         .where(first <= last)
         .select(*page, F.explode(F.sequence(first, last).cast("array<int>")).alias("row_no"), *DETAIL_COLUMNS)
     )

@@ -5,9 +5,8 @@ nothing, and neither does a purchase without a date.
 """
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.sizing import broadcast_if_small
@@ -20,26 +19,15 @@ FILTER_COLUMNS = (*CHOICES, "year_from", "year_to")
 CELL = ("product_type", "price_band", "purchase_year")
 
 
-@dataclass(frozen=True)
-class Selection:
-    """One setting of the filters. By default it selects every dated purchase."""
-
-    product_type: str = ALL
-    price_band: str = ALL
-    year_from: int = 1
-    year_to: int = 9999
-
-    def apply(self, purchases: DataFrame) -> DataFrame:
-        """Filter with plain comparisons, which reach the scan when the purchases are a stored table."""
-        selected = purchases.where(F.col("purchase_year").between(self.year_from, self.year_to))
-        for column, choice in (("product_type", self.product_type), ("price_band", self.price_band)):
-            if choice != ALL:
-                selected = selected.where(F.col(column) == choice)
-        return selected
-
-    def as_view(self, spark: SparkSession) -> DataFrame:
-        """The selection as a table of one saved view, with the id 0."""
-        return spark.range(1).select("id", *map(F.lit, astuple(self))).toDF("view_id", *vars(self))
+def select_purchases(
+    purchases: DataFrame, product_type: str, price_band: str, year_from: int, year_to: int
+) -> DataFrame:
+    """Apply one setting of the filters. The comparisons reach the scan when the purchases are a stored table."""
+    selected = purchases.where(F.col("purchase_year").between(year_from, year_to))
+    for column, choice in (("product_type", product_type), ("price_band", price_band)):
+        if choice != ALL:
+            selected = selected.where(F.col(column) == choice)
+    return selected
 
 
 def as_choices(filters: DataFrame) -> DataFrame:

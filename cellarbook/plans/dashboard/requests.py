@@ -1,59 +1,74 @@
-"""Batches of dashboard requests, each with its own filters on its own member's purchases."""
+"""Batches of dashboard requests, each with its own filters on its own member's purchases.
+
+Distinct filter settings are answered from totals, and the answers are then handed to the requests. So the
+work for a member with very many purchases and very many requests is not the product of the two.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import pence, sum_in_pounds
+from cellarbook.functions.money import combined_mean, combined_sums, combined_total, price_sums
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import commonest
+from cellarbook.plans.dashboard.charts import as_points, build_filtered_charts
 from cellarbook.plans.dashboard.detail import PAGE_SIZE, detail_pages
 from cellarbook.plans.dashboard.filters import CELL, FILTER_COLUMNS, as_choices, match_filters
 from cellarbook.plans.purchases.cleaning import read_cleaned
 from cellarbook.sources.tables import MEMBER_REQUESTS
 
+_SETTING = ("member_id", *FILTER_COLUMNS)
+
 
 def answer_totals(purchases: DataFrame, requests: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Headline figures for every request; one that selects nothing keeps its row.
-
-    Distinct filter settings are answered from totals per cell. So the work for a member with very many
-    purchases and very many requests is not the product of the two.
-    """
-    setting = ["member_id", *FILTER_COLUMNS]
-    requests = as_choices(requests).select("request_id", *setting)
-    price = F.col("purchase_price")
-    cells = purchases.groupBy("member_id", *CELL, "region_code").agg(
-        F.count("*").alias("purchases"), F.count(price).alias("priced"), F.sum(pence(price)).alias("pence")
-    )
+    """Headline figures for every request; one that selects nothing keeps its row."""
+    cells = purchases.groupBy("member_id", *CELL, "region_code").agg(*price_sums())
     answers = (
-        match_filters(cells, requests.select(*setting).distinct(), ["member_id"])
-        .groupBy(*setting, "region_code")
-        .agg(*(F.sum(measure).alias(measure) for measure in ("purchases", "priced", "pence")))
-        .groupBy(*setting)
+        match_filters(cells, _distinct_settings(requests), ["member_id"])
+        .groupBy(*_SETTING, "region_code")
+        .agg(*combined_sums())
+        .groupBy(*_SETTING)
         .agg(
             F.sum("purchases").alias("purchases"),
-            sum_in_pounds("pence").alias("total_spent"),
-            F.try_divide(F.sum("pence"), F.sum("priced") * 100).alias("avg_price"),
+            combined_total().alias("total_spent"),
+            combined_mean().alias("avg_price"),
             commonest("region_code", "purchases").alias("top_region"),
         )
     )
-    return (
-        salted_join(requests, answers, setting, spread_by=["request_id"], how="left")
-        .drop(*setting)
-        .fillna(0, ["purchases", "total_spent"])
-        .withColumn("pages", F.ceil(F.col("purchases") / page_size))
-    )
+    answered = _hand_out(answers, requests, "left").fillna(0, ["purchases", "total_spent"])
+    return answered.withColumn("pages", F.ceil(F.col("purchases") / page_size))
+
+
+def answer_charts(purchases: DataFrame, requests: DataFrame) -> DataFrame:
+    """The points of the six charts for every request that selects anything."""
+    charts = build_filtered_charts(purchases, _distinct_settings(requests), _SETTING, scope=["member_id"])
+    return _hand_out(as_points(charts, _SETTING), requests, "inner")
 
 
-def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests, with repeated deliveries removed."""
-    return MEMBER_REQUESTS.read(spark, data_dir).drop("requested_at").distinct()
+def _distinct_settings(requests: DataFrame) -> DataFrame:
+    return as_choices(requests).select(*_SETTING).distinct()
+
+
+def _hand_out(answers: DataFrame, requests: DataFrame, how: str) -> DataFrame:
+    asking = as_choices(requests).select("request_id", *_SETTING)
+    return salted_join(asking, answers, _SETTING, spread_by=["request_id"], how=how).drop(*_SETTING)
+
+
+def _read_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The purchases that the requests can select, and the requests without repeated deliveries."""
+    requests = MEMBER_REQUESTS.read(spark, data_dir)
+    return read_cleaned(spark, data_dir, needed_for=requests), requests.drop("requested_at").distinct()
 
 
 def member_request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each dashboard request with its count, total, mean, top region and number of pages."""
-    return answer_totals(read_cleaned(spark, data_dir), _read_requests(spark, data_dir))
+    return answer_totals(*_read_batch(spark, data_dir))
+
+
+def member_request_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each dashboard request with the data of all six charts."""
+    return answer_charts(*_read_batch(spark, data_dir))
 
 
 def member_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the page of the detail table that each dashboard request asks for."""
-    return detail_pages(read_cleaned(spark, data_dir), _read_requests(spark, data_dir), "request_id", ["member_id"])
+    return detail_pages(*_read_batch(spark, data_dir), "request_id", ["member_id"])

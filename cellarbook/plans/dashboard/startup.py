@@ -1,27 +1,28 @@
 """What the dashboard shows before any filter is touched."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import format_pounds, pence, sum_in_pounds
-from cellarbook.plans.dashboard.filters import ALL, CELL
+from cellarbook.functions.money import combined_mean, combined_total, format_pounds, price_sums
+from cellarbook.plans.dashboard.filters import ALL
 from cellarbook.plans.purchases.cleaning import read_cleaned
 
 YEARS_BETWEEN_MARKS = 2
 
 
-def build_controls(purchases: DataFrame) -> DataFrame:
-    """The labels of the four cards, the two drop-down lists and the year slider, from one scan."""
-    price = F.col("purchase_price")
-    cells = purchases.groupBy(*CELL).agg(
-        F.count("*").alias("purchases"), F.count(price).alias("priced"), F.sum(pence(price)).alias("pence")
+def build_controls(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key, the labels of the four cards, the two drop-down lists and the year slider, from one scan."""
+    cells = purchases.groupBy(*keys, "product_type", "price_band").agg(
+        *price_sums(), F.min("purchase_year").alias("first_year"), F.max("purchase_year").alias("last_year")
     )
-    overall = cells.agg(
-        F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"),
-        sum_in_pounds("pence").alias("total"),
-        F.try_divide(F.sum("pence"), F.sum("priced") * 100).alias("mean"),
-        F.min("purchase_year").alias("first_year"),
-        F.max("purchase_year").alias("last_year"),
+    overall = cells.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("purchases")).alias("purchases"),
+        combined_total().alias("total"),
+        combined_mean().alias("mean"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
         _options("product_type").alias("types"),
         _options("price_band").alias("bands"),
     )
@@ -38,8 +39,8 @@ def build_controls(purchases: DataFrame) -> DataFrame:
         "year_bound": F.array_compact(F.array(first_year, last_year)).cast("array<string>"),
         "year_mark": F.sequence(first_year, last_year, F.lit(YEARS_BETWEEN_MARKS)).cast("array<string>"),
     }
-    labels = overall.withColumns(controls).unpivot([], list(controls), "control", "labels")
-    return labels.select("control", F.posexplode("labels").alias("position", "label"))
+    labels = overall.withColumns(controls).unpivot(list(keys), list(controls), "control", "labels")
+    return labels.select(*keys, "control", F.posexplode("labels").alias("position", "label"))
 
 
 def _options(column: str) -> Column:
@@ -49,3 +50,8 @@ def _options(column: str) -> Column:
 def dashboard_startup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the dashboard's summary cards, filter options and year slider."""
     return build_controls(read_cleaned(spark, data_dir))
+
+
+def member_dashboard_startup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare every member's own summary cards, filter options and year slider."""
+    return build_controls(read_cleaned(spark, data_dir), ["member_id"])

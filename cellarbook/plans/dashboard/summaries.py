@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import pence, sum_in_pounds
+from cellarbook.functions.money import combined_total, price_sums
+from cellarbook.functions.wine import region_code
 from cellarbook.operators.sampling import stratified_sample
 from cellarbook.plans.dashboard.filters import CELL, match_views, with_choices
-from cellarbook.plans.purchases.cleaning import dated, read_cleaned
+from cellarbook.plans.purchases.cleaning import dated, named, parse_purchases, read_cleaned, with_product_type
+from cellarbook.sources.labels import read_type_labels
+from cellarbook.sources.purchases import read_purchases
 from cellarbook.sources.store import publish
-from cellarbook.sources.tables import SAVED_VIEWS
+from cellarbook.sources.tables import EXPORT_FIELDS, SAVED_VIEWS
 
 # 2**14 buckets give the distinct-count sketches a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -19,25 +22,15 @@ def build_cube(purchases: DataFrame) -> DataFrame:
 
     The choices are expanded after the first aggregation, so each purchase is handled once.
     """
-    price = F.col("purchase_price")
-    cells = (
-        dated(purchases)
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("purchases"),
-            F.count(price).alias("priced"),
-            F.sum(pence(price)).alias("pence"),
-            F.min(price).alias("min_price"),
-            F.max(price).alias("max_price"),
-        )
-    )
+    extremes = [F.min("purchase_price").alias("min_price"), F.max("purchase_price").alias("max_price")]
+    cells = dated(purchases).groupBy(*CELL).agg(*price_sums(), *extremes)
     return (
         with_choices(cells)
         .groupBy("purchase_year", F.col("type_choice").alias("product_type"), F.col("band_choice").alias("price_band"))
         .agg(
             F.sum("purchases").alias("purchases"),
             F.sum("priced").alias("priced"),
-            sum_in_pounds("pence").alias("spend"),
+            combined_total().alias("spend"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
         )
@@ -70,11 +63,15 @@ def estimate_reach(sketches: DataFrame, views: DataFrame) -> DataFrame:
     return views.select("view_id").join(merged, "view_id", "left").fillna(0)
 
 
-def draw_preview(purchases: DataFrame, rows_per_type: int, seed: int) -> DataFrame:
-    """A random sample of each product type, with the weight that scales it back up to the whole."""
-    shown = ["member_id", "product_name", "product_code", "purchase_date", "purchase_price"]
-    sample = stratified_sample(purchases.select("product_type", *shown), "product_type", rows_per_type, seed)
-    return sample.select("product_type", "sample_no", "weight", *shown)
+def draw_preview(raw: DataFrame, type_labels: DataFrame, rows_per_type: int, seed: int) -> DataFrame:
+    """A random sample of each product type, with the weight that scales it back up to the whole.
+
+    Raw lines are drawn, so that only the sample has to be parsed.
+    """
+    typed = with_product_type(named(raw).withColumn("region_code", region_code(F.col("product_code"))), type_labels)
+    lines = typed.select("product_type", "member_id", *EXPORT_FIELDS)
+    sample = parse_purchases(stratified_sample(lines, "product_type", rows_per_type, seed))
+    return sample.select("product_type", "sample_no", "weight", "member_id", *EXPORT_FIELDS).drop("drink_date")
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -92,4 +89,4 @@ def dashboard_preview_sample(
     spark: SparkSession, data_dir: str, *, rows_per_type: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Draw a weighted sample of purchases that is small enough for an interactive dashboard."""
-    return draw_preview(read_cleaned(spark, data_dir), rows_per_type, seed)
+    return draw_preview(read_purchases(spark, data_dir), read_type_labels(spark, data_dir), rows_per_type, seed)

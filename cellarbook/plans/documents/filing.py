@@ -18,8 +18,9 @@ from cellarbook.functions.shop import (
 )
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
+from cellarbook.sources.downloads import read_downloads
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import DOWNLOADS, ORDER_RECORDS
+from cellarbook.sources.tables import ORDER_RECORDS
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,8 @@ def newest_files(downloads: DataFrame) -> DataFrame:
     return newest.withColumn("target_path", document_path(F.col("kind"), F.col("order_digits")))
 
 
-def write_manifest(order_records: DataFrame, downloads: DataFrame, store: Store) -> None:
-    """Write the ``manifest``, the ``missing_documents`` in it, and the ``unnumbered_links`` left out of it."""
+def write_manifest(order_records: DataFrame, downloads: DataFrame, store: Store) -> DataFrame:
+    """Write and return the ``manifest``; beside it go its ``missing_documents`` and the ``unnumbered_links``."""
     filed = claimed_documents(order_records).join(newest_files(downloads), DOCUMENT_KEY, "left")
     with store.commit() as commit:
         manifest = commit.write_and_read("manifest", filed)
@@ -65,6 +66,7 @@ def write_manifest(order_records: DataFrame, downloads: DataFrame, store: Store)
             unnumbered_links=document_links(order_records).where(F.isnull("order_digits")).drop("order_digits"),
         )
     log.info("Could not file: %s", counts)
+    return manifest
 
 
 def find_leftovers(order_records: DataFrame, downloads: DataFrame) -> DataFrame:
@@ -100,18 +102,19 @@ def summarise_folders(downloads: DataFrame) -> DataFrame:
     )
 
 
-def order_document_filing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def order_document_filing(
+    spark: SparkSession, data_dir: str, *, download_dir: str | None = None, output: str | None = None
+) -> DataFrame:
     """Match each order's receipt and wine notes to the newest downloaded PDF, and return the manifest."""
-    store = Store(spark, output)
-    write_manifest(ORDER_RECORDS.read(spark, data_dir), DOWNLOADS.read(spark, data_dir), store)
-    return store.read("manifest")
+    downloads = read_downloads(spark, data_dir, download_dir)
+    return write_manifest(ORDER_RECORDS.read(spark, data_dir), downloads, Store(spark, output))
 
 
-def download_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_leftovers(spark: SparkSession, data_dir: str, *, download_dir: str | None = None) -> DataFrame:
     """List the downloaded files that filing leaves behind: superseded, unclaimed, or no order PDF."""
-    return find_leftovers(ORDER_RECORDS.read(spark, data_dir), DOWNLOADS.read(spark, data_dir))
+    return find_leftovers(ORDER_RECORDS.read(spark, data_dir), read_downloads(spark, data_dir, download_dir))
 
 
-def download_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_folder_inventory(spark: SparkSession, data_dir: str, *, download_dir: str | None = None) -> DataFrame:
     """Summarise each download folder's PDFs: how many, how large, how many empty, and the newest."""
-    return summarise_folders(DOWNLOADS.read(spark, data_dir))
+    return summarise_folders(read_downloads(spark, data_dir, download_dir))

@@ -11,8 +11,9 @@ from cellarbook.functions.shop import ORDER_PREFIX, RECEIPT, RECEIPT_ENDPOINT, r
 from cellarbook.functions.text import is_filled
 from cellarbook.operators.ranking import aggregate_preceding
 from cellarbook.plans.documents.filing import with_order_digits
+from cellarbook.sources.downloads import read_downloads
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import DOWNLOADS, RECEIPT_REQUESTS
+from cellarbook.sources.tables import RECEIPT_REQUESTS
 
 log = logging.getLogger(__name__)
 
@@ -78,12 +79,17 @@ def confirm_requests(events: DataFrame) -> DataFrame:
 
 
 def receipt_download_plan(
-    spark: SparkSession, data_dir: str, *, endpoint: str = RECEIPT_ENDPOINT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    endpoint: str = RECEIPT_ENDPOINT,
+    download_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Plan one download per requested order, write the urls still to fetch, and return the plan."""
-    requests = RECEIPT_REQUESTS.read(spark, data_dir)
+    requests, downloads = RECEIPT_REQUESTS.read(spark, data_dir), read_downloads(spark, data_dir, download_dir)
     with Store(spark, output).commit() as commit:
-        plan = commit.write_and_read("plan", plan_downloads(requests, DOWNLOADS.read(spark, data_dir), endpoint))
+        plan = commit.write_and_read("plan", plan_downloads(requests, downloads, endpoint))
         counts = commit.write_all(
             work_list=plan.where(~F.col("downloaded")).select("order_number", "receipt_url"),
             unnumbered_requests=requests.where(~is_filled(F.col("order_number"))).distinct(),

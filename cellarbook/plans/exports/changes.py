@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.dates import start_of_minute
 from cellarbook.operators.ranking import aggregate_preceding
 from cellarbook.operators.sizing import broadcast_if_small
-from cellarbook.sources.exports import RECENCY, accepted_files, is_record, read_exports, split_lines
+from cellarbook.sources.exports import RECENCY, accepted_files, read_exports, split_lines
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.tables import EXPORT_FIELDS
 
@@ -41,7 +41,7 @@ def compare_exports(files: DataFrame) -> DataFrame:
     is_later_file = F.col("file_id") == F.col("export_id")
     return (
         split_lines(files.join(broadcast_if_small(roles), "export_id"))
-        .where(is_record())
+        .where("is_record")
         .select(F.col("export_id").alias("file_id"), F.inline("comparisons"), *EXPORT_FIELDS)
         .groupBy(*comparison, *EXPORT_FIELDS)
         .agg(F.count_if(~is_later_file).alias("copies_before"), F.count_if(is_later_file).alias("copies_after"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.sizing import broadcast_if_small
-from cellarbook.sources.exports import is_record, read_exports, records, rejects, split_lines
+from cellarbook.sources.exports import read_exports, records, rejects, split_lines
 from cellarbook.sources.scratch import cached, stage
 from cellarbook.sources.store import Store
 
@@ -34,9 +34,9 @@ class LoadReport:
 def audit_files(lines: DataFrame) -> DataFrame:
     """One row per file, with its status and its counts of usable, malformed and nameless records."""
     return lines.groupBy("export_id", "member_id", "status", "download_date").agg(
-        F.count_if(is_record()).alias("records"),
-        F.count_if(F.col("text").isNotNull() & F.col("problem").isNotNull()).alias("malformed"),
-        F.count_if(is_record() & F.col("product_name").isNull()).alias("nameless"),
+        F.count_if("is_record").alias("records"),
+        F.count("text").alias("malformed"),
+        F.count_if(F.col("is_record") & F.col("product_name").isNull()).alias("nameless"),
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from cellarbook.plans.purchases.cleaning import clean_purchases
 from cellarbook.plans.purchases.summary import build_report, report_lines
 from cellarbook.sources.exports import FILE_OK, read_exports, records, rejects, split_lines
+from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.scratch import cached
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import TYPE_LABELS
 
 log = logging.getLogger(__name__)
 
@@ -32,5 +32,5 @@ def export_report(
 ) -> DataFrame:
     """Report on every accepted export: totals, ranges, and counts by type, band and region."""
     store = Store(spark, output)
-    write_reports(read_exports(spark, data_dir, csv_dir), TYPE_LABELS.read(spark, data_dir), store)
+    write_reports(read_exports(spark, data_dir, csv_dir), read_type_labels(spark, data_dir), store)
     return store.read("reports")

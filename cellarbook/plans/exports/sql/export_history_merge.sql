@@ -1,5 +1,7 @@
 WITH current_files AS (
-    SELECT member_id, first(export_id ORDER BY download_date DESC NULLS LAST, landed_at DESC, export_id DESC) AS export_id
+    SELECT
+        member_id,
+        first(export_id ORDER BY download_date DESC NULLS LAST, landed_at DESC, export_id DESC) AS export_id
     FROM {{described_files}}
     WHERE status = 'ok'
     GROUP BY member_id

@@ -13,8 +13,8 @@ from cellarbook.functions.text import first_capture
 from cellarbook.operators.ranking import commonest
 from cellarbook.plans.models.learning import classify, is_held_out, name_terms, regress
 from cellarbook.plans.purchases.cleaning import read_parsed, with_label
+from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.scratch import checkpoint
-from cellarbook.sources.tables import TYPE_LABELS
 
 # Years from harvest to the drinking window are learned within this range, so that a typo can't dominate.
 _MATURING_YEARS = (0, 25)
@@ -105,7 +105,7 @@ def _described(names: DataFrame, **facts: Column) -> DataFrame:
 
 def type_from_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn product types from names, to suggest one where the code is missing or not in the dictionary."""
-    return predict_types(read_parsed(spark, data_dir), TYPE_LABELS.read(spark, data_dir))
+    return predict_types(read_parsed(spark, data_dir), read_type_labels(spark, data_dir))
 
 
 def price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,10 @@ def forecast_spend(purchases: DataFrame, year: int) -> DataFrame:
             "years_back": F.max("purchase_year").over(Window.partitionBy()) - F.col("purchase_year"),
         }
     )
-    actual = months.where(F.col("purchase_year") == year).select("product_type", "purchase_month", "spend")
-    forecast = _projected_total(past, year) * F.col("type_share") * F.col("month_share")
-    return (
-        _shares(past)
-        .join(actual, ["product_type", "purchase_month"], "left")
-        .select("product_type", "purchase_month", F.col("spend").alias("actual_spend"), forecast.alias("forecast_spend"))
-        .fillna(0.0)
-    )
+    month = ["product_type", "purchase_month"]
+    actual = months.where(F.col("purchase_year") == year).select(*month, F.col("spend").alias("actual_spend"))
+    forecast = (_projected_total(past, year) * F.col("type_share") * F.col("month_share")).alias("forecast_spend")
+    return _shares(past).join(actual, month, "left").select(*month, "actual_spend", forecast).fillna(0.0)
 
 
 def _projected_total(past: DataFrame, year: int) -> Column:

@@ -47,7 +47,8 @@ def recommend(purchases: DataFrame, year: int, count: int) -> DataFrame:
         .agg(F.max(F.col("liking") * F.col("popularity")).alias("score"))
         .join(owned, ["member_id", "wine"], "left_anti")
     )
-    return top_per_group(scored, ["member_id"], [F.desc("score"), "wine"], count).select("member_id", "position", "wine")
+    best = top_per_group(scored, ["member_id"], [F.desc("score"), "wine"], count)
+    return best.select("member_id", "position", "wine")
 
 
 def _owned_wines(purchases: DataFrame, year: int) -> DataFrame:

@@ -53,7 +53,8 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
             yield batch.select(["name"])
 
     newest = keep_greatest(archive, ["pdf_path"], ["fetched_at", "fetch_id"])
-    return newest.select(_safe_name(F.col("pdf_path")).alias("name"), "pdf").mapInArrow(write_files, "name STRING").count()
+    files = newest.select(_safe_name(F.col("pdf_path")).alias("name"), "pdf")
+    return files.mapInArrow(write_files, "name STRING").count()
 
 
 def _safe_name(pdf_path: Column) -> Column:

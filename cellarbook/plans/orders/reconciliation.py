@@ -61,17 +61,18 @@ def find_missing_products(orders: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def _read_both_sides(spark: SparkSession, data_dir: str, *extra_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The dated orders and the purchases. Spark can't prune columns through the choice of a whole record."""
+    columns = [*ORDER_KEY, "record_id", "scraped_at", "order_date", "order_total", *extra_columns]
+    records = ORDER_RECORDS.read(spark, data_dir)
+    return dated_orders(records.select(*columns)), read_parsed(spark, data_dir, needed_for=records)
+
+
 def order_purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check scraped order totals against the purchases of the same member and day."""
-    return reconcile_totals(_read_orders(spark, data_dir), read_parsed(spark, data_dir))
+    return reconcile_totals(*_read_both_sides(spark, data_dir))
 
 
 def order_products_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that an order page links to but that the member's export doesn't show for that day."""
-    return find_missing_products(_read_orders(spark, data_dir, "wine_links"), read_parsed(spark, data_dir))
-
-
-def _read_orders(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
-    """Spark can't prune columns through the choice of a whole record, so the columns are named here."""
-    columns = [*ORDER_KEY, "record_id", "scraped_at", "order_date", "order_total", *extra_columns]
-    return dated_orders(ORDER_RECORDS.read(spark, data_dir).select(*columns))
+    return find_missing_products(*_read_both_sides(spark, data_dir, "wine_links"))

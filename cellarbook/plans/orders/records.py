@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from cellarbook.functions.dates import parse_display_date
 from cellarbook.functions.money import parse_display_total
-from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.pages import order_pages
 from cellarbook.plans.orders.extraction import RECORD_SCHEMA, extract_order_fields, has_order_label
 from cellarbook.sources.scratch import checkpoint

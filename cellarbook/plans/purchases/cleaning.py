@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions import wine
 from cellarbook.functions.dates import parse_export_date
+from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.money import parse_price, price_band
 from cellarbook.functions.text import is_filled
+from cellarbook.operators.joins import prefilter
 from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
+from cellarbook.sources.labels import read_type_labels
+from cellarbook.sources.purchases import read_purchases
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES, TYPE_LABELS
+from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES
 
 log = logging.getLogger(__name__)
 
@@ -43,20 +47,29 @@ class CleaningReport:
     column_types: dict[str, str]
 
 
+def require_export_fields(raw: DataFrame) -> None:
+    missing = [field for field in EXPORT_FIELDS if field not in raw.columns]
+    if missing:
+        raise ValueError(f"The purchases lack the export columns {missing}")
+
+
+def named(raw: DataFrame) -> DataFrame:
+    """The lines that count as purchases: those with a name, even if it is only a space."""
+    return raw.where(is_filled(F.col("product_name")))
+
+
 def parse_purchases(raw: DataFrame) -> DataFrame:
     """Drop nameless lines, type the five export fields and derive all but the product type.
 
     Unreadable values become null. Equal lines are separate purchases and stay. Other columns pass through.
     """
-    missing = [field for field in EXPORT_FIELDS if field not in raw.columns]
-    if missing:
-        raise ValueError(f"The purchases lack the export columns {missing}")
+    require_export_fields(raw)
     date = F.col("purchase_date")
     return (
-        raw.where(is_filled(F.col("product_name")))
+        named(raw)
         .withColumns(
             {
-                "purchase_date": parse_export_date(date),
+                "purchase_date": evaluate_once(parse_export_date(date)),
                 "purchase_price": parse_price(F.col("purchase_price")),
                 "vintage": wine.vintage(F.col("product_name")),
                 "region_code": wine.region_code(F.col("product_code")),
@@ -102,12 +115,14 @@ def coded(purchases: DataFrame) -> DataFrame:
     return purchases.where(is_filled(F.col("product_code")))
 
 
-def read_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_purchases(PURCHASES.read(spark, data_dir))
+def read_parsed(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:
+    """The parsed purchases. Members who aren't in the stored table ``needed_for`` may be skipped unparsed."""
+    raw = read_purchases(spark, data_dir)
+    return parse_purchases(raw if needed_for is None else prefilter(raw, needed_for, "member_id"))
 
 
-def read_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_purchases(PURCHASES.read(spark, data_dir), TYPE_LABELS.read(spark, data_dir))
+def read_cleaned(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:
+    return with_product_type(read_parsed(spark, data_dir, needed_for), read_type_labels(spark, data_dir))
 
 
 def write_clean_table(raw: DataFrame, type_labels: DataFrame, store: Store) -> CleaningReport:
@@ -121,8 +136,10 @@ def write_clean_table(raw: DataFrame, type_labels: DataFrame, store: Store) -> C
 
 def purchase_clean_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Clean all purchases, write them as a table and return that table."""
-    # The files' own schema is used here: a declared one would hide a missing column behind nulls.
-    raw = spread_if_small(spark.read.parquet(PURCHASES.path(data_dir)), "loaded_at").drop("loaded_at")
+    if PURCHASES.exists(spark, data_dir):
+        # The declared schema would hide a column that the files lack behind nulls.
+        require_export_fields(spark.read.parquet(PURCHASES.path(data_dir)))
+    raw = spread_if_small(read_purchases(spark, data_dir), "loaded_at").drop("loaded_at")
     store = Store(spark, output)
-    log.info("%s", write_clean_table(raw, TYPE_LABELS.read(spark, data_dir), store))
+    log.info("%s", write_clean_table(raw, read_type_labels(spark, data_dir), store))
     return store.read("purchases")

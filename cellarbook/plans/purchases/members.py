@@ -15,14 +15,21 @@ from cellarbook.plans.purchases.summary import TOP_REGIONS, final_figures, parti
 
 def summarise_members(purchases: DataFrame) -> DataFrame:
     """The purchase summary per member, with their number of purchase days and their favourite type."""
-    figures = (
-        purchases.groupBy("member_id", "product_type")
-        .agg(*partial_figures())
+    # One scan groups each member's purchases by type and by day. Of a day's row, only the day is used.
+    grouped = (
+        purchases.withColumn("day", F.col("purchase_date"))
+        .groupingSets([["member_id", "product_type"], ["member_id", "day"]], "member_id", "product_type", "day")
+        .agg(F.when(F.grouping("product_type") == 0, F.struct(*partial_figures())).alias("of_type"))
+    )
+    return (
+        grouped.select("*", "of_type.*")
         .groupBy("member_id")
-        .agg(*final_figures(), commonest("product_type", "purchases").alias("top_type"))
+        .agg(
+            *final_figures(),
+            F.count("day").alias("purchase_days"),
+            commonest("product_type", "purchases").alias("top_type"),
+        )
     )
-    days = purchases.groupBy("member_id").agg(F.count_distinct("purchase_date").alias("purchase_days"))
-    return figures.join(days, "member_id").select(*figures.drop("top_type").columns, "purchase_days", "top_type")
 
 
 def rank_member_regions(purchases: DataFrame, top: int = TOP_REGIONS) -> DataFrame:

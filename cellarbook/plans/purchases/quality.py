@@ -9,7 +9,9 @@ from cellarbook.functions.money import parse_price, total_price
 from cellarbook.functions.text import ascii_upper, is_filled
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.purchases.cleaning import coded, read_parsed
-from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES, TYPE_LABELS
+from cellarbook.sources.labels import read_type_labels
+from cellarbook.sources.purchases import read_purchases
+from cellarbook.sources.tables import EXPORT_FIELDS
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -79,14 +81,14 @@ def find_unmapped_regions(purchases: DataFrame, type_labels: DataFrame) -> DataF
 
 def purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the five raw export columns before cleaning."""
-    return profile_columns(PURCHASES.read(spark, data_dir))
+    return profile_columns(read_purchases(spark, data_dir))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month of loading how many lines cleaning drops and how many values it turns into nulls."""
-    return count_cleaning_losses(PURCHASES.read(spark, data_dir))
+    return count_cleaning_losses(read_purchases(spark, data_dir))
 
 
 def unmapped_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the region codes that the type dictionary lacks, so that it can be extended."""
-    return find_unmapped_regions(read_parsed(spark, data_dir), TYPE_LABELS.read(spark, data_dir))
+    return find_unmapped_regions(read_parsed(spark, data_dir), read_type_labels(spark, data_dir))

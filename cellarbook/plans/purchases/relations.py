@@ -19,16 +19,11 @@ def find_companions(purchases: DataFrame, min_baskets: int = MIN_SHARED_BASKETS)
     ``lift`` says how many times more baskets they share than two independent products would.
     """
     basket = F.struct("member_id", "purchase_date").alias("basket")
-    lines = coded(dated(purchases)).select("member_id", "purchase_date", "product_code").distinct()
-    entries = checkpoint(lines.select(basket, F.col("product_code").alias("item")))
-    pairs = checkpoint(frequent_pairs(entries, min_baskets).toDF("code_a", "code_b", "baskets"))
-
-    own_baskets = entries.groupBy("item").count()
-    pairs = salted_join(pairs, own_baskets.toDF("code_a", "baskets_a"), ["code_a"], spread_by=["code_b"])
-    pairs = salted_join(pairs, own_baskets.toDF("code_b", "baskets_b"), ["code_b"], spread_by=["code_a"])
-    all_baskets = entries.select(F.count_distinct("basket")).scalar()
+    entries = checkpoint(coded(dated(purchases)).select(basket, F.col("product_code").alias("item")))
+    all_baskets = entries.select(F.count_distinct("basket.member_id", "basket.purchase_date")).scalar()
     lift = F.col("baskets").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("code_a", "code_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    pairs = frequent_pairs(entries, min_baskets).withColumnsRenamed({"item_a": "code_a", "item_b": "code_b"})
+    return pairs.withColumn("lift", lift)
 
 
 def group_families(purchases: DataFrame) -> DataFrame:

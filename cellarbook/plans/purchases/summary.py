@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import PRICE_BANDS, format_pounds, mean_price, pence, sum_in_pounds, total_price
+from cellarbook.functions.money import (
+    PRICE_BANDS,
+    combined_mean,
+    combined_sums,
+    combined_total,
+    format_pounds,
+    mean_price,
+    price_sums,
+    total_price,
+)
 from cellarbook.plans.purchases.cleaning import read_cleaned, read_parsed
 
 TOP_REGIONS = 10
@@ -18,22 +27,20 @@ _RANGES = {
 
 def partial_figures() -> list[Column]:
     """Aggregates over purchases that ``final_figures`` can combine across groups."""
-    price = F.col("purchase_price")
-    sums = [F.count("*").alias("purchases"), F.count(price).alias("priced"), F.sum(pence(price)).alias("pence")]
-    return sums + _ranges_of_purchases()
+    return price_sums() + _ranges_of_purchases()
 
 
 def rolled_up_figures() -> list[Column]:
     """Aggregates that carry ``partial_figures`` over to a coarser grouping."""
-    return [F.sum(column).alias(column) for column in ("purchases", "priced", "pence")] + _ranges_of_ranges()
+    return combined_sums() + _ranges_of_ranges()
 
 
 def final_figures() -> list[Column]:
     """Aggregates over ``partial_figures`` that give the same columns as ``summarise``."""
     return [
-        F.coalesce(F.sum("purchases"), F.lit(0)).alias("purchases"),
-        sum_in_pounds("pence").alias("total_spent"),
-        F.try_divide(F.sum("pence"), F.sum("priced") * 100).alias("avg_price"),
+        F.zeroifnull(F.sum("purchases")).alias("purchases"),
+        combined_total().alias("total_spent"),
+        combined_mean().alias("avg_price"),
         *_ranges_of_ranges(),
     ]
 

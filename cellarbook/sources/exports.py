@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cellarbook.functions.dates import as_utc_clock_time, parse_export_date
+from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.text import first_capture, matches_whole
 from cellarbook.operators.sizing import spread_if_small
-from cellarbook.sources.tables import EXPORT_FIELDS, EXPORT_FILES
+from cellarbook.sources.tables import EXPORT_FIELDS, EXPORT_FILES, stream_reader
 
 HEADER = "Product name,Product code,Purchase date,Purchase price,Drink date"
 
@@ -31,14 +32,24 @@ TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_many_fields", "unclosed_quote"
 RECENCY = ("download_date", "landed_at", "export_id")
 
 _LINE_END = r"(?:\r?\n|\z)"
+_BANNER = rf"\A\uFEFF?#Download date: ([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}){_LINE_END}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
 
 
 def read_exports(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """One row per export: the CSV files under ``csv_dir`` if that is given, else the ``export_files`` table."""
-    return EXPORT_FILES.read(spark, data_dir) if csv_dir is None else read_export_folder(spark.read, csv_dir)
+    """One row per export: from ``csv_dir``, else from the ``export_files`` table, else from the data folder."""
+    if csv_dir is None and EXPORT_FILES.exists(spark, data_dir):
+        return EXPORT_FILES.read(spark, data_dir)
+    return read_export_folder(spark.read, csv_dir or data_dir)
+
+
+def stream_exports(spark: SparkSession, data_dir: str, csv_dir: str | None, files_per_batch: int | None) -> DataFrame:
+    """What ``read_exports`` reads, as a stream that also delivers the files that land later."""
+    if csv_dir is None and EXPORT_FILES.exists(spark, data_dir):
+        return EXPORT_FILES.read_stream(spark, data_dir, files_per_batch)
+    return read_export_folder(stream_reader(spark, files_per_batch), csv_dir or data_dir)
 
 
 def read_export_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -65,7 +76,7 @@ def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and the ``download_date`` in its banner."""
     content = F.col("content")
     has_header = content.rlike(rf"\A[^\n]*+\n{HEADER}{_LINE_END}")
-    banner_date = first_capture(content, rf"\A﻿?#Download date: ([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}){_LINE_END}")
+    banner_date = first_capture(content, _BANNER)
     return files.withColumns(
         {
             "status": F.when(has_header, FILE_OK).when(content == "", EMPTY_FILE).otherwise(BAD_HEADER),
@@ -80,14 +91,15 @@ def accepted_files(files: DataFrame) -> DataFrame:
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one row per record, with its ``text``, its five fields and any ``problem``.
+    """Replace ``content`` by one row per record, with its five fields.
 
-    A file without records keeps one row whose ``text`` is null, so every file stays accounted for. A
-    rejected file's row has its status as the problem.
+    A well-formed record has ``is_record`` set; a malformed one has a ``problem`` and keeps its ``text``.
+    A file without records has one row all the same, so that every file stays accounted for. If the file
+    was rejected, that row has its status as the problem.
     """
     body = F.when(F.col("status") == FILE_OK, F.get(F.split("content", "\n", 3), 2))
-    fields = F.col("fields")
-    problem = (
+    text, fields, problem = F.col("text"), F.col("fields"), F.col("problem")
+    diagnosis = (
         F.when(F.col("status") != FILE_OK, F.col("status"))
         .when(matches_whole(F.try_element_at(fields, F.lit(-1)), f'"{_QUOTED_TEXT}'), UNCLOSED_QUOTE)
         .when(F.size(fields) > len(EXPORT_FIELDS), TOO_MANY_FIELDS)
@@ -95,9 +107,10 @@ def split_lines(files: DataFrame) -> DataFrame:
     return (
         describe_files(spread_if_small(files, "export_id"))
         .withColumn("text", F.explode_outer(F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")))
-        .withColumn("fields", F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(f",({_FIELD})"), 1))
+        .withColumn("fields", evaluate_once(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)))
         .withColumns({name: _unquote(F.get(fields, index)) for index, name in enumerate(EXPORT_FIELDS)})
-        .withColumns({"problem": problem, **{name: null_if_missing(F.col(name)) for name in EXPORT_FIELDS}})
+        .withColumns({"problem": diagnosis, **{name: null_if_missing(F.col(name)) for name in EXPORT_FIELDS}})
+        .withColumns({"is_record": text.isNotNull() & problem.isNull(), "text": F.when(problem.isNotNull(), text)})
         .drop("content", "fields")
     )
 
@@ -107,14 +120,9 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUES), field)
 
 
-def is_record() -> Column:
-    """Whether a row of ``split_lines`` is a well-formed record."""
-    return F.col("text").isNotNull() & F.col("problem").isNull()
-
-
 def records(lines: DataFrame) -> DataFrame:
     """The well-formed records, as five text fields."""
-    return lines.where(is_record()).select("export_id", "member_id", *EXPORT_FIELDS)
+    return lines.where("is_record").select("export_id", "member_id", *EXPORT_FIELDS)
 
 
 def rejects(lines: DataFrame) -> DataFrame:

@@ -46,10 +46,13 @@ class Commit:
         frame.observe(written, F.count("*").alias("rows")).write.save(self.path(dataset), format=file_format)
         return written.get["rows"]
 
+    def read(self, dataset: str, like: DataFrame) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).parquet(self.path(dataset))
+
     def write_and_read(self, dataset: str, frame: DataFrame) -> DataFrame:
         """Write a dataset and read it back, for outputs that are derived from it."""
-        self.write(dataset, frame)
-        return frame.sparkSession.read.schema(frame.schema).parquet(self.path(dataset))
+        frame.write.parquet(self.path(dataset))
+        return self.read(dataset, like=frame)
 
     def write_all(self, **datasets: DataFrame) -> dict[str, int]:
         """Write several datasets side by side, and return their row counts."""

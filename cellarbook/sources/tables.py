@@ -25,6 +25,9 @@ class InputTable:
     def path(self, data_dir: str) -> str:
         return filesystem.join(data_dir, f"{self.name}.parquet")
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        return filesystem.exists(spark, self.path(data_dir))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 

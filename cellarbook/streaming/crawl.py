@@ -19,7 +19,7 @@ from cellarbook.plans.orders.records import ORDER_KEY
 from cellarbook.sources.scratch import checkpoint, stage
 from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import CRAWLED_PAGES
-from cellarbook.streaming.runner import Pace, run_stream, time_span
+from cellarbook.streaming.runner import run_stream, time_span
 
 _ORDER_COLUMNS = (*ORDER_KEY, "fetch_id", "fetched_at", *HEADER_FIELDS)
 _FAULTS = ("errors", "failed_logins", "lost_sessions")
@@ -61,21 +61,31 @@ def _apply_fetches(table: KeyedTable, pages: DataFrame, number: int) -> None:
 
 
 def stream_order_store(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Extract order records from pages as they arrive, and keep the newest of each order."""
-    pages = CRAWLED_PAGES.read_stream(spark, data_dir, pace.files_per_batch)
+    pages = CRAWLED_PAGES.read_stream(spark, data_dir, files_per_batch)
     schema = extract_order_fields(pages).select(*_ORDER_COLUMNS).schema
     table = KeyedTable(Store(spark, output), "orders", schema, ORDER_KEY, recency=["fetched_at", "fetch_id"])
-    run_stream(pages, table.store, partial(_apply_order_pages, table), pace)
+    run_stream(pages, table.store, partial(_apply_order_pages, table), watch_seconds)
     return table.read()
 
 
 def stream_crawl_health(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Monitor the crawl by the hour: fetches, errors, failed sign-ins and pages served without a session."""
-    pages = CRAWLED_PAGES.read_stream(spark, data_dir, pace.files_per_batch)
+    pages = CRAWLED_PAGES.read_stream(spark, data_dir, files_per_batch)
     table = KeyedTable(Store(spark, output), "hours", count_by_hour(flag_fetches(pages)).schema, ["hour_start"])
-    run_stream(pages, table.store, partial(_apply_fetches, table), pace)
+    run_stream(pages, table.store, partial(_apply_fetches, table), watch_seconds)
     return table.read()

@@ -11,7 +11,7 @@ from cellarbook.plans.documents.receipts import ANSWER_WINDOW, as_events, confir
 from cellarbook.sources.scratch import checkpoint, stage
 from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import DOWNLOADS, RECEIPT_REQUESTS
-from cellarbook.streaming.runner import Pace, maintain_table, run_stream, time_span
+from cellarbook.streaming.runner import maintain_table, run_stream, time_span
 
 
 def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
@@ -33,21 +33,31 @@ def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
 
 
 def stream_receipt_confirmation(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Pair receipt requests with arriving files, and tell which came in time, late or not at all."""
     events = as_events(
-        RECEIPT_REQUESTS.read_stream(spark, data_dir, pace.files_per_batch),
-        DOWNLOADS.read_stream(spark, data_dir, pace.files_per_batch),
+        RECEIPT_REQUESTS.read_stream(spark, data_dir, files_per_batch),
+        DOWNLOADS.read_stream(spark, data_dir, files_per_batch),
     )
     table = KeyedTable(Store(spark, output), "outcomes", confirm_requests(events).schema, ["request_id"])
-    run_stream(events, table.store, partial(_apply_events, table), pace)
+    run_stream(events, table.store, partial(_apply_events, table), watch_seconds)
     return table.read()
 
 
 def stream_document_filing(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Watch the download listings and keep, for every order and kind, the newest PDF and its archive name."""
-    manifest = newest_files(DOWNLOADS.read_stream(spark, data_dir, pace.files_per_batch))
-    return maintain_table(manifest, DOCUMENT_KEY, output, "manifest", pace)
+    manifest = newest_files(DOWNLOADS.read_stream(spark, data_dir, files_per_batch))
+    return maintain_table(manifest, DOCUMENT_KEY, output, "manifest", watch_seconds)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from cellarbook.functions.money import mean_price, total_price
 from cellarbook.plans.exports.loading import append_exports
 from cellarbook.plans.purchases.cleaning import clean_purchases, dated, parse_purchases
-from cellarbook.sources.exports import read_export_folder, records, split_lines
+from cellarbook.sources.exports import records, split_lines, stream_exports
+from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import EXPORT_FILES, PURCHASES, TYPE_LABELS, stream_reader
-from cellarbook.streaming.runner import Pace, maintain_table, run_stream
+from cellarbook.sources.tables import PURCHASES
+from cellarbook.streaming.runner import maintain_table, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -45,35 +46,48 @@ def member_cards(purchases: DataFrame) -> DataFrame:
 
 
 def stream_export_ingest(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Load, validate and clean each export as it lands, appending to a cleaned table exactly once."""
-    if csv_dir is None:
-        files = EXPORT_FILES.read_stream(spark, data_dir, pace.files_per_batch)
-    else:
-        files = read_export_folder(stream_reader(spark, pace.files_per_batch), csv_dir)
+    files = stream_exports(spark, data_dir, csv_dir, files_per_batch)
     store = Store(spark, output)
-    clean = partial(clean_purchases, type_labels=TYPE_LABELS.read(spark, data_dir))
+    clean = partial(clean_purchases, type_labels=read_type_labels(spark, data_dir))
 
     def ingest(batch: DataFrame, number: int) -> None:
         log.info("Batch %d: %s", number, append_exports(batch, store, clean, number))
 
-    run_stream(files, store, ingest, pace)
+    run_stream(files, store, ingest, watch_seconds)
     return store.read("purchases", clean(records(split_lines(files))).schema)
 
 
 def stream_chart_totals(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Keep daily spend and counts per product type current; late lines correct earlier days."""
-    lines = PURCHASES.read_stream(spark, data_dir, pace.files_per_batch)
-    totals = daily_totals(clean_purchases(lines, TYPE_LABELS.read(spark, data_dir)))
-    return maintain_table(totals, DAILY_TOTAL_KEY, output, "totals", pace)
+    lines = PURCHASES.read_stream(spark, data_dir, files_per_batch)
+    totals = daily_totals(clean_purchases(lines, read_type_labels(spark, data_dir)))
+    return maintain_table(totals, DAILY_TOTAL_KEY, output, "totals", watch_seconds)
 
 
 def stream_member_cards(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    watch_seconds: int | None = None,
 ) -> DataFrame:
     """Keep every member's dashboard cards current as purchase lines arrive."""
-    cards = member_cards(parse_purchases(PURCHASES.read_stream(spark, data_dir, pace.files_per_batch)))
-    return maintain_table(cards, ["member_id"], output, "cards", pace)
+    cards = member_cards(parse_purchases(PURCHASES.read_stream(spark, data_dir, files_per_batch)))
+    return maintain_table(cards, ["member_id"], output, "cards", watch_seconds)

@@ -4,7 +4,6 @@ No stream here has a watermark, because no row is ever too late to count.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,18 @@ from cellarbook.sources import filesystem
 from cellarbook.sources.store import KeyedTable, Store
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input. By default it processes all files that are waiting and then stops."""
-
-    files_per_batch: int | None = None
-    watch_seconds: int | None = None
-
-
 def run_stream(
-    stream: DataFrame, store: Store, apply_batch: Callable[[DataFrame, int], object], pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    apply_batch: Callable[[DataFrame, int], object],
+    watch_seconds: int | None,
+    mode: str = "append",
 ) -> None:
     """Call ``apply_batch`` for each batch that the store doesn't have yet.
 
     ``apply_batch`` makes at most one commit, under the batch's number. The stream's progress is kept inside
     the store's location, so the two can't be separated, and a restart resumes where the last run stopped.
+    Without ``watch_seconds`` the stream ends when it has taken all the files that were waiting.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -38,10 +34,10 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once)
-    if pace.watch_seconds is None:
+    if watch_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{pace.watch_seconds} seconds")
+        writer = writer.trigger(processingTime=f"{watch_seconds} seconds")
     query = writer.start(checkpointLocation=filesystem.join(store.location, "_progress"))
     try:
         query.awaitTermination()
@@ -50,11 +46,11 @@ def run_stream(
 
 
 def maintain_table(
-    aggregate: DataFrame, keys: Sequence[str], output: str | None, dataset: str, pace: Pace
+    aggregate: DataFrame, keys: Sequence[str], output: str | None, dataset: str, watch_seconds: int | None
 ) -> DataFrame:
     """Upsert the rows of a streaming aggregate as they change, and return the table once the stream ends."""
     table = KeyedTable(Store(aggregate.sparkSession, output), dataset, aggregate.schema, keys)
-    run_stream(aggregate, table.store, table.upsert, pace, mode="update")
+    run_stream(aggregate, table.store, table.upsert, watch_seconds, mode="update")
     return table.read()
 
 

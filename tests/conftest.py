@@ -1,10 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cellarbook.operators import sizing
 from cellarbook.session import build_session
+from cellarbook.sources import filesystem
 from tests.support.awkward import awkward_tables
 from tests.support.tables import DataFolder
 
@@ -55,3 +58,34 @@ def data(tmp_path) -> DataFolder:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """No table counts as small, so jobs take the paths that they take on a cluster."""
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def stopping(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """A context in which the next commit stops the job, just before or just after it takes effect."""
+    mark_committed = filesystem.create_empty_file
+
+    @contextmanager
+    def context(after_commit: bool = False) -> Iterator[None]:
+        def stop(spark: SparkSession, path: str) -> None:
+            if after_commit:
+                mark_committed(spark, path)
+            raise OSError("stopped by the test")
+
+        with monkeypatch.context() as patches, pytest.raises(Exception, match="stopped by the test"):
+            patches.setattr(filesystem, "create_empty_file", stop)
+            yield
+
+    return context

@@ -10,7 +10,7 @@ from tests.support.tables import HEADER, SITE
 
 NAMES = [
     "Alder Red 2016", "Alder Red 2018", "ALDER  red 2019 ", "Birch, Old Vines 2015", 'The "Cedar" 20156', "Delta NV",
-    "Lot 0042 Elm 2020", "Café 2017", "Café 2017", "Fir ２０１８", "Gorse\n2021", "#7 Holly 2030", "2019",
+    "Lot 0042 Elm 2020", "Cafe\u0301 2017", "Café 2017", "Fir ２０１８", "Gorse\n2021", "#7 Holly 2030", "2019",
     "\U0001f377 Ivy 2014", "～ Ivy 2014", " ", "", None,
 ]
 CODES = ["AA1"] * 6 + [
@@ -130,7 +130,7 @@ def _export_text(chance: random.Random) -> str:
 
     date = chance.choice(["01/15/2026", "01/15/2026", "02/01/2026", "1/5/2026", "02/30/2026", "01/15/2026 ", ""])
     lines = [
-        chance.choice(["﻿", ""]) + f"#Download date: {date}",
+        chance.choice(["\ufeff", ""]) + f"#Download date: {date}",
         chance.choice([HEADER] * 12 + [HEADER + ",Size", HEADER.lower()]),
         *(record() for _ in range(chance.choice([0, 3, 15, 30]))),
     ]
@@ -181,7 +181,8 @@ def _login_body(chance: random.Random, _: str) -> str:
             "name": chance.choice(["token", "token", "Token", " next"]),
             "value": chance.choice(["made-up", "a&amp;b", " x>y "]),
         }
-        return "<input " + " ".join(_attribute(chance, *pair) for pair in chance.sample(sorted(values.items()), 3)) + " />"
+        attributes = (_attribute(chance, *pair) for pair in chance.sample(sorted(values.items()), 3))
+        return f"<input {' '.join(attributes)} />"
 
     return f"<form>{''.join(field() + chance.choice(DECOYS) for _ in range(8))}</form>"
 
@@ -199,7 +200,8 @@ def _order_body(chance: random.Random, digits: str) -> str:
     def column(caption: str, value: str | None) -> str:
         title_class = pick(["order-toolbar__text-column-title"] * 5 + ["title"])
         spelled = pick([caption, caption.replace(" ", "\n "), f"<b>{caption}</b>:", caption.lower()])
-        title = pick(["{}"] * 5 + ["<span>{}</span>", "<div>{}</div>"]).format(f'<h3 class="{title_class}">{spelled}</h3>')
+        wrapping = pick(["{}"] * 5 + ["<span>{}</span>", "<div>{}</div>"])
+        title = wrapping.format(f'<h3 class="{title_class}">{spelled}</h3>')
         shown = "" if value is None else pick(["<p>{}</p>", "<p> <b>{}</b>&nbsp;</p><p>2nd</p>", "<p>{}"]).format(value)
         return f'<div class="order-toolbar__text-column">{title}{shown.replace("£", pick(["£", "&pound;"]))}</div>'
 
@@ -211,7 +213,8 @@ def _order_body(chance: random.Random, digits: str) -> str:
             "location.href='';location.href='{}'", "open('{}')",
         ]
         caption = pick(["Download receipt"] * 3 + ["DOWNLOAD RECEIPT (pdf)", " <i></i>Download receipt", "Notes"])
-        return f'<button class="{pick(["btn", "btn", "flat"])}" onclick="{pick(scripts).format(link)}">{caption}</button>'
+        style, script = pick(["btn", "btn", "flat"]), pick(scripts).format(link)
+        return f'<button class="{style}" onclick="{script}">{caption}</button>'
 
     def actions() -> str:
         classes = pick(["order-toolbar__group--pull-right order-toolbar__actions"] * 3 + ["order-toolbar__actions"])
@@ -228,21 +231,23 @@ def _order_body(chance: random.Random, digits: str) -> str:
 
 def _order_record(chance: random.Random, record_id: int) -> dict:
     def links(*forms: str | None) -> list[str | None]:
-        return [form and form.format(chance.choice(DIGITS[:-3])) for form in chance.choices(forms, k=chance.randrange(4))]
+        chosen = chance.choices(forms, k=chance.randrange(4))
+        return [form and form.format(chance.choice(DIGITS[:-3])) for form in chosen]
 
     documents = ["/d?orderNumber=WEB-{}", "/d?orderNumber={}", "/d?orderNumber=WEB-&orderNumber=WEB-{}'; x", None]
+    products = ["/product/aa1", "/product/AA1", "/product/x/product/bb2", "/product/ßa1", "/product/", "/x", None]
     return tables.order_record(
         record_id,
         tables.order_url(chance.choice(DIGITS[:-2])),
         member=_member(chance),
         time=_moment(chance),
-        order_number=chance.choice(["WEB-1", "Order No: WEB-1", 'a "b"\n\\  ', "", None]),
+        order_number=chance.choice(["WEB-1", "Order No: WEB-1", 'a "b"\n\\ \u2028', "", None]),
         order_date=chance.choice(ORDER_DATES),
         order_total=chance.choice(ORDER_TOTALS),
         pdf_path=chance.choice(["order_details/WEB-1.pdf", None]),
         receipts=links(*documents),
         wine_notes=links(*documents),
-        wine_links=links("/product/aa1", "/product/AA1", "/product/x/product/bb2", "/product/ßa1", "/product/", "/x", None),
+        wine_links=links(*products),
     )
 
 

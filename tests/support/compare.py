@@ -1,10 +1,10 @@
 """Comparing results as bags of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -29,6 +29,12 @@ def assert_table(result: DataFrame, expected: pa.Table) -> None:
     assert_rows(result, rows(expected))
 
 
+def assert_values(spark: SparkSession, function: Callable[[Column], Column], cases: dict, kind: str = "STRING") -> None:
+    """A column function gives each key of ``cases`` its value."""
+    given = spark.createDataFrame([(value,) for value in cases], f"value {kind}").coalesce(1)
+    assert dict(given.select("value", function(given["value"])).collect()) == cases
+
+
 def _ordered(unordered: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [_sortable(None if isinstance(value, float) else value) for value in row]

@@ -90,7 +90,8 @@ class Page(SimpleNamespace):
         return [self.absolute(href) for href in self.hrefs(part)]
 
     def view_links(self) -> list[str]:
-        return [self.absolute(a.get("href")) for a in self.tree.find("a") if "href" in a.attributes and a.text == "View"]
+        captioned = (a for a in self.tree.find("a") if a.text == "View")
+        return [self.absolute(a.get("href")) for a in captioned if "href" in a.attributes]
 
     def view_buttons(self) -> list[None]:
         return [None for button in self.tree.find("button") if button.text == "View"]
@@ -100,7 +101,8 @@ class Page(SimpleNamespace):
         return [self.absolute(a.get("href")) for a in styled if a.get("href")]
 
     def receipts(self) -> list[str]:
-        in_rows = {button for row in self.tree.find("div", "order-toolbar__row") for button in row.find("button", "btn")}
+        rows = self.tree.find("div", "order-toolbar__row")
+        in_rows = {button for row in rows for button in row.find("button", "btn")}
         buttons = (b for b in self.tree.find("button") if b in in_rows and "download receipt" in b.own_text.lower())
         pieces = (button.get("onclick").split("location.href=") for button in buttons)
         return [self.absolute(piece[1].strip().strip(";\"'")) for piece in pieces if len(piece) > 1]
@@ -179,8 +181,8 @@ def history_link_counts(data_dir: str) -> Iterator[tuple]:
 def login_form_fields(data_dir: str) -> Iterator[tuple]:
     for page in pages(data_dir):
         if page.http_method == "GET" and page.url.endswith("/login"):
-            hidden = [(box.get("name"), box.get("value")) for box in page.tree.find("input") if box.get("type") == "hidden"]
-            for name, value in dict(filter(all, hidden)).items():
+            hidden = (box for box in page.tree.find("input") if box.get("type") == "hidden")
+            for name, value in dict(filter(all, ((box.get("name"), box.get("value")) for box in hidden))).items():
                 yield page.fetch_id, name, value
 
 
@@ -239,6 +241,12 @@ def crawl_backlog(data_dir: str) -> Iterator[tuple]:
             yield *order, history.fetched_at, attempts[order], last_status.get(order)
 
 
+def product_page_coverage(data_dir: str) -> Iterator[tuple]:
+    fetched = {page.url: page.fetched_at for page in pages(data_dir) if page.http_status == 200}
+    linked = Counter(link for page in pages(data_dir, ORDER) for link in set(page.links("/product/")))
+    return ((url, count, fetched.get(url)) for url, count in linked.items())
+
+
 def crawl_link_depth(data_dir: str) -> Iterator[tuple]:
     for run_id in {page.run_id for page in pages(data_dir)}:
         run = [page for page in pages(data_dir) if page.run_id == run_id]

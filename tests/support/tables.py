@@ -70,7 +70,7 @@ def purchase(name="Alder Red 2016", code="AA1", date="3/7/2019", price="9.95", d
 
 
 def export_text(*records: str, downloaded: str = "01/15/2026") -> str:
-    return "".join(f"{line}\n" for line in (f"﻿#Download date: {downloaded}", HEADER, *records))
+    return "".join(f"{line}\n" for line in (f"\ufeff#Download date: {downloaded}", HEADER, *records))
 
 
 def export_file(export_id: int, content: str, member=1, landed=0) -> dict:
@@ -91,6 +91,29 @@ def fetch(fetch_id: int, url: str, html: str | None, run=1, member=1, time=None,
     return dict(zip(_SCHEMAS["crawled_pages"].names, values))
 
 
+def order_page(digits: object, total: str = "£9.95") -> str:
+    return f"""
+        <h2>Order No: WEB-{digits}</h2>
+        <div class="order-toolbar__row">
+          <div class="order-toolbar__text-column">
+            <h3 class="order-toolbar__text-column-title">Date placed</h3><p>7 March 2019</p>
+          </div>
+          <div class="order-toolbar__text-column">
+            <h3 class="order-toolbar__text-column-title">Order total</h3><p>{total}</p>
+          </div>
+          <div class="order-toolbar__group--pull-right order-toolbar__actions">
+            <button class="btn" onclick="location.href='/receipt?orderNumber=WEB-{digits}'">Download receipt</button>
+            <button onclick="location.href = '/DownloadWineNotesPdf?orderNumber=WEB-{digits}'">Notes</button>
+          </div>
+        </div>
+        <a href="/product/aa1">Alder Red 2016</a>
+    """
+
+
+def history_page(*orders: object) -> str:
+    return "".join(f'<a class="btn" href="{order_url(digits).removeprefix(SITE)}">View</a>' for digits in orders)
+
+
 def order_record(record_id: int, url: str, member=1, time=0, **fields) -> dict:
     identity = {"record_id": record_id, "member_id": member, "scraped_at": at(time), "url": url}
     return {**identity, "receipts": [], "wine_notes": [], "wine_links": [], "download_dir": "Data", **fields}

@@ -1,6 +1,7 @@
-"""Every job with an exact result against an independent statement of it, on three sets of tables."""
+"""Every job with an exact result against an independent statement of it."""
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cellarbook.definitions import definition, definition_files
 from cellarbook.jobs import JOBS
@@ -8,12 +9,29 @@ from tests.support import page_rules
 from tests.support.compare import assert_rows, assert_table
 from tests.support.tables import run_sql
 
+EXACT_JOBS = [name for name in JOBS if name in definition_files() or hasattr(page_rules, name)]
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name in definition_files()])
-def test_job_equals_its_sql_definition(spark, any_dir, job):
-    assert_table(JOBS[job](spark, any_dir), run_sql(any_dir, definition(job)))
+# The jobs that choose between a broadcast and a salted or shuffled join for more than the type labels.
+SIZE_DEPENDENT_JOBS = """
+    export_history_merge export_changes member_price_histograms products_bought_together wine_families
+    dashboard_refresh purchase_detail_page member_request_totals member_request_pages order_link_harvest
+    crawl_link_depth order_scrape order_products_missing download_leftovers
+""".split()
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if hasattr(page_rules, name)])
-def test_page_job_equals_a_walk_through_the_trees(spark, any_dir, job):
-    assert_rows(JOBS[job](spark, any_dir), getattr(page_rules, job)(any_dir))
+def check(spark: SparkSession, data_dir: str, job: str) -> None:
+    """Compare with the job's SQL definition or, for jobs that read markup, with a walk through the trees."""
+    if job in definition_files():
+        assert_table(JOBS[job](spark, data_dir), run_sql(data_dir, definition(job)))
+    else:
+        assert_rows(JOBS[job](spark, data_dir), getattr(page_rules, job)(data_dir))
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_result(spark, any_dir, job):
+    check(spark, any_dir, job)
+
+
+@pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
+def test_result_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, job):
+    check(spark, awkward_dir, job)
