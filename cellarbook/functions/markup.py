@@ -24,14 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # These patterns mean the same in Java and Python. They are possessive, so a page is scanned in linear time.
 ATTRIBUTE_NAME = r"[^\s/>][^\s/>=]*+"
 ATTRIBUTE_VALUE = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+)?+"""
-_ATTRIBUTE = rf"""{ATTRIBUTE_NAME}(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
-ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
+_ASSIGNMENT = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
+ATTRIBUTES = rf"[^>=]*+(?:{_ASSIGNMENT}[^>=]*+)*+"
 TAG_NAME = r"[a-z][^\s/>]*+"
 TEXT = r"(?:[^<]++|<(?![a-z/!?]))++"
-_COMMENT = r"<!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
-_DECLARATION = r"<(?:[!?]|/(?![a-z]))[^>]*+>?+"
-_CODE = "|".join(rf"<{tag}(?=[\s/>]){ATTRIBUTES}(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in ("script", "style"))
-HIDDEN = f"{_COMMENT}|{_DECLARATION}|{_CODE}"
+_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?+)"
+_DECLARATION = r"(?:[!?]|/(?![a-z]))[^>]*+>?+"
+_CODE = "|".join(rf"{tag}(?=[\s/>]){ATTRIBUTES}(?:[^<]++|<(?!/{tag}[\s/>]))*+" for tag in ("script", "style"))
+HIDDEN = f"<(?:{_COMMENT}|{_DECLARATION}|{_CODE})"
 _TAG = f"</?{TAG_NAME}{ATTRIBUTES}>?+"
 
 # Tags that start a new line when a page is displayed.
@@ -46,14 +46,15 @@ _REFERENCE = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z0-9]++(?:;
 def start_tags(page: Column, tag: str) -> Column:
     """The attribute text of every start tag of this name, in document order, outside comments and code."""
     opening = rf"<{tag}(?=[\s/>])"
-    anything_else = f"(?:{TEXT}|{HIDDEN}|(?!{opening}){_TAG})*+"
+    anything_else = f"[^<]*+(?:(?:</[a-z]++>|(?!{opening})(?:{HIDDEN}|{_TAG}|<))[^<]*+)*+"
     return F.regexp_extract_all(page, F.lit(rf"(?i)\G{anything_else}{opening}({ATTRIBUTES})>"), 1)
 
 
 def raw_attribute(attributes: Column, name: str) -> Column:
     """The first attribute of this name, entities not yet decoded. Null if absent, empty if it has no value."""
     wanted = rf"{name}(?![^\s/>=])"
-    return first_capture(attributes, rf"(?i)\A(?:[\s/]++|(?!{wanted}){_ATTRIBUTE})*+{wanted}{ATTRIBUTE_VALUE}")
+    another = rf"(?!{wanted}){ATTRIBUTE_NAME}(?:\s*+{_ASSIGNMENT})?+"
+    return first_capture(attributes, rf"(?i)\A(?:[\s/]++|{another})*+{wanted}{ATTRIBUTE_VALUE}")
 
 
 def decode_attributes(values: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import salted_join
-from cellarbook.sources.scratch import checkpoint, stage
+from cellarbook.sources.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("neighbour"))
     links = stage(downward.where(F.col("node") != F.col("neighbour")).distinct())
     while not _forms_stars(links):
-        links = stage(_small_star(checkpoint(_large_star(links))))
+        links = stage(_small_star(stage(_large_star(links))))
     return links.withColumnRenamed("neighbour", "component")
 
 

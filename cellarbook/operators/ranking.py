@@ -48,7 +48,7 @@ def aggregate_preceding(
 
     A plain window would sort a whole group in one task. Here ``chunk``, a coarse version of the order such
     as the day of a time, cuts each group into pieces that are sorted apart. One summary row per piece
-    carries the result of all earlier pieces into it. The first row of a group gets null.
+    carries the result of all earlier pieces into it. The first row of a group gets null. ``rows`` is read twice.
     """
     direction = F.desc if descending else F.asc
 

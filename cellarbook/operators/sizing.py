@@ -29,14 +29,14 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_if_small(frame: DataFrame, key: str) -> DataFrame:
+def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
     """Share costly per-row work among the cores when the input is too small to give each one a split.
 
-    Larger inputs are left as they are, so raw text is never shuffled in bulk.
+    Rows with equal ``keys`` stay together. Larger inputs are left as they are, so raw text is never shuffled in bulk.
     """
     if frame.isStreaming:
         return frame
     size, cores = size_in_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
     splits = size // SMALLEST_SPLIT_BYTES + 1
-    return frame.repartition(tasks, key) if tasks > splits else frame
+    return frame.repartition(tasks, *keys) if tasks > splits else frame

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.paths import shortest_depths
-from cellarbook.plans.crawl.pages import anchors, history_pages, order_pages
+from cellarbook.plans.crawl.pages import history_pages, link_rows, order_pages, with_hrefs
 from cellarbook.plans.orders.extraction import extract_order_fields
 from cellarbook.sources.scratch import checkpoint
 from cellarbook.sources.store import publish
@@ -20,7 +20,7 @@ def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
     """Order urls that a member's history links to, but for which neither a record nor a readable page exists."""
     order = ["member_id", "url"]
     linked = (
-        anchors(history_pages(pages), ORDER_PATH)
+        link_rows(with_hrefs(history_pages(pages), ORDER_PATH))
         .groupBy("member_id", F.col("link_url").alias("url"))
         .agg(F.min("fetched_at").alias("first_linked_at"))
     )
@@ -47,7 +47,7 @@ def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
 def cover_product_pages(pages: DataFrame) -> DataFrame:
     """Each product url on the order pages, how many of them link to it, and when it was last fetched with success."""
     linked = (
-        anchors(order_pages(pages), PRODUCT_PATH)
+        link_rows(with_hrefs(order_pages(pages), PRODUCT_PATH))
         .groupBy(F.col("link_url").alias("product_url"))
         .agg(F.count_distinct("fetch_id").alias("order_pages"))
     )
@@ -78,7 +78,7 @@ def _followed_links(pages: DataFrame, fetched: DataFrame, fetches_per_block: int
     block, since a crawler fetches a page soon after the one that links to it.
     """
     links = checkpoint(
-        anchors(pages)
+        link_rows(with_hrefs(pages))
         .groupBy(F.col("run_id").alias("graph"), F.col("url").alias("source"), F.col("link_url").alias("node"))
         .agg(F.min("fetch_id").alias("fetch_id"))
     )

@@ -14,8 +14,16 @@ from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.functions.text import is_filled, trim_white_space
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.joins import lookup
-from cellarbook.plans.crawl.pages import anchors, history_pages, order_pages, ready_for_parsing
-from cellarbook.plans.crawl.sessions import sign_in_outcomes
+from cellarbook.operators.sizing import spread_if_small
+from cellarbook.plans.crawl.pages import (
+    distinct_links,
+    history_pages,
+    is_history_page,
+    link_rows,
+    order_pages,
+    with_hrefs,
+)
+from cellarbook.plans.crawl.sessions import sign_in_succeeded, summarise_runs
 from cellarbook.sources.scratch import checkpoint, stage
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES
@@ -66,35 +74,39 @@ def view_targets(pages: DataFrame) -> DataFrame:
     return _history_controls(pages).select("fetch_id", targets.alias("targets")).distinct()
 
 
-def harvest_order_links(pages: DataFrame, store: Store) -> None:
-    """Write the order ``links`` of the runs that signed in, their ``links_per_run``, and the ``failed_runs``."""
-    runs = stage(sign_in_outcomes(pages))
+def harvest_order_links(pages: DataFrame, store: Store) -> DataFrame:
+    """Write and return the order ``links`` of the runs that signed in, with ``links_per_run`` and ``failed_runs``.
+
+    One scan of the markup yields both the sign-ins and the links.
+    """
+    history = F.when(is_history_page(), F.col("html")).alias("html")
+    relevant = pages.select("fetch_id", "run_id", "fetched_at", "url", sign_in_succeeded(), history)
+    fetches = checkpoint(with_hrefs(relevant, ORDER_PATH).distinct())
+    runs = stage(summarise_runs(fetches))
     signed_in = runs.where("signed_in").select("run_id")
-    columns = ["fetch_id", "link_no", "run_id", "order_url"]
-    found = anchors(history_pages(pages), ORDER_PATH).withColumnRenamed("link_url", "order_url")
-    found = checkpoint(found.select(*columns).distinct())
+    found = link_rows(lookup(fetches, signed_in, ["run_id"], spread_by=["fetch_id"], how="left_semi"))
+    found = found.select("fetch_id", "link_no", "run_id", F.col("link_url").alias("order_url"))
     with store.commit() as commit:
-        allowed = lookup(found, signed_in, ["run_id"], spread_by=["fetch_id"], how="left_semi")
-        links = commit.write_and_read("links", allowed.select(*columns))
+        links = commit.write_and_read("links", found)
         per_run = signed_in.join(links.groupBy("run_id").agg(F.count("*").alias("links")), "run_id", "left")
         counts = commit.write_all(links_per_run=per_run.fillna(0), failed_runs=runs.where(~F.col("signed_in")))
     log.info("%d runs signed in and %d did not", counts["links_per_run"], counts["failed_runs"])
+    return links
 
 
 def _history_controls(pages: DataFrame) -> DataFrame:
     controls = elements(F.col("html"), {"a", "button"})
-    return ready_for_parsing(history_pages(pages)).select("fetch_id", "url", controls.alias("controls"))
+    return spread_if_small(history_pages(pages)).select("fetch_id", "url", controls.alias("controls"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the link table of the whole crawl: every anchor of every page, with its absolute url."""
-    return anchors(CRAWLED_PAGES.read(spark, data_dir)).select("fetch_id", "link_no", "href", "link_url").distinct()
+    return distinct_links(CRAWLED_PAGES.read(spark, data_dir))
 
 
 def order_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the product links of every saved order page, as absolute urls."""
-    links = anchors(order_pages(CRAWLED_PAGES.read(spark, data_dir)), PRODUCT_PATH)
-    return links.select("fetch_id", "link_no", "link_url").distinct()
+    return distinct_links(order_pages(CRAWLED_PAGES.read(spark, data_dir)), PRODUCT_PATH).drop("href")
 
 
 def history_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +128,4 @@ def view_link_listing(spark: SparkSession, data_dir: str, *, output: str | None
 
 def order_link_harvest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Collect the order links from the history pages of every run that signed in."""
-    store = Store(spark, output)
-    harvest_order_links(CRAWLED_PAGES.read(spark, data_dir), store)
-    return store.read("links")
+    return harvest_order_links(CRAWLED_PAGES.read(spark, data_dir), Store(spark, output))

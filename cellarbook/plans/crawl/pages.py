@@ -4,7 +4,7 @@ A fetch may be delivered twice. Jobs remove such copies after extraction, from t
 that the markup itself is never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarbook.functions.markup import decode_attributes, raw_attribute, start_tags
@@ -13,30 +13,40 @@ from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
 
 
-def history_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("url").contains(HISTORY_PATH))
+def is_history_page() -> Column:
+    return F.col("url").contains(HISTORY_PATH)
 
 
-def order_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("url").contains(ORDER_PATH))
+def is_order_page() -> Column:
+    return F.col("url").contains(ORDER_PATH)
 
 
-def ready_for_parsing(pages: DataFrame) -> DataFrame:
-    return spread_if_small(pages, "fetch_id")
+def history_pages(pages: DataFrame) -> DataFrame:
+    return pages.where(is_history_page())
 
 
-def anchors(pages: DataFrame, containing: str | None = None) -> DataFrame:
-    """Replace ``html`` by one row per anchor that has an href, or only those whose href contains a text.
+def order_pages(pages: DataFrame) -> DataFrame:
+    return pages.where(is_order_page())
+
 
-    Adds ``link_no``, which counts these anchors from 1 in document order, the decoded ``href`` and the
-    absolute ``link_url``.
-    """
+def with_hrefs(pages: DataFrame, containing: str | None = None) -> DataFrame:
+    """Replace ``html`` by the decoded ``hrefs`` of its anchors, or by only those that contain a text."""
     raw_hrefs = F.array_compact(F.transform(start_tags(F.col("html"), "a"), lambda tag: raw_attribute(tag, "href")))
-    hrefs = F.col("hrefs") if containing is None else F.filter("hrefs", lambda href: href.contains(containing))
+    found = spread_if_small(pages).withColumn("hrefs", decode_attributes(raw_hrefs)).drop("html")
+    if containing is None:
+        return found
+    return found.withColumn("hrefs", F.filter("hrefs", lambda href: href.contains(containing)))
+
+
+def link_rows(pages: DataFrame) -> DataFrame:
+    """Replace ``hrefs`` by one row each, with its ``link_no`` from 1, the ``href`` and the absolute ``link_url``."""
     return (
-        ready_for_parsing(pages)
-        .withColumn("hrefs", decode_attributes(raw_hrefs))
-        .select("*", F.posexplode(hrefs).alias("link_no", "href"))
+        pages.select("*", F.posexplode("hrefs").alias("link_no", "href"))
         .withColumns({"link_no": F.col("link_no") + 1, "link_url": absolute_url(F.col("href"), F.col("url"))})
-        .drop("html", "hrefs")
+        .drop("hrefs")
     )
+
+
+def distinct_links(pages: DataFrame, containing: str | None = None) -> DataFrame:
+    """The link rows of each distinct fetch."""
+    return link_rows(with_hrefs(pages.select("fetch_id", "url", "html"), containing).distinct()).drop("url")

@@ -7,7 +7,8 @@ from cellarbook.functions.markup import decode_attributes, raw_attribute, start_
 from cellarbook.functions.shop import LOGIN_PATH, is_login_attempt, is_signed_in
 from cellarbook.functions.text import is_filled, matches_whole
 from cellarbook.functions.urls import query_parameter
-from cellarbook.plans.crawl.pages import history_pages, ready_for_parsing
+from cellarbook.operators.sizing import spread_if_small
+from cellarbook.plans.crawl.pages import history_pages
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 
@@ -19,7 +20,7 @@ def hidden_fields(pages: DataFrame) -> DataFrame:
 
     forms = pages.where((F.col("http_method") == "GET") & F.col("url").endswith(LOGIN_PATH))
     return (
-        ready_for_parsing(forms)
+        spread_if_small(forms)
         .select("fetch_id", start_tags(F.col("html"), "input").alias("inputs"))
         .select("fetch_id", *map(of_every_input, ("type", "name", "value")))
         .select("fetch_id", F.posexplode(F.arrays_zip("type", "name", "value")).alias("position", "input"))
@@ -29,10 +30,13 @@ def hidden_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def sign_in_outcomes(pages: DataFrame) -> DataFrame:
-    """Per run: its sign-in attempts, whether and when one succeeded, and its number of fetches."""
-    succeeded = F.when(is_login_attempt(F.col("http_method"), F.col("url")), is_signed_in(F.col("html")))
-    fetches = pages.select("fetch_id", "run_id", "fetched_at", succeeded.alias("succeeded")).distinct()
+def sign_in_succeeded() -> Column:
+    """Whether a fetch that tries to sign in has ``succeeded``; null for every other fetch."""
+    return F.when(is_login_attempt(F.col("http_method"), F.col("url")), is_signed_in(F.col("html"))).alias("succeeded")
+
+
+def summarise_runs(fetches: DataFrame) -> DataFrame:
+    """Per run, from its distinct fetches: the sign-in attempts, whether and when one succeeded, and all fetches."""
     return fetches.groupBy("run_id").agg(
         F.count("succeeded").alias("attempts"),
         F.count_if(~F.col("succeeded")).alias("failed_attempts"),
@@ -70,7 +74,8 @@ def login_form_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every crawl run whether it signed in, when, and after how many attempts."""
-    return sign_in_outcomes(CRAWLED_PAGES.read(spark, data_dir))
+    fetches = CRAWLED_PAGES.read(spark, data_dir).select("fetch_id", "run_id", "fetched_at", sign_in_succeeded())
+    return summarise_runs(fetches.distinct())
 
 
 def history_request_params(spark: SparkSession, data_dir: str) -> DataFrame:

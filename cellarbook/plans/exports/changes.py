@@ -7,14 +7,14 @@ from cellarbook.functions.dates import start_of_minute
 from cellarbook.operators.ranking import aggregate_preceding
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.sources.exports import RECENCY, accepted_files, read_exports, split_lines
-from cellarbook.sources.scratch import stage
+from cellarbook.sources.scratch import checkpoint, stage
 from cellarbook.sources.tables import EXPORT_FIELDS
 
 
 def pair_successive_files(files: DataFrame) -> DataFrame:
     """Every accepted file but a member's first, with the ``previous_export_id``."""
     preceded = aggregate_preceding(
-        accepted_files(files),
+        checkpoint(accepted_files(files)),
         "previous",
         F.max,
         F.struct(*RECENCY),

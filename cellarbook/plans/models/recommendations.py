@@ -8,6 +8,7 @@ must be near the top of the shelves they buy from, so only those are scored, nev
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.wine import name_stem
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.ranking import aggregate_preceding, commonest, top_per_group
@@ -20,6 +21,8 @@ YEARLY_DECAY = 0.5
 # Every member is taken to have bought this many wines of average taste besides their own.
 PRIOR_WINES = 10.0
 
+# Most members find enough unbought wines within this many places of a shelf.
+_SHELF_FRONT = 40
 _ALL_WINES = "(all wines)"
 
 
@@ -30,17 +33,7 @@ def recommend(purchases: DataFrame, year: int, count: int) -> DataFrame:
     """
     owned = checkpoint(_owned_wines(purchases, year))
     shelves = stage(_rank_shelves(owned, year))
-
-    # A member who owns n wines of a shelf finds enough unbought ones among its first n + count.
-    tastes = (
-        lookup(owned.select("member_id", "wine"), shelves, ["wine"], spread_by=["member_id"])
-        .groupBy("member_id", "shelf", "shelf_share")
-        .agg(F.count("*").alias("owned"))
-    )
-    liking = PRIOR_WINES + F.when(F.col("shelf") != _ALL_WINES, F.col("owned") / F.col("shelf_share")).otherwise(0)
-    places = tastes.select(
-        "member_id", "shelf", liking.alias("liking"), F.explode(F.sequence(F.lit(1), F.col("owned") + count))
-    ).withColumnRenamed("col", "rank")
+    places = _places_to_score(owned, shelves, count)
     scored = (
         lookup(places, shelves, ["shelf", "rank"], spread_by=["member_id"])
         .groupBy("member_id", "wine")
@@ -54,16 +47,31 @@ def recommend(purchases: DataFrame, year: int, count: int) -> DataFrame:
 def _owned_wines(purchases: DataFrame, year: int) -> DataFrame:
     return (
         purchases.where(F.col("purchase_year") < year)
-        .groupBy("member_id", name_stem(F.col("product_name")).alias("wine"))
-        .agg(F.max("purchase_year").alias("last_year"), F.min("region_code").alias("region_code"))
+        .withColumn("wine", evaluate_once(name_stem(F.col("product_name"))))
         .where(F.col("wine") != "")
+        .groupBy("member_id", "wine", "region_code")
+        .agg(F.max("purchase_year").alias("last_year"))
     )
 
 
+def _places_to_score(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The ranks on each member's shelves that are sure to hold ``count`` unbought wines, with their ``liking``."""
+    tastes = checkpoint(
+        lookup(owned.select("member_id", "wine"), shelves, ["wine"], spread_by=["member_id"])
+        .groupBy("member_id", "shelf", "shelf_share")
+        .agg(F.count("*").alias("owned"), F.count_if(F.col("rank") <= _SHELF_FRONT).alias("owned_in_front"))
+    )
+    liking = PRIOR_WINES + F.when(F.col("shelf") != _ALL_WINES, F.col("owned") / F.col("shelf_share")).otherwise(0)
+    within_front = F.col("owned_in_front") + count
+    depth = F.when(within_front <= _SHELF_FRONT, within_front).otherwise(F.col("owned") + count)
+    ranks = F.explode(F.sequence(F.lit(1), depth))
+    return tastes.select("member_id", "shelf", liking.alias("liking"), ranks.alias("rank"))
+
+
 def _rank_shelves(owned: DataFrame, year: int) -> DataFrame:
     """Each wine's ``rank`` by popularity on its shelves, and each region shelf's share of all buyers."""
     recency = F.pow(YEARLY_DECAY, F.least(year - 1 - F.col("last_year"), F.lit(20)))
-    wines = (
+    wines = checkpoint(
         owned.groupBy("wine", "region_code")
         .agg(F.count("*").alias("buyers"), F.sum(recency).alias("popularity"))
         .groupBy("wine")

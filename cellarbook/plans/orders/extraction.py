@@ -24,8 +24,9 @@ from cellarbook.functions.text import (
     trim_white_space,
 )
 from cellarbook.functions.urls import absolute_url
+from cellarbook.operators.sizing import spread_if_small
 from cellarbook.plans.crawl.links import link_targets
-from cellarbook.plans.crawl.pages import order_pages, ready_for_parsing
+from cellarbook.plans.crawl.pages import order_pages
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 HEADER_FIELDS = ("order_number", "order_date", "order_total", "pdf_path")
@@ -81,7 +82,7 @@ def extract_order_fields(pages: DataFrame, *, with_anchors: bool = False) -> Dat
     if with_anchors:
         fields["wine_links"] = link_targets(F.filter(page, _is_product_link))
     return (
-        ready_for_parsing(pages)
+        spread_if_small(pages)
         .withColumn("elements", listed)
         .withColumns(landmarks)
         .withColumns(boxes)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarbook.functions.shop import HISTORY_PATH
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.links import is_styled_link, link_targets
+from cellarbook.plans.crawl.pages import is_history_page
 from cellarbook.plans.orders.extraction import RECORD_FIELDS, RECORD_SCHEMA, extract_order_fields, has_order_label
 from cellarbook.sources.scratch import checkpoint
 from cellarbook.sources.store import Store
@@ -26,7 +26,7 @@ def scrape_orders(pages: DataFrame) -> dict[str, DataFrame]:
     A link leads to its run's latest fetch of that url. Every page is parsed once, both for the links it
     offers and for the order it shows, so the joins move extracted values only.
     """
-    view_links = F.when(F.col("url").contains(HISTORY_PATH), link_targets(F.filter("elements", is_styled_link)))
+    view_links = F.when(is_history_page(), link_targets(F.filter("elements", is_styled_link)))
     parsed = checkpoint(extract_order_fields(pages, with_anchors=True).withColumn("links", view_links).drop("elements"))
 
     histories = (

@@ -5,6 +5,7 @@ Spark sums these equations over all products, and only the years-by-years system
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +23,7 @@ def estimate_price_index(purchases: DataFrame) -> DataFrame:
         .groupBy("product_code", "purchase_year")
         .agg(F.avg(F.log("purchase_price")).alias("log_price"))
     )
-    index = _solve(_normal_equations(cells).collect())
-    return purchases.sparkSession.createDataFrame(index, "purchase_year INT, products BIGINT, price_index DOUBLE")
+    return purchases.sparkSession.createDataFrame(_solve(_normal_equations(cells).collect()))
 
 
 def _normal_equations(cells: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def _normal_equations(cells: DataFrame) -> DataFrame:
     )
 
 
-def _solve(equations: list[Row]) -> list[tuple[int, int, float | None]]:
+def _solve(equations: list[Row]) -> pa.Table:
     totals = sorted(row for row in equations if row.purchase_year == row.other_year)
     slot = {row.purchase_year: position for position, row in enumerate(totals)}
     matrix = np.diag([float(row.products) for row in totals])
@@ -66,10 +66,13 @@ def _solve(equations: list[Row]) -> list[tuple[int, int, float | None]]:
     deviations = np.array([row.deviation for row in totals])
     effects = np.zeros(len(totals))
     effects[unknown] = np.linalg.solve(matrix[np.ix_(unknown, unknown)], deviations[unknown])
-    return [
-        (row.purchase_year, row.products, float(100 * np.exp(effect)) if is_connected else None)
-        for row, effect, is_connected in zip(totals, effects, connected)
-    ]
+    return pa.table(
+        {
+            "purchase_year": pa.array(list(slot), pa.int32()),
+            "products": pa.array([row.products for row in totals], pa.int64()),
+            "price_index": pa.array(100 * np.exp(effects), mask=~connected),
+        }
+    )
 
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cellarbook.functions.wine import name_stem
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.cooccurrence import frequent_pairs
-from cellarbook.operators.joins import salted_join
+from cellarbook.operators.joins import lookup, salted_join
 from cellarbook.plans.purchases.cleaning import coded, dated, read_parsed
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import checkpoint, stage
 
 MIN_SHARED_BASKETS = 3
 
@@ -27,21 +27,17 @@ def find_companions(purchases: DataFrame, min_baskets: int = MIN_SHARED_BASKETS)
 
 
 def group_families(purchases: DataFrame) -> DataFrame:
-    """Assign every code to its family: all codes that chains of shared name stems connect it to."""
-    names = coded(purchases).groupBy("product_code", "product_name").agg(F.count("*").alias("purchases"))
-    stems = checkpoint(names.select("product_code", name_stem(F.col("product_name")).alias("stem"), "purchases"))
-
-    # Linking each code to the smallest code of its stem connects the same codes as linking them all would.
-    linking = stems.where(F.col("stem") != "")
-    hubs = linking.groupBy("stem").agg(F.min("product_code").alias("hub"))
-    links = salted_join(linking, hubs, ["stem"], spread_by=["product_code"]).select("product_code", "hub")
-
-    codes = (
-        stems.groupBy("product_code")
-        .agg(F.sum("purchases").alias("purchases"))
-        .join(connected_components(links).toDF("product_code", "family_code"), "product_code", "left")
-        .withColumn("family_code", F.coalesce("family_code", "product_code"))
-    )
+    """Assign every code to its family: all codes that chains of shared name stems connect it to.
+
+    A stem is represented by its hub, its smallest code, and a code by its home, its smallest hub. Only codes
+    with several stems connect different hubs, so the graph to search is far smaller than the catalogue.
+    """
+    links = stage(_link_to_hubs(purchases))
+    homes = stage(links.groupBy("product_code").agg(F.min("hub").alias("home"), F.sum("purchases").alias("purchases")))
+    bridges = lookup(links, homes, ["product_code"], spread_by=["hub"]).select("hub", "home")
+    merged = connected_components(bridges).toDF("home", "family_code")
+    codes = lookup(homes, merged, ["home"], spread_by=["product_code"], how="left")
+    codes = stage(codes.withColumn("family_code", F.coalesce("family_code", "home")))
     families = codes.groupBy("family_code").agg(
         F.count("*").alias("family_size"), F.sum("purchases").alias("family_purchases")
     )
@@ -49,6 +45,15 @@ def group_families(purchases: DataFrame) -> DataFrame:
     return described.select("product_code", "family_code", "family_size", "family_purchases")
 
 
+def _link_to_hubs(purchases: DataFrame) -> DataFrame:
+    """One row per code and name. A name without a stem links the code only to itself."""
+    names = coded(purchases).groupBy("product_code", "product_name").agg(F.count("*").alias("purchases"))
+    stems = stage(names.select("product_code", name_stem(F.col("product_name")).alias("stem"), "purchases"))
+    hubs = stems.where(F.col("stem") != "").groupBy("stem").agg(F.min("product_code").alias("hub"))
+    linked = salted_join(stems, hubs, ["stem"], spread_by=["product_code"], how="left")
+    return linked.select("product_code", F.coalesce("hub", "product_code").alias("hub"), "purchases")
+
+
 def products_bought_together(
     spark: SparkSession, data_dir: str, *, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:

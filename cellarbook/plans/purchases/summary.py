@@ -63,21 +63,18 @@ def build_report(purchases: DataFrame, subjects: DataFrame | None = None) -> Dat
     on, and those without purchases get a report too. The purchases are scanned once.
     """
     keys = subjects.columns if subjects is not None else []
-    cells = purchases.groupBy(*keys, "product_type", "price_band", "region_code").agg(*partial_figures())
-    if subjects is not None:
-        cells = cells.unionByName(subjects, allowMissingColumns=True)
-
-    # A report has at most one cell per two-character region and band, however many purchases it covers.
-    regions = cells.groupBy(*keys, "product_type", "region_code").agg(
-        *rolled_up_figures(), *(_band_count(band).alias(f"band_{index}") for index, band in enumerate(PRICE_BANDS))
+    bands = {f"band_{index}": band for index, band in enumerate(PRICE_BANDS)}
+    regions = purchases.groupBy(*keys, "product_type", "region_code").agg(
+        *partial_figures(), *(F.count_if(F.col("price_band") == band).alias(name) for name, band in bands.items())
     )
-    bands = [F.sum(f"band_{index}").alias(f"band_{index}") for index in range(len(PRICE_BANDS))]
+    # From here on a report has one row per two-character region, however many purchases it covers.
+    if subjects is not None:
+        regions = regions.unionByName(subjects, allowMissingColumns=True).repartition(*keys)
     types = regions.groupBy(*keys, "product_type").agg(
-        *rolled_up_figures(), *bands, _counted("region_code").alias("regions")
+        *rolled_up_figures(), *(F.sum(name).alias(name) for name in bands), _counted("region_code").alias("regions")
     )
     band_counts = [
-        F.struct(F.lit(band).alias("name"), F.zeroifnull(F.sum(f"band_{index}")).alias("n"))
-        for index, band in enumerate(PRICE_BANDS)
+        F.struct(F.lit(band).alias("name"), F.zeroifnull(F.sum(name)).alias("n")) for name, band in bands.items()
     ]
     return types.groupBy(*keys).agg(
         *final_figures(),
@@ -146,10 +143,6 @@ def _ranges_of_ranges() -> list[Column]:
     return [aggregate(name).alias(name) for names in _RANGES.values() for aggregate, name in zip((F.min, F.max), names)]
 
 
-def _band_count(band: str) -> Column:
-    return F.sum(F.when(F.col("price_band") == band, F.col("purchases")).otherwise(0))
-
-
 def _counted(column: str) -> Column:
     """Aggregate: the column's non-null values with their counts, as a list."""
     entry = F.struct(F.col(column).alias("name"), F.col("purchases").alias("n"))

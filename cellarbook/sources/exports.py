@@ -33,9 +33,11 @@ RECENCY = ("download_date", "landed_at", "export_id")
 
 _LINE_END = r"(?:\r?\n|\z)"
 _BANNER = rf"\A\uFEFF?#Download date: ([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}){_LINE_END}"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+
+# Only a quote that opens a field protects line breaks.
+_RECORD = rf'((?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n))*+){_LINE_END}'
 
 
 def read_exports(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 import posixpath
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,14 +34,19 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a new folder that goes away when the Spark application ends."""
-    folder = join(parent, name)
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise FileExistsError(f"Cannot make {folder} as a new folder")
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A newly made folder with a random name, which goes away at the latest when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"scratch-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise FileExistsError(f"Cannot make {self.path} as a new folder")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -5,14 +5,16 @@ Nothing is held only on an executor, so a job survives the loss of any of them.
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarbook.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared folder. Only a session on one machine may fall back to a temporary folder."""
@@ -26,8 +28,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the Spark application."""
-    return filesystem.create_temporary_folder(spark, checkpoint_dir(spark), f"scratch-{uuid.uuid4().hex}")
+    """A new shared folder that lasts as long as the enclosing ``scratch_scope``, or else the Spark application."""
+    folder = filesystem.TemporaryFolder(spark, checkpoint_dir(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that an endless stream piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -148,10 +148,11 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, number: int | None = None, **logs: DataFrame) -> None:
         """Apply rows, at most one per key. Any ``logs`` are datasets to append to in the same commit."""
         compact = self.store.needs_compaction(self.dataset)
-        with self.store.commit(append=[*logs] if compact else [self.dataset, *logs], number=number) as commit:
+        with self.store.commit(append=[] if compact else [self.dataset, *logs], number=number) as commit:
             rows = changed.select(*self.schema.names, F.lit(commit.number).cast("long").alias("commit_no"))
             if compact:
                 rows = self._current(rows.unionByName(self._written_rows()))
+                logs = {name: added.unionByName(self.store.read(name)) for name, added in logs.items()}
             commit.write_all(**{self.dataset: rows}, **logs)
 
     def _written_rows(self) -> DataFrame:

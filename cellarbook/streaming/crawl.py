@@ -1,8 +1,4 @@
-"""Streams on the pages that the crawler delivers.
-
-Both would need state for every order or fetch ever seen. They keep it in their output tables instead,
-where it is columnar and compressed.
-"""
+"""Streams on the pages that the crawler delivers."""
 
 from functools import partial
 
@@ -12,21 +8,20 @@ from pyspark.sql import functions as F
 from cellarbook.functions.dates import start_of_hour
 from cellarbook.functions.shop import ACCOUNT_PATH, is_login_attempt, is_signed_in
 from cellarbook.operators.ranking import keep_greatest
-from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.crawl.pages import order_pages
 from cellarbook.plans.orders.extraction import HEADER_FIELDS, extract_order_fields, has_order_label
 from cellarbook.plans.orders.records import ORDER_KEY
-from cellarbook.sources.scratch import checkpoint, stage
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import CRAWLED_PAGES
-from cellarbook.streaming.runner import run_stream, time_span
+from cellarbook.streaming.runner import maintain_table, run_stream
 
 _ORDER_COLUMNS = (*ORDER_KEY, "fetch_id", "fetched_at", *HEADER_FIELDS)
 _FAULTS = ("errors", "failed_logins", "lost_sessions")
 
 
 def flag_fetches(pages: DataFrame) -> DataFrame:
-    """Each distinct fetch with its hour and the faults that it shows."""
+    """Each distinct fetch with its hour and the faults that it shows. As a stream, this keeps every id as state."""
     status, signed_out = F.col("http_status"), ~is_signed_in(F.col("html"))
     return pages.select(
         "fetch_id",
@@ -34,7 +29,7 @@ def flag_fetches(pages: DataFrame) -> DataFrame:
         (status.isNull() | (status >= 400)).alias("errors"),
         (is_login_attempt(F.col("http_method"), F.col("url")) & signed_out).alias("failed_logins"),
         (status.eqNullSafe(200) & F.col("url").contains(ACCOUNT_PATH) & signed_out).alias("lost_sessions"),
-    ).distinct()
+    ).dropDuplicates(["fetch_id"])
 
 
 def count_by_hour(fetches: DataFrame) -> DataFrame:
@@ -45,21 +40,11 @@ def count_by_hour(fetches: DataFrame) -> DataFrame:
 
 def _apply_order_pages(table: KeyedTable, pages: DataFrame, number: int) -> None:
     """Upsert the batch's newest record of each order, and set aside the order pages that give none."""
-    fetches = checkpoint(extract_order_fields(order_pages(pages)).select(*_ORDER_COLUMNS, "http_status"))
+    fetches = stage(extract_order_fields(order_pages(pages)).select(*_ORDER_COLUMNS, "http_status"))
     newest = keep_greatest(fetches.where(has_order_label()), table.keys, table.recency)
     table.upsert(newest, number, set_aside=fetches.where(~has_order_label()).drop(*HEADER_FIELDS).distinct())
 
 
-def _apply_fetches(table: KeyedTable, pages: DataFrame, number: int) -> None:
-    """Recount the hours that the batch touches. A repeat always falls in the hour of its original."""
-    arrived = fetches = checkpoint(flag_fetches(pages))
-    if not table.store.is_empty():
-        hours = stage(arrived.select("hour_start").distinct())
-        seen = table.store.read("fetches").where(F.col("hour_start").between(*time_span(hours, "hour_start")))
-        fetches = arrived.unionByName(seen.join(broadcast_if_small(hours), "hour_start", "left_semi")).distinct()
-    table.upsert(count_by_hour(fetches), number, fetches=arrived)
-
-
 def stream_order_store(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +71,4 @@ def stream_crawl_health(
 ) -> DataFrame:
     """Monitor the crawl by the hour: fetches, errors, failed sign-ins and pages served without a session."""
     pages = CRAWLED_PAGES.read_stream(spark, data_dir, files_per_batch)
-    table = KeyedTable(Store(spark, output), "hours", count_by_hour(flag_fetches(pages)).schema, ["hour_start"])
-    run_stream(pages, table.store, partial(_apply_fetches, table), watch_seconds)
-    return table.read()
+    return maintain_table(count_by_hour(flag_fetches(pages)), ["hour_start"], output, "hours", watch_seconds)

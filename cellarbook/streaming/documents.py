@@ -2,16 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import lookup
 from cellarbook.plans.documents.filing import DOCUMENT_KEY, newest_files
 from cellarbook.plans.documents.receipts import ANSWER_WINDOW, as_events, confirm_requests
-from cellarbook.sources.scratch import checkpoint, stage
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import DOWNLOADS, RECEIPT_REQUESTS
-from cellarbook.streaming.runner import maintain_table, run_stream, time_span
+from cellarbook.streaming.runner import maintain_table, run_stream
 
 
 def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
@@ -20,9 +20,9 @@ def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
     A stream-stream outer join can report a missing file only by giving up on late ones. Here ``missing`` is
     an outcome like any other, which a later batch may correct.
     """
-    arrived = events = checkpoint(batch.distinct())
+    arrived = events = stage(batch.distinct())
     if not table.store.is_empty():
-        earliest, latest = time_span(arrived, "time")
+        earliest, latest = _time_span(arrived)
         time = F.col("time")
         nearby = table.store.read("events").where(
             time.between(earliest - ANSWER_WINDOW, latest + ANSWER_WINDOW) & ((time <= latest) | F.isnull("request_id"))
@@ -32,6 +32,12 @@ def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
     table.upsert(confirm_requests(events), number, events=arrived)
 
 
+def _time_span(events: DataFrame) -> tuple[Column, Column]:
+    """The earliest and latest time as literals, by which a scan can skip the files of other periods."""
+    earliest, latest = events.agg(F.min("time").cast("string"), F.max("time").cast("string")).first()
+    return F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz")
+
+
 def stream_receipt_confirmation(
     spark: SparkSession,
     data_dir: str,

@@ -5,10 +5,10 @@ No stream here has a watermark, because no row is ever too late to count.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cellarbook.sources import filesystem
+from cellarbook.sources.scratch import scratch_scope
 from cellarbook.sources.store import KeyedTable, Store
 
 
@@ -28,7 +28,8 @@ def run_stream(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number >= store.next_number():
-            apply_batch(batch, number)
+            with scratch_scope():
+                apply_batch(batch, number)
         else:
             # The batch was committed just before a stop. It must still be computed, to rebuild its state.
             batch.write.format("noop").mode("append").save()
@@ -52,9 +53,3 @@ def maintain_table(
     table = KeyedTable(Store(aggregate.sparkSession, output), dataset, aggregate.schema, keys)
     run_stream(aggregate, table.store, table.upsert, watch_seconds, mode="update")
     return table.read()
-
-
-def time_span(batch: DataFrame, column: str) -> tuple[Column, Column]:
-    """A batch's earliest and latest time as literals, by which a scan can skip the files of other periods."""
-    earliest, latest = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(earliest).cast("timestamp_ntz"), F.lit(latest).cast("timestamp_ntz")
