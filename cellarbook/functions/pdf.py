@@ -35,7 +35,7 @@ def _print_pages(lines: pa.Array, sources: pa.Array) -> pa.Array:
 
 
 def _print_page(lines: list[str] | None, source: str | None) -> bytes:
-    wrapped = [part for line in lines or () for part in textwrap.wrap(html.unescape(line), LINE_WIDTH)] or [""]
+    wrapped = [part for line in lines or () for part in _wrap(html.unescape(line))] or [""]
     sheets = [wrapped[start : start + LINES_PER_SHEET] for start in range(0, len(wrapped), LINES_PER_SHEET)]
     sheet_references = b" ".join(b"%d 0 R" % (4 + 2 * index) for index in range(len(sheets)))
     objects = [
@@ -52,6 +52,10 @@ def _print_page(lines: list[str] | None, source: str | None) -> bytes:
     return _assemble(objects)
 
 
+def _wrap(line: str) -> list[str]:
+    return [line] if len(line) <= LINE_WIDTH else textwrap.wrap(line, LINE_WIDTH)
+
+
 def _stream(content: bytes) -> bytes:
     packed = zlib.compress(content)
     return b"<</Filter/FlateDecode/Length %d>>\nstream\n%b\nendstream" % (len(packed), packed)

@@ -10,7 +10,7 @@ from cellarbook.functions.text import first_capture
 
 def vintage(product_name: Column) -> Column:
     """The name's first four consecutive ASCII digits. They aren't checked to be a plausible year."""
-    return F.regexp_substr(product_name, F.lit("[0-9]{4}")).cast("int")
+    return first_capture(product_name, "([0-9]{4})").cast("int")
 
 
 def region_code(product_code: Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType
 
-from cellarbook.operators.joins import salted_join
-from cellarbook.sources.scratch import checkpoint, stage
+from cellarbook.operators.joins import lookup
+from cellarbook.sources.scratch import stage
 
 # Tasks get this module's functions with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,40 +28,37 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     ``starts`` has ``graph`` and ``node``. ``edges`` has ``graph``, ``source``, ``target`` and ``block``. The
     caller chooses blocks that fit in a task; the choice affects only the speed. Nodes are strings.
     """
-    edges = checkpoint(edges)
-    frontier = starts.withColumn("depth", F.lit(0))
-    depths = _advance(edges, frontier)
-    split_graphs = edges.groupBy("graph").agg((F.min("block") < F.max("block")).alias("split")).where("split")
+    blocks = stage(edges.groupBy("graph", "block").agg(F.collect_list(F.struct("source", "target")).alias("edges")))
+    depths = _advance(blocks, starts.withColumn("depth", F.lit(0)))
+    split_graphs = stage(blocks.groupBy("graph").agg((F.count("*") > 1).alias("split")).where("split"))
     if split_graphs.isEmpty():
         return depths
 
-    split_graphs = stage(split_graphs)
-    depths = stage(salted_join(stage(depths), split_graphs, ["graph"], spread_by=["node"], how="left"))
-    edges = stage(salted_join(edges, split_graphs, ["graph"], spread_by=["source", "target"], how="left_semi"))
+    depths = stage(lookup(stage(depths), split_graphs, ["graph"], spread_by=["node"], how="left"))
+    blocks = stage(lookup(blocks, split_graphs, ["graph"], spread_by=["block"], how="left_semi"))
     finished = depths.where(F.col("split").isNull()).drop("split")
-    return finished.unionByName(_settle(edges, depths.where("split").drop("split")))
+    return finished.unionByName(_settle(blocks, depths.where("split").drop("split")))
 
 
-def _settle(edges: DataFrame, depths: DataFrame) -> DataFrame:
+def _settle(blocks: DataFrame, depths: DataFrame) -> DataFrame:
     """Advance from the nodes whose depth has just improved, until there are none."""
     frontier = depths
     while not frontier.isEmpty():
         known = depths.withColumnRenamed("depth", "known")
-        compared = stage(known.join(_advance(edges, frontier), ["graph", "node"], "full"))
+        compared = stage(known.join(_advance(blocks, frontier), ["graph", "node"], "full"))
         frontier = compared.where(F.col("known").isNull() | (F.col("depth") < F.col("known"))).drop("known")
         depths = compared.select("graph", "node", F.least("depth", "known").alias("depth"))
     return depths
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+def _advance(blocks: DataFrame, frontier: DataFrame) -> DataFrame:
     """The frontier and the least depth of all that it reaches without leaving a block."""
-    entrances = edges.select("graph", F.col("source").alias("node"), "block").distinct()
+    entrances = blocks.select("graph", "block", F.explode(F.array_distinct("edges.source")).alias("node"))
     seeds = (
         frontier.join(entrances, ["graph", "node"])
         .groupBy("graph", "block")
         .agg(F.collect_list(F.struct("depth", "node")).alias("seeds"))
     )
-    blocks = edges.groupBy("graph", "block").agg(F.collect_list(F.struct("source", "target")).alias("edges"))
     search = F.arrow_udf(_search_blocks, MapType(StringType(), IntegerType()))
     reached = seeds.join(blocks, ["graph", "block"]).select(
         "graph", F.explode(search("edges", "seeds")).alias("node", "depth")

@@ -20,9 +20,11 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     """
     # The hash passes over nulls, so their places are hashed as well.
     marked = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
-    counted = checkpoint(marked.groupBy(stratum, "_fingerprint").agg(F.count("*").alias("_copies")))
-    drawn = stage(_draw(counted, stratum, size, seed))
-    return marked.join(broadcast_if_small(drawn), [stratum, "_fingerprint"]).drop("_fingerprint").distinct()
+    identity = [stratum, "_fingerprint"]
+    counted = checkpoint(marked.groupBy(*identity).agg(F.count("*").alias("_copies")))
+    drawn = broadcast_if_small(stage(_draw(counted, stratum, size, seed)))
+    originals = marked.join(drawn, identity, "left_semi").distinct()
+    return originals.join(drawn, identity).drop("_fingerprint")
 
 
 def _draw(counted: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:

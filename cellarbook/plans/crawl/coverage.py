@@ -8,7 +8,7 @@ from cellarbook.operators.joins import salted_join
 from cellarbook.operators.paths import shortest_depths
 from cellarbook.plans.crawl.pages import history_pages, link_rows, order_pages, with_hrefs
 from cellarbook.plans.orders.extraction import extract_order_fields
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import publish
 from cellarbook.sources.tables import CRAWLED_PAGES, ORDER_RECORDS
 
@@ -77,7 +77,7 @@ def _followed_links(pages: DataFrame, fetched: DataFrame, fetches_per_block: int
     A small run is one block. A large one is cut into ranges of fetch ids, which keeps most paths within a
     block, since a crawler fetches a page soon after the one that links to it.
     """
-    links = checkpoint(
+    links = stage(
         link_rows(with_hrefs(pages))
         .groupBy(F.col("run_id").alias("graph"), F.col("url").alias("source"), F.col("link_url").alias("node"))
         .agg(F.min("fetch_id").alias("fetch_id"))

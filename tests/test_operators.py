@@ -134,3 +134,9 @@ def test_equal_rows_have_the_same_chance_as_unique_ones(spark):
     population = spark.range(90_000).select(F.lit("all").alias("stratum"), kind.alias("kind"), value.alias("value"))
     drawn = dict(rows(stratified_sample(population, "stratum", 900, seed=0).groupBy("kind").count()))
     assert drawn == pytest.approx({0: 300, 1: 300, 2: 300}, abs=50)
+
+
+def test_a_row_with_millions_of_copies_is_not_multiplied_by_its_draws(spark):
+    population = spark.range(20_000_000).select(F.lit("all").alias("stratum"), (F.col("id") < 0).alias("value"))
+    sample = stratified_sample(population, "stratum", 1000, seed=0)
+    assert_rows(sample, [("all", False, number, 20_000.0) for number in range(1, 1001)])
