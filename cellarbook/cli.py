@@ -31,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables, or with CSV exports")
         command.add_argument("--output", help="where to write; without it nothing is kept")
         command.add_argument("--show", type=int, default=40, help="how many rows to print (default: %(default)s)")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(job):
             if option.name != "output":
                 command.add_argument(
@@ -49,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
-    result = job(build_session(f"cellarbook {given.job}"), given.data_dir, **options)
+    spark = build_session(f"cellarbook {given.job}", dict(setting.split("=", 1) for setting in given.conf))
+    result = job(spark, given.data_dir, **options)
     if given.output and "output" not in options:
         result = publish(result, given.output, RESULT_DATASET)
     if given.show:

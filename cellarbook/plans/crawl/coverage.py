@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.paths import shortest_depths
-from cellarbook.plans.crawl.pages import history_pages, link_rows, order_pages, with_hrefs
+from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, link_rows, order_pages, with_hrefs
 from cellarbook.plans.orders.extraction import extract_order_fields
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import publish
@@ -31,7 +31,7 @@ def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
         .groupBy(*order)
         .agg(
             F.count("*").alias("attempts"),
-            F.max_by("http_status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+            F.max_by("http_status", F.struct(*FETCH_ORDER)).alias("last_status"),
             F.bool_or("captured").alias("captured"),
         )
     )
@@ -65,7 +65,7 @@ def measure_link_depths(pages: DataFrame, fetches_per_block: int = FETCHES_PER_B
     starts = (
         history_pages(pages)
         .groupBy(F.col("run_id").alias("graph"))
-        .agg(F.min_by("url", F.struct("fetched_at", "fetch_id")).alias("node"))
+        .agg(F.min_by("url", F.struct(*FETCH_ORDER)).alias("node"))
     )
     depths = shortest_depths(_followed_links(pages, fetched, fetches_per_block), starts)
     return fetched.join(depths, ["graph", "node"], "left").toDF("run_id", "url", "depth")

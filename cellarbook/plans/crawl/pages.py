@@ -12,6 +12,9 @@ from cellarbook.functions.shop import HISTORY_PATH, ORDER_PATH
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
 
+# Of two fetches, the one that is greater in these columns is the later.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 
 def is_history_page() -> Column:
     return F.col("url").contains(HISTORY_PATH)

@@ -30,8 +30,13 @@ _FACET_COLUMNS = [column for columns in _FACETS.values() for column in columns]
 
 
 def build_charts(purchases: DataFrame) -> Charts:
-    """Each chart's data as a typed DataFrame, for purchases that are selected already."""
-    return _cut_charts(_facet_totals(purchases, []), [])
+    """Each chart's data as a typed DataFrame in drawing order, for dated purchases that are selected already."""
+    charts = _cut_charts(_facet_totals(purchases, []), [])
+    for name, chart in charts.items():
+        commonest_first = [F.desc("purchases")] if name in ("types", "regions") else []
+        # One chart has a few thousand points, however many purchases it covers.
+        charts[name] = chart.coalesce(1).sortWithinPartitions(*commonest_first, chart.columns[0])
+    return charts
 
 
 def build_filtered_charts(
@@ -86,7 +91,10 @@ def _cut_charts(totals: DataFrame, keys: Sequence[str]) -> Charts:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the six charts of every saved view, one dataset per chart, and return their points."""
+    """Write the six charts of every saved view, one dataset per chart, and return their points.
+
+    For filters that aren't saved as a view, use ``dashboard_selection``.
+    """
     views = broadcast_if_small(SAVED_VIEWS.read(spark, data_dir))
     charts = build_filtered_charts(read_cleaned(spark, data_dir), views, ["view_id"])
     with Store(spark, output).commit() as commit:

@@ -16,7 +16,8 @@ from cellarbook.plans.purchases.cleaning import read_parsed, with_label
 from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.scratch import checkpoint
 
-# Years from harvest to the drinking window are learned within this range, so that a typo can't dominate.
+# Prices, and years from harvest to the drinking window, are learned within these ranges so that no typo dominates.
+_USUAL_POUNDS = (0.01, 100_000.0)
 _MATURING_YEARS = (0, 25)
 
 
@@ -64,7 +65,7 @@ def predict_prices(purchases: DataFrame) -> DataFrame:
         maturing=wine.drink_start_year(window) - harvest,
         keeping=wine.drink_end_year(window) - wine.drink_start_year(window),
     )
-    return regress(described, F.log("actual_price")).select(
+    return regress(described, F.log(_within(F.col("actual_price"), *_USUAL_POUNDS))).select(
         "product_name", "actual_price", "held_out", F.exp("prediction").alias("predicted_price")
     )
 
@@ -86,12 +87,15 @@ def predict_drink_starts(purchases: DataFrame) -> DataFrame:
         .withColumn("harvest", _harvest_year(F.col("product_name")))
     )
     described = _described(names, region=F.col("region_code"), price_level=F.floor(4 * F.col("log_price")))
-    years, (fewest, most) = F.col("known_start") - F.col("harvest"), _MATURING_YEARS
-    predicted = regress(described, F.when(years < fewest, fewest).when(years > most, most).otherwise(years))
+    predicted = regress(described, _within(F.col("known_start") - F.col("harvest"), *_MATURING_YEARS))
     start = (F.col("harvest") + F.round("prediction")).cast("int").alias("predicted_start")
     return predicted.select("product_name", "vintage", "known_start", "held_out", start)
 
 
+def _within(value: Column, least: float, greatest: float) -> Column:
+    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+
+
 def _harvest_year(product_name: Column) -> Column:
     """The last plausible year in the name. The vintage proper is a lot number where one comes first."""
     plausible = first_capture(product_name, "(?s)\\A.*(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])").cast("int")

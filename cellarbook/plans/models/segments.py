@@ -15,9 +15,12 @@ from cellarbook.plans.purchases.cleaning import read_cleaned
 from cellarbook.sources.scratch import checkpoint
 from cellarbook.sources.store import publish
 
+# K-means can settle on a few outlying members, so the best of several starts is kept.
+STARTS = 3
+
 
 def assign_segments(purchases: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each member's number of purchases, their ``profile`` as a map over all types, and their ``segment``."""
+    """Each member's ``purchases``, their share of each of the ``types`` as ``features``, and their ``segment``."""
     counts = checkpoint(purchases.groupBy("member_id", "product_type").count())
     types = F.lit(sorted(counts.agg(F.collect_set("product_type")).first()[0])).cast("array<string>")
     members = counts.groupBy("member_id").agg(
@@ -29,8 +32,9 @@ def assign_segments(purchases: DataFrame, segments: int, seed: int) -> DataFrame
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-        assigned = k_means.fit(profiles).transform(profiles)
+        k_means = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+        models = (k_means.setSeed(STARTS * seed + start).fit(profiles) for start in range(STARTS))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     return assigned.withColumn("types", types)
 
 

@@ -5,7 +5,6 @@ The archive is a table with one PDF per fetch, because billions of tiny files wo
 """
 
 import logging
-import os.path
 import posixpath
 from collections.abc import Iterator
 
@@ -18,8 +17,9 @@ from cellarbook.functions.pdf import print_to_pdf
 from cellarbook.functions.shop import PRINTED_PAGES_DIR
 from cellarbook.functions.text import matches_whole
 from cellarbook.operators.ranking import keep_greatest
-from cellarbook.plans.crawl.pages import order_pages
+from cellarbook.plans.crawl.pages import FETCH_ORDER, order_pages
 from cellarbook.plans.orders.extraction import extract_order_fields, has_order_label
+from cellarbook.sources.filesystem import full_uri
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES
 
@@ -41,10 +41,11 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
 
     Tasks write the files themselves. A repeated task writes the same bytes again, so losing one is harmless.
     """
-    location = folder if "://" in folder or folder.startswith("file:") else os.path.abspath(folder)
+    # Arrow knows Hadoop's S3 connector by its plain name.
+    location = full_uri(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+        file_system, root = FileSystem.from_uri(location)
         file_system.create_dir(posixpath.join(root, PRINTED_PAGES_DIR))
         for batch in batches:
             for name, pdf in zip(batch["name"].to_pylist(), batch["pdf"].to_pylist()):
@@ -52,7 +53,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> int:
                     file.write(pdf)
             yield batch.select(["name"])
 
-    newest = keep_greatest(archive, ["pdf_path"], ["fetched_at", "fetch_id"])
+    newest = keep_greatest(archive.select("pdf_path", "pdf", *FETCH_ORDER), ["pdf_path"], FETCH_ORDER)
     files = newest.select(_safe_name(F.col("pdf_path")).alias("name"), "pdf")
     return files.mapInArrow(write_files, "name STRING").count()
 

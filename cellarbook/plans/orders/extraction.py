@@ -48,6 +48,8 @@ DATE_TITLE = "Date placed"
 TOTAL_TITLE = "Order total"
 RECEIPT_CAPTION = "download receipt"
 WINE_NOTES_ENDPOINT = "DownloadWineNotesPdf"
+NAVIGATION = "location.href="
+QUOTED_NAVIGATION = r"""(?U)location\.href\s*=\s*['"]([^'"]+)['"]"""
 
 _ANY_LABEL = "|".join(ORDER_LABELS)
 
@@ -161,14 +163,14 @@ def _is_receipt_button(element: Column) -> Column:
     return (
         is_a(element, "button", "btn")
         & contains_any_case(element["own_text"], RECEIPT_CAPTION)
-        & attribute(element, "onclick").contains("location.href=")
+        & attribute(element, "onclick").contains(NAVIGATION)
         & F.exists("toolbar_rows", lambda row: is_inside(element, row))
     )
 
 
 def _receipt_link(button: Column) -> Column:
     """Everything assigned to the location, less outer quotes. Script text after the url stays attached."""
-    assigned = trim_white_space(F.split_part(attribute(button, "onclick"), F.lit("location.href="), F.lit(2)))
+    assigned = trim_white_space(F.split_part(attribute(button, "onclick"), F.lit(NAVIGATION), F.lit(2)))
     return absolute_url(F.btrim(assigned, F.lit("'\";")), F.col("url"))
 
 
@@ -178,7 +180,7 @@ def _is_wine_notes_button(element: Column) -> Column:
 
 
 def _wine_notes_link(button: Column) -> Column:
-    quoted = first_capture(attribute(button, "onclick"), r"""(?U)location\.href\s*=\s*['"]([^'"]+)['"]""")
+    quoted = first_capture(attribute(button, "onclick"), QUOTED_NAVIGATION)
     return absolute_url(quoted, F.col("url"))
 
 

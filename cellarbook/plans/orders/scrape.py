@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.links import is_styled_link, link_targets
-from cellarbook.plans.crawl.pages import is_history_page
+from cellarbook.plans.crawl.pages import FETCH_ORDER, is_history_page
 from cellarbook.plans.orders.extraction import RECORD_FIELDS, RECORD_SCHEMA, extract_order_fields, has_order_label
 from cellarbook.sources.scratch import checkpoint
 from cellarbook.sources.store import Store
@@ -38,8 +38,7 @@ def scrape_orders(pages: DataFrame) -> dict[str, DataFrame]:
         "history_fetch_id", "run_id", "member_id", F.posexplode("links").alias("link_no", "url")
     ).withColumn("link_no", F.col("link_no") + 1)
     target = ["run_id", "url"]
-    recency = ["fetched_at", "fetch_id"]
-    latest = keep_greatest(parsed.select(*target, *recency, *RECORD_FIELDS), target, recency)
+    latest = keep_greatest(parsed.select(*target, *FETCH_ORDER, *RECORD_FIELDS), target, FETCH_ORDER)
     followed = checkpoint(salted_join(links, latest, target, spread_by=["history_fetch_id"], how="left"))
 
     reason = F.when(F.col("fetch_id").isNull(), "not_fetched").otherwise("no_order_label").alias("reason")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.dates import start_of_hour
 from cellarbook.functions.shop import ACCOUNT_PATH, is_login_attempt, is_signed_in
 from cellarbook.operators.ranking import keep_greatest
-from cellarbook.plans.crawl.pages import order_pages
+from cellarbook.plans.crawl.pages import FETCH_ORDER, order_pages
 from cellarbook.plans.orders.extraction import HEADER_FIELDS, extract_order_fields, has_order_label
 from cellarbook.plans.orders.records import ORDER_KEY
 from cellarbook.sources.scratch import stage
@@ -56,7 +56,7 @@ def stream_order_store(
     """Extract order records from pages as they arrive, and keep the newest of each order."""
     pages = CRAWLED_PAGES.read_stream(spark, data_dir, files_per_batch)
     schema = extract_order_fields(pages).select(*_ORDER_COLUMNS).schema
-    table = KeyedTable(Store(spark, output), "orders", schema, ORDER_KEY, recency=["fetched_at", "fetch_id"])
+    table = KeyedTable(Store(spark, output), "orders", schema, ORDER_KEY, recency=FETCH_ORDER)
     run_stream(pages, table.store, partial(_apply_order_pages, table), watch_seconds)
     return table.read()
 

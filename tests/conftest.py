@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Tests run many plans on few rows, where the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone. This one has a half-hour offset and summer time.
@@ -57,7 +59,7 @@ def data(tmp_path) -> DataFolder:
 
 @pytest.fixture
 def output(tmp_path) -> str:
-    return str(tmp_path / "output")
+    return str(tmp_path / "job output")
 
 
 @pytest.fixture

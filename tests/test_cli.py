@@ -14,7 +14,7 @@ from tests.support.tables import purchase
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
 
 def test_a_report_is_printed_and_written(spark, data, output, capsys):

@@ -34,6 +34,13 @@ def test_a_selection_is_written_as_typed_datasets(spark, data, output):
     assert_rows(store.read("detail").select("purchase_price"), [(8.0,), (9.0,)])
 
 
+def test_a_selection_is_written_in_drawing_order(spark, awkward_dir, output):
+    dashboard_selection(spark, awkward_dir, output=output)
+    timeline, types = (Store(spark, output).read(chart).collect() for chart in ("timeline", "types"))
+    assert timeline == sorted(timeline)
+    assert types == sorted(types, key=lambda row: (-row.purchases, row.product_type))
+
+
 def test_an_empty_selection_gives_empty_datasets(spark, data, output):
     assert dashboard_selection(spark, data.add(purchases=[purchase()]), price_band="£5-10", output=output).isEmpty()
     assert all(Store(spark, output).read(dataset).isEmpty() for dataset in (*CHARTS, "detail"))

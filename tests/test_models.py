@@ -60,6 +60,11 @@ def test_price_estimates_beat_a_constant(spark, sample_dir):
     assert error <= 0.7 * (np.log(unseen.actual_price) - constant).abs().mean()
 
 
+def test_an_absurd_price_does_not_stop_the_estimates(spark, data):
+    data.add(purchases=[purchase(), purchase("Birch 20", price="1e308")])
+    assert all(0 < price < math.inf for (price,) in rows(price_estimate(spark, data.path).select("predicted_price")))
+
+
 def test_known_starts_and_an_estimate_for_every_vintage(spark, any_dir):
     result = drink_start_estimate(spark, any_dir)
     known = f"""
