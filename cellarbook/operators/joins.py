@@ -44,9 +44,9 @@ def lookup(
     return salted_join(rows, table, on, spread_by=spread_by, how=how)
 
 
-def prefilter(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+def prefilter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop the rows that a later join with a stored table can't match, if that is possible without a shuffle."""
-    return rows.join(F.broadcast(table.select(on)), on, "left_semi") if is_small(table) else rows
+    return rows.join(F.broadcast(table.select(*on)), list(on), "left_semi") if is_small(table) else rows
 
 
 def _parts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:

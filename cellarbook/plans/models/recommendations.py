@@ -5,7 +5,7 @@ its region. Wines are ranked on shelves, one per region and one for all wines. A
 must be near the top of the shelves they buy from, so only those are scored, never every member with every wine.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.functions.evaluation import evaluate_once
@@ -36,8 +36,9 @@ def recommend(purchases: DataFrame, year: int, count: int) -> DataFrame:
     places = _places_to_score(owned, shelves, count)
     scored = (
         lookup(places, shelves, ["shelf", "rank"], spread_by=["member_id"])
+        .where(_score() >= F.col("score_to_beat"))
         .groupBy("member_id", "wine")
-        .agg(F.max(F.col("liking") * F.col("popularity")).alias("score"))
+        .agg(F.max(_score()).alias("score"))
         .join(owned, ["member_id", "wine"], "left_anti")
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), "wine"], count)
@@ -54,18 +55,29 @@ def _owned_wines(purchases: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _score() -> Column:
+    return F.col("liking") * F.col("popularity")
+
+
 def _places_to_score(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
-    """The ranks on each member's shelves that are sure to hold ``count`` unbought wines, with their ``liking``."""
+    """The ranks on each member's shelves that are sure to hold ``count`` unbought wines, with their ``liking``.
+
+    One shelf alone can thus fill the list, so the score at its last such rank is a ``score_to_beat``.
+    """
+    liking = PRIOR_WINES + F.when(F.col("shelf") != _ALL_WINES, F.count("*") / F.col("shelf_share")).otherwise(0)
+    within_front = F.count_if(F.col("rank") <= _SHELF_FRONT) + count
+    last_rank = F.when(within_front <= _SHELF_FRONT, within_front).otherwise(F.count("*") + count)
     tastes = checkpoint(
         lookup(owned.select("member_id", "wine"), shelves, ["wine"], spread_by=["member_id"])
         .groupBy("member_id", "shelf", "shelf_share")
-        .agg(F.count("*").alias("owned"), F.count_if(F.col("rank") <= _SHELF_FRONT).alias("owned_in_front"))
+        .agg(liking.alias("liking"), last_rank.alias("rank"))
+    )
+    return (
+        lookup(tastes, shelves.drop("shelf_share"), ["shelf", "rank"], spread_by=["member_id"], how="left")
+        .withColumn("score_to_beat", F.zeroifnull(F.max(_score()).over(Window.partitionBy("member_id"))))
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
+        .select("member_id", "shelf", "rank", "liking", "score_to_beat")
     )
-    liking = PRIOR_WINES + F.when(F.col("shelf") != _ALL_WINES, F.col("owned") / F.col("shelf_share")).otherwise(0)
-    within_front = F.col("owned_in_front") + count
-    depth = F.when(within_front <= _SHELF_FRONT, within_front).otherwise(F.col("owned") + count)
-    ranks = F.explode(F.sequence(F.lit(1), depth))
-    return tastes.select("member_id", "shelf", liking.alias("liking"), ranks.alias("rank"))
 
 
 def _rank_shelves(owned: DataFrame, year: int) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.money import round_to_pence, total_price
 from cellarbook.functions.shop import PRODUCT_PATH
 from cellarbook.functions.text import ascii_upper
-from cellarbook.operators.joins import salted_join
+from cellarbook.operators.joins import prefilter, salted_join
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.orders.records import ORDER_KEY, with_typed_values
 from cellarbook.plans.purchases.cleaning import read_parsed
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.tables import ORDER_RECORDS
 
 
@@ -48,14 +49,15 @@ def find_missing_products(orders: DataFrame, purchases: DataFrame) -> DataFrame:
     links = F.filter("wine_links", lambda link: link.contains(PRODUCT_PATH))
     codes = F.transform(links, lambda link: ascii_upper(F.substring_index(link, PRODUCT_PATH, -1)))
     product_code = F.explode(F.array_remove(F.array_distinct(codes), "")).alias("product_code")
-    ordered = checkpoint(orders.select("record_id", product_code, "member_id", "placed_on"))
+    ordered = stage(orders.select("record_id", product_code, "member_id", "placed_on"))
 
     # A set of dates is bounded by the calendar, however often a member bought the product.
-    bought = purchases.groupBy("member_id", ascii_upper(F.col("product_code")).alias("product_code")).agg(
-        F.collect_set("purchase_date").alias("dates")
-    )
+    product = ["member_id", "product_code"]
+    in_capitals = purchases.withColumn("product_code", evaluate_once(ascii_upper(F.col("product_code"))))
+    dates = F.collect_set("purchase_date").alias("dates")
+    bought = prefilter(in_capitals, ordered, product).groupBy(*product).agg(dates)
     return (
-        salted_join(ordered, bought, ["member_id", "product_code"], spread_by=["record_id"], how="left")
+        salted_join(ordered, bought, product, spread_by=["record_id"], how="left")
         .where(F.col("dates").isNull() | ~F.array_contains("dates", F.col("placed_on")))
         .select(*ordered.columns, F.col("dates").isNotNull().alias("bought_otherwise"))
     )

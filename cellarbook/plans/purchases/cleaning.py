@@ -118,7 +118,7 @@ def coded(purchases: DataFrame) -> DataFrame:
 def read_parsed(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:
     """The parsed purchases. Members who aren't in the stored table ``needed_for`` may be skipped unparsed."""
     raw = read_purchases(spark, data_dir)
-    return parse_purchases(raw if needed_for is None else prefilter(raw, needed_for, "member_id"))
+    return parse_purchases(raw if needed_for is None else prefilter(raw, needed_for, ["member_id"]))
 
 
 def read_cleaned(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:

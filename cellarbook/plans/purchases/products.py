@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.money import total_price
 from cellarbook.operators.ranking import commonest, top_per_group
+from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.purchases.cleaning import coded, dated, read_cleaned, read_parsed
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import publish
 
 
@@ -36,19 +38,20 @@ def build_catalogue(purchases: DataFrame) -> DataFrame:
 
 
 def rank_products(purchases: DataFrame, top: int) -> DataFrame:
-    """The most bought products of each type and year; ties go to the smallest code."""
-    groups = ["product_type", "purchase_year"]
+    """The most bought products of each type and year; ties go to the smallest code.
+
+    Counting distinct buyers shuffles nearly every purchase it covers, so it is done for the winners only.
+    """
+    groups, product = ["product_type", "purchase_year"], ["purchase_year", "product_code"]
     sales = (
         coded(dated(purchases))
         .groupBy(*groups, "product_code")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.count_distinct("member_id").alias("buyers"),
-            total_price(F.col("purchase_price")).alias("spend"),
-        )
+        .agg(F.count("*").alias("purchases"), total_price(F.col("purchase_price")).alias("spend"))
     )
-    ranked = top_per_group(sales, groups, [F.desc("purchases"), "product_code"], top)
-    return ranked.select(*groups, "position", "product_code", "purchases", "buyers", "spend")
+    winners = broadcast_if_small(stage(top_per_group(sales, groups, [F.desc("purchases"), "product_code"], top)))
+    buyers = F.count_distinct("member_id").alias("buyers")
+    reach = purchases.join(winners, product, "left_semi").groupBy(*product).agg(buyers)
+    return reach.join(winners, product).select(*groups, "position", "product_code", "purchases", "buyers", "spend")
 
 
 def find_best_sellers(purchases: DataFrame, min_share: float) -> DataFrame:

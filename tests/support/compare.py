@@ -36,17 +36,18 @@ def assert_values(spark: SparkSession, function: Callable[[Column], Column], cas
 
 
 def _ordered(unordered: Iterable[tuple]) -> list[tuple]:
-    def key(row: tuple) -> tuple:
-        exact = [_sortable(None if isinstance(value, float) else value) for value in row]
-        return exact, [_sortable(value) for value in row]
-
-    return sorted(unordered, key=key)
+    """Sort by each column in turn, nulls first. Floats count least, so rounding doesn't mix up rows."""
+    ordered = list(unordered)
+    has_floats = [any(isinstance(value, float) for value in column) for column in zip(*ordered)]
+    for index in reversed(sorted(range(len(has_floats)), key=has_floats.__getitem__)):
+        ordered.sort(key=lambda row: _sortable(row[index]))
+    return ordered
 
 
 def _sortable(value: object) -> tuple:
     if value is None:
         return ()
-    return (repr(value),) if isinstance(value, list | dict) else (value,)
+    return (repr(value),) if isinstance(value, (list, dict)) else (value,)
 
 
 def _is_close(found: object, expected: object) -> bool:

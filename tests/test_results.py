@@ -1,5 +1,7 @@
 """Every job with an exact result against an independent statement of it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -27,9 +29,17 @@ def check(spark: SparkSession, data_dir: str, job: str) -> None:
         assert_rows(JOBS[job](spark, data_dir), getattr(page_rules, job)(data_dir))
 
 
+@pytest.fixture(scope="session")
+def outcomes(request: pytest.FixtureRequest, spark: SparkSession, any_dir: str) -> dict[str, Future]:
+    """The checks of the selected jobs, run side by side because one small job leaves most cores idle."""
+    selected = {test.callspec.params["job"] for test in request.session.items if test.function is test_result}
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(check, spark, any_dir, job) for job in EXACT_JOBS if job in selected}
+
+
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_result(spark, any_dir, job):
-    check(spark, any_dir, job)
+def test_result(outcomes, job):
+    outcomes[job].result()
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
