@@ -18,14 +18,11 @@ from cellarbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-DATASETS = ("purchases", "quarantine", "files")
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one run added: files seen, rows loaded, and files or records set aside."""
+    """What one run added: rows loaded, and files or records set aside."""
 
-    files: int
     rows: int
     quarantined: int
     columns: list[str]
@@ -51,14 +48,18 @@ def append_exports(
         # Ids are compared first, so that the text of files that are loaded already goes nowhere.
         unseen = stage(files.select("export_id").join(store.read("files"), "export_id", "left_anti"))
         if unseen.isEmpty():
-            return LoadReport(0, 0, 0, store.read("purchases").columns)
+            return LoadReport(0, 0, store.read("purchases").columns)
         files = files.join(broadcast_if_small(unseen), "export_id", "left_semi")
 
-    with cached(split_lines(files)) as lines, store.commit(append=DATASETS, number=number) as commit:
+    # Every run reads the audit, so it is gathered into one folder from time to time.
+    compact = store.needs_compaction("files")
+    appended = ["purchases", "quarantine"] if compact else ["purchases", "quarantine", "files"]
+    with cached(split_lines(files)) as lines, store.commit(append=appended, number=number) as commit:
         purchases = prepare(records(lines))
+        audit = audit_files(lines).unionByName(store.read("files")) if compact else audit_files(lines)
         rows = commit.write("purchases", purchases)
-        counts = commit.write_all(files=audit_files(lines), quarantine=rejects(lines))
-    return LoadReport(counts["files"], rows, counts["quarantine"], purchases.columns)
+        counts = commit.write_all(files=audit, quarantine=rejects(lines))
+    return LoadReport(rows, counts["quarantine"], purchases.columns)
 
 
 def export_load(

@@ -99,14 +99,17 @@ def _rank_shelves(owned: DataFrame, year: int) -> DataFrame:
         .agg(F.sum("buyers").alias("buyers"))
         .select("shelf", (F.col("buyers") / F.max("buyers").over(Window.partitionBy())).alias("shelf_share"))
     )
+    # Popularity goes in fine steps, and a hash orders the wines of a step. So the long tail of equally
+    # unpopular wines is ranked by many tasks.
+    step = F.floor(64 * F.log("popularity"))
     ranked = aggregate_preceding(
-        wines.select("shelf", "wine", "popularity"),
+        wines.select("shelf", "wine", F.exp(step / 64).alias("popularity")),
         "ahead",
         F.sum,
         F.lit(1),
         keys=["shelf"],
-        order=["popularity", "wine"],
-        chunk=F.floor(64 * F.log("popularity")),
+        order=["wine"],
+        chunk=F.struct("popularity", F.pmod(F.hash("wine"), F.lit(256)).alias("lot")),
         descending=True,
     )
     return ranked.withColumn("rank", F.coalesce("ahead", F.lit(0)) + 1).drop("ahead").join(shares, "shelf")

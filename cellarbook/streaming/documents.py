@@ -28,7 +28,8 @@ def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
             time.between(earliest - ANSWER_WINDOW, latest + ANSWER_WINDOW) & ((time <= latest) | F.isnull("request_id"))
         )
         orders = stage(arrived.select("order_number").distinct())
-        events = arrived.unionByName(lookup(nearby, orders, ["order_number"], spread_by=["time"], how="left_semi"))
+        related = lookup(nearby, orders, ["order_number"], spread_by=["request_id", "file_path"], how="left_semi")
+        events = arrived.unionByName(related)
     table.upsert(confirm_requests(events), number, events=arrived)
 
 

@@ -41,7 +41,8 @@ def test_what_does_not_fit_is_quarantined_with_its_reason(spark, data, output):
     data.add(export_files=[export_file(1, export_text(*records)), export_file(2, ""), export_file(3, "<html>\n")])
     store = Store(spark, output)
     report = append_exports(read_exports(spark, data.path), store)
-    assert report == LoadReport(files=3, rows=1, quarantined=4, columns=["export_id", "member_id", *EXPORT_FIELDS])
+    assert report == LoadReport(rows=1, quarantined=4, columns=["export_id", "member_id", *EXPORT_FIELDS])
+    assert_rows(store.read("files").select("export_id", "status"), [(1, "ok"), (2, "empty"), (3, "bad_header")])
     assert_rows(store.read("purchases"), [(1, 1, "#1 Red", "AA1", None, None, None)])
     set_aside = [
         (1, "too_many_fields", "a,b,c,d,e,f"),
@@ -69,6 +70,15 @@ def test_a_rerun_loads_only_the_new_files(spark, tmp_path, output, stopping):
         assert_rows(export_load(spark, folder, output=output).select("product_name"), [("Alder",), ("Alder",)])
 
 
+def test_compacting_the_audit_forgets_no_file(spark, data, output, monkeypatch):
+    monkeypatch.setattr(stores, "COMPACT_AFTER", 0)
+    for export_id in range(3):
+        data.add(export_files=[export_file(export_id, export_text("Alder"))])
+        loaded = export_load(spark, data.path, output=output)
+    assert_rows(loaded.select("export_id"), [(0,), (1,), (2,)])
+    assert len(Store(spark, output).commits("files")) == 1
+
+
 def test_purchase_jobs_take_the_newest_export_in_a_bare_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="neither a purchases table nor a CSV export"):
         purchase_clean_table(spark, str(tmp_path))

@@ -68,6 +68,15 @@ def test_an_error_page_is_set_aside_and_replaces_no_order(spark, data, output):
     assert_rows(Store(spark, output).read("set_aside").select("fetch_id", "http_status"), [(2, 500)])
 
 
+def test_streamed_files_get_their_member_from_the_path(spark, tmp_path, output):
+    for member in (4, 5):
+        folder = tmp_path / "exports" / f"member_id={member}"
+        folder.mkdir(parents=True)
+        (folder / "wines.csv").write_bytes(export_text("Alder 2016").encode())
+        ingested = stream_export_ingest(spark, str(folder.parent), output=output)
+    assert_rows(ingested.select("member_id", "vintage"), [(4, 2016), (5, 2016)])
+
+
 def test_a_watched_folder_is_ingested_as_files_land(spark, tmp_path, output):
     folder, store = tmp_path / "exports", Store(spark, output)
     folder.mkdir()
