@@ -17,6 +17,7 @@ _OPTION_HELP = {
     "csv_dir": "a folder of CSV exports to read instead of the export_files table",
     "download_dir": "a download folder to list instead of reading the downloads table",
     "files_per_batch": "the most files to take in one batch",
+    "unpack": "also write each order's newest PDF as an ordinary file (default: yes)",
     "watch_seconds": "keep running, and look for new files this often",
 }
 
@@ -34,12 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(job):
             if option.name != "output":
-                command.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=(typing.get_args(option.annotation) or [option.annotation])[0],
-                    default=option.default,
-                    help=_OPTION_HELP.get(option.name, "default: %(default)s"),
-                )
+                _add_option(command, option)
     return parser
 
 
@@ -62,6 +58,13 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+    parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+    explanation = _OPTION_HELP.get(option.name, "default: %(default)s")
+    command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help=explanation, **parsing)
+
+
 def _purpose(job: Job) -> str:
     return job.__doc__.splitlines()[0]
 

@@ -40,7 +40,7 @@ BLOCK_TAGS = frozenset(
     "nav ol p pre section table tr ul".split()
 )
 
-_REFERENCE = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z0-9]++(?:;|(?!=))))")
+_ENTITY = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z0-9]++(?:;|(?!=))))")
 
 
 def start_tags(page: Column, tag: str) -> Column:
@@ -63,6 +63,12 @@ def decode_attributes(values: Column) -> Column:
     return F.arrow_udf(_decode_lists, ArrayType(StringType())).asNondeterministic()(values)
 
 
+def anchor_hrefs(page: Column) -> Column:
+    """The decoded href of every anchor that has one, in document order; empty for a null page."""
+    raw_hrefs = F.transform(start_tags(page, "a"), lambda tag: raw_attribute(tag, "href"))
+    return decode_attributes(F.array_compact(raw_hrefs))
+
+
 def visible_lines(page: Column) -> Column:
     """The page's text as an array of lines, one per block, with entities not yet decoded."""
     shown = F.regexp_replace(F.regexp_replace(page, f"(?i){HIDDEN}|({_TAG})", "$1"), r"\s++", " ")
@@ -74,11 +80,11 @@ def visible_lines(page: Column) -> Column:
 
 def decode_value(value: str) -> str:
     """Decode as browsers do in attributes, where the ``&copy`` of ``?a=1&copy=2`` is no entity."""
-    return _REFERENCE.sub(_decode_reference, value) if "&" in value else value
+    return _ENTITY.sub(_decode_entity, value) if "&" in value else value
 
 
-def _decode_reference(reference: re.Match) -> str:
-    text, name = reference.group(0, 1)
+def _decode_entity(entity: re.Match) -> str:
+    text, name = entity.group(0, 1)
     return html.unescape(text) if name is None or name in html.entities.html5 else text
 
 

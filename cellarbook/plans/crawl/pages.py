@@ -7,7 +7,7 @@ that the markup itself is never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.markup import decode_attributes, raw_attribute, start_tags
+from cellarbook.functions.markup import anchor_hrefs
 from cellarbook.functions.shop import HISTORY_PATH, ORDER_PATH
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
@@ -34,8 +34,7 @@ def order_pages(pages: DataFrame) -> DataFrame:
 
 def with_hrefs(pages: DataFrame, containing: str | None = None) -> DataFrame:
     """Replace ``html`` by the decoded ``hrefs`` of its anchors, or by only those that contain a text."""
-    raw_hrefs = F.array_compact(F.transform(start_tags(F.col("html"), "a"), lambda tag: raw_attribute(tag, "href")))
-    found = spread_if_small(pages).withColumn("hrefs", decode_attributes(raw_hrefs)).drop("html")
+    found = spread_if_small(pages).withColumn("hrefs", anchor_hrefs(F.col("html"))).drop("html")
     if containing is None:
         return found
     return found.withColumn("hrefs", F.filter("hrefs", lambda href: href.contains(containing)))

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def print_order_pages(pages: DataFrame) -> DataFrame:
     """One row per fetch that shows an order, with its archive name, its ``pdf`` and a checksum of that."""
-    orders = extract_order_fields(order_pages(pages).withColumn("source", F.col("html"))).where(has_order_label())
+    orders = extract_order_fields(order_pages(pages), source=F.col("html")).where(has_order_label())
     # Repeats are dropped after printing, when the page has been compressed into the PDF.
     printed = orders.select(
         "fetch_id", "member_id", "url", "fetched_at", "pdf_path", print_to_pdf(F.col("source")).alias("pdf")

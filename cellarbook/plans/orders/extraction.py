@@ -1,13 +1,14 @@
 """The rules that read an order page: its number, date and total, and its document and product links.
 
-Each page is parsed once, into a list of elements, and every rule is an expression on that list. A rule
-that finds nothing gives null or an empty array, and leaves the others alone.
+Each page is parsed once, into a list of elements, and the toolbar's rules are expressions on that list.
+A rule that finds nothing gives null or an empty array, and leaves the others alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.elements import attribute, elements, first_where, is_a, is_inside
+from cellarbook.functions.markup import anchor_hrefs
 from cellarbook.functions.shop import (
     DOWNLOAD_DIR,
     PRODUCT_PATH,
@@ -25,7 +26,6 @@ from cellarbook.functions.text import (
 )
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.links import link_targets
 from cellarbook.plans.crawl.pages import order_pages
 from cellarbook.sources.tables import CRAWLED_PAGES
 
@@ -54,14 +54,16 @@ QUOTED_NAVIGATION = r"""(?U)location\.href\s*=\s*['"]([^'"]+)['"]"""
 _ANY_LABEL = "|".join(ORDER_LABELS)
 
 
-def extract_order_fields(pages: DataFrame, *, with_anchors: bool = False) -> DataFrame:
-    """Replace ``html`` by the page's ``elements`` and the fields of an order record.
+def extract_order_fields(pages: DataFrame, **more: Column) -> DataFrame:
+    """Replace ``html`` by the fields of an order record, and by any ``more`` columns that are taken from it.
 
-    ``order_number`` is null exactly if the page has no order label. Anchors are the most numerous
-    elements, so they are listed, and ``wine_links`` is added, only ``with_anchors``.
+    ``order_number`` is null exactly if the page has no order label.
     """
-    tags = {"h3", "p", "button", "a"} if with_anchors else {"h3", "p", "button"}
-    listed = elements(F.col("html"), tags, containers={"div"}, marked_by=_ANY_LABEL)
+    html = F.col("html")
+    parsed = {
+        "elements": elements(html, {"h3", "p", "button"}, containers={"div"}, marked_by=_ANY_LABEL),
+        "hrefs": anchor_hrefs(html),
+    }
     page = F.col("elements")
     landmarks = {
         "date_title": first_where(page, lambda element: _is_title(element, DATE_TITLE)),
@@ -79,18 +81,17 @@ def extract_order_fields(pages: DataFrame, *, with_anchors: bool = False) -> Dat
         "order_total": _first_paragraph(page, F.col("total_box")),
         "receipts": F.transform(F.filter(page, _is_receipt_button), _receipt_link),
         "wine_notes": F.array_compact(F.transform(F.filter(page, _is_wine_notes_button), _wine_notes_link)),
+        "wine_links": _product_links(F.col("hrefs")),
         "download_dir": F.lit(DOWNLOAD_DIR),
     }
-    if with_anchors:
-        fields["wine_links"] = link_targets(F.filter(page, _is_product_link))
     return (
         spread_if_small(pages)
-        .withColumn("elements", listed)
+        .withColumns(parsed | more)
         .withColumns(landmarks)
         .withColumns(boxes)
         .withColumns(fields)
         .withColumn("pdf_path", printed_page_path(F.col("order_number")))
-        .drop("html", *landmarks, *boxes)
+        .drop("html", *parsed, *landmarks, *boxes)
     )
 
 
@@ -99,6 +100,11 @@ def has_order_label() -> Column:
     return F.col("order_number").isNotNull()
 
 
+def shows_order(page: Column) -> Column:
+    """Whether the markup has an order label, for jobs that need none of the fields."""
+    return F.size(elements(page, tags=(), marked_by=_ANY_LABEL)) > 0
+
+
 def strip_order_label(text: Column) -> Column:
     """Drop a leading label with its colon. Text that starts in any other way stays as it is."""
     return F.regexp_replace(text, rf"\A(?:{_ANY_LABEL}): ?", "")
@@ -184,8 +190,9 @@ def _wine_notes_link(button: Column) -> Column:
     return absolute_url(quoted, F.col("url"))
 
 
-def _is_product_link(element: Column) -> Column:
-    return is_a(element, "a") & attribute(element, "href").contains(PRODUCT_PATH)
+def _product_links(hrefs: Column) -> Column:
+    to_products = F.filter(hrefs, lambda href: href.contains(PRODUCT_PATH))
+    return F.transform(to_products, lambda href: absolute_url(href, F.col("url")))
 
 
 def order_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def upsert_orders(order_records: DataFrame, pages: DataFrame, store: Store) -> U
     """Apply the orders on the pages to the store, which starts from ``order_records`` while it is empty."""
     table, first_run = order_table(store), store.is_empty()
     known = _as_stored(order_records, "stored", "record_id") if first_run else table.read()
-    extracted = extract_order_fields(order_pages(pages), with_anchors=True).where(has_order_label())
+    extracted = extract_order_fields(order_pages(pages)).where(has_order_label())
     crawled = _as_stored(extracted.withColumnRenamed("fetched_at", "scraped_at"), "crawled", "fetch_id")
 
     # A page that was applied before ties with its own stored record, and the stored one then wins.

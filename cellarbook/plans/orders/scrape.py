@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellarbook.functions.elements import elements
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.links import is_styled_link, link_targets
@@ -23,14 +24,15 @@ SCRAPED_ORDER_SCHEMA = f"history_fetch_id BIGINT, link_no INT, member_id BIGINT,
 def scrape_orders(pages: DataFrame) -> dict[str, DataFrame]:
     """The ``orders``, the ``unresolved_links`` that gave no record, and the ``links_per_page``.
 
-    A link leads to its run's latest fetch of that url. Every page is parsed once, both for the links it
+    A link leads to its run's latest fetch of that url. Every page is read once, both for the links it
     offers and for the order it shows, so the joins move extracted values only.
     """
-    view_links = F.when(is_history_page(), link_targets(F.filter("elements", is_styled_link)))
-    parsed = checkpoint(extract_order_fields(pages, with_anchors=True).withColumn("links", view_links).drop("elements"))
+    anchors = elements(F.when(is_history_page(), F.col("html")), {"a"})
+    view_links = link_targets(F.filter("anchors", is_styled_link))
+    parsed = checkpoint(extract_order_fields(pages, anchors=anchors).withColumn("links", view_links).drop("anchors"))
 
     histories = (
-        parsed.where(F.col("links").isNotNull())
+        parsed.where(is_history_page())
         .select(F.col("fetch_id").alias("history_fetch_id"), "run_id", "member_id", "links")
         .distinct()
     )

@@ -29,6 +29,12 @@ def test_a_job_with_its_own_datasets_gets_the_output(spark, data, output):
     assert Store(spark, output).read("catalogue").count() == 1
 
 
+def test_options_have_the_types_of_their_arguments():
+    parse = cli.build_parser().parse_args
+    assert parse(["order_page_pdf_archive", "data", "--no-unpack"]).unpack is False
+    assert parse(["stream_member_cards", "data", "--watch-seconds", "5"]).watch_seconds == 5
+
+
 def test_an_option_of_another_job_is_refused(data, capsys):
     with pytest.raises(SystemExit):
         cli.main(["purchase_summary", data.path, "--top", "3"])

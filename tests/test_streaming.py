@@ -68,6 +68,10 @@ def test_an_error_page_is_set_aside_and_replaces_no_order(spark, data, output):
     assert_rows(Store(spark, output).read("set_aside").select("fetch_id", "http_status"), [(2, 500)])
 
 
+def test_a_stream_on_an_empty_folder_gives_an_empty_table(spark, tmp_path):
+    assert stream_export_ingest(spark, str(tmp_path)).select("export_id", "price_band").isEmpty()
+
+
 def test_streamed_files_get_their_member_from_the_path(spark, tmp_path, output):
     for member in (4, 5):
         folder = tmp_path / "exports" / f"member_id={member}"
