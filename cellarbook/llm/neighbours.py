@@ -1,0 +1,52 @@
+"""Pairing each document with the next by id, in one shuffle and without a window over the whole table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cellarbook.operators.sizing import shuffle_partitions
+
+# Several ranges per partition even out the chance of which partition a range is dealt to.
+RANGES_PER_PARTITION = 16
+MAX_RANGES = 200_000
+
+
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, ``text`` and the ``next_text`` by ascending id. After the last comes the first.
+
+    Null texts are empty. Null ids come first, and equal ids are ordered by text. Other columns are ignored.
+
+    The ids are cut into ranges that are sorted apart. Each range's first document also visits the range before it.
+    """
+    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    firsts = _first_keys_of_ranges(texts.select(key.alias("key")))
+    own = _count_up_to(firsts, key) - 1
+    visits = F.when(_array(firsts)[own] == key, F.lit([False, True])).otherwise(F.lit([False]))
+    dealt = texts.withColumn("visitor", F.explode(visits))
+    dealt = dealt.withColumn("range", F.pmod(own - F.col("visitor").cast("int"), F.lit(len(firsts))))
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("visitor", "doc_id", "text"))
+    return dealt.withColumn("next_text", following).where(~F.col("visitor")).select("doc_id", "text", "next_text")
+
+
+def _first_keys_of_ranges(keys: DataFrame) -> list[int]:
+    """Keys that occur, from the smallest on, with about equally many rows between them."""
+    ranges = min(MAX_RANGES, RANGES_PER_PARTITION * shuffle_partitions(keys))
+    fractions = F.expr(f"array({', '.join(f'{step / ranges}D' for step in range(1, ranges))})")
+    quantiles = keys.agg(F.percentile_approx("key", fractions, 4 * ranges)).first()[0] or [0]
+    firsts = keys.groupBy(_count_up_to(quantiles, F.col("key"))).agg(F.min("key").alias("first"))
+    return sorted(row["first"] for row in firsts.collect()) or [0]
+
+
+def _count_up_to(ascending: Sequence[int], key: Column) -> Column:
+    """How many of the values are at most the key, by binary search."""
+    values, steps = _array(ascending), [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(
+        F.lit(steps), F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) <= key, n + step).otherwise(n)
+    )
+
+
+def _array(values: Sequence[int]) -> Column:
+    """A constant array. Passing it as one string saves a call into the JVM for each element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
