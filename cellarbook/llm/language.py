@@ -115,7 +115,8 @@ def keep_languages(
     changes = stage(differing.groupBy("id").agg(F.min(language).alias("language")).select(F.struct("*").alias(name)))
     change = F.col(name)
     joined = documents.join(broadcast_if_small(changes), identity == change["id"], "left")
-    return joined.withColumn("lang", F.coalesce(change["language"], "lang")).where(F.col("lang").isin(wanted)).drop(name)
+    relabelled = joined.withColumn("lang", F.coalesce(change["language"], "lang")).drop(name)
+    return relabelled.where(F.col("lang").isin(wanted))
 
 
 def _host_priors(evidence: DataFrame, classes: Sequence[str], smoothing: float) -> DataFrame:
@@ -159,7 +160,9 @@ def _distribution(one: Column, other: Column, combine: Callable[[Column, Column]
     """Combine two arrays by element and scale the result to a sum of 1."""
 
     def scaled(weights: Column) -> Column:
-        return F.aggregate(weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda w: w / total))
+        return F.aggregate(
+            weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda weight: weight / total)
+        )
 
     # As the argument of a function, the weights are computed once though they are used twice.
     return F.transform(F.array(F.zip_with(one, other, combine)), scaled)[0]

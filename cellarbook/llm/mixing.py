@@ -66,7 +66,8 @@ class Mix:
         self._ring = F.struct(F.col("source").alias("source"))
         self._turn = F.struct(F.xxhash64(F.lit(seed), "doc_id", text).alias("draw"), F.col("doc_id").alias("doc_id"))
         size = F.regexp_count(text, F.lit(WORD)).cast("long")
-        self._sizes = stage(spread_if_small(documents).select(self._ring, self._turn, size).toDF("ring", "turn", "size"))
+        sizes = spread_if_small(documents).select(self._ring, self._turn, size)
+        self._sizes = stage(sizes.toDF("ring", "turn", "size"))
         self._sources = stage(_budgets(self._sizes, weights, share, max_epochs))
 
     def shares(self) -> DataFrame:
@@ -128,7 +129,8 @@ def _budgets(sizes: DataFrame, weights: Weights, share: float, max_epochs: float
     filled = F.sum(limit).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - limit
     emptying = Window.orderBy(F.try_divide(limit, weight).desc(), F.desc("ring"))
     open_weight = F.sum(weight).over(emptying.rowsBetween(Window.unboundedPreceding, 0))
-    levels = sources.withColumn("level", F.try_divide(F.sum(size).over(everything) * float(share) - filled, open_weight))
+    wanted = F.sum(size).over(everything) * float(share)
+    levels = sources.withColumn("level", F.try_divide(wanted - filled, open_weight))
     targets = levels.withColumn("target", F.least(limit, weight * F.max("level").over(everything)))
 
     budget = F.least(F.round("target").cast("long"), F.floor(limit))

@@ -10,6 +10,7 @@ texts share. The hash isn't meant to withstand someone who constructs collisions
 """
 
 import hashlib
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,8 +60,8 @@ class MultisetHash:
         sums = np.zeros((len(texts), self.lanes), np.int64)
         for total, text in zip(sums, texts.to_pylist()):
             paragraphs = [paragraph for line in text.split(b"\n") if (paragraph := line.strip())]
-            for start in range(0, len(paragraphs), ROWS_PER_BATCH):
-                hashes = [hashlib.shake_128(one).digest(self.lanes) for one in paragraphs[start : start + ROWS_PER_BATCH]]
+            for some in itertools.batched(paragraphs, ROWS_PER_BATCH):
+                hashes = [hashlib.shake_128(paragraph).digest(self.lanes) for paragraph in some]
                 vectors = np.frombuffer(b"".join(hashes), np.int8).reshape(-1, self.lanes)
                 total += 2 * vectors.sum(axis=0) + len(hashes)
         return lists(np.arange(len(texts) + 1) * self.lanes, sums.astype(np.int32).ravel())

@@ -16,11 +16,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from cellarbook.llm.batches import PIECE_BYTES, bounded_slices, expand_ranges, lists, offsets_of, share, structs, sum_runs
+from tiktoken import Encoding
+
+from cellarbook.llm.batches import (
+    PIECE_BYTES,
+    bounded_slices,
+    expand_ranges,
+    lists,
+    offsets_of,
+    share,
+    structs,
+    sum_runs,
+)
 from cellarbook.operators.sizing import spread_if_small
 
 RULES = ("first", "last", "majority", "proportional")
@@ -79,7 +88,7 @@ class _Vocabulary:
         entries = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._pattern = pattern
-        self._built: dict[str, tiktoken.Encoding] = {}
+        self._built: dict[str, Encoding] = {}
         self._sizes = np.zeros(max(self._ranks.values()) + 1, np.int32)
         self._sizes[list(self._ranks.values())] = [len(token) for token in self._ranks]
 
@@ -93,9 +102,9 @@ class _Vocabulary:
             ids = [token for piece in pieces for token in self._encoding("(?s).+").encode_ordinary(piece)]
         return self._sizes[ids]
 
-    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+    def _encoding(self, pattern: str) -> Encoding:
         if pattern not in self._built:
-            self._built[pattern] = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+            self._built[pattern] = Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
         return self._built[pattern]
 
 
