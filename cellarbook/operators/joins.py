@@ -49,6 +49,17 @@ def prefilter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(table.select(*on)), list(on), "left_semi") if is_small(table) else rows
 
 
+def keep_newer(batch: DataFrame, stored: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The rows of a stored batch that are greater in ``by`` than any stored row of their key.
+
+    ``replaces`` tells whether there is such a row. ``batch`` has one row per key. Of ``stored`` only the compared
+    columns are read, and for a small batch only the rows of its keys are shuffled.
+    """
+    known = prefilter(stored, batch.select(*keys), keys).groupBy(*keys).agg(F.max(F.struct(*by)).alias("_known"))
+    compared = batch.join(known, list(keys), "left").withColumn("replaces", F.isnotnull("_known"))
+    return compared.where(~F.col("replaces") | (F.struct(*by) > F.col("_known"))).drop("_known")
+
+
 def _parts_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """Into how many parts to cut each key so that none exceeds a quarter of a partition.
 

@@ -31,7 +31,7 @@ _FACET_COLUMNS = [column for columns in _FACETS.values() for column in columns]
 
 def build_charts(purchases: DataFrame) -> Charts:
     """Each chart's data as a typed DataFrame in drawing order, for dated purchases that are selected already."""
-    charts = _cut_charts(_facet_totals(purchases, []), [])
+    charts = build_charts_by(purchases, [])
     for name, chart in charts.items():
         commonest_first = [F.desc("purchases")] if name in ("types", "regions") else []
         # One chart has a few thousand points, however many purchases it covers.
@@ -39,6 +39,11 @@ def build_charts(purchases: DataFrame) -> Charts:
     return charts
 
 
+def build_charts_by(purchases: DataFrame, keys: Sequence[str]) -> Charts:
+    """The charts of each group of dated purchases."""
+    return _cut_charts(_facet_totals(purchases, keys), keys)
+
+
 def build_filtered_charts(
     purchases: DataFrame, filters: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()
 ) -> Charts:
@@ -99,7 +104,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, output: str | None
     charts = build_filtered_charts(read_cleaned(spark, data_dir), views, ["view_id"])
     with Store(spark, output).commit() as commit:
         commit.write_all(**charts)
-    return as_points({name: commit.read(name, like=chart) for name, chart in charts.items()}, ["view_id"])
+    return as_points({name: commit.read(name) for name in charts}, ["view_id"])
 
 
 def dashboard_selection(
@@ -117,4 +122,4 @@ def dashboard_selection(
     with Store(spark, output).commit() as commit:
         charts = build_charts(commit.write_and_read("detail", selected.select(*DETAIL_COLUMNS)))
         commit.write_all(**charts)
-    return as_points({name: commit.read(name, like=chart) for name, chart in charts.items()})
+    return as_points({name: commit.read(name) for name in charts})

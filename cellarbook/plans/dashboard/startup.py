@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import combined_mean, combined_total, format_pounds, price_sums
+from cellarbook.functions.money import (
+    combined_mean,
+    combined_total,
+    format_pounds,
+    mean_price,
+    price_sums,
+    total_price,
+)
 from cellarbook.plans.dashboard.filters import ALL
 from cellarbook.plans.purchases.cleaning import read_cleaned
 
@@ -43,6 +50,18 @@ def build_controls(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return labels.select(*keys, "control", F.posexplode("labels").alias("position", "label"))
 
 
+def member_cards(purchases: DataFrame) -> DataFrame:
+    """The figures on each member's four cards. As a stream, this keeps a few numbers of state per member."""
+    price = F.col("purchase_price")
+    return purchases.groupBy("member_id").agg(
+        F.count("*").alias("purchases"),
+        total_price(price).alias("total_spent"),
+        mean_price(price).alias("avg_price"),
+        F.min("purchase_year").alias("first_year"),
+        F.max("purchase_year").alias("last_year"),
+    )
+
+
 def _options(column: str) -> Column:
     return F.array_prepend(F.sort_array(F.collect_set(column)), ALL)
 

@@ -49,6 +49,8 @@ def compare_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def export_changes(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def export_changes(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, member_id: int | None = None
+) -> DataFrame:
     """Show the lines that were added, withdrawn or revised between each member's successive exports."""
-    return compare_exports(read_exports(spark, data_dir, csv_dir))
+    return compare_exports(read_exports(spark, data_dir, csv_dir, member_id))

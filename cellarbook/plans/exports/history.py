@@ -1,40 +1,41 @@
 """The stored purchase history. An export is a member's whole history, so it replaces and never adds.
 
 The store has the history ``rows`` and the ``current_files`` that they come from. A merge appends only the
-members who have a newer export; their older rows are hidden on reading, and dropped at the next compaction.
+members who have a newer export; their older rows are hidden on reading, and dropped when their part is merged.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cellarbook.operators.joins import lookup
+from cellarbook.operators.joins import keep_newer, lookup
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.sources.exports import RECENCY, accepted_files, read_exports, records, split_lines
 from cellarbook.sources.scratch import stage
-from cellarbook.sources.store import Store
+from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES
 
 log = logging.getLogger(__name__)
 
 HISTORY_COLUMNS = ("member_id", "export_id", *EXPORT_FIELDS)
+_FILE_SCHEMA = "member_id BIGINT, download_date DATE, landed_at TIMESTAMP_NTZ, export_id BIGINT"
 _SPREAD_BY = ("product_code", "purchase_date")
 
 
+def current_files(store: Store) -> KeyedTable:
+    """The export that each member's rows come from."""
+    return KeyedTable(store, "current_files", StructType.fromDDL(_FILE_SCHEMA), ["member_id"])
+
+
 def read_history(store: Store) -> DataFrame:
     """Every member's current rows. ``export_id`` is null for rows that predate all exports."""
-    rows = store.read("rows")
-    if len(store.commits("rows")) == 1:
+    rows, parts = store.read("rows"), store.parts("rows")
+    if not parts or parts[0].number + 1 == store.next_number():
         return rows
-    revised = keep_greatest(store.read("current_files").where("appended"), ["member_id"], RECENCY)
-    current = stage(revised.select("member_id", F.col("export_id").alias("current_id")))
-    return (
-        lookup(rows, current, ["member_id"], spread_by=_SPREAD_BY, how="left")
-        .where(F.col("current_id").isNull() | (F.col("export_id") == F.col("current_id")))
-        .select(*HISTORY_COLUMNS)
-    )
+    return _without_superseded(rows, current_files(store).versions(), since=parts[0].number)
 
 
 def merge_exports(purchases: DataFrame, files: DataFrame, store: Store) -> int:
@@ -42,34 +43,49 @@ def merge_exports(purchases: DataFrame, files: DataFrame, store: Store) -> int:
 
     ``purchases`` is the history to start from; it is read only while the store is empty.
     """
-    first_run = store.is_empty()
-    candidates = accepted_files(files).withColumn("known", F.lit(False))
+    sources, first_run = current_files(store), store.is_empty()
+    newer = stage(keep_greatest(accepted_files(files), ["member_id"], RECENCY))
     if not first_run:
-        known = store.read("current_files").select("member_id", *RECENCY, F.lit(True).alias("known"))
-        candidates = candidates.unionByName(known)
-    current = keep_greatest(candidates, ["member_id"], [*RECENCY, "known"])
-    newer = stage(current.where(~F.col("known")))
+        newer = stage(keep_newer(newer, sources.versions(), ["member_id"], RECENCY).drop("replaces"))
     changed_members = newer.count()
     if changed_members == 0 and not first_run:
         return 0
 
     rows = records(split_lines(files.join(broadcast_if_small(newer), "export_id", "left_semi")))
-    rewrite = first_run or store.needs_compaction("rows")
-    if rewrite:
-        before = purchases.withColumn("export_id", F.lit(None).cast("long")) if first_run else read_history(store)
-        kept = lookup(before, newer.select("member_id"), ["member_id"], spread_by=_SPREAD_BY, how="left_anti")
-        rows = rows.unionByName(kept.select(*HISTORY_COLUMNS))
-    sources = (current if rewrite else newer).drop("known").withColumn("appended", F.lit(not rewrite))
-    with store.commit(append=[] if rewrite else ["rows", "current_files"]) as commit:
-        commit.write_all(rows=rows.select(*HISTORY_COLUMNS), current_files=sources)
+    if first_run:
+        kept = lookup(purchases, newer.select("member_id"), ["member_id"], spread_by=_SPREAD_BY, how="left_anti")
+        rows = rows.unionByName(kept, allowMissingColumns=True)
+    with store.commit() as commit:
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return _without_superseded(stored, commit.read(sources.dataset), since=store.parts("rows")[0].number)
+
+        sources.add(commit, newer)
+        commit.append("rows", rows.select(*HISTORY_COLUMNS), merge)
     return changed_members
 
 
+def _without_superseded(rows: DataFrame, files: DataFrame, since: int) -> DataFrame:
+    """Only members who got a file after the oldest part was written can have rows of another one."""
+    revised = keep_greatest(files.where(F.col("commit_no") > since), ["member_id"], ["commit_no"])
+    current = stage(revised.select("member_id", F.col("export_id").alias("current_id")))
+    return (
+        lookup(rows, current, ["member_id"], spread_by=_SPREAD_BY, how="left")
+        .where(F.col("current_id").isNull() | (F.col("export_id") == F.col("current_id")))
+        .select(*HISTORY_COLUMNS)
+    )
+
+
 def export_history_merge(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    member_id: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Merge newly landed exports into the stored purchase history, and return the history."""
-    store = Store(spark, output)
-    members = merge_exports(PURCHASES.read(spark, data_dir), read_exports(spark, data_dir, csv_dir), store)
+    store, files = Store(spark, output), read_exports(spark, data_dir, csv_dir, member_id)
+    members = merge_exports(PURCHASES.read_if_present(spark, data_dir), files, store)
     log.info("Replaced or added the history of %d members", members)
     return read_history(store)

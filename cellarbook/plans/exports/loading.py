@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import prefilter
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.sources.exports import read_exports, records, rejects, split_lines
-from cellarbook.sources.scratch import cached, stage
+from cellarbook.sources.scratch import scratch_scope, stage
 from cellarbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,33 +45,39 @@ def append_exports(
     number: int | None = None,
 ) -> LoadReport:
     """Append the records of the files that the store hasn't seen, after passing them through ``prepare``."""
-    if not store.is_empty():
-        # Ids are compared first, so that the text of files that are loaded already goes nowhere.
-        unseen = stage(files.select("export_id").join(store.read("files"), "export_id", "left_anti"))
-        if unseen.isEmpty():
-            return LoadReport(0, 0, store.read("purchases").columns)
-        files = files.join(broadcast_if_small(unseen), "export_id", "left_semi")
-
-    # Every run reads the audit, so it is gathered into one folder from time to time.
-    compact = store.needs_compaction("files")
-    appended = ["purchases", "quarantine"] if compact else ["purchases", "quarantine", "files"]
-    with cached(split_lines(files)) as lines, store.commit(append=appended, number=number) as commit:
-        purchases = prepare(records(lines))
-        audit = audit_files(lines).unionByName(store.read("files")) if compact else audit_files(lines)
-        rows = commit.write("purchases", purchases)
-        counts = commit.write_all(files=audit, quarantine=rejects(lines))
-    return LoadReport(rows, counts["quarantine"], purchases.columns)
+    with scratch_scope():
+        if not store.is_empty():
+            # Ids are compared first, so that neither the audit nor the text of known files has to be shuffled.
+            offered = stage(files.select("export_id"))
+            known = prefilter(store.read("files"), offered, ["export_id"])
+            unseen = stage(offered.join(known, "export_id", "left_anti"))
+            if unseen.isEmpty():
+                return LoadReport(0, 0, store.read("purchases").columns)
+            files = files.join(broadcast_if_small(unseen), "export_id", "left_semi")
+
+        lines = stage(split_lines(files))
+        added = {"purchases": prepare(records(lines)), "quarantine": rejects(lines), "files": audit_files(lines)}
+        with store.commit(number=number) as commit:
+            counts = commit.side_by_side(commit.append, added)
+    return LoadReport(counts["purchases"], counts["quarantine"], added["purchases"].columns)
 
 
 def export_load(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    member_id: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Load members' exports into one raw purchase table, setting aside what doesn't fit, and return the table."""
     store = Store(spark, output)
-    log.info("%s", append_exports(read_exports(spark, data_dir, csv_dir), store))
+    log.info("%s", append_exports(read_exports(spark, data_dir, csv_dir, member_id), store))
     return store.read("purchases")
 
 
-def export_file_audit(spark: SparkSession, data_dir: str, *, csv_dir: str | None = None) -> DataFrame:
+def export_file_audit(
+    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, member_id: int | None = None
+) -> DataFrame:
     """Validate each export: its download date, whether its header fits, and how many records are usable."""
-    return audit_files(split_lines(read_exports(spark, data_dir, csv_dir)))
+    return audit_files(split_lines(read_exports(spark, data_dir, csv_dir, member_id)))

@@ -9,7 +9,7 @@ from cellarbook.plans.purchases.cleaning import clean_purchases
 from cellarbook.plans.purchases.summary import build_report, report_lines
 from cellarbook.sources.exports import FILE_OK, read_exports, records, rejects, split_lines
 from cellarbook.sources.labels import read_type_labels
-from cellarbook.sources.scratch import cached
+from cellarbook.sources.scratch import scratch_scope, stage
 from cellarbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -17,20 +17,26 @@ log = logging.getLogger(__name__)
 
 def write_reports(files: DataFrame, type_labels: DataFrame, store: Store) -> None:
     """Write the cleaned ``purchases``, the ``reports``, the same as ``text``, and the ``quarantine``."""
-    with cached(split_lines(files)) as lines, store.commit() as commit:
+    with scratch_scope(), store.commit() as commit:
+        lines = stage(split_lines(files))
         cleaned = commit.write_and_read("purchases", clean_purchases(records(lines), type_labels))
         accepted = lines.where(F.col("status") == FILE_OK).select("export_id").distinct()
         reports = commit.write_and_read("reports", build_report(cleaned, accepted))
         text = F.array_join(report_lines(F.format_string("Export %d", "export_id")), "\n")
-        reported = commit.write("text", reports.select(F.concat(text, F.lit("\n"))), file_format="text")
+        reported = commit.write("text", reports.select(F.concat(text, F.lit("\n")).alias("value")), file_format="text")
         set_aside = commit.write("quarantine", rejects(lines))
     log.info("Reported on %d files; set aside %d files and records", reported, set_aside)
 
 
 def export_report(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    member_id: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Report on every accepted export: totals, ranges, and counts by type, band and region."""
     store = Store(spark, output)
-    write_reports(read_exports(spark, data_dir, csv_dir), read_type_labels(spark, data_dir), store)
+    write_reports(read_exports(spark, data_dir, csv_dir, member_id), read_type_labels(spark, data_dir), store)
     return store.read("reports")

@@ -1,10 +1,12 @@
 """Raw purchase lines to the typed table that all analysis reads.
 
-Everything here is a filter or a projection, apart from the lookup of product types. Reports build on
-these functions directly, and Spark drops the derivations, and the input columns, that a report doesn't use.
+Everything here is a filter or a projection, apart from the lookup of product types. Reports read the
+written table where their data folder has one. Otherwise they build on these functions directly, and Spark
+drops the derivations, and the input columns, that a report doesn't use.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,13 +19,15 @@ from cellarbook.functions.money import parse_price, price_band
 from cellarbook.functions.text import is_filled
 from cellarbook.operators.joins import prefilter
 from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
+from cellarbook.sources import filesystem
 from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.purchases import read_purchases
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES
+from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES, TYPE_LABELS
 
 log = logging.getLogger(__name__)
 
+CLEANED_FOLDER = "cleaned"
 UNKNOWN_TYPE = "Other"
 CLEAN_COLUMNS = (
     *EXPORT_FIELDS,
@@ -115,31 +119,74 @@ def coded(purchases: DataFrame) -> DataFrame:
     return purchases.where(is_filled(F.col("product_code")))
 
 
-def read_parsed(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:
-    """The parsed purchases. Members who aren't in the stored table ``needed_for`` may be skipped unparsed."""
-    raw = read_purchases(spark, data_dir)
-    return parse_purchases(raw if needed_for is None else prefilter(raw, needed_for, ["member_id"]))
+def read_parsed(
+    spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None, *, only_coded: bool = False
+) -> DataFrame:
+    """The purchases without their product type, from the folder's cleaned table or else from its raw lines.
+
+    Members who aren't in the stored table ``needed_for`` may be skipped. With ``only_coded``, lines without a code
+    are skipped by the scan, which a filter on the result can't achieve.
+    """
+    return _read(spark, data_dir, needed_for, only_coded).drop("product_type")
+
+
+def read_cleaned(
+    spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None, *, only_coded: bool = False
+) -> DataFrame:
+    """What ``read_parsed`` gives, with the product type."""
+    purchases = _read(spark, data_dir, needed_for, only_coded)
+    if "product_type" in purchases.columns:
+        return purchases
+    return with_product_type(purchases, read_type_labels(spark, data_dir))
+
+
+def _read(spark: SparkSession, data_dir: str, needed_for: DataFrame | None, only_coded: bool) -> DataFrame:
+    cleaned = _find_clean_table(spark, data_dir)
+    rows = read_purchases(spark, data_dir) if cleaned is None else cleaned
+    rows = coded(rows) if only_coded else rows
+    rows = rows if needed_for is None else prefilter(rows, needed_for, ["member_id"])
+    return parse_purchases(rows) if cleaned is None else rows
+
+
+def _find_clean_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The table that was written to the data folder or to ``cleaned`` within it, unless its inputs have changed."""
+    for store in (Store(spark, data_dir), Store(spark, data_dir).within(CLEANED_FOLDER)):
+        if (inputs := store.facts().get("cleaned_from")) is None:
+            continue
+        if not PURCHASES.exists(spark, data_dir) or inputs == _state_of_inputs(spark, data_dir):
+            return read_clean_table(store)
+        log.warning("The cleaned table in %s is out of date; parsing the raw purchases", store.location)
+    return None
+
+
+def _state_of_inputs(spark: SparkSession, data_dir: str) -> list:
+    return [filesystem.state_of(spark, table.path(data_dir)) for table in (PURCHASES, TYPE_LABELS)]
 
 
-def read_cleaned(spark: SparkSession, data_dir: str, needed_for: DataFrame | None = None) -> DataFrame:
-    return with_product_type(read_parsed(spark, data_dir, needed_for), read_type_labels(spark, data_dir))
+def read_clean_table(store: Store) -> DataFrame:
+    table = store.read("purchases")
+    return table.select(*(column for column in table.columns if column not in CLEAN_COLUMNS), *CLEAN_COLUMNS)
 
 
-def write_clean_table(raw: DataFrame, type_labels: DataFrame, store: Store) -> CleaningReport:
-    """Replace the store's ``purchases`` by the cleaned lines, in one pass that also takes the counts."""
+def write_clean_table(raw: DataFrame, type_labels: DataFrame, store: Store, inputs: Sequence = ()) -> CleaningReport:
+    """Replace the store's ``purchases`` by the cleaned lines, by year, in one pass that also takes the counts."""
     incoming = Observation()
     cleaned = clean_purchases(raw.observe(incoming, F.count("*").alias("rows")), type_labels)
-    written = store.replace(purchases=cleaned)["purchases"]
+    with store.commit() as commit:
+        written = commit.write("purchases", cleaned, partitionBy="purchase_year")
+        commit.facts["cleaned_from"] = inputs
     read = incoming.get["rows"]
     return CleaningReport(read, read - written, written, dict(cleaned.dtypes))
 
 
-def purchase_clean_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def purchase_clean_table(
+    spark: SparkSession, data_dir: str, *, member_id: int | None = None, output: str | None = None
+) -> DataFrame:
     """Clean all purchases, write them as a table and return that table."""
     if PURCHASES.exists(spark, data_dir):
         # The declared schema would hide a column that the files lack behind nulls.
         require_export_fields(spark.read.parquet(PURCHASES.path(data_dir)))
-    raw = spread_if_small(read_purchases(spark, data_dir), "loaded_at").drop("loaded_at")
-    store = Store(spark, output)
-    log.info("%s", write_clean_table(raw, read_type_labels(spark, data_dir), store))
-    return store.read("purchases")
+    store, inputs = Store(spark, output), _state_of_inputs(spark, data_dir)
+    raw = spread_if_small(read_purchases(spark, data_dir, member_id), "loaded_at").drop("loaded_at")
+    log.info("%s", write_clean_table(raw, read_type_labels(spark, data_dir), store, inputs))
+    return read_clean_table(store)

@@ -77,4 +77,4 @@ def _solve(equations: list[Row]) -> pa.Table:
 
 def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure yearly price inflation, free of changes in what members choose to buy."""
-    return estimate_price_index(read_parsed(spark, data_dir))
+    return estimate_price_index(read_parsed(spark, data_dir, only_coded=True))

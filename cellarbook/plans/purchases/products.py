@@ -110,19 +110,19 @@ def trace_price_periods(purchases: DataFrame) -> DataFrame:
 
 def product_catalogue(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Derive a product table from the purchases, write it and return it."""
-    return publish(build_catalogue(read_parsed(spark, data_dir)), output, "catalogue")
+    return publish(build_catalogue(read_parsed(spark, data_dir, only_coded=True)), output, "catalogue")
 
 
 def top_products_by_type_year(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
     """Rank the most bought products of every product type in every year."""
-    return rank_products(read_cleaned(spark, data_dir), top)
+    return rank_products(read_cleaned(spark, data_dir, only_coded=True), top)
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
     """Find each year's best sellers, with estimated counts."""
-    return find_best_sellers(read_parsed(spark, data_dir), min_share)
+    return find_best_sellers(read_parsed(spark, data_dir, only_coded=True), min_share)
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each product's price history from what members paid."""
-    return trace_price_periods(read_parsed(spark, data_dir))
+    return trace_price_periods(read_parsed(spark, data_dir, only_coded=True))

@@ -58,9 +58,9 @@ def products_bought_together(
     spark: SparkSession, data_dir: str, *, min_baskets: int = MIN_SHARED_BASKETS
 ) -> DataFrame:
     """Find pairs of products that members buy on the same day, as candidates for mixed cases."""
-    return find_companions(read_parsed(spark, data_dir), min_baskets)
+    return find_companions(read_parsed(spark, data_dir, only_coded=True), min_baskets)
 
 
 def wine_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group product codes into wines, across vintages and renamings."""
-    return group_families(read_parsed(spark, data_dir))
+    return group_families(read_parsed(spark, data_dir, only_coded=True))

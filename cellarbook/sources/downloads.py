@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.dates import as_utc_clock_time
 from cellarbook.functions.shop import RECEIPT, WINE_NOTES
+from cellarbook.sources import filesystem
+from cellarbook.sources.listing import list_files
 from cellarbook.sources.tables import DOWNLOADS
 
 
@@ -16,12 +17,9 @@ def read_downloads(spark: SparkSession, data_dir: str, download_dir: str | None
 def list_download_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in and below a folder, with the columns of ``downloads``. No file is opened.
 
-    Files directly in a folder named ``wine_notes`` are wine notes, and all others receipts. Spark lists a
-    file once it has at least one byte.
+    Files directly in a folder named ``wine_notes`` are wine notes, and all others receipts.
     """
-    return spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True).select(
-        F.col("path").alias("file_path"),
-        F.when(F.col("path").rlike(rf"/{WINE_NOTES}/[^/]*+\z"), WINE_NOTES).otherwise(RECEIPT).alias("kind"),
-        as_utc_clock_time(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no download folder {folder}")
+    kind = F.when(F.col("file_path").rlike(rf"/{WINE_NOTES}/[^/]*+\z"), WINE_NOTES).otherwise(RECEIPT)
+    return list_files(spark, folder).select("file_path", kind.alias("kind"), "modified_at", "size_bytes")

@@ -6,6 +6,8 @@ banner as a comment would also drop wines whose name starts with ``#``. So files
 row, and split with regular expressions inside the JVM.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,8 +15,10 @@ from pyspark.sql.streaming import DataStreamReader
 from cellarbook.functions.dates import as_utc_clock_time, parse_export_date
 from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.text import first_capture, matches_whole
-from cellarbook.operators.sizing import spread_if_small
-from cellarbook.sources.tables import EXPORT_FIELDS, EXPORT_FILES, stream_reader
+from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
+from cellarbook.sources import filesystem
+from cellarbook.sources.listing import list_files
+from cellarbook.sources.tables import EXPORT_FIELDS, EXPORT_FILES, EXPORT_MANIFEST
 
 HEADER = "Product name,Product code,Purchase date,Purchase price,Drink date"
 
@@ -25,12 +29,14 @@ MISSING_VALUES = (
 )
 
 # What can be wrong with a file, and with one record of an accepted file.
-FILE_OK, EMPTY_FILE, BAD_HEADER = "ok", "empty", "bad_header"
+FILE_OK, EMPTY_FILE, BAD_HEADER, NO_MEMBER = "ok", "empty", "bad_header", "no_member"
 TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_many_fields", "unclosed_quote"
 
 # Of two exports of a member, the one that is greater in these columns is the newer.
 RECENCY = ("download_date", "landed_at", "export_id")
 
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+
 _LINE_END = r"(?:\r?\n|\z)"
 _BANNER = rf"\A\uFEFF?#Download date: ([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}){_LINE_END}"
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -40,58 +46,87 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 _RECORD = rf'((?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n))*+){_LINE_END}'
 
 
-def read_exports(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """One row per export: from ``csv_dir``, else from the ``export_files`` table, else from the data folder."""
-    if csv_dir is None and EXPORT_FILES.exists(spark, data_dir):
-        return EXPORT_FILES.read(spark, data_dir)
-    return read_export_folder(spark.read, csv_dir or data_dir)
+@dataclass(frozen=True)
+class ExportFolder:
+    """The ``*.csv`` files in and below a folder.
 
+    An export doesn't say whose it is. That comes from the folder's ``export_manifest`` table, which lists files by
+    their path within the folder; or else from ``member_id=<n>`` in the path; or else from ``member_id``, for a folder
+    that is one member's. A file without an owner is rejected. Its ``export_id`` is found likewise, or else is a hash.
+    """
 
-def stream_exports(spark: SparkSession, data_dir: str, csv_dir: str | None, files_per_batch: int | None) -> DataFrame:
-    """What ``read_exports`` reads, as a stream that also delivers the files that land later."""
+    spark: SparkSession
+    path: str
+    member_id: int | None = None
+
+    def read(self) -> DataFrame:
+        """One row per file, with the columns of ``export_files``."""
+        return self.identify(self.contents(self.spark.read))
+
+    def contents(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The files that aren't empty, as a table or as a stream."""
+        found = reader.load(self.path, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv", recursiveFileLookup=True)
+        described = found.select("path", as_utc_clock_time(F.col("modificationTime")), F.col("content").cast("string"))
+        return described.toDF("file_path", "modified_at", "content")
+
+    def identify(self, contents: DataFrame) -> DataFrame:
+        """Give the files of a table or batch their owners and ids, and add the folder's empty files to them."""
+        path, root = F.col("file_path"), filesystem.full_path(self.spark, self.path)
+        empty = list_files(self.spark, self.path).where(path.endswith(".csv") & (F.col("size_bytes") == 0))
+        files = contents.union(empty.select(path, "modified_at", F.lit("")))
+        manifest = EXPORT_MANIFEST.read_if_present(self.spark, self.path).distinct()
+        listed = broadcast_if_small(manifest.withColumn("file_path", F.concat(F.lit(f"{root}/"), path)))
+
+        def stated(name: str, otherwise: Column) -> Column:
+            return F.coalesce(name, first_capture(path, f"/{name}=([0-9]++)").try_cast("long"), otherwise)
+
+        owned = files.join(listed, "file_path", "left")
+        return owned.withColumn("member_id", stated("member_id", F.lit(self.member_id))).select(
+            stated("export_id", F.xxhash64(path, "member_id", F.col("content") == "")).alias("export_id"),
+            "member_id",
+            path,
+            F.coalesce("landed_at", "modified_at").alias("landed_at"),
+            "content",
+        )
+
+
+def find_export_folder(
+    spark: SparkSession, data_dir: str, csv_dir: str | None, member_id: int | None
+) -> ExportFolder | None:
+    """``csv_dir`` if given, else none if there is an ``export_files`` table, else the data folder itself."""
     if csv_dir is None and EXPORT_FILES.exists(spark, data_dir):
-        return EXPORT_FILES.read_stream(spark, data_dir, files_per_batch)
-    return read_export_folder(stream_reader(spark, files_per_batch), csv_dir or data_dir)
-
+        return None
+    return ExportFolder(spark, str(csv_dir or data_dir), member_id)
 
-def read_export_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``*.csv`` files in and below a folder, as a table or a stream with the columns of ``export_files``.
 
-    Ids come from ``member_id=<n>`` and ``export_id=<n>`` in a file's path. Without them the file belongs
-    to member 0 and is identified by a hash of its path. Spark sees a file once it has at least one byte.
-    """
-    path = F.col("_metadata.file_path")
-
-    def id_in_path(name: str) -> Column:
-        return first_capture(path, f"/{name}=([0-9]++)").try_cast("long")
-
-    return reader.text(str(folder), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
-        F.coalesce(id_in_path("export_id"), F.xxhash64(path)).alias("export_id"),
-        F.coalesce(id_in_path("member_id"), F.lit(0)).alias("member_id"),
-        path.alias("file_path"),
-        as_utc_clock_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("value").alias("content"),
-    )
+def read_exports(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, member_id: int | None = None
+) -> DataFrame:
+    """One row per export, from a folder or from the ``export_files`` table."""
+    folder = find_export_folder(spark, data_dir, csv_dir, member_id)
+    return folder.read() if folder else EXPORT_FILES.read(spark, data_dir)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status`` and the ``download_date`` in its banner."""
     content = F.col("content")
     has_header = content.rlike(rf"\A[^\n]*+\n{HEADER}{_LINE_END}")
-    banner_date = first_capture(content, _BANNER)
-    return files.withColumns(
-        {
-            "status": F.when(has_header, FILE_OK).when(content == "", EMPTY_FILE).otherwise(BAD_HEADER),
-            "download_date": banner_date,
-        }
-    ).withColumn("download_date", parse_export_date(F.col("download_date")))
+    status = F.when(F.isnull("member_id"), NO_MEMBER).when(has_header, FILE_OK).when(content == "", EMPTY_FILE)
+    found = {"status": status.otherwise(BAD_HEADER), "download_date": first_capture(content, _BANNER)}
+    return files.withColumns(found).withColumn("download_date", parse_export_date(F.col("download_date")))
 
 
 def accepted_files(files: DataFrame) -> DataFrame:
-    """The member and recency of every file whose header fits."""
+    """The member and recency of every file that has an owner and whose header fits."""
     return describe_files(files).where(F.col("status") == FILE_OK).select("member_id", *RECENCY)
 
 
+def rejected_files(files: DataFrame) -> DataFrame:
+    """Every other file, with the reason."""
+    rejected = describe_files(files).where(F.col("status") != FILE_OK)
+    return rejected.select("export_id", "member_id", "file_path", F.col("status").alias("reason"))
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """Replace ``content`` by one row per record, with its five fields.
 

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 import posixpath
+import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -11,10 +13,16 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path as Spark understands it, with the default file system and working folder spelled out."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark writes it, with the default file system and working folder spelled out."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full path as a URI for PyArrow, which knows Hadoop's S3 connector by its plain name."""
+    file_system, location = _locate(spark, path)
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +51,27 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def state_of(spark: SparkSession, path: str) -> list[int] | None:
+    """Figures that change when a file or the content of a folder does; None if there is nothing at the path."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    summary = file_system.getContentSummary(location)
+    return [summary.getFileCount(), summary.getLength(), file_system.getFileStatus(location).getModificationTime()]
+
+
 class TemporaryFolder:
     """A newly made folder with a random name, which goes away at the latest when the Spark application ends."""
 

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.operators.sizing import broadcast_if_small
-from cellarbook.sources.exports import RECENCY, accepted_files, read_exports, split_lines
+from cellarbook.sources.exports import RECENCY, ExportFolder, accepted_files, split_lines
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES
 
 
-def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``purchases`` table. For a folder without one, the lines of each member's newest CSV export in it."""
+def read_purchases(spark: SparkSession, data_dir: str, member_id: int | None = None) -> DataFrame:
+    """The ``purchases`` table. For a folder without one, the lines of each member's newest CSV export in it.
+
+    A single export without an owner is member 0's. Several are refused, as they need not be the same person's.
+    """
     if PURCHASES.exists(spark, data_dir):
         return PURCHASES.read(spark, data_dir)
-    files = read_exports(spark, data_dir, csv_dir=data_dir)
+    if member_id is None and ExportFolder(spark, data_dir).read().where(F.isnull("member_id")).count() > 1:
+        raise ValueError(
+            f"{data_dir} has several exports without an owner. Add a manifest, or, if they are one member's, "
+            "run purchase_clean_table with a member id and use its output as the data folder"
+        )
+    files = ExportFolder(spark, data_dir, member_id or 0).read()
     newest = stage(keep_greatest(accepted_files(files), ["member_id"], RECENCY).select("export_id"))
     if newest.isEmpty():
         raise FileNotFoundError(f"{data_dir} has neither a {PURCHASES.name} table nor a CSV export")

@@ -75,13 +75,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows at hand while a job writes several outputs from them."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -1,20 +1,24 @@
 """Job outputs that appear completely or not at all.
 
-Every run writes its datasets into a folder of its own and then adds one empty marker file::
+Every run writes its datasets into a folder of its own, with a list of all the parts that are current from then on,
+and finally adds one empty marker file::
 
     <output>/0000000003-9f2c41d7/<dataset>/part-*.parquet
-    <output>/_commits/0000000003-9f2c41d7[-<appended dataset>...]
+    <output>/0000000003-9f2c41d7/_contents.json
+    <output>/_commits/0000/000/0000000003-9f2c41d7
 
-A run replaces each dataset, unless its marker says that it appends to it. A stopped run leaves no marker,
-so it changes nothing, and a reader is never disturbed by a writer. Superseded folders are left to the
-storage's retention policy. An output has one writer at a time.
+A stopped run leaves no marker, so it changes nothing, and a reader is never disturbed by a writer. Readers need only
+the newest marker. Superseded folders are left to the storage's retention policy. An output has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,43 +29,18 @@ from cellarbook.operators.ranking import keep_greatest
 from cellarbook.sources import filesystem
 from cellarbook.sources.scratch import scratch_folder
 
-# After this many appends a table of changes is rewritten whole, which bounds the work of reading it.
-COMPACT_AFTER = 20
+# Appended parts are merged only when more than this many are due.
+COMPACT_AFTER = 4
+# A part of this many rows is large enough to stay as it is, unless later rows can supersede its own.
+LARGE_PART_ROWS = 100_000_000
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The folder of one run's datasets."""
+class Part(NamedTuple):
+    """The rows that one run wrote to a dataset."""
 
-    folder: str
     number: int
-    appends_to: Sequence[str]
-
-    def path(self, dataset: str) -> str:
-        return filesystem.join(self.folder, dataset)
-
-    def write(self, dataset: str, frame: DataFrame, *, file_format: str = "parquet") -> int:
-        """Write a dataset and return its number of rows, counted on the way."""
-        written = Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.save(self.path(dataset), format=file_format)
-        return written.get["rows"]
-
-    def read(self, dataset: str, like: DataFrame) -> DataFrame:
-        return like.sparkSession.read.schema(like.schema).parquet(self.path(dataset))
-
-    def write_and_read(self, dataset: str, frame: DataFrame) -> DataFrame:
-        """Write a dataset and read it back, for outputs that are derived from it."""
-        frame.write.parquet(self.path(dataset))
-        return self.read(dataset, like=frame)
-
-    def write_all(self, **datasets: DataFrame) -> dict[str, int]:
-        """Write several datasets side by side, and return their row counts."""
-        with ThreadPoolExecutor(len(datasets)) as pool:
-            writes = {
-                dataset: pool.submit(inheritable_thread_target(frame.sparkSession)(self.write), dataset, frame)
-                for dataset, frame in datasets.items()
-            }
-            return {dataset: write.result() for dataset, write in writes.items()}
+    run: str
+    rows: int
 
 
 class Store:
@@ -72,56 +51,142 @@ class Store:
         self.location = str(location) if location is not None else scratch_folder(spark)
         self._markers = filesystem.join(self.location, "_commits")
 
-    def commits(self, dataset: str) -> list[Commit]:
-        """The commits that make up a dataset's current content, oldest first."""
-        current: list[Commit] = []
-        for commit in self._all_commits():
-            if dataset not in commit.appends_to:
-                current.clear()
-            current.append(commit)
-        return current
+    def within(self, name: str) -> "Store":
+        """A store inside this one, for a step of the job that commits by itself."""
+        return Store(self.spark, filesystem.join(self.location, name))
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self._all_commits()), default=0)
+        run = self._newest_run(self._markers)
+        return int(run.partition("-")[0]) + 1 if run else 0
 
     def is_empty(self) -> bool:
         return self.next_number() == 0
 
-    def needs_compaction(self, dataset: str) -> bool:
-        return len(self.commits(dataset)) > COMPACT_AFTER
+    def parts(self, dataset: str) -> list[Part]:
+        """The parts that hold a dataset's current rows, oldest first."""
+        return _parts(self._contents(), dataset)
+
+    def facts(self) -> dict:
+        """What runs have noted about the content."""
+        return self._contents()["facts"]
+
+    def read(self, dataset: str, schema: StructType | None = None) -> DataFrame:
+        """All current rows of a dataset. With a schema, it can be read even before it has been written."""
+        contents = self._contents()
+        if dataset in contents["datasets"]:
+            return _read_parts(self, contents, dataset, _parts(contents, dataset))
+        if schema is None:
+            raise FileNotFoundError(f"No run has finished writing {dataset} to {self.location}")
+        return self.spark.read.schema(schema).parquet()
 
     @contextmanager
-    def commit(self, *, append: Sequence[str] = (), number: int | None = None) -> Iterator[Commit]:
+    def commit(self, *, number: int | None = None) -> Iterator["Commit"]:
         """Write datasets that become visible together, once the block has ended without an error."""
-        number = self.next_number() if number is None else number
-        marker = "-".join([f"{number:010d}", uuid.uuid4().hex[:8], *append])
-        yield self._commit_marked(marker)
-        if self.next_number() > number:
+        commit = Commit(self, self.next_number() if number is None else number, self._contents())
+        yield commit
+        if self.next_number() > commit.number:
             raise RuntimeError(f"Another run has written to {self.location} in the meantime")
-        filesystem.create_empty_file(self.spark, filesystem.join(self._markers, marker))
+        filesystem.write_text(self.spark, commit.path("_contents.json"), json.dumps(commit.contents))
+        run = commit.run
+        filesystem.create_empty_file(self.spark, filesystem.join(self._markers, run[:4], run[4:7], run))
 
     def replace(self, **datasets: DataFrame) -> dict[str, int]:
-        """Make these datasets the whole content, and return their row counts."""
+        """Replace these datasets together, and return their row counts."""
         with self.commit() as commit:
             return commit.write_all(**datasets)
 
-    def read(self, dataset: str, schema: StructType | None = None, *, file_format: str = "parquet") -> DataFrame:
-        """All current rows of a dataset. With a schema, it can be read even before the first commit."""
-        paths = [commit.path(dataset) for commit in self.commits(dataset)]
-        if not paths and schema is None:
-            raise FileNotFoundError(f"No run has finished writing to {self.location}")
-        return self.spark.read.load(paths, format=file_format, schema=schema)
+    def _contents(self) -> dict:
+        if run := self._newest_run(self._markers):
+            return json.loads(filesystem.read_text(self.spark, filesystem.join(self.location, run, "_contents.json")))
+        return {"datasets": {}, "facts": {}}
+
+    def _newest_run(self, folder: str, levels: int = 2) -> str | None:
+        """Markers are filed by their leading digits, so no listing grows with the life of a stream."""
+        for name in reversed(filesystem.list_names(self.spark, folder)):
+            if run := self._newest_run(filesystem.join(folder, name), levels - 1) if levels else name:
+                return run
+        return None
+
+
+class Commit:
+    """One run's changes to a store. Datasets that it doesn't touch stay as they are."""
+
+    def __init__(self, store: Store, number: int, contents: dict) -> None:
+        self.store, self.number, self.contents = store, number, contents
+        self.run = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        self.facts = contents["facts"]
+
+    def path(self, name: str) -> str:
+        return filesystem.join(self.store.location, self.run, name)
 
-    def _all_commits(self) -> list[Commit]:
-        return [self._commit_marked(marker) for marker in filesystem.list_names(self.spark, self._markers)]
+    def write(self, dataset: str, frame: DataFrame, *, file_format: str = "parquet", **options: object) -> int:
+        """Replace a dataset and return its number of rows, counted on the way. ``options`` go to Spark's writer."""
+        written = Observation()
+        frame.observe(written, F.count("*").alias("rows")).write.save(self.path(dataset), file_format, **options)
+        rows = written.get["rows"]
+        parts = [Part(self.number, self.run, rows)] if rows else []
+        self.contents["datasets"][dataset] = {"format": file_format, "schema": frame.schema.jsonValue(), "parts": parts}
+        return rows
+
+    def append(self, dataset: str, frame: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> int:
+        """Add rows to a dataset, and return by how many it grew.
+
+        A part is rewritten only when the parts after it have together reached its size. So each row is written a
+        logarithmic number of times and parts stay few. ``merge`` drops superseded rows from those being rewritten.
+        """
+        parts = _parts(self.contents, dataset)
+        first = _first_to_merge(parts, spare_large=merge is None)
+        if parts[first:]:
+            frame = frame.unionByName(_read_parts(self.store, self.contents, dataset, parts[first:]))
+            frame = merge(frame) if merge else frame
+        rows = self.write(dataset, frame)
+        self.contents["datasets"][dataset]["parts"][:0] = parts[:first]
+        return rows - sum(part.rows for part in parts[first:])
+
+    def read(self, dataset: str) -> DataFrame:
+        return _read_parts(self.store, self.contents, dataset, _parts(self.contents, dataset))
 
-    def _commit_marked(self, marker: str) -> Commit:
-        number, token, *appends_to = marker.split("-")
-        return Commit(filesystem.join(self.location, f"{number}-{token}"), int(number), appends_to)
+    def write_and_read(self, dataset: str, frame: DataFrame) -> DataFrame:
+        """Write a dataset and read it back, for outputs that are derived from it."""
+        self.write(dataset, frame)
+        return self.read(dataset)
+
+    def write_all(self, **datasets: DataFrame) -> dict[str, int]:
+        """Replace several datasets side by side, and return their row counts."""
+        return self.side_by_side(self.write, datasets)
+
+    def side_by_side(self, write: Callable[[str, DataFrame], int], datasets: dict[str, DataFrame]) -> dict[str, int]:
+        with ThreadPoolExecutor(len(datasets)) as pool:
+            writes = {
+                dataset: pool.submit(inheritable_thread_target(frame.sparkSession)(write), dataset, frame)
+                for dataset, frame in datasets.items()
+            }
+            return {dataset: written.result() for dataset, written in writes.items()}
+
+
+def _parts(contents: dict, dataset: str) -> list[Part]:
+    return [Part(*part) for part in contents["datasets"].get(dataset, {}).get("parts", ())]
+
+
+def _read_parts(store: Store, contents: dict, dataset: str, parts: Sequence[Part]) -> DataFrame:
+    described = contents["datasets"][dataset]
+    paths = [filesystem.join(store.location, part.run, dataset) for part in parts]
+    return store.spark.read.load(paths, described["format"], StructType.fromJson(described["schema"]))
+
+
+def _first_to_merge(parts: Sequence[Part], spare_large: bool) -> int:
+    first, later_rows = len(parts), 0
+    for place, part in reversed(list(enumerate(parts))):
+        if spare_large and part.rows >= LARGE_PART_ROWS:
+            break
+        if later_rows >= part.rows and len(parts) - place > COMPACT_AFTER:
+            first = place
+        later_rows += part.rows
+    return first
 
 
 def publish(frame: DataFrame, output: str | None, dataset: str) -> DataFrame:
-    """Replace an output by a single dataset, and return what was written."""
+    """Replace a single dataset of an output, and return what was written."""
     with Store(frame.sparkSession, output).commit() as commit:
         return commit.write_and_read(dataset, frame)
 
@@ -140,23 +205,25 @@ class KeyedTable:
     recency: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        rows = self._written_rows()
-        if len(self.store.commits(self.dataset)) > 1:
+        rows = self.versions()
+        if len(self.store.parts(self.dataset)) > 1:
             rows = self._current(rows)
         return rows.drop("commit_no")
 
+    def versions(self) -> DataFrame:
+        """The stored rows as a plain scan, with those that are superseded but not yet dropped."""
+        return self.store.read(self.dataset, StructType(list(self.schema)).add("commit_no", LongType()))
+
     def upsert(self, changed: DataFrame, number: int | None = None, **logs: DataFrame) -> None:
         """Apply rows, at most one per key. Any ``logs`` are datasets to append to in the same commit."""
-        compact = self.store.needs_compaction(self.dataset)
-        with self.store.commit(append=[] if compact else [self.dataset, *logs], number=number) as commit:
-            rows = changed.select(*self.schema.names, F.lit(commit.number).cast("long").alias("commit_no"))
-            if compact:
-                rows = self._current(rows.unionByName(self._written_rows()))
-                logs = {name: added.unionByName(self.store.read(name)) for name, added in logs.items()}
-            commit.write_all(**{self.dataset: rows}, **logs)
-
-    def _written_rows(self) -> DataFrame:
-        return self.store.read(self.dataset, StructType(list(self.schema)).add("commit_no", LongType()))
+        with self.store.commit(number=number) as commit:
+            appends = {name: partial(commit.append, name) for name in logs} | {self.dataset: partial(self.add, commit)}
+            commit.side_by_side(lambda name, rows: appends[name](rows), {self.dataset: changed, **logs})
+
+    def add(self, commit: Commit, changed: DataFrame) -> int:
+        """Upsert as part of a commit."""
+        rows = changed.select(*self.schema.names, F.lit(commit.number).cast("long").alias("commit_no"))
+        return commit.append(self.dataset, rows, merge=self._current)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return keep_greatest(rows, self.keys, [*self.recency, "commit_no"])

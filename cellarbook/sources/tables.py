@@ -31,6 +31,13 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_if_present(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table, or an empty one if the folder lacks it."""
+        return self.read(spark, data_dir) if self.exists(spark, data_dir) else self.empty(spark)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet()
+
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that delivers each of its files once, including files added later."""
         reader = stream_reader(spark, files_per_batch).schema(self.schema)
@@ -48,6 +55,9 @@ PURCHASES = InputTable("purchases", f"member_id BIGINT, {EXPORT_RECORD}, loaded_
 EXPORT_FILES = InputTable(
     "export_files", "export_id BIGINT, member_id BIGINT, file_path STRING, landed_at TIMESTAMP_NTZ, content STRING"
 )
+EXPORT_MANIFEST = InputTable(
+    "export_manifest", "file_path STRING, member_id BIGINT, export_id BIGINT, landed_at TIMESTAMP_NTZ"
+)
 TYPE_LABELS = InputTable("type_labels", "region_code STRING, label STRING")
 SAVED_VIEWS = InputTable("saved_views", f"view_id BIGINT, {_FILTERS}")
 MEMBER_REQUESTS = InputTable(

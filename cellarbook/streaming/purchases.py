@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import mean_price, total_price
+from cellarbook.functions.money import total_price
+from cellarbook.plans.dashboard.startup import member_cards
 from cellarbook.plans.exports.loading import append_exports
 from cellarbook.plans.purchases.cleaning import clean_purchases, dated, parse_purchases
-from cellarbook.sources.exports import records, split_lines, stream_exports
+from cellarbook.sources.exports import find_export_folder, records, split_lines
 from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.store import Store
-from cellarbook.sources.tables import PURCHASES
+from cellarbook.sources.tables import EXPORT_FILES, PURCHASES, stream_reader
 from cellarbook.streaming.runner import maintain_table, run_stream
 
 log = logging.getLogger(__name__)
@@ -33,37 +34,30 @@ def daily_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def member_cards(purchases: DataFrame) -> DataFrame:
-    """The figures on each member's four cards. As a stream, this keeps a few numbers of state per member."""
-    price = F.col("purchase_price")
-    return purchases.groupBy("member_id").agg(
-        F.count("*").alias("purchases"),
-        total_price(price).alias("total_spent"),
-        mean_price(price).alias("avg_price"),
-        F.min("purchase_year").alias("first_year"),
-        F.max("purchase_year").alias("last_year"),
-    )
-
-
 def stream_export_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
     csv_dir: str | None = None,
+    member_id: int | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     watch_seconds: int | None = None,
 ) -> DataFrame:
     """Load, validate and clean each export as it lands, appending to a cleaned table exactly once."""
-    files = stream_exports(spark, data_dir, csv_dir, files_per_batch)
-    store = Store(spark, output)
+    store, folder = Store(spark, output), find_export_folder(spark, data_dir, csv_dir, member_id)
+    if folder:
+        files = folder.contents(stream_reader(spark, files_per_batch))
+    else:
+        files = EXPORT_FILES.read_stream(spark, data_dir, files_per_batch)
     clean = partial(clean_purchases, type_labels=read_type_labels(spark, data_dir))
 
     def ingest(batch: DataFrame, number: int) -> None:
-        log.info("Batch %d: %s", number, append_exports(batch, store, clean, number))
+        landed = folder.identify(batch) if folder else batch
+        log.info("Batch %d: %s", number, append_exports(landed, store, clean, number))
 
     run_stream(files, store, ingest, watch_seconds)
-    return store.read("purchases", clean(records(split_lines(files))).schema)
+    return store.read("purchases", clean(records(split_lines(EXPORT_FILES.empty(spark)))).schema)
 
 
 def stream_chart_totals(

@@ -5,9 +5,13 @@ import io
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellarbook.definitions import definition
+from cellarbook.jobs import JOBS
+from cellarbook.plans.dashboard.charts import dashboard_selection
+from cellarbook.plans.exports.dashboard import export_dashboard
 from cellarbook.plans.exports.history import export_history_merge
 from cellarbook.plans.exports.loading import LoadReport, append_exports, export_load
 from cellarbook.plans.exports.report import export_report
@@ -60,14 +64,44 @@ def test_a_folder_of_files_loads_like_the_table(spark, awkward_dir, tmp_path):
     assert_table(export_load(spark, str(tmp_path)), run_sql(awkward_dir, definition("export_load")))
 
 
+@pytest.mark.parametrize("job", ["export_file_audit", "export_load", "export_history_merge", "stream_export_ingest"])
+def test_a_folder_with_a_manifest_gives_what_the_table_does(spark, sample_dir, tmp_path, job):
+    files = pq.read_table(Path(sample_dir, "export_files.parquet"))
+    assert "" in files["content"].to_pylist()
+    for file in files.to_pylist():
+        land(tmp_path, file["file_path"], file["content"])
+    pq.write_table(files.drop_columns("content"), tmp_path / "export_manifest.parquet")
+    assert_table(JOBS[job](spark, sample_dir, csv_dir=str(tmp_path)), run_sql(sample_dir, definition(job)))
+
+
+@pytest.mark.parametrize("job", ["export_load", "stream_export_ingest"])
+def test_empty_and_ownerless_files_are_quarantined(spark, tmp_path, output, job):
+    land(tmp_path / "my exports", "whose.csv", export_text("Alder"))
+    folder = land(tmp_path / "my exports", "member_id=3/nothing.csv", "")
+    assert JOBS[job](spark, folder, output=output).isEmpty()
+    set_aside = Store(spark, output).read("quarantine").select("member_id", "reason")
+    assert_rows(set_aside, [(None, "no_member"), (3, "empty")])
+
+
+def test_the_dashboard_run_reports_rejects_and_leaves_a_table_for_later_choices(spark, data, output):
+    files = [export_file(1, export_text("Birch 2020,BB1,1/2/2021,30")), export_file(2, "oops", member=2)]
+    data.add(purchases=[purchase(), purchase(member=2)], export_files=files)
+    for _ in range(2):
+        spent = export_dashboard(spark, data.path, output=output).where("item = 'total_spent'")
+        assert_rows(spent.drop("panel", "item"), [(1, 1, 30.0), (2, None, 9.95)])
+    assert_rows(Store(spark, output).read("rejected_files").select("export_id", "reason"), [(2, "bad_header")])
+    assert_rows(dashboard_selection(spark, output, year_from=2020).where("chart = 'types'"), [("types", "BB", 1.0)])
+
+
 def test_a_rerun_loads_only_the_new_files(spark, tmp_path, output, stopping):
     folder = land(tmp_path / "exports", "first.csv", export_text("Alder"))
-    export_load(spark, folder, output=output)
+    export_load(spark, folder, member_id=1, output=output)
     land(tmp_path / "exports", "same content.csv", export_text("Alder"))
     with stopping():
-        export_load(spark, folder, output=output)
+        export_load(spark, folder, member_id=1, output=output)
     for _ in range(2):
-        assert_rows(export_load(spark, folder, output=output).select("product_name"), [("Alder",), ("Alder",)])
+        loaded = export_load(spark, folder, member_id=1, output=output)
+        assert_rows(loaded.select("member_id", "product_name"), [(1, "Alder"), (1, "Alder")])
 
 
 def test_compacting_the_audit_forgets_no_file(spark, data, output, monkeypatch):
@@ -76,15 +110,18 @@ def test_compacting_the_audit_forgets_no_file(spark, data, output, monkeypatch):
         data.add(export_files=[export_file(export_id, export_text("Alder"))])
         loaded = export_load(spark, data.path, output=output)
     assert_rows(loaded.select("export_id"), [(0,), (1,), (2,)])
-    assert len(Store(spark, output).commits("files")) == 1
+    assert len(Store(spark, output).parts("files")) == 1
 
 
 def test_purchase_jobs_take_the_newest_export_in_a_bare_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="neither a purchases table nor a CSV export"):
         purchase_clean_table(spark, str(tmp_path))
     land(tmp_path, "new.csv", export_text("Alder,RH1", "Birch,OC5", "Cedar,QQ3", downloaded="02/01/2026"))
+    assert purchase_clean_table(spark, str(tmp_path)).count() == 3
     land(tmp_path, "old.csv", export_text("Alder,RH1", downloaded="01/01/2026"))
-    cleaned = purchase_clean_table(spark, str(tmp_path)).select("product_name", "product_type")
+    with pytest.raises(ValueError, match="several exports without an owner"):
+        purchase_clean_table(spark, str(tmp_path))
+    cleaned = purchase_clean_table(spark, str(tmp_path), member_id=1).select("product_name", "product_type")
     assert_rows(cleaned, [("Alder", "Rhône"), ("Birch", "Mixed Cases"), ("Cedar", "QQ")])
 
 
@@ -92,7 +129,7 @@ def test_the_report_job_writes_text_cleaned_rows_and_rejects(spark, data, output
     content = export_text("Alder 2016,AA1,3/7/2019,1200.50,", "Birch,BB1,1/2/2020,9.50,", ",AA1,1/2/2020,5,")
     export_report(spark, data.add(export_files=[export_file(7, content), export_file(8, "oops")]), output=output)
     store = Store(spark, output)
-    assert [line.value for line in store.read("text", file_format="text").collect()] == [
+    assert [line.value for line in store.read("text").collect()] == [
         "Export 7",
         "Summary",
         "  Purchases: 2",

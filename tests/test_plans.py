@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from cellarbook.jobs import JOBS
 from cellarbook.plans.dashboard.filters import select_purchases
 from cellarbook.sources.downloads import list_download_folder
+from tests.support.tables import purchase
 
 
 def plan_of(result: DataFrame) -> str:
@@ -53,7 +54,18 @@ def test_a_report_reads_only_its_columns_and_parses_a_date_once(spark, awkward_d
 def test_filters_reach_the_scan_of_the_cleaned_table(spark, awkward_dir):
     cleaned = JOBS["purchase_clean_table"](spark, awkward_dir)
     plan = plan_of(select_purchases(cleaned, "Aldshire", "All", 2019, 2020))
-    assert "EqualTo(product_type,Aldshire)" in plan and "LessThanOrEqual(purchase_year,2020)" in plan
+    assert "EqualTo(product_type,Aldshire)" in plan
+    assert re.search(r"PartitionFilters: .*purchase_year#\d+ <= 2020", plan)
+
+
+def test_the_code_filter_reaches_the_scan_of_the_raw_lines(spark, awkward_dir):
+    assert "Not(EqualTo(product_code,))" in plan_of(JOBS["product_price_periods"](spark, awkward_dir))
+
+
+def test_jobs_read_the_cleaned_table_until_its_input_changes(spark, data):
+    JOBS["purchase_clean_table"](spark, data.add(purchases=[purchase()]), output=f"{data.path}/cleaned")
+    assert "RLIKE" not in plan_of(JOBS["purchase_summary"](spark, data.path))
+    assert "RLIKE" in plan_of(JOBS["purchase_summary"](spark, data.add(purchases=[purchase()])))
 
 
 @pytest.mark.parametrize("job", ["page_links", "history_link_counts", "order_header_fields", "extraction_health"])

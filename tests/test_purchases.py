@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarbook.definitions import definition
-from cellarbook.plans.purchases.cleaning import purchase_clean_table, write_clean_table
+from cellarbook.plans.purchases.cleaning import purchase_clean_table, read_clean_table, write_clean_table
 from cellarbook.plans.purchases.distributions import approx_price_quantiles
 from cellarbook.plans.purchases.price_index import like_for_like_price_index
 from cellarbook.plans.purchases.products import approx_frequent_products, find_best_sellers
@@ -38,7 +38,7 @@ def test_cleaning_derives_what_it_can_and_reports_its_counts(spark, data, output
         (date(2021, 12, 31), 0.0, None, None, "Other", None, 2021, 12, 4, None, None),
     ]
     unchanged = ["member_id", "loaded_at", "product_name", "product_code", "drink_date"]
-    assert_rows(store.read("purchases").drop(*unchanged), expected)
+    assert_rows(read_clean_table(store).drop(*unchanged), expected)
 
 
 def test_cleaning_refuses_a_table_without_an_export_column(spark, data, tmp_path):

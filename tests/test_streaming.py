@@ -85,7 +85,7 @@ def test_a_watched_folder_is_ingested_as_files_land(spark, tmp_path, output):
     folder, store = tmp_path / "exports", Store(spark, output)
     folder.mkdir()
     with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(stream_export_ingest, spark, str(folder), output=output, watch_seconds=1)
+        watching = pool.submit(stream_export_ingest, spark, str(folder), member_id=1, output=output, watch_seconds=1)
         for number, content in enumerate([export_text("Alder 2016,RH1"), "not an export"]):
             (tmp_path / "partial").write_bytes(content.encode())
             (tmp_path / "partial").rename(folder / f"{number}.csv")
