@@ -54,7 +54,8 @@ class TokenStore:
         order = [F.col("doc_id"), F.xxhash64("text")]
         ordered = texts.repartitionByRange(shuffle_partitions(texts), *order).sortWithinPartitions(*order)
         with self._store.commit() as commit:
-            folder = filesystem.full_uri(self._spark, commit.path("tokens"))
+            folder = filesystem.arrow_uri(self._spark, commit.path("tokens"))
+            commit.facts["tokens"] = filesystem.join(commit.run, "tokens")
             written = ordered.mapInArrow(
                 lambda batches: _write_file(_segments(batches, encoder.value, end_id, segment_bytes), folder), _WRITTEN
             )
@@ -87,10 +88,10 @@ class TokenStore:
         return ordered.mapInArrow(lambda batches: _read_tokens(batches, folder), "position LONG, token_id LONG")
 
     def _folder(self) -> str:
-        commits = self._store.commits("segments")
-        if not commits:
+        folder = self._store.facts().get("tokens")
+        if folder is None:
             raise FileNotFoundError(f"No tokens have been written to {self._store.location}")
-        return filesystem.full_uri(self._spark, commits[-1].path("tokens"))
+        return filesystem.arrow_uri(self._spark, filesystem.join(self._store.location, folder))
 
 
 def _segments(

@@ -69,7 +69,8 @@ def repeated_spans(texts: list[bytes], length: int) -> Iterator[tuple[list[tuple
         for start, window in enumerate(own):
             if occurrences[window] > 1:
                 covered[start : start + length] = b"x" * length
-        yield [run.span() for run in re.finditer(b"x+", covered)], bytes(b for b, gone in zip(text, covered) if not gone)
+        kept = bytes(byte for byte, gone in zip(text, covered) if not gone)
+        yield [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
 def repeated_passages(data_dir: str) -> Iterator[tuple]:
@@ -92,7 +93,8 @@ def targets(sizes: dict, weights: dict, share: float, max_epochs: float) -> dict
 
 
 def source_mix(data_dir: str) -> Iterator[tuple]:
-    rows = [(row["doc_id"], len(words(row["text"], NON_SPACE)), row["source"]) for row in read_rows(data_dir, "documents")]
+    table = read_rows(data_dir, "documents")
+    rows = [(row["doc_id"], len(words(row["text"], NON_SPACE)), row["source"]) for row in table]
     sizes = defaultdict(int)
     for _, size, source in rows:
         sizes[source] += size
@@ -102,17 +104,14 @@ def source_mix(data_dir: str) -> Iterator[tuple]:
 
 
 def secret_spans(data_dir: str) -> Iterator[tuple]:
-    rules = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-        "access": (r"AKIA[A-Z0-9]+", 0, 20),
-        "hex": (r"[0-9a-f]+", 0, 24),
-    }
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = {"assign": (assignment, 2, 6), "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
     for doc_id, text in documents(data_dir):
         found = {
             kind: [match.span(group) for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, (pattern, group, least) in rules.items()
         }
-        spans = sorted((start, n, f"{kind}:{start}:{end}") for n, kind in enumerate(found) for start, end in found[kind])
+        spans = sorted((a, n, f"{kind}:{a}:{b}") for n, kind in enumerate(found) for a, b in found[kind])
         yield doc_id, *map(len, found.values()), sha256(",".join(span for *_, span in spans))
 
 

@@ -60,7 +60,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         f"{items[0][:90]} between {items[3]} {items[3]}",
         f"{prose('cc', 30)}\nLicensed under CC BY-NC 4.0.\nALL RIGHTS\nreserved, cc. by cc by",
         f"Under the GNU General Public License.\n{prose('gpl', 30)} general public",
-        f'{prose("secret", 30)} é🙂 Password=hunter22 token = "{"0a" * 20}" AKIA{"B7" * 8} AKIASHORT token=token: abcdefg',
+        f'{prose("secret", 30)} é🙂 Password=hunter22 token = "{"0a" * 20}" AKIA{"B7" * 8} AKIASHORT',
+        f"{prose('no secret', 30)} token=token: abcdefg",
         *(prose(("plain", n), 10 + 7 * n) for n in range(30)),
     ]
     sources = ["a", "a", "a", "B", "é", None, "", "🙂", "￿"]

@@ -67,4 +67,5 @@ def test_only_wanted_languages_stay_and_wrong_labels_are_corrected(spark, model)
     labelled = [("en", "en"), ("de", "en"), ("de", None), ("fr", "fr"), ("fr", "de")]
     rows = [(n, prose(n, 50, language), label, "web") for n, (language, label) in enumerate(labelled)]
     documents = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING")
-    assert_rows(keep_languages(documents, model, ["de", "en"]).select("doc_id", "lang"), [(0, "en"), (1, "de"), (2, "de")])
+    kept = keep_languages(documents, model, ["de", "en"])
+    assert_rows(kept.select("doc_id", "lang"), [(0, "en"), (1, "de"), (2, "de")])

@@ -58,7 +58,8 @@ def test_a_source_is_taken_in_the_order_of_its_draws(documents, mix):
 
 def test_only_the_seed_changes_the_choice(documents, mix):
     def again(seed: int) -> list[tuple]:
-        return rows(Mix(documents.repartition(5), named_weights(WEIGHTS), share=0.9, max_epochs=2.5, seed=seed).shares())
+        shuffled = documents.repartition(5)
+        return rows(Mix(shuffled, named_weights(WEIGHTS), share=0.9, max_epochs=2.5, seed=seed).shares())
 
     assert again(0) == rows(mix.shares()) != again(1)
 

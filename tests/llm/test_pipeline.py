@@ -70,7 +70,7 @@ def test_every_row_of_the_mix_is_encoded(tables):
     assert Counter(tuple(row.values()) for row in encoded) == Counter(brute_force.encode(bag(mixed).elements()))
 
 
-def test_a_run_without_broadcasts_gives_the_same_and_leaves_its_files(spark, tables, awkward_corpus, output, as_if_large):
+def test_a_run_without_broadcasts_writes_the_same_tokens(spark, tables, awkward_corpus, output, as_if_large):
     result = corpus_pipeline.run(spark, awkward_corpus, output=output)
     assert Counter(map(tuple, result.collect())) == Counter(tuple(row.values()) for row in tables[-1])
     assert TokenStore(spark, output).documents().count() == len(tables[-1])

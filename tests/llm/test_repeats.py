@@ -15,6 +15,8 @@ from cellarbook.llm.suffix_sorting import sort_suffixes
 from tests.llm.brute_force import repeated_spans
 from tests.llm.corpora import frame, prose
 
+FRAGMENTS = [b"\0", b"a", b"\xff", b"ab" * 15, b"a" * 25]
+
 
 def assert_as_brute_force(spark, texts: list[str], **options) -> None:
     result = remove_repeats(frame(spark, texts), **options).orderBy("doc_id").collect()
@@ -23,7 +25,7 @@ def assert_as_brute_force(spark, texts: list[str], **options) -> None:
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 15, b"a" * 25]), min_size=1, max_size=20), st.integers(1, 90))
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=20), st.integers(1, 90))
 def test_suffixes_are_sorted_with_their_common_prefixes(parts, longest):
     data = b"".join(parts)
     starts = np.arange(len(data) + 1)

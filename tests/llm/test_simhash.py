@@ -30,8 +30,9 @@ def test_links_connect_just_what_comparing_all_pairs_does(spark, monkeypatch, ma
 
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(150))]
     dense_cluster = {flipped(centres[2], chance.randrange(9), among=24) for _ in range(200)}
-    fingerprints = {*centres, *dense_cluster, *(flipped(one, max_distance + extra) for one in centres for extra in (0, 1))}
-    points = stage(spark.createDataFrame(pa.table({"fingerprint": np.array([*fingerprints], np.uint64).view(np.int64)})))
+    at_and_past_the_limit = {flipped(centre, max_distance + extra) for centre in centres for extra in (0, 1)}
+    fingerprints = list({*centres, *dense_cluster, *at_and_past_the_limit})
+    points = stage(spark.createDataFrame(pa.table({"fingerprint": np.array(fingerprints, np.uint64).view(np.int64)})))
 
     groups = {one: {one} for one in fingerprints}
     for link in simhash.link_fingerprints(points, max_distance, tile_points=tile_points).distinct().collect():
