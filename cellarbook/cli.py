@@ -2,14 +2,17 @@
 
 import argparse
 import inspect
+import itertools
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from cellarbook.jobs import JOBS, SUBJECTS, Job
+from cellarbook.jobs import SUBJECTS, Job
 from cellarbook.session import build_session
 from cellarbook.sources.store import publish
 
+Subjects = Mapping[str, Sequence[Job]]
+
 # A job that has no datasets of its own writes its result under this name.
 RESULT_DATASET = "result"
 
@@ -17,18 +20,20 @@ _OPTION_HELP = {
     "csv_dir": "a folder of CSV exports to read instead of the export_files table",
     "download_dir": "a download folder to list instead of reading the downloads table",
     "files_per_batch": "the most files to take in one batch",
-    "unpack": "also write each order's newest PDF as an ordinary file (default: yes)",
+    "member_id": "whose exports the folder holds, where neither a manifest nor their paths say so",
+    "unpack": "also write each order's newest PDF as an ordinary file",
     "watch_seconds": "keep running, and look for new files this often",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(subjects: Subjects = SUBJECTS, program: str = "cellarbook") -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="cellarbook", epilog=_job_listing(), formatter_class=argparse.RawDescriptionHelpFormatter
+        prog=program, epilog=_job_listing(subjects), formatter_class=argparse.RawDescriptionHelpFormatter
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=_purpose(job))
+    for job in itertools.chain(*subjects.values()):
+        command = commands.add_parser(job.__name__, description=_purpose(job))
+        command.set_defaults(run=job)
         command.add_argument("data_dir", help="the folder with the input tables, or with CSV exports")
         command.add_argument("--output", help="where to write; without it nothing is kept")
         command.add_argument("--show", type=int, default=40, help="how many rows to print (default: %(default)s)")
@@ -39,14 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS, program: str = "cellarbook") -> None:
+    given = build_parser(subjects, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cellarbook").setLevel(logging.INFO)
 
-    job = JOBS[given.job]
+    job = given.run
     options = {option.name: getattr(given, option.name) for option in _options(job)}
-    spark = build_session(f"cellarbook {given.job}", dict(setting.split("=", 1) for setting in given.conf))
+    spark = build_session(f"{program} {given.job}", dict(setting.split("=", 1) for setting in given.conf))
     result = job(spark, given.data_dir, **options)
     if given.output and "output" not in options:
         result = publish(result, given.output, RESULT_DATASET)
@@ -69,9 +74,9 @@ def _purpose(job: Job) -> str:
     return job.__doc__.splitlines()[0]
 
 
-def _job_listing() -> str:
+def _job_listing(subjects: Subjects) -> str:
     sections = (
         "\n".join([f"{subject}:", *(f"  {job.__name__:31}{_purpose(job)}" for job in jobs)])
-        for subject, jobs in SUBJECTS.items()
+        for subject, jobs in subjects.items()
     )
     return "\n\n".join(sections)

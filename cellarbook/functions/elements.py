@@ -1,10 +1,10 @@
 """A page's elements as an array column, for rules that depend on nesting or on an element's text.
 
 One Arrow function lists the wanted elements with their place in the tree. It knows nothing about the
-shop's pages: callers select from the list with Spark's array functions.
+shop's pages: callers select from the list with Spark's array functions. The page's text is returned once,
+and elements point into it, so the result is linear in the page however deeply it nests.
 """
 
-import html
 import re
 import sys
 from collections import defaultdict
@@ -21,61 +21,74 @@ from cellarbook.functions.markup import (
     ATTRIBUTE_NAME,
     ATTRIBUTE_VALUE,
     ATTRIBUTES,
-    BLOCK_TAGS,
     HIDDEN,
     TAG_NAME,
     TEXT,
+    decode_text,
     decode_value,
 )
+from cellarbook.functions.text import collapse_white_space
 
 # Tasks get this module's functions with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ELEMENTS = pa.list_(
-    pa.struct(
-        {
-            "position": pa.int32(),
-            "last_descendant": pa.int32(),
-            "parent": pa.int32(),
-            "tag": pa.string(),
-            "attributes": pa.map_(pa.string(), pa.string()),
-            "own_text": pa.string(),
-            "text": pa.string(),
-        }
-    )
+# An element with at most this much text carries a copy, which saves seeking it in the page's text.
+_SHORT_TEXT = 80
+
+_ELEMENT = pa.struct(
+    {
+        "position": pa.int32(),
+        "last_descendant": pa.int32(),
+        "parent": pa.int32(),
+        "tag": pa.string(),
+        "attributes": pa.map_(pa.string(), pa.string()),
+        "own_text": pa.string(),
+        "short_text": pa.string(),
+        "text_start": pa.int32(),
+        "text_length": pa.int32(),
+    }
 )
+_PAGE = pa.struct({"text": pa.string(), "elements": pa.list_(_ELEMENT)})
 
 # Any text, and the markup that ends it. The last alternative swallows a tag that the page's end has cut off.
 _TOKEN = re.compile(f"(?ais)({TEXT})?+(?:{HIDDEN}|<(/?)({TAG_NAME})({ATTRIBUTES})>|.*+)")
 _ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){ATTRIBUTE_VALUE}", re.ASCII)
 
-# HTML's elements that have no content, and the start tags that end an element left open.
+# HTML's elements that have no content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_ENDED_BY = {
-    "a": {"a"},
-    "button": {"button"},
-    "li": {"li"},
-    "p": BLOCK_TAGS,
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
-}
-
-
-def elements(page: Column, tags: Collection[str], containers: Collection[str] = (), marked_by: str = "(?!)") -> Column:
-    """The elements with one of these ``tags``, or whose own text matches ``marked_by``, in document order.
-
-    Each has its ``position`` among all start tags, the positions of its ``parent`` and ``last_descendant``,
-    its ``tag`` and ``attributes``, its ``own_text`` (the first child text node) and its whole ``text``.
-    Elements with a tag in ``containers`` are listed too, but without the whole text.
+
+
+def parse_page(html: Column, tags: Collection[str], marked_by: str = "(?!)") -> Column:
+    """The page's ``text``, and its ``elements`` with one of these tags or whose own text matches ``marked_by``.
+
+    Each has its ``position`` in the list, from 1, that of its ``last_descendant`` and, if listed, of its
+    ``parent``; its ``tag`` and ``attributes``; and its ``own_text``, the first child text node. An element left
+    open ends with its parent or with the page, and an end tag that closes nothing is ignored.
     """
     marker = re.compile(marked_by)
 
-    def list_elements(pages: pa.Array) -> pa.Array:
-        return pa.array((_select(page or "", tags, containers, marker) for page in pages.to_pylist()), _ELEMENTS)
+    def parse_pages(pages: pa.Array) -> pa.Array:
+        return pa.array((_select(page or "", tags, marker) for page in pages.to_pylist()), _PAGE)
 
     # Being nondeterministic keeps Spark from parsing a page again for each filter on the result.
-    return F.arrow_udf(list_elements, from_arrow_type(_ELEMENTS)).asNondeterministic()(page)
+    return F.arrow_udf(parse_pages, from_arrow_type(_PAGE)).asNondeterministic()(F.make_valid_utf8(html))
+
+
+def text_of(page: Column, element: Column) -> Column:
+    """The element's whole text, that of its descendants included."""
+    return F.coalesce(element["short_text"], F.substring(page["text"], element["text_start"], element["text_length"]))
+
+
+def shown_text(page: Column, element: Column) -> Column:
+    """The text as a browser shows it. ``element`` is evaluated once, so it may be a search."""
+    return collapse_white_space(F.transform(F.array(element), lambda found: text_of(page, found))[0])
+
+
+def has_text(element: Column, caption: str) -> Column:
+    """Whether the element's whole text is exactly a short caption."""
+    if len(caption) > _SHORT_TEXT:
+        raise ValueError(f"A caption has at most {_SHORT_TEXT} characters")
+    return element["short_text"] == caption
 
 
 def first_where(listed: Column, condition: Callable[[Column], Column]) -> Column:
@@ -83,6 +96,10 @@ def first_where(listed: Column, condition: Callable[[Column], Column]) -> Column
     return F.get(F.filter(listed, condition), 0)
 
 
+def descendants(page: Column, element: Column) -> Column:
+    return F.slice(page["elements"], element["position"] + 1, element["last_descendant"] - element["position"])
+
+
 def attribute(element: Column, name: str) -> Column:
     return F.try_element_at(element["attributes"], F.lit(name))
 
@@ -101,58 +118,73 @@ def is_inside(element: Column, ancestor: Column) -> Column:
 
 @dataclass(slots=True)
 class _Node:
-    position: int
+    number: int
     parent: int
     tag: str
     attributes: str
     text_start: int
-    text_end: int | None = None
-    last_descendant: int | None = None
-    own_text: str | None = None
+    text_end: int = 0
+    last_descendant: int = 0
+    own_start: int | None = None
+    own_end: int = 0
 
 
-def _select(page: str, tags: Collection[str], containers: Collection[str], marker: re.Pattern) -> list[tuple]:
-    nodes, texts = _read_tree(page)
-    selected = []
+def _select(page: str, tags: Collection[str], marker: re.Pattern) -> tuple[str, list[tuple]]:
+    nodes, text = _read_tree(page)
+    chosen, chosen_up_to = {}, [0]
     for node in nodes:
-        needs_text = node.tag in tags or (node.own_text is not None and marker.search(node.own_text))
-        if needs_text or node.tag in containers:
-            pairs = reversed(_ATTRIBUTE.findall(node.attributes))
-            attributes = {name.lower(): decode_value(value) for name, value in pairs}
-            text = "".join(texts[node.text_start : node.text_end]) if needs_text else None
-            last = len(nodes) if node.last_descendant is None else node.last_descendant
-            selected.append((node.position, last, node.parent, node.tag, attributes, node.own_text, text))
-    return selected
-
-
-def _read_tree(page: str) -> tuple[list[_Node], list[str]]:
-    """All elements and all text nodes. An element left open ends with its parent or with the page."""
+        if node.tag in tags or (node.own_start is not None and marker.search(text, node.own_start, node.own_end)):
+            chosen[node.number] = node
+        chosen_up_to.append(len(chosen))
+
+    elements = []
+    for position, node in enumerate(chosen.values(), start=1):
+        parent = chosen_up_to[node.parent] if node.parent in chosen else None
+        pairs = reversed(_ATTRIBUTE.findall(node.attributes))
+        attributes = {name.lower(): decode_value(value) for name, value in pairs}
+        own_text = None if node.own_start is None else text[node.own_start : node.own_end]
+        length = node.text_end - node.text_start
+        short_text = text[node.text_start : node.text_end] if length <= _SHORT_TEXT else None
+        place = position, chosen_up_to[node.last_descendant], parent
+        elements.append((*place, node.tag, attributes, own_text, short_text, node.text_start + 1, length))
+    return text, elements
+
+
+def _read_tree(page: str) -> tuple[list[_Node], str]:
+    """All elements, numbered from 1 by their start tags, and all text."""
     nodes: list[_Node] = []
-    texts: list[str] = []
+    texts, length = [], 0
     open_nodes = [_Node(0, 0, "", "", 0)]
     open_counts: defaultdict[str, int] = defaultdict(int)
+    in_own_text = False
 
     def close_innermost() -> str:
         node = open_nodes.pop()
-        node.text_end, node.last_descendant = len(texts), len(nodes)
+        node.text_end, node.last_descendant = length, len(nodes)
         open_counts[node.tag] -= 1
         return node.tag
 
     for text, is_end_tag, tag, attributes in _TOKEN.findall(page):
+        innermost, tag = open_nodes[-1], tag.lower()
         if text:
-            texts.append(html.unescape(text))
-            if open_nodes[-1].own_text is None:
-                open_nodes[-1].own_text = texts[-1]
-        tag = tag.lower()
+            if innermost.own_start is None:
+                innermost.own_start, in_own_text = length, True
+            texts.append(decode_text(text))
+            length += len(texts[-1])
+            if in_own_text:
+                innermost.own_end = length
+        if is_end_tag and not open_counts[tag]:
+            continue
+        in_own_text = False
         if is_end_tag:
-            while open_counts[tag] and close_innermost() != tag:
+            while close_innermost() != tag:
                 pass
         elif tag:
-            while tag in _ENDED_BY.get(open_nodes[-1].tag, ()):
-                close_innermost()
-            nodes.append(_Node(len(nodes) + 1, open_nodes[-1].position, tag, attributes, len(texts)))
+            nodes.append(_Node(len(nodes) + 1, innermost.number, tag, attributes, length))
             open_nodes.append(nodes[-1])
             open_counts[tag] += 1
             if tag in _VOID_TAGS:
                 close_innermost()
-    return nodes, texts
+    while len(open_nodes) > 1:
+        close_innermost()
+    return nodes, "".join(texts)

@@ -1,7 +1,7 @@
 """Reading HTML with column expressions.
 
 Finding start tags and their attributes needs no tree, so it runs in the JVM. Only the values found go to
-Python, to have their entities decoded. Rules that depend on nesting use ``elements`` instead.
+Python, to have their entities decoded. Rules that depend on nesting use ``parse_page`` instead.
 """
 
 import html
@@ -40,6 +40,7 @@ BLOCK_TAGS = frozenset(
     "nav ol p pre section table tr ul".split()
 )
 
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{8})0*+([0-9]*+)")
 _ENTITY = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z0-9]++(?:;|(?!=))))")
 
 
@@ -58,15 +59,16 @@ def raw_attribute(attributes: Column, name: str) -> Column:
 
 
 def decode_attributes(values: Column) -> Column:
-    """Decode the entities in an array of attribute values."""
+    """Decode the entities in a column of arrays of attribute values. Only arrays that may have any go to Python."""
+    with_entities = F.when(F.exists(values, lambda value: value.contains("&")), F.transform(values, F.make_valid_utf8))
     # Being nondeterministic keeps Spark from repeating the call for each filter on its result.
-    return F.arrow_udf(_decode_lists, ArrayType(StringType())).asNondeterministic()(values)
+    return F.coalesce(F.arrow_udf(_decode_lists, ArrayType(StringType())).asNondeterministic()(with_entities), values)
 
 
-def anchor_hrefs(page: Column) -> Column:
-    """The decoded href of every anchor that has one, in document order; empty for a null page."""
-    raw_hrefs = F.transform(start_tags(page, "a"), lambda tag: raw_attribute(tag, "href"))
-    return decode_attributes(F.array_compact(raw_hrefs))
+def raw_hrefs(page: Column) -> Column:
+    """The href of every anchor that has one, in document order and not yet decoded; empty for a null page."""
+    hrefs = F.transform(start_tags(F.coalesce(page, F.lit("")), "a"), lambda tag: raw_attribute(tag, "href"))
+    return F.array_compact(hrefs)
 
 
 def visible_lines(page: Column) -> Column:
@@ -78,6 +80,11 @@ def visible_lines(page: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(spaced, f"(?i){_TAG}", ""), F.lit(r"\S(?:[^\n]*\S)?"), 0)
 
 
+def decode_text(text: str) -> str:
+    """Decode the entities in page text. A number beyond Unicode gives U+FFFD, however many digits it has."""
+    return html.unescape(_LONG_NUMBER.sub(lambda number: f"&#{number[1][:8] or 0}", text)) if "&" in text else text
+
+
 def decode_value(value: str) -> str:
     """Decode as browsers do in attributes, where the ``&copy`` of ``?a=1&copy=2`` is no entity."""
     return _ENTITY.sub(_decode_entity, value) if "&" in value else value
@@ -85,7 +92,7 @@ def decode_value(value: str) -> str:
 
 def _decode_entity(entity: re.Match) -> str:
     text, name = entity.group(0, 1)
-    return html.unescape(text) if name is None or name in html.entities.html5 else text
+    return decode_text(text) if name is None or name in html.entities.html5 else text
 
 
 def _decode_lists(lists: pa.Array) -> pa.Array:
@@ -93,4 +100,4 @@ def _decode_lists(lists: pa.Array) -> pa.Array:
     values = lists.values
     encoded = pc.fill_null(pc.match_substring(values, "&"), False)
     decoded = pa.array(map(decode_value, values.filter(encoded).to_pylist()), values.type)
-    return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(values, encoded, decoded))
+    return pa.ListArray.from_arrays(lists.offsets, pc.replace_with_mask(values, encoded, decoded), mask=lists.is_null())

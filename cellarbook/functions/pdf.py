@@ -4,7 +4,6 @@ The print is plain text in a font that every viewer has, which covers Western Eu
 page's full source is attached to the PDF, so nothing is lost with the layout or with other characters.
 """
 
-import html
 import sys
 import textwrap
 import zlib
@@ -15,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from cellarbook.functions.markup import visible_lines
+from cellarbook.functions.markup import decode_text, visible_lines
 
 # Tasks get this module's functions with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +26,8 @@ LINES_PER_SHEET = 56
 
 def print_to_pdf(page: Column) -> Column:
     """The bytes of a PDF with all the page's text, on as many sheets as it needs. Equal pages print alike."""
-    return F.arrow_udf(_print_pages, BinaryType())(visible_lines(page), page)
+    source = F.make_valid_utf8(page)
+    return F.arrow_udf(_print_pages, BinaryType())(visible_lines(source), source)
 
 
 def _print_pages(lines: pa.Array, sources: pa.Array) -> pa.Array:
@@ -35,7 +35,7 @@ def _print_pages(lines: pa.Array, sources: pa.Array) -> pa.Array:
 
 
 def _print_page(lines: list[str] | None, source: str | None) -> bytes:
-    wrapped = [part for line in lines or () for part in _wrap(html.unescape(line))] or [""]
+    wrapped = [part for line in lines or () for part in _wrap(decode_text(line))] or [""]
     sheets = [wrapped[start : start + LINES_PER_SHEET] for start in range(0, len(wrapped), LINES_PER_SHEET)]
     sheet_references = b" ".join(b"%d 0 R" % (4 + 2 * index) for index in range(len(sheets)))
     objects = [

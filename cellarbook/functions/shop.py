@@ -1,9 +1,12 @@
 """The conventions of the shop's web site: its page addresses, order numbers and document names."""
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellarbook.functions.text import contains_any_case, first_capture, is_filled
+from cellarbook.functions.text import ascii_upper, contains_any_case, first_capture, is_filled
 
 LOGIN_PATH = "/login"
 ACCOUNT_PATH = "/my-account/"
@@ -18,10 +21,22 @@ RECEIPT = "receipt"
 WINE_NOTES = "wine_notes"
 
 # Where the archive keeps printed order pages and each kind of downloaded document.
-PRINTED_PAGES_DIR = "order_details"
-DOWNLOAD_DIR = "Data"
+PAGES_FOLDER = "order_details"
+DOCUMENTS_FOLDER = "Data"
 DOCUMENT_DIRS = {RECEIPT: "receipts", WINE_NOTES: "wine_notes"}
 
+# The crawler waits this long for a download.
+WAIT_SECONDS = 5.0
+
+
+@dataclass(frozen=True)
+class Naming:
+    """What differs between sites and archives: how order numbers begin, and where documents are kept."""
+
+    order_prefix: str = ORDER_PREFIX
+    pages_folder: str = PAGES_FOLDER
+    documents_folder: str = DOCUMENTS_FOLDER
+
 
 def is_login_attempt(http_method: Column, url: Column) -> Column:
     return (http_method == "POST") & url.endswith(LOGIN_PATH)
@@ -32,14 +47,20 @@ def is_signed_in(html: Column) -> Column:
     return contains_any_case(html, SIGNED_IN_MARKER)
 
 
-def order_digits_in_link(link: Column) -> Column:
+def order_digits_in_link(link: Column, naming: Naming = Naming()) -> Column:
     """The digits of the first order number in a download link, as text; null if it has none."""
-    return first_capture(link, f"orderNumber={ORDER_PREFIX}([0-9]++)")
+    return first_capture(link, f"orderNumber={re.escape(naming.order_prefix)}([0-9]++)")
 
 
-def order_digits_in_file_name(file_path: Column) -> Column:
+def order_digits_in_file_name(file_path: Column, naming: Naming = Naming()) -> Column:
     """The digits of an order PDF such as ``WEB-123 (1).pdf``, as text; null for any other file."""
-    return first_capture(F.substring_index(file_path, "/", -1), rf"(?s)\A{ORDER_PREFIX}([0-9]++).*\.pdf\z")
+    name = F.substring_index(file_path, "/", -1)
+    return first_capture(name, rf"(?s)\A{re.escape(naming.order_prefix)}([0-9]++).*\.pdf\z")
+
+
+def product_code_in_link(link: Column) -> Column:
+    """The code at the end of a product link, in capitals; null if the link ends without one."""
+    return F.nullif(ascii_upper(F.substring_index(link, PRODUCT_PATH, -1)), F.lit(""))
 
 
 def receipt_url(order_number: Column, endpoint: str = RECEIPT_ENDPOINT) -> Column:
@@ -47,14 +68,14 @@ def receipt_url(order_number: Column, endpoint: str = RECEIPT_ENDPOINT) -> Colum
     return F.concat(F.lit(f"{endpoint}?orderNumber="), order_number)
 
 
-def printed_page_path(order_number: Column) -> Column:
+def printed_page_path(order_number: Column, naming: Naming = Naming()) -> Column:
     """The archive name of a printed order page."""
     name = F.when(is_filled(order_number), order_number).otherwise("unknown_order")
-    return F.concat(F.lit(f"{PRINTED_PAGES_DIR}/"), name, F.lit(".pdf"))
+    return F.concat(F.lit(f"{naming.pages_folder}/"), name, F.lit(".pdf"))
 
 
-def document_path(kind: Column, order_digits: Column) -> Column:
+def document_path(kind: Column, order_digits: Column, naming: Naming = Naming()) -> Column:
     """The archive name of a receipt or of wine notes; null for any other kind."""
     folders = F.map_from_arrays(F.lit(list(DOCUMENT_DIRS)), F.lit(list(DOCUMENT_DIRS.values())))
-    folder = F.try_element_at(folders, kind)
-    return F.concat(F.lit(f"{DOWNLOAD_DIR}/"), folder, F.lit("/"), kind, F.lit("_"), order_digits, F.lit(".pdf"))
+    folder = F.concat(F.lit(f"{naming.documents_folder}/"), F.try_element_at(folders, kind))
+    return F.concat(folder, F.lit("/"), kind, F.lit("_"), order_digits, F.lit(".pdf"))

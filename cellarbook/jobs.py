@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cellarbook.plans.crawl import coverage, links, sessions
+from cellarbook.plans.crawl import coverage, links, product_pages, sessions
 from cellarbook.plans.dashboard import charts, detail, requests, startup, summaries
-from cellarbook.plans.documents import filing, receipts
-from cellarbook.plans.exports import changes, history, loading, report
+from cellarbook.plans.documents import filing, receipts, wine_notes
+from cellarbook.plans.exports import changes, dashboard, history, loading, report
 from cellarbook.plans.models import attributes, forecast, recommendations, segments
-from cellarbook.plans.orders import archive, extraction, reconciliation, records, scrape
+from cellarbook.plans.orders import archive, archive_run, extraction, lines, reconciliation, records, scrape
 from cellarbook.plans.purchases import (
     cleaning,
     distributions,
@@ -32,6 +32,7 @@ SUBJECTS: dict[str, list[Job]] = {
         report.export_report,
         history.export_history_merge,
         changes.export_changes,
+        dashboard.export_dashboard,
     ],
     "Cleaning and data quality": [
         cleaning.purchase_clean_table,
@@ -93,9 +94,12 @@ SUBJECTS: dict[str, list[Job]] = {
         coverage.crawl_backlog,
         coverage.product_page_coverage,
         coverage.crawl_link_depth,
+        product_pages.product_page_scrape,
     ],
     "Orders": [
         scrape.order_scrape,
+        archive_run.order_archive_run,
+        lines.order_line_scrape,
         extraction.order_header_fields,
         extraction.order_document_links,
         extraction.extraction_health,
@@ -108,6 +112,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "Documents": [
         receipts.receipt_download_plan,
+        wine_notes.wine_notes_download_plan,
         filing.order_document_filing,
         filing.download_leftovers,
         filing.download_folder_inventory,

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.elements import attribute, elements, is_a
+from cellarbook.functions.elements import attribute, has_text, is_a, parse_page
 from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.functions.text import is_filled, trim_white_space
 from cellarbook.functions.urls import absolute_url
@@ -38,11 +38,11 @@ def is_path_link(element: Column) -> Column:
 
 
 def is_view_link(element: Column) -> Column:
-    return is_a(element, "a") & (element["text"] == VIEW_CAPTION) & attribute(element, "href").isNotNull()
+    return is_a(element, "a") & has_text(element, VIEW_CAPTION) & attribute(element, "href").isNotNull()
 
 
 def is_view_button(element: Column) -> Column:
-    return is_a(element, "button") & (element["text"] == VIEW_CAPTION)
+    return is_a(element, "button") & has_text(element, VIEW_CAPTION)
 
 
 def is_styled_link(element: Column) -> Column:
@@ -95,7 +95,7 @@ def harvest_order_links(pages: DataFrame, store: Store) -> DataFrame:
 
 
 def _history_controls(pages: DataFrame) -> DataFrame:
-    controls = elements(F.col("html"), {"a", "button"})
+    controls = parse_page(F.col("html"), {"a", "button"})["elements"]
     return spread_if_small(history_pages(pages)).select("fetch_id", "url", controls.alias("controls"))
 
 
@@ -123,7 +123,7 @@ def view_link_listing(spark: SparkSession, data_dir: str, *, output: str | None
     store = Store(spark, output)
     counts = store.replace(targets=targets, targets_per_page=listed.withColumn("targets", F.size("targets")))
     log.info("Found %d targets on %d history pages", counts["targets"], counts["targets_per_page"])
-    return store.read("targets", targets.schema)
+    return store.read("targets")
 
 
 def order_link_harvest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

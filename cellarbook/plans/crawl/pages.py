@@ -7,8 +7,8 @@ that the markup itself is never shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.functions.markup import anchor_hrefs
-from cellarbook.functions.shop import HISTORY_PATH, ORDER_PATH
+from cellarbook.functions.markup import decode_attributes, raw_hrefs
+from cellarbook.functions.shop import HISTORY_PATH, ORDER_PATH, PRODUCT_PATH
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
 
@@ -32,9 +32,22 @@ def order_pages(pages: DataFrame) -> DataFrame:
     return pages.where(is_order_page())
 
 
+def fetch_failure() -> Column:
+    """Why the site gave no page; null if it gave one."""
+    status = F.col("http_status")
+    return F.when(status.isNull(), "no_answer").when(status >= 400, "error_status")
+
+
+def product_links(hrefs: Column) -> Column:
+    """Those of a page's hrefs that lead to products, as absolute urls."""
+    to_products = F.filter(hrefs, lambda href: href.contains(PRODUCT_PATH))
+    return F.transform(to_products, lambda href: absolute_url(href, F.col("url")))
+
+
 def with_hrefs(pages: DataFrame, containing: str | None = None) -> DataFrame:
     """Replace ``html`` by the decoded ``hrefs`` of its anchors, or by only those that contain a text."""
-    found = spread_if_small(pages).withColumn("hrefs", anchor_hrefs(F.col("html"))).drop("html")
+    found = spread_if_small(pages).withColumn("hrefs", raw_hrefs(F.col("html"))).drop("html")
+    found = found.withColumn("hrefs", decode_attributes(F.col("hrefs")))
     if containing is None:
         return found
     return found.withColumn("hrefs", F.filter("hrefs", lambda href: href.contains(containing)))

@@ -16,14 +16,16 @@ def hidden_fields(pages: DataFrame) -> DataFrame:
     """The hidden inputs of each login form that have a name and a value. The last of a name wins."""
 
     def of_every_input(name: str) -> Column:
-        return decode_attributes(F.transform("inputs", lambda tag: raw_attribute(tag, name))).alias(name)
+        return F.transform("inputs", lambda tag: raw_attribute(tag, name)).alias(name)
 
+    attributes = ("type", "name", "value")
     forms = pages.where((F.col("http_method") == "GET") & F.col("url").endswith(LOGIN_PATH))
     return (
         spread_if_small(forms)
         .select("fetch_id", start_tags(F.col("html"), "input").alias("inputs"))
-        .select("fetch_id", *map(of_every_input, ("type", "name", "value")))
-        .select("fetch_id", F.posexplode(F.arrays_zip("type", "name", "value")).alias("position", "input"))
+        .select("fetch_id", *map(of_every_input, attributes))
+        .withColumns({name: decode_attributes(F.col(name)) for name in attributes})
+        .select("fetch_id", F.posexplode(F.arrays_zip(*attributes)).alias("position", "input"))
         .where((F.col("input.type") == "hidden") & is_filled(F.col("input.name")) & is_filled(F.col("input.value")))
         .groupBy("fetch_id", F.col("input.name").alias("field_name"))
         .agg(F.max_by("input.value", "position").alias("field_value"))

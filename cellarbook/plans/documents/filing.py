@@ -6,12 +6,15 @@ document is a kind, receipt or wine notes, and the digits of its order number.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.shop import (
+    DOCUMENTS_FOLDER,
+    ORDER_PREFIX,
     RECEIPT,
     WINE_NOTES,
+    Naming,
     document_path,
     order_digits_in_file_name,
     order_digits_in_link,
@@ -27,52 +30,62 @@ log = logging.getLogger(__name__)
 DOCUMENT_KEY = ["kind", "order_digits"]
 
 
-def document_links(order_records: DataFrame) -> DataFrame:
+def document_links(order_records: DataFrame, naming: Naming) -> DataFrame:
     """One row per receipt or wine-notes link of a record, with its order digits, or null if it has none."""
     by_kind = F.create_map(F.lit(RECEIPT), "receipts", F.lit(WINE_NOTES), "wine_notes")
     return (
         order_records.select("record_id", F.explode(by_kind).alias("kind", "links"))
         .select("record_id", "kind", F.explode("links").alias("link_url"))
         .dropna(subset="link_url")
-        .withColumn("order_digits", order_digits_in_link(F.col("link_url")))
+        .withColumn("order_digits", order_digits_in_link(F.col("link_url"), naming))
     )
 
 
-def claimed_documents(order_records: DataFrame) -> DataFrame:
+def claimed_documents(order_records: DataFrame, naming: Naming) -> DataFrame:
     """The distinct documents that any record links to."""
-    return document_links(order_records).select(*DOCUMENT_KEY).dropna().distinct()
+    return document_links(order_records, naming).select(*DOCUMENT_KEY).dropna().distinct()
 
 
-def with_order_digits(downloads: DataFrame) -> DataFrame:
+def with_order_digits(downloads: DataFrame, naming: Naming) -> DataFrame:
     """Add the ``order_digits`` in the file name; null for a file that is no order PDF."""
-    return downloads.withColumn("order_digits", order_digits_in_file_name(F.col("file_path")))
+    return downloads.withColumn("order_digits", order_digits_in_file_name(F.col("file_path"), naming))
 
 
-def newest_files(downloads: DataFrame) -> DataFrame:
-    """Each document's newest PDF, ties to the greatest path, and the name it gets in the archive."""
-    order_pdfs = with_order_digits(downloads).where(F.col("kind").isin(RECEIPT, WINE_NOTES)).dropna()
-    candidates = order_pdfs.select(*DOCUMENT_KEY, F.col("file_path").alias("source_path"), "modified_at")
-    newest = keep_greatest(candidates, DOCUMENT_KEY, ["modified_at", "source_path"])
-    return newest.withColumn("target_path", document_path(F.col("kind"), F.col("order_digits")))
+def received_files(downloads: DataFrame, kind: str, naming: Naming) -> DataFrame:
+    """The listings of order PDFs of one kind that have any content, with their ``order_digits``."""
+    filled = downloads.where((F.col("kind") == kind) & (F.col("size_bytes") > 0))
+    return with_order_digits(filled, naming).dropna(subset="order_digits")
 
 
-def write_manifest(order_records: DataFrame, downloads: DataFrame, store: Store) -> DataFrame:
+def newest_files(downloads: DataFrame, naming: Naming, *aggregates: Column) -> DataFrame:
+    """Each document's newest PDF, ties to the greatest path, its archive name, and any aggregates of all its PDFs."""
+    order_pdfs = with_order_digits(downloads, naming).where(F.col("kind").isin(RECEIPT, WINE_NOTES)).dropna()
+    newest = F.max(F.struct("modified_at", F.col("file_path").alias("source_path"))).alias("newest")
+    described = {
+        "source_path": F.col("newest.source_path"),
+        "modified_at": F.col("newest.modified_at"),
+        "target_path": document_path(F.col("kind"), F.col("order_digits"), naming),
+    }
+    return order_pdfs.groupBy(*DOCUMENT_KEY).agg(newest, *aggregates).withColumns(described).drop("newest")
+
+
+def write_manifest(order_records: DataFrame, downloads: DataFrame, store: Store, naming: Naming) -> DataFrame:
     """Write and return the ``manifest``; beside it go its ``missing_documents`` and the ``unnumbered_links``."""
-    filed = claimed_documents(order_records).join(newest_files(downloads), DOCUMENT_KEY, "left")
+    filed = claimed_documents(order_records, naming).join(newest_files(downloads, naming), DOCUMENT_KEY, "left")
     with store.commit() as commit:
         manifest = commit.write_and_read("manifest", filed)
         counts = commit.write_all(
             missing_documents=manifest.where(F.col("source_path").isNull()).select(*DOCUMENT_KEY),
-            unnumbered_links=document_links(order_records).where(F.isnull("order_digits")).drop("order_digits"),
+            unnumbered_links=document_links(order_records, naming).where(F.isnull("order_digits")).drop("order_digits"),
         )
     log.info("Could not file: %s", counts)
     return manifest
 
 
-def find_leftovers(order_records: DataFrame, downloads: DataFrame) -> DataFrame:
+def find_leftovers(order_records: DataFrame, downloads: DataFrame, naming: Naming) -> DataFrame:
     """The files that filing doesn't take, each with the reason."""
-    files = with_order_digits(downloads.groupBy("kind", "file_path").agg(F.max("modified_at").alias("modified_at")))
-    filed = newest_files(downloads).join(claimed_documents(order_records), DOCUMENT_KEY)
+    listed = downloads.groupBy("kind", "file_path").agg(F.max("modified_at").alias("modified_at"))
+    filed = newest_files(downloads, naming).join(claimed_documents(order_records, naming), DOCUMENT_KEY)
     reason = (
         F.when(F.col("order_digits").isNull(), "not_order_pdf")
         .when(F.col("source_path").isNull(), "unclaimed")
@@ -80,7 +93,7 @@ def find_leftovers(order_records: DataFrame, downloads: DataFrame) -> DataFrame:
     )
     filed_paths = filed.select(*DOCUMENT_KEY, "source_path")
     return (
-        salted_join(files, filed_paths, DOCUMENT_KEY, spread_by=["file_path"], how="left")
+        salted_join(with_order_digits(listed, naming), filed_paths, DOCUMENT_KEY, spread_by=["file_path"], how="left")
         .where(~F.col("file_path").eqNullSafe(F.col("source_path")))
         .select("kind", "file_path", "modified_at", reason.alias("reason"))
     )
@@ -103,16 +116,26 @@ def summarise_folders(downloads: DataFrame) -> DataFrame:
 
 
 def order_document_filing(
-    spark: SparkSession, data_dir: str, *, download_dir: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    order_prefix: str = ORDER_PREFIX,
+    documents_folder: str = DOCUMENTS_FOLDER,
+    download_dir: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Match each order's receipt and wine notes to the newest downloaded PDF, and return the manifest."""
+    naming = Naming(order_prefix, documents_folder=documents_folder)
     downloads = read_downloads(spark, data_dir, download_dir)
-    return write_manifest(ORDER_RECORDS.read(spark, data_dir), downloads, Store(spark, output))
+    return write_manifest(ORDER_RECORDS.read(spark, data_dir), downloads, Store(spark, output), naming)
 
 
-def download_leftovers(spark: SparkSession, data_dir: str, *, download_dir: str | None = None) -> DataFrame:
+def download_leftovers(
+    spark: SparkSession, data_dir: str, *, order_prefix: str = ORDER_PREFIX, download_dir: str | None = None
+) -> DataFrame:
     """List the downloaded files that filing leaves behind: superseded, unclaimed, or no order PDF."""
-    return find_leftovers(ORDER_RECORDS.read(spark, data_dir), read_downloads(spark, data_dir, download_dir))
+    downloads = read_downloads(spark, data_dir, download_dir)
+    return find_leftovers(ORDER_RECORDS.read(spark, data_dir), downloads, Naming(order_prefix))
 
 
 def download_folder_inventory(spark: SparkSession, data_dir: str, *, download_dir: str | None = None) -> DataFrame:

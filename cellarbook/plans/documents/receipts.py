@@ -7,37 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.dates import start_of_minute
-from cellarbook.functions.shop import ORDER_PREFIX, RECEIPT, RECEIPT_ENDPOINT, receipt_url
+from cellarbook.functions.shop import ORDER_PREFIX, RECEIPT, RECEIPT_ENDPOINT, Naming, receipt_url
 from cellarbook.functions.text import is_filled
 from cellarbook.operators.ranking import aggregate_preceding
-from cellarbook.plans.documents.filing import with_order_digits
+from cellarbook.plans.documents.filing import received_files
 from cellarbook.sources.downloads import read_downloads
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import RECEIPT_REQUESTS
 
 log = logging.getLogger(__name__)
 
-# The crawler waits this long for a download; a file that takes over an hour answers no request.
-DOWNLOAD_WAIT = timedelta(seconds=5)
+# A file that takes longer than this answers no request.
 ANSWER_WINDOW = timedelta(hours=1)
 
 
-def received_receipts(downloads: DataFrame) -> DataFrame:
+def received_receipts(downloads: DataFrame, naming: Naming) -> DataFrame:
     """The listings of receipt PDFs that have any content, with their ``order_number``."""
-    files = with_order_digits(downloads.where((F.col("kind") == RECEIPT) & (F.col("size_bytes") > 0)))
-    order_number = F.concat(F.lit(ORDER_PREFIX), "order_digits").alias("order_number")
-    return files.dropna(subset="order_digits").select(order_number, "file_path", "modified_at")
+    order_number = F.concat(F.lit(naming.order_prefix), "order_digits").alias("order_number")
+    return received_files(downloads, RECEIPT, naming).select(order_number, "file_path", "modified_at")
 
 
-def plan_downloads(requests: DataFrame, downloads: DataFrame, endpoint: str = RECEIPT_ENDPOINT) -> DataFrame:
+def plan_downloads(requests: DataFrame, downloads: DataFrame, naming: Naming, endpoint: str) -> DataFrame:
     """One row per requested order number, with its url and whether the receipt is there already."""
     orders = (
         requests.where(is_filled(F.col("order_number")))
         .groupBy("order_number")
         .agg(F.count_distinct("request_id").alias("requests"), F.min("requested_at").alias("first_requested_at"))
     )
-    present = received_receipts(downloads).select("order_number").distinct().withColumn("downloaded", F.lit(True))
-    return orders.join(present, "order_number", "left").select(
+    present = received_receipts(downloads, naming).select("order_number").distinct()
+    return orders.join(present.withColumn("downloaded", F.lit(True)), "order_number", "left").select(
         "order_number",
         receipt_url(F.col("order_number"), endpoint).alias("receipt_url"),
         "requests",
@@ -46,14 +44,14 @@ def plan_downloads(requests: DataFrame, downloads: DataFrame, endpoint: str = RE
     )
 
 
-def as_events(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+def as_events(requests: DataFrame, downloads: DataFrame, naming: Naming) -> DataFrame:
     """Requests and received receipts on one time line. A row has a ``request_id`` or a ``file_path``."""
     asked = requests.select("order_number", F.col("requested_at").alias("time"), "request_id")
-    received = received_receipts(downloads).withColumnRenamed("modified_at", "time")
+    received = received_receipts(downloads, naming).withColumnRenamed("modified_at", "time")
     return asked.unionByName(received, allowMissingColumns=True)
 
 
-def confirm_requests(events: DataFrame) -> DataFrame:
+def confirm_requests(events: DataFrame, wait: timedelta) -> DataFrame:
     """Answer each request with its order's first file from the time of the request on.
 
     The time line is walked backwards, carrying the earliest file seen. Requests and files are never paired
@@ -72,7 +70,7 @@ def confirm_requests(events: DataFrame) -> DataFrame:
     )
     delay = F.col("next_file.time") - F.col("time")
     answer = F.when(delay <= ANSWER_WINDOW, F.col("next_file"))
-    status = F.when(delay <= DOWNLOAD_WAIT, "on_time").when(delay <= ANSWER_WINDOW, "slow").otherwise("missing")
+    status = F.when(answer.isNull(), "missing").when(delay <= wait, "on_time").otherwise("slow")
     return walked.where(F.col("request_id").isNotNull()).select(
         "request_id", status.alias("status"), answer["file_path"].alias("file_path"), answer["time"].alias("arrived_at")
     )
@@ -83,13 +81,14 @@ def receipt_download_plan(
     data_dir: str,
     *,
     endpoint: str = RECEIPT_ENDPOINT,
+    order_prefix: str = ORDER_PREFIX,
     download_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Plan one download per requested order, write the urls still to fetch, and return the plan."""
     requests, downloads = RECEIPT_REQUESTS.read(spark, data_dir), read_downloads(spark, data_dir, download_dir)
     with Store(spark, output).commit() as commit:
-        plan = commit.write_and_read("plan", plan_downloads(requests, downloads, endpoint))
+        plan = commit.write_and_read("plan", plan_downloads(requests, downloads, Naming(order_prefix), endpoint))
         counts = commit.write_all(
             work_list=plan.where(~F.col("downloaded")).select("order_number", "receipt_url"),
             unnumbered_requests=requests.where(~is_filled(F.col("order_number"))).distinct(),

@@ -1,7 +1,7 @@
 """A lasting PDF copy of every saved order page.
 
 The archive is a table with one PDF per fetch, because billions of tiny files would overwhelm a file system.
-``unpack_archive`` turns any part of it into ordinary files under their archive names.
+``unpack_archive`` turns any part of it into ordinary files, one per order.
 """
 
 import logging
@@ -14,62 +14,81 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.pdf import print_to_pdf
-from cellarbook.functions.shop import PRINTED_PAGES_DIR
-from cellarbook.functions.text import matches_whole
-from cellarbook.operators.ranking import keep_greatest
+from cellarbook.functions.shop import PAGES_FOLDER, Naming
+from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.crawl.pages import FETCH_ORDER, order_pages
-from cellarbook.plans.orders.extraction import extract_order_fields, has_order_label
-from cellarbook.sources.filesystem import full_uri
+from cellarbook.plans.orders.extraction import has_order_label, parse_order_pages
+from cellarbook.plans.orders.records import ORDER_KEY
+from cellarbook.sources import filesystem
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 log = logging.getLogger(__name__)
 
 
-def print_order_pages(pages: DataFrame) -> DataFrame:
-    """One row per fetch that shows an order, with its archive name, its ``pdf`` and a checksum of that."""
-    orders = extract_order_fields(order_pages(pages), source=F.col("html")).where(has_order_label())
-    # Repeats are dropped after printing, when the page has been compressed into the PDF.
-    printed = orders.select(
-        "fetch_id", "member_id", "url", "fetched_at", "pdf_path", print_to_pdf(F.col("source")).alias("pdf")
-    ).distinct()
+def print_order_pages(pages: DataFrame, naming: Naming = Naming()) -> DataFrame:
+    """One row per fetch that shows an order, with its names, its ``pdf`` and a checksum of that.
+
+    ``pdf_path`` is the archive name, which different orders can share. ``file_name`` is one that they can't.
+    """
+    orders = parse_order_pages(order_pages(pages).dropDuplicates(["fetch_id"]), naming).where(has_order_label())
+    file_name, pdf = _file_name(naming).alias("file_name"), print_to_pdf(F.col("html")).alias("pdf")
+    printed = orders.select("fetch_id", *ORDER_KEY, "fetched_at", "pdf_path", file_name, pdf)
     return printed.withColumns({"size_bytes": F.length("pdf").cast("long"), "sha256": F.sha2("pdf", 256)})
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> int:
-    """Write the newest print of each archive name as a file below a new folder, and return how many there are.
+def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
+    """Write each order's newest print as a file below a new folder, and return its ``fetch_id`` and ``file_path``.
 
     Tasks write the files themselves. A repeated task writes the same bytes again, so losing one is harmless.
     """
-    # Arrow knows Hadoop's S3 connector by its plain name.
-    location = full_uri(archive.sparkSession, folder).replace("s3a://", "s3://", 1)
+    spark = archive.sparkSession
+    location = filesystem.arrow_uri(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
-        file_system.create_dir(posixpath.join(root, PRINTED_PAGES_DIR))
         for batch in batches:
-            for name, pdf in zip(batch["name"].to_pylist(), batch["pdf"].to_pylist()):
-                with file_system.open_output_stream(posixpath.join(root, name)) as file:
-                    file.write(pdf)
-            yield batch.select(["name"])
+            paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
+            for parent in set(map(posixpath.dirname, paths)):
+                file_system.create_dir(parent)
+            for path, pdf in zip(paths, batch["pdf"]):
+                with file_system.open_output_stream(path) as file:
+                    file.write(pdf.as_buffer())
+            yield batch.select(["fetch_id", "file_name"])
 
-    newest = keep_greatest(archive.select("pdf_path", "pdf", *FETCH_ORDER), ["pdf_path"], FETCH_ORDER)
-    files = newest.select(_safe_name(F.col("pdf_path")).alias("name"), "pdf")
-    return files.mapInArrow(write_files, "name STRING").count()
+    newest = archive.groupBy(*ORDER_KEY).agg(F.max(F.struct(*FETCH_ORDER)).alias("newest")).select("newest.fetch_id")
+    chosen = archive.join(broadcast_if_small(stage(newest)), "fetch_id", "left_semi")
+    written = chosen.select("fetch_id", "file_name", "pdf").mapInArrow(write_files, "fetch_id LONG, file_name STRING")
+    file_path = F.concat(F.lit(f"{filesystem.full_path(spark, folder)}/"), "file_name")
+    return stage(written.select("fetch_id", file_path.alias("file_path")))
 
 
-def _safe_name(pdf_path: Column) -> Column:
-    """An order number is page text. Unless it makes a short and plain file name, its hash stands in for it."""
-    is_plain = matches_whole(pdf_path, rf"{PRINTED_PAGES_DIR}/\w[\w .-]{{0,200}}")
-    return F.when(is_plain, pdf_path).otherwise(F.format_string(f"{PRINTED_PAGES_DIR}/%s.pdf", F.sha2(pdf_path, 256)))
+def _file_name(naming: Naming) -> Column:
+    """An order number is page text, so it is made plain and short. The member and a hash of the url make it unique."""
+    plain = F.left(F.regexp_replace("order_number", r"[^\w-]++", "_"), F.lit(100))
+    number = F.coalesce(F.nullif(plain, F.lit("")), F.lit("unknown_order"))
+    url_hash = F.left(F.sha2("url", 256), F.lit(16))
+    return F.format_string("%s/%d/%s_%s.pdf", F.lit(naming.pages_folder), "member_id", number, url_hash)
 
 
 def order_page_pdf_archive(
-    spark: SparkSession, data_dir: str, *, unpack: bool = True, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    unpack: bool = False,
+    pages_folder: str = PAGES_FOLDER,
+    output: str | None = None,
 ) -> DataFrame:
-    """Print every saved order page to a PDF under its archive name, and return the archive."""
+    """Print every saved order page to a PDF under its archive name, and return the archive.
+
+    With ``unpack``, the result also has the ``file_path`` of each print that was written as a file.
+    """
+    printed = print_order_pages(CRAWLED_PAGES.read(spark, data_dir), Naming(pages_folder=pages_folder))
     with Store(spark, output).commit() as commit:
-        archive = commit.write_and_read("archive", print_order_pages(CRAWLED_PAGES.read(spark, data_dir)))
-        if unpack:
-            log.info("Wrote %d files to %s", unpack_archive(archive, commit.path("files")), commit.path("files"))
-    return archive
+        archive = commit.write_and_read("archive", printed)
+        if not unpack:
+            return archive
+        files = unpack_archive(archive, commit.path("files"))
+    log.info("Wrote %d files to %s", files.count(), commit.path("files"))
+    return archive.join(broadcast_if_small(files), "fetch_id", "left")

@@ -4,29 +4,26 @@ Each page is parsed once, into a list of elements, and the toolbar's rules are e
 A rule that finds nothing gives null or an empty array, and leaves the others alone.
 """
 
+from collections.abc import Set
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.elements import attribute, elements, first_where, is_a, is_inside
-from cellarbook.functions.markup import anchor_hrefs
+from cellarbook.functions.elements import attribute, first_where, is_a, is_inside, parse_page, shown_text
+from cellarbook.functions.markup import decode_attributes, raw_hrefs
 from cellarbook.functions.shop import (
-    DOWNLOAD_DIR,
-    PRODUCT_PATH,
+    ORDER_PREFIX,
+    PAGES_FOLDER,
     RECEIPT,
     WINE_NOTES,
+    Naming,
     order_digits_in_link,
     printed_page_path,
 )
-from cellarbook.functions.text import (
-    collapse_white_space,
-    contains_any_case,
-    first_capture,
-    is_filled,
-    trim_white_space,
-)
+from cellarbook.functions.text import contains_any_case, first_capture, is_filled, trim_white_space
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.pages import order_pages
+from cellarbook.plans.crawl.pages import fetch_failure, order_pages, product_links
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 HEADER_FIELDS = ("order_number", "order_date", "order_total", "pdf_path")
@@ -54,47 +51,56 @@ QUOTED_NAVIGATION = r"""(?U)location\.href\s*=\s*['"]([^'"]+)['"]"""
 _ANY_LABEL = "|".join(ORDER_LABELS)
 
 
-def extract_order_fields(pages: DataFrame, **more: Column) -> DataFrame:
-    """Replace ``html`` by the fields of an order record, and by any ``more`` columns that are taken from it.
+def extract_order_fields(pages: DataFrame, naming: Naming = Naming()) -> DataFrame:
+    """Replace ``html`` by the fields of an order record. ``order_number`` is null exactly without an order label."""
+    return parse_order_pages(pages, naming).drop("html", "page")
 
-    ``order_number`` is null exactly if the page has no order label.
-    """
-    html = F.col("html")
+
+def parse_order_pages(pages: DataFrame, naming: Naming = Naming(), more_tags: Set[str] = frozenset()) -> DataFrame:
+    """Add the fields of an order record, and the parsed ``page``, in which any ``more_tags`` are listed too."""
+    html, elements = F.col("html"), F.col("page.elements")
     parsed = {
-        "elements": elements(html, {"h3", "p", "button"}, containers={"div"}, marked_by=_ANY_LABEL),
-        "hrefs": anchor_hrefs(html),
+        "page": parse_page(html, {"h3", "p", "button", "div", *more_tags}, marked_by=_ANY_LABEL),
+        "hrefs": decode_attributes(F.col("hrefs")),
     }
-    page = F.col("elements")
     landmarks = {
-        "date_title": first_where(page, lambda element: _is_title(element, DATE_TITLE)),
-        "total_titles": F.filter(page, lambda element: _is_title(element, TOTAL_TITLE)),
-        "toolbar_rows": F.filter(page, lambda element: is_a(element, "div", ROW_CLASS)),
-        "actions": first_where(page, lambda element: is_a(element, "div", *ACTIONS_CLASSES)),
+        "date_title": first_where(elements, lambda element: _is_title(element, DATE_TITLE)),
+        "total_titles": F.filter(elements, lambda element: _is_title(element, TOTAL_TITLE)),
+        "toolbar_rows": F.filter(elements, lambda element: is_a(element, "div", ROW_CLASS)),
+        "actions": first_where(elements, lambda element: is_a(element, "div", *ACTIONS_CLASSES)),
     }
     boxes = {
-        "date_box": first_where(page, _is_date_box),
-        "total_box": first_where(page, _is_total_box),
+        "date_box": first_where(elements, _is_date_box),
+        "total_box": first_where(elements, _is_total_box),
     }
     fields = {
-        "order_number": _order_number(page),
-        "order_date": _first_paragraph(page, F.col("date_box")),
-        "order_total": _first_paragraph(page, F.col("total_box")),
-        "receipts": F.transform(F.filter(page, _is_receipt_button), _receipt_link),
-        "wine_notes": F.array_compact(F.transform(F.filter(page, _is_wine_notes_button), _wine_notes_link)),
-        "wine_links": _product_links(F.col("hrefs")),
-        "download_dir": F.lit(DOWNLOAD_DIR),
+        "order_number": _order_number(elements),
+        "order_date": _first_paragraph(elements, F.col("date_box")),
+        "order_total": _first_paragraph(elements, F.col("total_box")),
+        "receipts": F.transform(F.filter(elements, _is_receipt_button), _receipt_link),
+        "wine_notes": F.array_compact(F.transform(F.filter(elements, _is_wine_notes_button), _wine_notes_link)),
+        "wine_links": product_links(F.col("hrefs")),
+        "download_dir": F.lit(naming.documents_folder),
     }
     return (
         spread_if_small(pages)
-        .withColumns(parsed | more)
+        .withColumn("hrefs", raw_hrefs(html))
+        .withColumns(parsed)
         .withColumns(landmarks)
         .withColumns(boxes)
         .withColumns(fields)
-        .withColumn("pdf_path", printed_page_path(F.col("order_number")))
-        .drop("html", *parsed, *landmarks, *boxes)
+        .withColumn("pdf_path", printed_page_path(F.col("order_number"), naming))
+        .drop("hrefs", *landmarks, *boxes)
     )
 
 
+def pages_without_order(extracted: DataFrame) -> DataFrame:
+    """The distinct fetches among the rows of ``extract_order_fields`` that gave no record, each with the reason."""
+    reason = F.coalesce(fetch_failure(), F.lit("no_order_label")).alias("reason")
+    fetch = ["member_id", "url", "fetch_id", "fetched_at", "http_status"]
+    return extracted.where(~has_order_label()).select(*fetch, reason).distinct()
+
+
 def has_order_label() -> Column:
     """Whether a row of ``extract_order_fields`` is an order, and not a login form or an error page."""
     return F.col("order_number").isNotNull()
@@ -102,7 +108,7 @@ def has_order_label() -> Column:
 
 def shows_order(page: Column) -> Column:
     """Whether the markup has an order label, for jobs that need none of the fields."""
-    return F.size(elements(page, tags=(), marked_by=_ANY_LABEL)) > 0
+    return F.size(parse_page(page, tags=(), marked_by=_ANY_LABEL)["elements"]) > 0
 
 
 def strip_order_label(text: Column) -> Column:
@@ -110,7 +116,7 @@ def strip_order_label(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A(?:{_ANY_LABEL}): ?", "")
 
 
-def list_document_links(pages: DataFrame) -> DataFrame:
+def list_document_links(pages: DataFrame, naming: Naming = Naming()) -> DataFrame:
     """One row per receipt or wine-notes link of an order page, with the order digits in the link."""
     by_kind = F.create_map(F.lit(RECEIPT), "receipts", F.lit(WINE_NOTES), "wine_notes")
     return (
@@ -119,7 +125,8 @@ def list_document_links(pages: DataFrame) -> DataFrame:
         .distinct()
         .select("fetch_id", F.explode(by_kind).alias("kind", "links"))
         .select("fetch_id", "kind", F.posexplode("links").alias("link_no", "link_url"))
-        .withColumns({"link_no": F.col("link_no") + 1, "order_digits": order_digits_in_link(F.col("link_url"))})
+        .withColumn("link_no", F.col("link_no") + 1)
+        .withColumn("order_digits", order_digits_in_link(F.col("link_url"), naming))
     )
 
 
@@ -143,13 +150,13 @@ def count_extraction_gaps(pages: DataFrame) -> DataFrame:
     )
 
 
-def _order_number(page: Column) -> Column:
-    label = first_where(page, lambda element: element["own_text"].rlike(_ANY_LABEL))
-    return strip_order_label(collapse_white_space(label["text"]))
+def _order_number(elements: Column) -> Column:
+    label = first_where(elements, lambda element: element["own_text"].rlike(_ANY_LABEL))
+    return strip_order_label(shown_text(F.col("page"), label))
 
 
 def _is_title(element: Column, caption: str) -> Column:
-    return is_a(element, "h3", TITLE_CLASS) & collapse_white_space(element["text"]).contains(caption)
+    return is_a(element, "h3", TITLE_CLASS) & shown_text(F.col("page"), element).contains(caption)
 
 
 def _is_date_box(element: Column) -> Column:
@@ -160,9 +167,9 @@ def _is_total_box(element: Column) -> Column:
     return is_a(element, "div", COLUMN_CLASS) & F.exists("total_titles", lambda title: is_inside(title, element))
 
 
-def _first_paragraph(page: Column, box: Column) -> Column:
-    paragraph = first_where(page, lambda element: is_a(element, "p") & is_inside(element, box))
-    return collapse_white_space(paragraph["text"])
+def _first_paragraph(elements: Column, box: Column) -> Column:
+    paragraph = first_where(elements, lambda element: is_a(element, "p") & is_inside(element, box))
+    return shown_text(F.col("page"), paragraph)
 
 
 def _is_receipt_button(element: Column) -> Column:
@@ -190,20 +197,16 @@ def _wine_notes_link(button: Column) -> Column:
     return absolute_url(quoted, F.col("url"))
 
 
-def _product_links(hrefs: Column) -> Column:
-    to_products = F.filter(hrefs, lambda href: href.contains(PRODUCT_PATH))
-    return F.transform(to_products, lambda href: absolute_url(href, F.col("url")))
-
-
-def order_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_header_fields(spark: SparkSession, data_dir: str, *, pages_folder: str = PAGES_FOLDER) -> DataFrame:
     """Extract order number, date and total from every saved order page, and name its archive file."""
-    extracted = extract_order_fields(order_pages(CRAWLED_PAGES.read(spark, data_dir)))
+    pages = order_pages(CRAWLED_PAGES.read(spark, data_dir))
+    extracted = extract_order_fields(pages, Naming(pages_folder=pages_folder))
     return extracted.where(has_order_label()).select("fetch_id", *HEADER_FIELDS).distinct()
 
 
-def order_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_document_links(spark: SparkSession, data_dir: str, *, order_prefix: str = ORDER_PREFIX) -> DataFrame:
     """Extract the receipt and wine-notes links from the toolbar of every saved order page."""
-    return list_document_links(CRAWLED_PAGES.read(spark, data_dir))
+    return list_document_links(CRAWLED_PAGES.read(spark, data_dir), Naming(order_prefix))
 
 
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:

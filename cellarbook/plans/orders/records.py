@@ -6,15 +6,19 @@ An order is a member and the url of its page.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarbook.functions.dates import parse_display_date
 from cellarbook.functions.money import parse_display_total
+from cellarbook.functions.shop import DOCUMENTS_FOLDER, PAGES_FOLDER, Naming
+from cellarbook.operators.joins import keep_newer
+from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.pages import order_pages
 from cellarbook.plans.orders.extraction import RECORD_SCHEMA, extract_order_fields, has_order_label
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources import filesystem
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import KeyedTable, Store
 from cellarbook.sources.tables import CRAWLED_PAGES, ORDER_RECORDS
 
@@ -33,6 +37,7 @@ DOCUMENT_MEMBERS = (
     "order_number", "order_date", "order_total", "url", "pdf_path",
     "receipts", "wine_notes", "wine_links", "download_dir",
 )
+DOCUMENTS_MANIFEST = "documents.manifest"
 
 
 @dataclass(frozen=True)
@@ -48,26 +53,34 @@ def order_table(store: Store) -> KeyedTable:
     return KeyedTable(store, "orders", StructType.fromDDL(STORED_ORDER_SCHEMA), ORDER_KEY)
 
 
-def upsert_orders(order_records: DataFrame, pages: DataFrame, store: Store) -> UpsertReport:
-    """Apply the orders on the pages to the store, which starts from ``order_records`` while it is empty."""
-    table, first_run = order_table(store), store.is_empty()
-    known = _as_stored(order_records, "stored", "record_id") if first_run else table.read()
-    extracted = extract_order_fields(order_pages(pages)).where(has_order_label())
-    crawled = _as_stored(extracted.withColumnRenamed("fetched_at", "scraped_at"), "crawled", "fetch_id")
-
-    # A page that was applied before ties with its own stored record, and the stored one then wins.
-    candidates = known.withColumn("known", F.lit(True)).unionByName(crawled.withColumn("known", F.lit(False)))
-    winner = F.max_by(F.struct(*candidates.columns), F.struct("precedence", "known"))
-    decided = checkpoint(
-        candidates.groupBy(*ORDER_KEY)
-        .agg(winner.alias("winner"), F.bool_or("known").alias("existed"))
-        .select("winner.*", "existed")
-    )
-    is_new, existed = ~F.col("known"), F.col("existed")
-    report = UpsertReport(*decided.agg(F.count_if(~existed), F.count_if(existed & is_new), F.count_if("known")).first())
-    if first_run or report.inserted or report.updated:
-        table.upsert((decided if first_run else decided.where(is_new)).select(*known.columns))
-    return report
+def upsert_orders(order_records: DataFrame, extracted: DataFrame, store: Store) -> UpsertReport:
+    """Apply rows of ``extract_order_fields`` to the store, which starts from ``order_records`` while it is empty."""
+    orders = extracted.where(has_order_label()).withColumnRenamed("fetched_at", "scraped_at")
+    crawled = _as_stored(orders, "crawled", "fetch_id")
+    if store.is_empty():
+        return _start_store(_as_stored(order_records, "stored", "record_id").unionByName(crawled), store)
+
+    table, batch = order_table(store), stage(keep_greatest(crawled, ORDER_KEY, ["precedence"]))
+    changed = stage(keep_newer(batch, table.versions(), ORDER_KEY, ["precedence"]))
+    inserted, updated = changed.agg(F.count_if(~F.col("replaces")), F.count_if("replaces")).first()
+    known = store.facts()["orders"]
+    if inserted or updated:
+        with store.commit() as commit:
+            table.add(commit, changed)
+            commit.facts["orders"] = known + inserted
+    return UpsertReport(inserted, updated, known - updated)
+
+
+def _start_store(candidates: DataFrame, store: Store) -> UpsertReport:
+    """Write the winners among the old records and the first pages in one pass, and count them on the way."""
+    was_stored, existed, counts = F.col("source") == "stored", F.col("existed"), Observation()
+    winner = F.max_by(F.struct(*candidates.columns), "precedence").alias("winner")
+    decided = candidates.groupBy(*ORDER_KEY).agg(winner, F.bool_or(was_stored).alias("existed"))
+    tallies = {"inserted": ~existed, "updated": existed & ~was_stored, "unchanged": was_stored}
+    counted = decided.select("winner.*", existed).observe(counts, *(F.count_if(tallies[n]).alias(n) for n in tallies))
+    with store.commit() as commit:
+        commit.facts["orders"] = order_table(store).add(commit, counted)
+    return UpsertReport(**counts.get)
 
 
 def with_typed_values(records: DataFrame) -> DataFrame:
@@ -89,10 +102,18 @@ def _as_stored(records: DataFrame, source: str, id_column: str) -> DataFrame:
     return described.to(StructType.fromDDL(STORED_ORDER_SCHEMA))
 
 
-def order_store_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def order_store_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pages_folder: str = PAGES_FOLDER,
+    documents_folder: str = DOCUMENTS_FOLDER,
+    output: str | None = None,
+) -> DataFrame:
     """Upsert freshly scraped orders into the order store, and return the store."""
-    store = Store(spark, output)
-    log.info("%s", upsert_orders(ORDER_RECORDS.read(spark, data_dir), CRAWLED_PAGES.read(spark, data_dir), store))
+    store, naming = Store(spark, output), Naming(pages_folder=pages_folder, documents_folder=documents_folder)
+    extracted = extract_order_fields(order_pages(CRAWLED_PAGES.read(spark, data_dir)), naming)
+    log.info("%s", upsert_orders(ORDER_RECORDS.read(spark, data_dir), extracted, store))
     return order_table(store).read().drop("precedence")
 
 
@@ -102,9 +123,17 @@ def order_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_json_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write the order records as JSON lines for a document store, and return the documents."""
-    documents = as_documents(ORDER_RECORDS.read(spark, data_dir))
-    with Store(spark, output).commit() as commit:
-        written = commit.write("documents", documents.select("document"), file_format="text")
+    """Write the order records as JSON lines for a document store, and return the documents.
+
+    ``documents.manifest`` in the output names the current files, one per line, relative to the output. A rerun
+    replaces it, so whoever follows it gets each document once.
+    """
+    records, store = ORDER_RECORDS.read(spark, data_dir), Store(spark, output)
+    with store.commit() as commit:
+        members = records.select(*DOCUMENT_MEMBERS)
+        written = commit.write("documents", members, file_format="json", ignoreNullFields=False)
+    names = filesystem.list_names(spark, commit.path("documents"))
+    listing = "".join(f"{commit.run}/documents/{name}\n" for name in names if name.endswith(".json"))
+    filesystem.write_text(spark, filesystem.join(store.location, DOCUMENTS_MANIFEST), listing)
     log.info("Wrote %d documents to %s", written, commit.path("documents"))
-    return documents
+    return as_documents(records)

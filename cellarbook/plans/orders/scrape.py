@@ -6,42 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarbook.functions.elements import elements
+from cellarbook.functions.elements import parse_page
+from cellarbook.functions.shop import DOCUMENTS_FOLDER, PAGES_FOLDER, Naming
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
+from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
 from cellarbook.plans.crawl.links import is_styled_link, link_targets
-from cellarbook.plans.crawl.pages import FETCH_ORDER, is_history_page
+from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, is_order_page, order_pages
 from cellarbook.plans.orders.extraction import RECORD_FIELDS, RECORD_SCHEMA, extract_order_fields, has_order_label
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 log = logging.getLogger(__name__)
 
 SCRAPED_ORDER_SCHEMA = f"history_fetch_id BIGINT, link_no INT, member_id BIGINT, url STRING, {RECORD_SCHEMA}"
+_TARGET = ["run_id", "url"]
 
 
-def scrape_orders(pages: DataFrame) -> dict[str, DataFrame]:
+def scrape_orders(pages: DataFrame, naming: Naming = Naming()) -> dict[str, DataFrame]:
     """The ``orders``, the ``unresolved_links`` that gave no record, and the ``links_per_page``.
 
-    A link leads to its run's latest fetch of that url. Every page is read once, both for the links it
-    offers and for the order it shows, so the joins move extracted values only.
+    A link leads to its run's latest fetch of that url. Links are extracted first, and then the orders on the pages
+    that they can lead to, so the joins move extracted values only.
     """
-    anchors = elements(F.when(is_history_page(), F.col("html")), {"a"})
-    view_links = link_targets(F.filter("anchors", is_styled_link))
-    parsed = checkpoint(extract_order_fields(pages, anchors=anchors).withColumn("links", view_links).drop("anchors"))
-
-    histories = (
-        parsed.where(is_history_page())
-        .select(F.col("fetch_id").alias("history_fetch_id"), "run_id", "member_id", "links")
+    view_links = link_targets(F.filter("page.elements", is_styled_link)).alias("links")
+    histories = stage(
+        spread_if_small(history_pages(pages))
+        .withColumn("page", parse_page(F.col("html"), {"a"}))
+        .select(F.col("fetch_id").alias("history_fetch_id"), "run_id", "member_id", view_links)
         .distinct()
     )
     links = histories.select(
         "history_fetch_id", "run_id", "member_id", F.posexplode("links").alias("link_no", "url")
     ).withColumn("link_no", F.col("link_no") + 1)
-    target = ["run_id", "url"]
-    latest = keep_greatest(parsed.select(*target, *FETCH_ORDER, *RECORD_FIELDS), target, FETCH_ORDER)
-    followed = checkpoint(salted_join(links, latest, target, spread_by=["history_fetch_id"], how="left"))
+    extracted = extract_order_fields(_possible_targets(pages, links), naming)
+    latest = keep_greatest(extracted.select(*_TARGET, *FETCH_ORDER, *RECORD_FIELDS), _TARGET, FETCH_ORDER)
+    followed = stage(salted_join(links, latest, _TARGET, spread_by=["history_fetch_id"], how="left"))
 
     reason = F.when(F.col("fetch_id").isNull(), "not_fetched").otherwise("no_order_label").alias("reason")
     return {
@@ -51,9 +52,24 @@ def scrape_orders(pages: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def order_scrape(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def _possible_targets(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """The order pages, and those few others that some link leads to."""
+    elsewhere = links.where(~is_order_page()).select(*_TARGET)
+    if elsewhere.isEmpty():
+        return order_pages(pages)
+    linked = pages.where(~is_order_page()).join(broadcast_if_small(stage(elsewhere.distinct())), _TARGET, "left_semi")
+    return order_pages(pages).unionByName(linked)
+
+
+def order_scrape(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pages_folder: str = PAGES_FOLDER,
+    documents_folder: str = DOCUMENTS_FOLDER,
+    output: str | None = None,
+) -> DataFrame:
     """Follow each saved history page's View links, write one order record per link and return the records."""
-    datasets = scrape_orders(CRAWLED_PAGES.read(spark, data_dir))
-    store = Store(spark, output)
-    log.info("Wrote %s", store.replace(**datasets))
-    return store.read("orders", datasets["orders"].schema)
+    store, naming = Store(spark, output), Naming(pages_folder=pages_folder, documents_folder=documents_folder)
+    log.info("Wrote %s", store.replace(**scrape_orders(CRAWLED_PAGES.read(spark, data_dir), naming)))
+    return store.read("orders")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.functions.dates import start_of_hour
-from cellarbook.functions.shop import ACCOUNT_PATH, is_login_attempt, is_signed_in
+from cellarbook.functions.shop import ACCOUNT_PATH, PAGES_FOLDER, Naming, is_login_attempt, is_signed_in
 from cellarbook.operators.ranking import keep_greatest
 from cellarbook.plans.crawl.pages import FETCH_ORDER, order_pages
-from cellarbook.plans.orders.extraction import HEADER_FIELDS, extract_order_fields, has_order_label
+from cellarbook.plans.orders.extraction import HEADER_FIELDS, extract_order_fields, has_order_label, pages_without_order
 from cellarbook.plans.orders.records import ORDER_KEY
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import KeyedTable, Store
@@ -38,17 +38,18 @@ def count_by_hour(fetches: DataFrame) -> DataFrame:
     )
 
 
-def _apply_order_pages(table: KeyedTable, pages: DataFrame, number: int) -> None:
+def _apply_order_pages(table: KeyedTable, naming: Naming, pages: DataFrame, number: int) -> None:
     """Upsert the batch's newest record of each order, and set aside the order pages that give none."""
-    fetches = stage(extract_order_fields(order_pages(pages)).select(*_ORDER_COLUMNS, "http_status"))
+    fetches = stage(extract_order_fields(order_pages(pages), naming).select(*_ORDER_COLUMNS, "http_status"))
     newest = keep_greatest(fetches.where(has_order_label()), table.keys, table.recency)
-    table.upsert(newest, number, set_aside=fetches.where(~has_order_label()).drop(*HEADER_FIELDS).distinct())
+    table.upsert(newest, number, set_aside=pages_without_order(fetches))
 
 
 def stream_order_store(
     spark: SparkSession,
     data_dir: str,
     *,
+    pages_folder: str = PAGES_FOLDER,
     output: str | None = None,
     files_per_batch: int | None = None,
     watch_seconds: int | None = None,
@@ -57,7 +58,7 @@ def stream_order_store(
     pages = CRAWLED_PAGES.read_stream(spark, data_dir, files_per_batch)
     schema = extract_order_fields(pages).select(*_ORDER_COLUMNS).schema
     table = KeyedTable(Store(spark, output), "orders", schema, ORDER_KEY, recency=FETCH_ORDER)
-    run_stream(pages, table.store, partial(_apply_order_pages, table), watch_seconds)
+    run_stream(pages, table.store, partial(_apply_order_pages, table, Naming(pages_folder=pages_folder)), watch_seconds)
     return table.read()
 
 

@@ -1,10 +1,12 @@
 """Streams on download listings and receipt requests."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.functions.shop import DOCUMENTS_FOLDER, ORDER_PREFIX, WAIT_SECONDS, Naming
 from cellarbook.operators.joins import lookup
 from cellarbook.plans.documents.filing import DOCUMENT_KEY, newest_files
 from cellarbook.plans.documents.receipts import ANSWER_WINDOW, as_events, confirm_requests
@@ -14,7 +16,7 @@ from cellarbook.sources.tables import DOWNLOADS, RECEIPT_REQUESTS
 from cellarbook.streaming.runner import maintain_table, run_stream
 
 
-def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
+def _apply_events(table: KeyedTable, wait: timedelta, batch: DataFrame, number: int) -> None:
     """Decide anew every request that the batch's requests and files can affect.
 
     A stream-stream outer join can report a missing file only by giving up on late ones. Here ``missing`` is
@@ -30,7 +32,7 @@ def _apply_events(table: KeyedTable, batch: DataFrame, number: int) -> None:
         orders = stage(arrived.select("order_number").distinct())
         related = lookup(nearby, orders, ["order_number"], spread_by=["request_id", "file_path"], how="left_semi")
         events = arrived.unionByName(related)
-    table.upsert(confirm_requests(events), number, events=arrived)
+    table.upsert(confirm_requests(events, wait), number, events=arrived)
 
 
 def _time_span(events: DataFrame) -> tuple[Column, Column]:
@@ -43,6 +45,8 @@ def stream_receipt_confirmation(
     spark: SparkSession,
     data_dir: str,
     *,
+    order_prefix: str = ORDER_PREFIX,
+    wait_seconds: float = WAIT_SECONDS,
     output: str | None = None,
     files_per_batch: int | None = None,
     watch_seconds: int | None = None,
@@ -51,9 +55,11 @@ def stream_receipt_confirmation(
     events = as_events(
         RECEIPT_REQUESTS.read_stream(spark, data_dir, files_per_batch),
         DOWNLOADS.read_stream(spark, data_dir, files_per_batch),
+        Naming(order_prefix),
     )
-    table = KeyedTable(Store(spark, output), "outcomes", confirm_requests(events).schema, ["request_id"])
-    run_stream(events, table.store, partial(_apply_events, table), watch_seconds)
+    wait = timedelta(seconds=wait_seconds)
+    table = KeyedTable(Store(spark, output), "outcomes", confirm_requests(events, wait).schema, ["request_id"])
+    run_stream(events, table.store, partial(_apply_events, table, wait), watch_seconds)
     return table.read()
 
 
@@ -61,10 +67,13 @@ def stream_document_filing(
     spark: SparkSession,
     data_dir: str,
     *,
+    order_prefix: str = ORDER_PREFIX,
+    documents_folder: str = DOCUMENTS_FOLDER,
     output: str | None = None,
     files_per_batch: int | None = None,
     watch_seconds: int | None = None,
 ) -> DataFrame:
     """Watch the download listings and keep, for every order and kind, the newest PDF and its archive name."""
-    manifest = newest_files(DOWNLOADS.read_stream(spark, data_dir, files_per_batch))
+    naming = Naming(order_prefix, documents_folder=documents_folder)
+    manifest = newest_files(DOWNLOADS.read_stream(spark, data_dir, files_per_batch), naming)
     return maintain_table(manifest, DOCUMENT_KEY, output, "manifest", watch_seconds)

@@ -59,7 +59,7 @@ ORDER_LABELS = [
     "<p>Order #:WEB-{}</p>", "<H1>Order no:&nbsp;WEB-{}</H1>", "<div>OrderNo: {}</div>", "<i>OrderNumber: {}</i>",
     "<h2>Your Order No: {}</h2>", "<h2>Order No {}</h2>", "<h2>Order No:</h2>", "<h2>order no: {}</h2>",
     "<h2> <i></i>Order No: {}</h2>", "<h2>Order &#35;: {}</h2>", "<h2>Order No: Order No: {}</h2>",
-    "<div><b>Order No: inner</b>Order No: {}</div>", "<h2>Order No: ../../{}</h2>", "",
+    "<div><b>Order No: inner</b>Order No: {}</div>", "<h2>Order No: ../../{}</h2>", "<h1>Order</i> No: WEB-{}</h1>", "",
 ]
 ORDER_DATES = ["7 March 2019", "07 March 2019", "2020-02-29", "1 January 2018", "2021-12-31"] * 2 + [
     "29 February 2019", "7 march 2019", "7 Mar 2019", "2019-3-7", " 7 March 2019", "7  March 2019", "today", "", None,
@@ -143,7 +143,8 @@ def _fetch(chance: random.Random, fetch_id: int) -> dict:
     digits = chance.choice(DIGITS)
     history = f"/my-account/order-history/{chance.choice(QUERIES)}", _history_body
     order = f"/my-account/order-details/?orderNumber=WEB-{digits}", _order_body
-    path, body = chance.choice([("/login", _login_body), history, history, order, order, order, order])
+    product = f"/product/{chance.choice(['aa1', 'bb1', 'ßa1', ''])}", _product_body
+    path, body = chance.choice([("/login", _login_body), product, history, history, order, order, order, order])
     if chance.random() < 0.1:
         path = chance.choice(["/product/aa1", "/login?next=1", history[0], order[0]])
     session = chance.choice(['<a href="/LogOut">Leave</a>', "logout", "log out"])
@@ -194,6 +195,20 @@ def _history_body(chance: random.Random, _: str) -> str:
     return "<table>" + "".join(f"<tr><td>{cell}</td></tr>" for cell in cells) + "</table>"
 
 
+def _product_row(chance: random.Random) -> str:
+    layouts = ["<tr><td>{0}</td><td>{1}</td></tr>"] * 4 + [
+        "{0}", "<tr><th>{0}{0}</th></tr>", "<TR><td>{1}</td><td>{0}</td><td> <b>{1}</b>&nbsp;</td></TR>",
+        "<tr><td>{0}<td>{1}", "<tr><td>{0}<table><tr><td>{0}</td><td>{1}</td></tr></table></td></tr>",
+    ]
+    link = _anchor(chance, f"/product/{chance.choice(['aa1', 'aa1', 'bb1', 'x/product/ß1', ''])}")
+    return chance.choice(layouts).format(link, chance.choice(ORDER_TOTALS))
+
+
+def _product_body(chance: random.Random, _: str) -> str:
+    parts = ["<h1> Alder\n<i>Red</i></h1>", "<H1></H1>", "<h1>", f"<p>{'dry &amp; é ' * 20}</p>", "<p>open", "<p></p>"]
+    return "".join(chance.choices([*parts, _product_row(chance)], k=4))
+
+
 def _order_body(chance: random.Random, digits: str) -> str:
     pick = chance.choice
 
@@ -222,7 +237,7 @@ def _order_body(chance: random.Random, digits: str) -> str:
 
     columns = column("Date placed", pick(ORDER_DATES)) + column("Order total", pick(ORDER_TOTALS))
     wrapper = pick(["row", "row", "row", "order-toolbar__text-columns"])
-    products = "".join(_anchor(chance, f"/product/{pick(['aa1', 'bb1'])}") for _ in range(chance.randrange(4)))
+    products = f"<table>{''.join(_product_row(chance) for _ in range(chance.randrange(5)))}</table>"
     return (
         f'<main>{pick(ORDER_LABELS).format(digits)}{pick(DECOYS)}<div class="{wrapper}">{columns}</div>'
         f'<div class="order-toolbar__row">{actions()}{actions()}</div></main>{button()}{products}'

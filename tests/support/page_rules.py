@@ -1,9 +1,12 @@
 """The page jobs done the obvious way: a tree from the standard library's parser, and loops over all pages."""
 
 import re
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
 from types import SimpleNamespace
@@ -259,3 +262,71 @@ def crawl_link_depth(data_dir: str) -> Iterator[tuple]:
                 waiting.extend((link, depth + 1) for page in run if page.url == url for link in page.links())
         for url in {page.url for page in run}:
             yield run_id, url, depths.get(url)
+
+
+def product_code(link: str) -> str | None:
+    return link.rpartition("/product/")[2].encode().upper().decode() or None
+
+
+def shown_date(text: str | None) -> date | None:
+    for pattern, layout in ((r"\d\d? [A-Z][a-z]+ \d{4}", "%d %B %Y"), (r"\d{4}-\d\d-\d\d", "%Y-%m-%d")):
+        if re.fullmatch(pattern, text or "", re.ASCII):
+            with suppress(ValueError):
+                return datetime.strptime(text, layout).date()
+    return None
+
+
+def order_line_scrape(data_dir: str) -> Iterator[tuple]:
+    for order, page in {(page.member_id, page.url): page for page in orders(data_dir)}.items():
+        innermost = (row for row in page.tree.find("tr") if not any(row.find("tr")))
+        linked = ((row, [a for a in row.find("a") if "/product/" in a.get("href")]) for row in innermost)
+        for number, (row, [link, *_]) in enumerate(((row, links) for row, links in linked if links), 1):
+            amount = "".join(cell.shown for cell in [*row.find("td")][-1:]).replace(",", "")
+            price = Decimal(amount.replace("£", "")) if re.fullmatch(r"-?£[0-9]{1,12}(\.[0-9]{2})?", amount) else None
+            placed_on = shown_date(page.header()[1])
+            yield *order, number, page.fetch_id, placed_on, link.shown, product_code(link.get("href")), price
+
+
+def product_page_scrape(data_dir: str) -> Iterator[tuple]:
+    answered = (page for page in pages(data_dir, "/product/") if (page.http_status or 400) < 400)
+    for url, page in {page.url: page for page in answered if any(page.tree.find("h1"))}.items():
+        in_order = page.tree.find()
+        heading = next(element for element in in_order if element.tag == "h1")
+        description = next((element.shown for element in in_order if element.tag == "p"), None)
+        yield url, page.fetch_id, product_code(url), heading.shown, description, page.links("/product/")
+
+
+def order_pdfs(data_dir: str) -> dict[tuple, list[dict]]:
+    found = defaultdict(list)
+    for row in read_rows(data_dir, "downloads"):
+        if name := re.fullmatch(r"(?s)WEB-([0-9]+).*\.pdf", row["file_path"].rpartition("/")[2]):
+            found[row["kind"], name[1]].append(row)
+    return found
+
+
+def link_digits(link: str | None) -> list[str]:
+    return re.findall("orderNumber=WEB-([0-9]+)", link or "")[:1]
+
+
+def wine_notes_download_plan(data_dir: str) -> Iterator[tuple]:
+    lists = [(row["scraped_at"], row["wine_notes"]) for row in read_rows(data_dir, "order_records")]
+    sightings, files = defaultdict(list), order_pdfs(data_dir)
+    for seen_at, links in lists + [(page.fetched_at, page.wine_notes()) for page in pages(data_dir, ORDER)]:
+        for link in filter(link_digits, links):
+            sightings[link_digits(link)[0]].append((seen_at, link))
+    for digits, seen in sightings.items():
+        url = min(link for seen_at, link in seen if seen_at == max(seen)[0])
+        yield digits, url, min(seen)[0], any(file["size_bytes"] for file in files["wine_notes", digits])
+
+
+def order_archive_run(data_dir: str) -> Iterator[tuple]:
+    files = order_pdfs(data_dir)
+    for member, url, _, scraped_at, number, _, _, pdf_path, receipts, notes, *_ in order_store_upsert(data_dir):
+        for kind, folder, links in (("receipt", "receipts", receipts), ("wine_notes", "wine_notes", notes)):
+            digits = next((digits for link in links for digits in link_digits(link)), None)
+            if found := sorted((file["modified_at"], file["file_path"]) for file in files[kind, digits]):
+                status = "late" if found[0][0] > scraped_at + timedelta(seconds=5) else "on_time"
+                outcome = status, found[-1][1], f"Data/{folder}/{kind}_{digits}.pdf"
+            else:
+                outcome = "missing" if digits else "no_number" if set(links) - {None} else "no_link", None, None
+            yield member, url, kind, number, pdf_path, digits, *outcome

@@ -31,7 +31,7 @@ def test_a_job_with_its_own_datasets_gets_the_output(spark, data, output):
 
 def test_options_have_the_types_of_their_arguments():
     parse = cli.build_parser().parse_args
-    assert parse(["order_page_pdf_archive", "data", "--no-unpack"]).unpack is False
+    assert parse(["order_page_pdf_archive", "data", "--unpack"]).unpack is True
     assert parse(["stream_member_cards", "data", "--watch-seconds", "5"]).watch_seconds == 5
 
 

@@ -3,8 +3,9 @@
 import os
 from datetime import datetime
 
-from cellarbook.plans.documents.filing import order_document_filing
+from cellarbook.plans.documents.filing import download_folder_inventory, order_document_filing
 from cellarbook.plans.documents.receipts import receipt_download_plan
+from cellarbook.plans.documents.wine_notes import wine_notes_download_plan
 from cellarbook.sources.store import Store
 from tests.support.compare import assert_rows
 from tests.support.tables import download, order_record, order_url, receipt_request
@@ -44,3 +45,23 @@ def test_the_work_list_skips_receipts_that_are_there_already(spark, data, output
     receipt_download_plan(spark, data.path, endpoint="https://shop.test/invoice", output=output)
     assert_rows(Store(spark, output).read("work_list"), [("WEB-2", "https://shop.test/invoice?orderNumber=WEB-2")])
     assert_rows(Store(spark, output).read("unnumbered_requests").select("request_id"), [(3,), (4,)])
+
+
+def test_an_empty_pdf_in_a_real_folder_is_counted(spark, data, tmp_path):
+    folder = tmp_path / "my downloads"
+    folder.mkdir()
+    (folder / "WEB-1.pdf").write_text("")
+    (folder / "WEB-2.pdf").write_text("four")
+    inventory = download_folder_inventory(spark, data.path, download_dir=str(folder))
+    assert_rows(inventory.select("pdf_files", "total_bytes", "empty_files"), [(2, 4, 1)])
+
+
+def test_the_notes_work_list_has_the_urls_whose_file_has_not_come(spark, data, output):
+    links = [f"/notes?orderNumber=X.{digits}" for digits in (1, 2, 3)] + ["/notes?orderNumber=XY4"]
+    data.add(
+        order_records=[order_record(1, order_url(1), wine_notes=links)],
+        downloads=[download("X.1.pdf", 0, "wine_notes"), download("X.2.pdf", 0, "wine_notes", 0), download("X.3.pdf")],
+    )
+    wine_notes_download_plan(spark, data.path, order_prefix="X.", output=output)
+    assert_rows(Store(spark, output).read("work_list"), [("2", links[1]), ("3", links[2])])
+    assert_rows(Store(spark, output).read("unnumbered_links").select("notes_url"), [(links[3],)])

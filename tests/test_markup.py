@@ -1,19 +1,27 @@
 """Reading HTML, above all broken HTML. The pages are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from cellarbook.functions.elements import attribute, elements
+from cellarbook.functions.elements import attribute, parse_page, text_of
 from cellarbook.functions.markup import decode_attributes, raw_attribute, start_tags, visible_lines
 from tests.support.compare import assert_values
+from tests.support.page_rules import TreeBuilder
 
 
 def hrefs_from_start_tags(page):
-    return decode_attributes(F.transform(start_tags(page, "a"), lambda tag: raw_attribute(tag, "href")))
+    tags = start_tags(F.coalesce(page, F.lit("")), "a")
+    return decode_attributes(F.transform(tags, lambda tag: raw_attribute(tag, "href")))
 
 
 def hrefs_from_elements(page):
-    return F.transform(elements(page, {"a"}), lambda anchor: attribute(anchor, "href"))
+    return F.transform(parse_page(page, {"a"})["elements"], lambda anchor: attribute(anchor, "href"))
+
+
+def own_texts(page):
+    return parse_page(page, {"p"})["elements"]["own_text"]
 
 
 both_readers = pytest.mark.parametrize("hrefs", [hrefs_from_start_tags, hrefs_from_elements])
@@ -54,21 +62,51 @@ def test_a_link_after_a_huge_broken_page_is_found(spark, hrefs, filler):
     assert page.select(hrefs(F.col("html"))).first()[0] == ["/last"]
 
 
-def test_open_elements_end_as_in_a_browser(spark):
+def paragraphs(page):
+    return F.transform(
+        F.array(parse_page(page, {"p"})), lambda read: F.transform(read["elements"], lambda p: text_of(read, p))
+    )[0]
+
+
+def test_open_elements_end_with_their_parent_or_the_page(spark):
     pages = {
         "<div><p>one <b>two</div>three": ["one two"],
-        "<p>one<p>two": ["one", "two"],
-        "<p>one<div>two</div>": ["one"],
+        "<p>one<p>two": ["onetwo", "two"],
+        "<p><b>one<p>two": ["onetwo", "two"],
         "<p>one<br>two</i></p>": ["onetwo"],
         "<p>&pound;1<script>2</script><!--3-->": ["£1"],
+        f"é🙂<p>{'é🙂' * 50}</p>": ["é🙂" * 50],
     }
-    assert_values(spark, lambda page: elements(page, {"p"})["text"], pages)
+    assert_values(spark, paragraphs, pages)
+
+
+def test_tag_soup_is_read_as_the_standard_librarys_parser_reads_it(spark):
+    chance = random.Random(0)
+    pieces = "<p> <p> </p> <b> </b> </i> <li> <div> </div> <br> <!--x--> one two &amp;".split() + ["long text " * 5]
+    trees = {page: TreeBuilder(page).root for page in ("".join(chance.choices(pieces, k=25)) for _ in range(300))}
+    assert_values(spark, paragraphs, {page: [p.text for p in tree.find("p")] for page, tree in trees.items()})
+    expected = {page: [p.own_text or None for p in tree.find("p")] for page, tree in trees.items()}
+    assert_values(spark, own_texts, expected)
+
+
+def test_the_parsed_page_grows_in_proportion_however_deeply_it_nests(spark):
+    lines = spark.createDataFrame([(2000,), (8000,)], "n INT").orderBy("n")
+    parsed = parse_page(F.repeat(F.lit("<p><b>a line of text\n"), F.col("n")), {"p"})
+    smaller, larger = (size for (size,) in lines.select(F.length(F.to_json(parsed))).collect())
+    assert larger < 4.5 * smaller
+
+
+def test_a_number_of_any_length_is_decoded(spark):
+    numbers = {"9" * 5000: "\ufffd", "0" * 5000 + "65": "A", "0" * 5000: "\ufffd", "x" + "f" * 5000: "\ufffd"}
+    assert_values(spark, paragraphs, {f"<p>&#{number};": [text] for number, text in numbers.items()})
+    for hrefs in (hrefs_from_start_tags, hrefs_from_elements):
+        assert_values(spark, hrefs, {f"<a href='&#{number};'>": [text] for number, text in numbers.items()})
 
 
 def test_own_text_is_the_first_child_text_node(spark):
     pages = {"<p><b>one</b>two<i></i>three": ["two"], "<p> <b></b>one": [" "], "<p>a<!-- -->b": ["a"]}
     pages["<p><b>only a child has text"] = [None]
-    assert_values(spark, lambda page: elements(page, {"p"})["own_text"], pages)
+    assert_values(spark, own_texts, pages | {"<p>one</i> two<br>three": ["one two"]})
 
 
 def test_visible_text_has_one_line_per_block(spark):

@@ -3,9 +3,17 @@
 import json
 import re
 import zlib
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
+from cellarbook.jobs import JOBS
 from cellarbook.plans.orders.archive import order_page_pdf_archive
+from cellarbook.plans.orders.archive_run import order_archive_run
+from cellarbook.plans.orders.extraction import extract_order_fields
+from cellarbook.plans.orders.lines import order_line_scrape
 from cellarbook.plans.orders.records import (
     UpsertReport,
     order_json_export,
@@ -18,7 +26,17 @@ from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES, ORDER_RECORDS
 from tests.support import page_rules
 from tests.support.compare import assert_rows, rows
-from tests.support.tables import HISTORY_URL, SITE, fetch, history_page, order_page, order_record, order_url, read_rows
+from tests.support.tables import (
+    HISTORY_URL,
+    SITE,
+    download,
+    fetch,
+    history_page,
+    order_page,
+    order_record,
+    order_url,
+    read_rows,
+)
 
 
 def test_the_scrape_writes_records_and_explains_the_other_links(spark, data, output):
@@ -45,7 +63,8 @@ def test_an_upsert_counts_its_changes_and_survives_a_stop(spark, data, output, s
     store = Store(spark, output)
 
     def upsert() -> UpsertReport:
-        return upsert_orders(ORDER_RECORDS.read(spark, data.path), CRAWLED_PAGES.read(spark, data.path), store)
+        extracted = extract_order_fields(CRAWLED_PAGES.read(spark, data.path))
+        return upsert_orders(ORDER_RECORDS.read(spark, data.path), extracted, store)
 
     data.add(order_records=[order_record(digits, order_url(digits), time=10) for digits in (1, 2)])
     assert upsert() == UpsertReport(inserted=0, updated=0, unchanged=2)
@@ -73,7 +92,9 @@ def test_documents_parse_back_to_their_records(spark, any_dir, output):
         documents = dict(rows(order_json_export(spark, any_dir, output=output)))
     records = {row["record_id"]: [(name, row[name]) for name in members] for row in read_rows(any_dir, "order_records")}
     assert {record_id: list(json.loads(text).items()) for record_id, text in documents.items()} == records
-    assert_rows(Store(spark, output).read("documents", file_format="text"), [(text,) for text in documents.values()])
+    listed = Path(output, "documents.manifest").read_text().splitlines()
+    lines = b"".join(Path(output, name).read_bytes() for name in listed).splitlines()
+    assert sorted(line.decode() for line in lines) == sorted(documents.values())
 
 
 def read_pdf(pdf: bytes) -> tuple[str, list[str]]:
@@ -102,10 +123,60 @@ def test_the_newest_print_of_an_order_becomes_a_file_with_all_its_text(spark, da
         fetch(1, order_url(1), order_page(1, "£1")),
         fetch(2, order_url(1), order_page(1, "&pound;2") + "".join(f"<li>{wine}" for wine in wines)),
         fetch(3, order_url(2), "<p>Order No: ../../outside"),
+        *(fetch(4 + n, order_url(3 + n // 2), "<p>Order No:", member=n % 2) for n in range(4)),
     ]
-    order_page_pdf_archive(spark, data.add(crawled_pages=pages), output=output)
-    files = {file.name: file for file in Path(output).parent.rglob("*.pdf")}
-    assert [file.parent.name for file in files.values()] == ["order_details"] * 2
-    _, lines = read_pdf(files["WEB-1.pdf"].read_bytes())
+    archive = order_page_pdf_archive(spark, data.add(crawled_pages=pages), unpack=True, output=output)
+    written = archive.dropna(subset="file_path").collect()
+    files = {row.fetch_id: Path(row.file_path.removeprefix("file:")) for row in written}
+    assert sorted(files) == [2, 3, 4, 5, 6, 7] and sorted(files.values()) == sorted(Path(output).parent.rglob("*.pdf"))
+    assert all(files[row.fetch_id].read_bytes() == row.pdf for row in written)
+    assert {file.parent.parent.name for file in files.values()} == {"order_details"}
+    _, lines = read_pdf(files[2].read_bytes())
     assert lines[:5] == ["Order No: WEB-1", "Date placed", "7 March 2019", "Order total", "£2"]
     assert lines[-200:] == wines
+
+
+@pytest.mark.parametrize("job", ["order_scrape", "page_links", "order_page_pdf_archive", "stream_order_store"])
+def test_an_absurd_entity_stops_no_job(spark, data, job):
+    # The damage is made up for the test.
+    entity = f"&#{'1' * 5000};"
+    damaged = f"{order_page(2)}<a href='{entity}'>{entity}"
+    pages = [fetch(1, HISTORY_URL, history_page(1, 2)), fetch(2, order_url(1), order_page(1))]
+    assert len(JOBS[job](spark, data.add(crawled_pages=[*pages, fetch(3, order_url(2), damaged)])).collect()) >= 2
+
+
+def test_a_view_link_may_lead_outside_the_order_pages(spark, data):
+    pages = [fetch(1, HISTORY_URL, '<a class="btn" href="/offer">View</a>'), fetch(2, f"{SITE}/offer", order_page(7))]
+    assert_rows(order_scrape(spark, data.add(crawled_pages=pages)).select("order_number"), [("WEB-7",)])
+
+
+def test_lines_come_from_the_latest_order_page_and_orders_without_any_are_listed(spark, data, output):
+    line = '<tr><td><a href="/product/aa1">Alder &amp;\n Co</a></td><td>£1,009.95</td></tr>'
+    pages = [
+        fetch(1, order_url(1), f"{order_page(1)}<table>{line * 3}</table>"),
+        fetch(2, order_url(1), f"{order_page(1)}<table><tr><th>Wine</th></tr>{line * 2}</table>"),
+        fetch(3, order_url(1), "Please sign in"),
+        fetch(4, order_url(2), order_page(2)),
+    ]
+    lines = order_line_scrape(spark, data.add(crawled_pages=pages), output=output)
+    values = (2, date(2019, 3, 7), "Alder & Co", "AA1", Decimal("1009.95"))
+    assert_rows(lines, [(1, order_url(1), number, *values) for number in (1, 2)])
+    assert_rows(Store(spark, output).read("orders_without_lines").select("url"), [(order_url(2),)])
+
+
+def test_the_archive_run_follows_another_sites_prefix_folders_and_wait(spark, data, output):
+    data.add(
+        crawled_pages=[fetch(1, order_url(1), order_page(1).replace("WEB-", "A+"), time=0), fetch(2, order_url(2), "")],
+        downloads=[download("in/A+1.pdf", 30), download("WEB-1.pdf", 99), download("in/A+1_n.pdf", 31, "wine_notes")],
+    )
+    options = {"order_prefix": "A+", "pages_folder": "prints", "documents_folder": "kept", "wait_seconds": 30}
+    order = ("A+1", "prints/A+1.pdf", "1")
+    expected = [
+        ("receipt", *order, "on_time", "in/A+1.pdf", "kept/receipts/receipt_1.pdf"),
+        ("wine_notes", *order, "late", "in/A+1_n.pdf", "kept/wine_notes/wine_notes_1.pdf"),
+    ]
+    for _ in range(2):
+        assert_rows(order_archive_run(spark, data.path, output=output, **options).drop("member_id", "url"), expected)
+    store = Store(spark, output)
+    assert_rows(store.read("set_aside").select("fetch_id", "reason"), [(2, "no_order_label")])
+    assert store.within("orders").next_number() == 1

@@ -1,5 +1,6 @@
 """Every job with an exact result against an independent statement of it."""
 
+import shutil
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -17,7 +18,7 @@ EXACT_JOBS = [name for name in JOBS if name in definition_files() or hasattr(pag
 SIZE_DEPENDENT_JOBS = """
     export_history_merge export_changes member_price_histograms products_bought_together wine_families
     dashboard_refresh purchase_detail_page member_request_totals member_request_pages order_link_harvest
-    crawl_link_depth order_scrape order_products_missing download_leftovers
+    crawl_link_depth order_scrape order_products_missing download_leftovers dashboard_detail_rows order_archive_run
 """.split()
 
 
@@ -45,3 +46,11 @@ def test_result(outcomes, job):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT_JOBS)
 def test_result_when_nothing_can_be_broadcast(spark, awkward_dir, as_if_large, job):
     check(spark, awkward_dir, job)
+
+
+def test_results_are_the_same_from_the_cleaned_table(spark, awkward_dir, tmp_path):
+    data_dir = str(shutil.copytree(awkward_dir, tmp_path / "data"))
+    JOBS["purchase_clean_table"](spark, data_dir, output=f"{data_dir}/cleaned")
+    jobs = "dashboard_refresh member_request_pages member_summary product_price_periods unmapped_region_codes".split()
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda job: check(spark, data_dir, job), jobs))
