@@ -16,9 +16,12 @@ from cellarbook.plans.purchases.cleaning import read_parsed, with_label
 from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.scratch import checkpoint
 
-# Prices, and years from harvest to the drinking window, are learned within these ranges so that no typo dominates.
-_USUAL_POUNDS = (0.01, 100_000.0)
-_MATURING_YEARS = (0, 25)
+# Names that are further off than this, in the logarithm of the price or in years, count less.
+_USUAL_PRICE_ERROR = 1.0
+_USUAL_YEARS_ERROR = 5.0
+
+# The logarithms of the positive numbers that a double can hold.
+_FINITE_LOGARITHMS = (-744.0, 709.0)
 
 
 def predict_types(purchases: DataFrame, type_labels: DataFrame) -> DataFrame:
@@ -40,8 +43,10 @@ def predict_prices(purchases: DataFrame) -> DataFrame:
     The model is linear in the logarithm of the price, so every term is a factor on it.
     """
     paid = F.when(F.col("purchase_price") > 0, pence(F.col("purchase_price")))
+    facets = ("region_code", "drink_date")
+    # Rows are counted once per region and once per window. That doubles both sums, and leaves the mean as it is.
     names = (
-        purchases.groupBy("product_name", "region_code", "drink_date")
+        purchases.groupingSets([["product_name", facet] for facet in facets], "product_name", *facets)
         .agg(
             F.count("*").alias("count"),
             F.count(paid).alias("priced"),
@@ -65,8 +70,8 @@ def predict_prices(purchases: DataFrame) -> DataFrame:
         maturing=wine.drink_start_year(window) - harvest,
         keeping=wine.drink_end_year(window) - wine.drink_start_year(window),
     )
-    return regress(described, F.log(_within(F.col("actual_price"), *_USUAL_POUNDS))).select(
-        "product_name", "actual_price", "held_out", F.exp("prediction").alias("predicted_price")
+    return regress(described, _finite(F.log("actual_price")), _USUAL_PRICE_ERROR).select(
+        "product_name", "actual_price", "held_out", F.exp(_finite(F.col("prediction"))).alias("predicted_price")
     )
 
 
@@ -74,12 +79,17 @@ def predict_drink_starts(purchases: DataFrame) -> DataFrame:
     """Each vintage wine's earliest stated drinking year, and the one that its words, region and price suggest."""
     log_price = F.log("purchase_price")
     names = (
-        purchases.groupBy("product_name", "region_code", "drink_date")
-        .agg(F.count("*").alias("count"), F.count(log_price).alias("priced"), F.sum(log_price).alias("log_prices"))
+        purchases.groupBy("product_name", "region_code")
+        .agg(
+            F.count("*").alias("count"),
+            F.count(log_price).alias("priced"),
+            F.sum(log_price).alias("log_prices"),
+            F.min("drink_start_year").alias("known_start"),
+        )
         .groupBy("product_name")
         .agg(
             F.min(wine.vintage(F.col("product_name"))).alias("vintage"),
-            F.min(wine.drink_start_year(F.col("drink_date"))).alias("known_start"),
+            F.min("known_start").alias("known_start"),
             commonest("region_code", "count").alias("region_code"),
             F.try_divide(F.sum("log_prices"), F.sum("priced")).alias("log_price"),
         )
@@ -87,13 +97,14 @@ def predict_drink_starts(purchases: DataFrame) -> DataFrame:
         .withColumn("harvest", _harvest_year(F.col("product_name")))
     )
     described = _described(names, region=F.col("region_code"), price_level=F.floor(4 * F.col("log_price")))
-    predicted = regress(described, _within(F.col("known_start") - F.col("harvest"), *_MATURING_YEARS))
+    predicted = regress(described, F.col("known_start") - F.col("harvest"), _USUAL_YEARS_ERROR)
     start = (F.col("harvest") + F.round("prediction")).cast("int").alias("predicted_start")
     return predicted.select("product_name", "vintage", "known_start", "held_out", start)
 
 
-def _within(value: Column, least: float, greatest: float) -> Column:
-    return F.when(value < least, least).when(value > greatest, greatest).otherwise(value)
+def _finite(logarithm: Column) -> Column:
+    least, greatest = _FINITE_LOGARITHMS
+    return F.when(logarithm < least, least).when(logarithm > greatest, greatest).otherwise(logarithm)
 
 
 def _harvest_year(product_name: Column) -> Column:

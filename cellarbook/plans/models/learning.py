@@ -1,23 +1,29 @@
 """Learning from product names, each described by a list of ``terms``: its words, and facts like ``region=VZ``.
 
-Models see one row per distinct name, not per purchase, and are fitted in a single pass. Their size is set
-by their vocabulary and doesn't grow with the data.
+Models see one row per distinct name, not per purchase, and use every term, however rare.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.regression import LinearRegression
+import math
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellarbook.operators.joins import lookup
+from cellarbook.sources.scratch import stage
+
 HOLD_OUT_EVERY = 5
-CLASSIFIER_TERMS = 50_000
-REGRESSION_TERMS = 600
 
+# Naive Bayes takes every term to have been seen this often with every label, besides its real count.
+_PRIOR_COUNT = 0.05
 # The ridge penalty, as a number of imaginary names that speak for a term having no effect.
 _PRIOR_NAMES = 3.0
 
+# Regressions hash the terms into this many places, which bounds a model's size. Terms may share one, but none is lost.
+_PLACES = 1 << 22
+_REWEIGHTINGS = 2
+
 
 def is_held_out(product_name: Column) -> Column:
     """Whether a name is kept from training. Going by length holds all vintages of a wine out together."""
@@ -32,30 +38,66 @@ def name_terms(product_name: Column, **facts: Column) -> Column:
 
 
 def classify(names: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Add a naive Bayes ``prediction`` of a text ``label``; null if no name can be learned from."""
+    """Add a naive Bayes ``prediction`` of a text ``label``; null if no name can be learned from.
+
+    The terms' weights stay in a table that is joined to the names. Only totals per label are collected.
+    """
     training = names.where(~F.col("held_out") & F.col(label).isNotNull())
-    if training.isEmpty():
+    totals = sorted(training.groupBy(label).agg(F.count("*"), F.sum(F.size("terms"))).collect())
+    if not totals:
         return names.withColumn(prediction, F.lit(None).cast("string"))
-    stages = [
-        StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc"),
-        _vectorizer(CLASSIFIER_TERMS),
-        NaiveBayes(smoothing=0.05),
-    ]
-    indexer, vectorizer, model = Pipeline(stages=stages).fit(training).stages
-    decoder = IndexToString(inputCol="prediction", outputCol=prediction, labels=indexer.labels)
-    return decoder.transform(model.transform(vectorizer.transform(names))).select(*names.columns, prediction)
-
-
-def regress(names: DataFrame, target: Column) -> DataFrame:
-    """Add a ridge regression's ``prediction`` of a numeric target; null if no name can be learned from."""
-    training = names.withColumn("label", target).where(~F.col("held_out") & F.col("label").isNotNull())
-    count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return names.withColumn("prediction", F.lit(lowest).cast("double"))
-    regression = LinearRegression(solver="normal", regParam=_PRIOR_NAMES / count, standardization=False)
-    model = Pipeline(stages=[_vectorizer(REGRESSION_TERMS), regression]).fit(training)
-    return model.transform(names).select(*names.columns, "prediction")
-
-
-def _vectorizer(terms: int) -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=terms)
+    labels, name_counts, term_counts = (F.lit(list(column)) for column in zip(*totals))
+
+    per_label = training.withColumn("term", F.explode("terms")).groupBy("term", label).count()
+    by_label = F.map_from_entries(F.collect_list(F.struct(label, "count"))).alias("counts")
+    counts = stage(per_label.groupBy("term").agg(by_label))
+    smoothing = _PRIOR_COUNT * counts.count()
+
+    def log_share(name: Column, total: Column) -> Column:
+        return F.log((F.coalesce(F.try_element_at("counts", name), F.lit(0)) + _PRIOR_COUNT) / (total + smoothing))
+
+    weights = stage(counts.select("term", F.zip_with(labels, term_counts, log_share).alias("weights")))
+    terms = names.select("product_name", F.explode("terms").alias("term"))
+    evidence = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(totals))))
+    scored = (
+        lookup(terms, weights, ["term"], spread_by=["product_name"])
+        .groupBy("product_name")
+        .agg(evidence.alias("scores"))
+        .withColumn("scores", F.zip_with("scores", name_counts, lambda score, count: F.round(score + F.log(count), 9)))
+    )
+    best = labels[F.array_position("scores", F.array_max("scores")) - 1]
+    return names.join(scored.select("product_name", best.alias(prediction)), "product_name")
+
+
+def regress(names: DataFrame, target: Column, usual_error: float) -> DataFrame:
+    """Add a ridge regression's ``prediction`` of a numeric target; null if no name can be learned from.
+
+    The loss is Huber's, by reweighting: a name that is further than ``usual_error`` from its prediction, at first
+    the median, pulls no harder than one at that distance. So a typo can't dominate, and no target is altered.
+    """
+    label = F.col("label")
+    places = F.transform("terms", lambda term: F.pmod(F.xxhash64(term), F.lit(_PLACES)).cast("string"))
+    labelled = names.withColumns({"label": F.when(~F.col("held_out"), target).cast("double"), "places": places})
+    training = labelled.dropna(subset="label")
+    median, spread = training.agg(F.percentile_approx(label, 0.5), F.stddev_pop(label)).first()
+    if not spread:
+        return names.withColumn("prediction", F.lit(median).cast("double"))
+
+    vectorizer = CountVectorizer(inputCol="places", outputCol="features", vocabSize=_PLACES).fit(training)
+    vectors = vectorizer.transform(labelled)
+    predicted = vectors.withColumn("prediction", F.lit(median))
+    weight = usual_error / F.greatest(F.abs(label - F.col("prediction")), F.lit(usual_error))
+    for _ in range(_REWEIGHTINGS):
+        weighted = predicted.dropna(subset="label").select("features", label, weight.alias("weight"))
+        predicted = _fit_ridge(weighted).transform(vectors)
+    return predicted.select(*names.columns, "prediction")
+
+
+def _fit_ridge(weighted: DataFrame) -> LinearRegressionModel:
+    """Spark divides the penalty by the labels' deviation and the loss by their weight. Both are undone here."""
+    moments = (F.sum(F.col("weight") * F.col("label") ** power) for power in range(3))
+    weight, first, second = weighted.agg(*moments).first()
+    deviation = math.sqrt(max(second / weight - (first / weight) ** 2, 0.0))
+    penalty = _PRIOR_NAMES * deviation / weight
+    regression = LinearRegression(solver="l-bfgs", weightCol="weight", regParam=penalty, standardization=False)
+    return regression.setTol(1e-4).fit(weighted)

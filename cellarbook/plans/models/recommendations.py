@@ -12,6 +12,7 @@ from cellarbook.functions.evaluation import evaluate_once
 from cellarbook.functions.wine import name_stem
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.ranking import aggregate_preceding, commonest, top_per_group
+from cellarbook.operators.sizing import shuffle_partitions
 from cellarbook.plans.purchases.cleaning import read_parsed
 from cellarbook.sources.scratch import checkpoint, stage
 
@@ -23,6 +24,8 @@ PRIOR_WINES = 10.0
 
 # Most members find enough unbought wines within this many places of a shelf.
 _SHELF_FRONT = 40
+# A long range of places to score is shared among tasks in runs of this many.
+_PLACES_PER_RUN = 1000
 _ALL_WINES = "(all wines)"
 
 
@@ -75,14 +78,16 @@ def _places_to_score(owned: DataFrame, shelves: DataFrame, count: int) -> DataFr
     return (
         lookup(tastes, shelves.drop("shelf_share"), ["shelf", "rank"], spread_by=["member_id"], how="left")
         .withColumn("score_to_beat", F.zeroifnull(F.max(_score()).over(Window.partitionBy("member_id"))))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "rank", F.lit(_PLACES_PER_RUN))))
+        .repartition(shuffle_partitions(owned), "member_id", "first")
+        .withColumn("rank", F.explode(F.sequence("first", F.least("rank", F.col("first") + _PLACES_PER_RUN - 1))))
         .select("member_id", "shelf", "rank", "liking", "score_to_beat")
     )
 
 
 def _rank_shelves(owned: DataFrame, year: int) -> DataFrame:
     """Each wine's ``rank`` by popularity on its shelves, and each region shelf's share of all buyers."""
-    recency = F.pow(YEARLY_DECAY, F.least(year - 1 - F.col("last_year"), F.lit(20)))
+    recency = F.pow(YEARLY_DECAY, year - 1 - F.col("last_year"))
     wines = checkpoint(
         owned.groupBy("wine", "region_code")
         .agg(F.count("*").alias("buyers"), F.sum(recency).alias("popularity"))
@@ -99,17 +104,20 @@ def _rank_shelves(owned: DataFrame, year: int) -> DataFrame:
         .agg(F.sum("buyers").alias("buyers"))
         .select("shelf", (F.col("buyers") / F.max("buyers").over(Window.partitionBy())).alias("shelf_share"))
     )
-    # Popularity goes in fine steps, and a hash orders the wines of a step. So the long tail of equally
-    # unpopular wines is ranked by many tasks.
-    step = F.floor(64 * F.log("popularity"))
+    # Tasks rank narrow steps of popularity apart. The long tail of equally unpopular wines lies exactly on the
+    # steps' lower edges, where a hash shares it among further tasks.
+    popularity = F.col("popularity")
+    width = F.pow(2, F.floor(F.log2(popularity)) - 6)
+    step = F.floor(F.try_divide(popularity, width)) * width
+    lot = F.when(popularity == step, F.pmod(F.hash("wine"), F.lit(256))).otherwise(256)
     ranked = aggregate_preceding(
-        wines.select("shelf", "wine", F.exp(step / 64).alias("popularity")),
+        wines.select("shelf", "wine", popularity),
         "ahead",
         F.sum,
         F.lit(1),
         keys=["shelf"],
-        order=["wine"],
-        chunk=F.struct("popularity", F.pmod(F.hash("wine"), F.lit(256)).alias("lot")),
+        order=["popularity", "wine"],
+        chunk=F.struct(step.alias("step"), lot.alias("lot")),
         descending=True,
     )
     return ranked.withColumn("rank", F.coalesce("ahead", F.lit(0)) + 1).drop("ahead").join(shares, "shelf")

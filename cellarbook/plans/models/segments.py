@@ -7,7 +7,7 @@ doesn't grow with the purchases.
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.operators.sizing import broadcast_if_small
@@ -19,8 +19,8 @@ from cellarbook.sources.store import publish
 STARTS = 3
 
 
-def assign_segments(purchases: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each member's ``purchases``, their share of each of the ``types`` as ``features``, and their ``segment``."""
+def assign_segments(purchases: DataFrame, segments: int, seed: int) -> tuple[DataFrame, Column]:
+    """Each member's ``purchases``, ``segment`` and share of each type as ``features``; and the list of the types."""
     counts = checkpoint(purchases.groupBy("member_id", "product_type").count())
     types = F.lit(sorted(counts.agg(F.collect_set("product_type")).first()[0])).cast("array<string>")
     members = counts.groupBy("member_id").agg(
@@ -35,15 +35,15 @@ def assign_segments(purchases: DataFrame, segments: int, seed: int) -> DataFrame
         k_means = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
         models = (k_means.setSeed(STARTS * seed + start).fit(profiles) for start in range(STARTS))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
-    return assigned.withColumn("types", types)
+    return assigned, types
 
 
-def describe_segments(members: DataFrame) -> DataFrame:
+def describe_segments(members: DataFrame, types: Column) -> DataFrame:
     """Each segment's number of members and its ``centre``, the mean share of each type."""
-    centres = members.groupBy("segment", "types").agg(
+    centres = members.groupBy("segment").agg(
         F.count("*").alias("members"), vector_to_array(Summarizer.mean(F.col("features"))).alias("shares")
     )
-    return centres.select("segment", "members", F.map_from_arrays("types", "shares").alias("centre"))
+    return centres.select("segment", "members", F.map_from_arrays(types, "shares").alias("centre"))
 
 
 def measure_distances(members: DataFrame, segments: DataFrame) -> DataFrame:
@@ -58,5 +58,5 @@ def member_taste_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 8, seed: int = 0, output: str | None = None
 ) -> DataFrame:
     """Group members by the mix of product types they buy, and write each segment's size and centre."""
-    members = assign_segments(read_cleaned(spark, data_dir), segments, seed)
-    return measure_distances(members, publish(describe_segments(members), output, "segments"))
+    members, types = assign_segments(read_cleaned(spark, data_dir), segments, seed)
+    return measure_distances(members, publish(describe_segments(members, types), output, "segments"))

@@ -1,14 +1,18 @@
 """The learned estimates: accuracy on held-out data, and no influence of that data on the model."""
 
+import itertools
 import math
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cellarbook.definitions import definition
+from cellarbook.plans.models import recommendations
 from cellarbook.plans.models.attributes import drink_start_estimate, price_estimate, type_from_name
 from cellarbook.plans.models.forecast import monthly_spend_forecast
+from cellarbook.plans.models.learning import classify, regress
 from cellarbook.plans.models.recommendations import member_recommendations
 from cellarbook.plans.models.segments import member_taste_segments
 from cellarbook.sources.store import Store
@@ -109,6 +113,38 @@ def test_held_out_answers_do_not_reach_the_model(spark, tmp_path, job, change):
     assert_rows(predictions[0], rows(predictions[1]))
 
 
+def test_the_windows_of_a_held_out_name_do_not_choose_its_region(spark, tmp_path):
+    training = [purchase("Ash 2016", "AA1", drink="2017 - 2040"), purchase("Box 2016", "BB1", drink="2031 - 2040")]
+    predictions = []
+    for variant, ends in enumerate([(2030, 2030, 2030), (2030, 2031, 2032)]):
+        held_out = [purchase("Cedar 2018", "AA2", drink=f"2019 - {end}") for end in ends]
+        held_out += [purchase("Cedar 2018", "BB2", drink="2019 - 2030")] * 2
+        data_dir = DataFolder(tmp_path / str(variant)).add(purchases=training + held_out)
+        predictions.append(rows(drink_start_estimate(spark, data_dir)))
+    assert predictions[0] == predictions[1]
+
+
+def test_a_deciding_word_is_learned_among_sixty_thousand_commoner_ones(spark):
+    number = F.col("id")
+    rare, held_out = number >= 6000, number == 6009
+    common = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda term: (number % 600 * 100 + term).cast("string"))
+    terms = F.array_append(F.when(rare, F.array(F.lit("tawny"))).otherwise(common), "(any)")
+    kind = F.when(rare, "port").otherwise("wine")
+    names = spark.range(6010, numPartitions=1).select(number, held_out, terms, kind)
+    names = names.toDF("product_name", "held_out", "terms", "kind")
+    assert classify(names, "kind", "guess").where("held_out").first().guess == "port"
+    assert regress(names, (F.col("kind") == "port").cast("int"), 1.0).where("held_out").first().prediction > 0.5
+
+
+def test_a_long_wait_is_learned_and_a_typo_is_not(spark, data):
+    def wines(name: str, wait: int) -> list[dict]:
+        return [purchase(f"{name} {year}", drink=f"{year + wait} - 9999") for year in range(1930, 2010)]
+
+    data.add(purchases=[*wines("Port", 40), *wines("Rose", 1), purchase("Rose 2015", drink="9016 - 9999")])
+    estimates = dict(drink_start_estimate(spark, data.path).select("product_name", "predicted_start").collect())
+    assert [estimates["Port 2000"], estimates["Rose 2000"]] == pytest.approx([2040, 2001], abs=2)
+
+
 @pytest.mark.parametrize("job", [type_from_name, price_estimate, drink_start_estimate])
 def test_one_training_name_is_enough_and_none_gives_null(spark, data, job):
     labels = [{"region_code": "AA", "label": "Aldshire"}]
@@ -150,6 +186,23 @@ def test_recommendations_ignore_the_year_they_are_for(spark, data):
     assert_rows(member_recommendations(spark, data.path), [(1, 1, "birch")])
 
 
+def test_a_member_who_owns_most_wines_is_scored_by_many_tasks(spark, data, as_if_large, monkeypatch):
+    names = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=3)]
+    data.add(purchases=[purchase(name, member=member) for member in (1, 2) for name in names[:-3]])
+    data.add(purchases=[purchase(name, member=3) for name in names[-3:]])
+    places_to_score, per_task = recommendations._places_to_score, []
+
+    def measured(*arguments):
+        places = places_to_score(*arguments)
+        per_task.extend(count for _, count in places.groupBy(F.spark_partition_id()).count().collect())
+        return places
+
+    monkeypatch.setattr(recommendations, "_PLACES_PER_RUN", 10)
+    monkeypatch.setattr(recommendations, "_places_to_score", measured)
+    assert_rows(member_recommendations(spark, data.path).where("member_id = 1").select("wine"), zip(names[-3:]))
+    assert max(per_task) < sum(per_task) / 4
+
+
 def _segment_fit(spark, data_dir: str, output: str) -> tuple[pd.DataFrame, pd.DataFrame, pd.DataFrame]:
     lines = run_sql(data_dir, f"SELECT member_id, product_type FROM {CLEANED}").to_pandas()
     profiles = pd.crosstab(lines.member_id, lines.product_type, normalize="index")
