@@ -5,10 +5,12 @@ as in Li et al., "PFP: Parallel FP-Growth for Query Recommendation" (2008): item
 bounded load, and a basket travels once to each stripe that it has an item of. A task counts its items'
 partners in NumPy and returns only the frequent ones, so the pairs within a basket never become rows.
 
+* Every large basket is dealt into blocks of bounded size. Each block by itself, and each two of them, form a
+  tile that is treated as a basket, so no row grows with a basket. A small basket is a single tile.
 * An item whose load exceeds a stripe's is counted by its partners' stripes. Pairs of two such items are
-  counted per share of the baskets and added up afterwards.
-* A pair that shares ``n`` baskets still shares one without the ``n - 1`` largest. Those giants are never
-  gathered and never travel. Each is just a bit that its items carry, so it costs no more than its size.
+  counted per share of the tiles and added up afterwards.
+* A pair that shares ``n`` baskets still shares one without the ``n - 1`` largest. Those giants never
+  travel. Each is just a bit that its items carry, so it costs no more than its size.
 """
 
 import sys
@@ -29,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # An item's load is the total size of its baskets. A stripe of this load takes about 200 MB to count.
 STRIPE_LOAD = 8_000_000
 
+BLOCK_ITEMS = 1000
+
 # The giants' bits fit in a signed byte.
 _MAX_GIANTS = 7
 
@@ -36,7 +40,9 @@ _MAX_GIANTS = 7
 _STRIPE_COUNTS = "one LONG, other LONG, ordinary LONG, giants LONG"
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, stripe_load: int = STRIPE_LOAD) -> DataFrame:
+def frequent_pairs(
+    entries: DataFrame, min_baskets: int, stripe_load: int = STRIPE_LOAD, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets.
 
     ``baskets`` is the number they share; ``baskets_a`` and ``baskets_b`` are each item's own. ``entries``
@@ -44,7 +50,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, stripe_load: int = STRI
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    contents = _distinct_contents(entries, giants=min(min_baskets - 1, _MAX_GIANTS))
+    contents = _distinct_contents(entries, min(min_baskets - 1, _MAX_GIANTS), block_items)
     items = stage(
         contents.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.sum("size").alias("load"), F.bit_or("giant").alias("giants"))
@@ -67,41 +73,51 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, stripe_load: int = STRI
     return named.toDF("item_a", "item_b", "baskets", "baskets_a", "baskets_b")
 
 
-def _distinct_contents(entries: DataFrame, giants: int) -> DataFrame:
-    """Each basket's distinct items with its ``size``. A giant has a bit in ``giant``, and a size of 1."""
-    largest_first = [F.desc("count"), "basket"]
+def _distinct_contents(entries: DataFrame, giants: int, block_items: int) -> DataFrame:
+    """Each basket's distinct items, with their ``block``, its number of ``blocks`` and about its ``size``.
+
+    A giant has a bit in ``giant``, and a size of 1.
+    """
+    sizes, largest_first = stage(entries.groupBy("basket").count()), [F.desc("count"), "basket"]
     bit = F.pow(2, F.row_number().over(Window.orderBy(*largest_first)) - 1).cast("byte").alias("giant")
-    largest = entries.groupBy("basket").count().orderBy(*largest_first).limit(giants).select("basket", bit)
-    baskets = checkpoint(
-        entries.join(F.broadcast(largest), "basket", "left")
-        .fillna({"giant": 0})
-        .groupBy("basket", "giant", F.when(F.col("giant") > 0, F.col("item")).alias("kept_apart"))
+    largest = sizes.orderBy(*largest_first).limit(giants).select("basket", bit)
+    cut = sizes.join(F.broadcast(largest), "basket", "left").withColumn("blocks", F.ceil(F.col("count") / block_items))
+    special = stage(cut.where(F.isnotnull("giant") | (F.col("blocks") > 1)))
+    blocks = checkpoint(
+        lookup(entries, special, ["basket"], spread_by=["item"], how="left")
+        .fillna({"giant": 0, "blocks": 1})
+        .groupBy("basket", "giant", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_set("item").alias("items"))
     )
-    sized = baskets.withColumn("size", F.size("items"))
-    return sized.select("basket", "giant", "size", F.explode("items").alias("item"))
+    size = F.when(F.col("giant") > 0, 1).otherwise(F.size("items") * (2 * F.col("blocks") - 1))
+    return blocks.withColumn("size", size).withColumn("item", F.explode("items")).drop("items")
 
 
 def _parcels(contents: DataFrame, items: DataFrame, stripe_load: int) -> DataFrame:
-    """For each basket and stripe, the ``ids`` of the stripe's ``own`` items followed by those of later stripes.
+    """For each tile and stripe, the ``ids`` of the stripe's ``own`` items followed by those of later stripes.
 
-    Stripes are in descending order. Overloaded items come last, in a negative stripe that the basket picks.
+    Stripes are in descending order. Overloaded items come last, in a negative stripe that the tile picks. Where a
+    tile has two blocks, ``sides`` has a different bit for the items of each.
     """
     total_load = items.agg(F.sum("load")).first()[0] or 0
     stripe_count = max(4 * shuffle_partitions(items), total_load // stripe_load + 1)
-    by_item, by_basket = (F.pmod(F.xxhash64(column), F.lit(stripe_count)) for column in ("id", "basket"))
-    stripe = F.when(F.col("load") <= stripe_load, by_item).otherwise(-1 - by_basket).alias("stripe")
-    baskets = (
+    block, other = F.col("block"), F.col("other")
+    tile = [F.col("basket"), F.least(block, other), F.greatest(block, other)]
+    side = F.when(block < other, 1).when(block > other, 2).otherwise(0).cast("byte").alias("sides")
+    by_item, by_tile = (F.pmod(F.xxhash64(*columns), F.lit(stripe_count)) for columns in (["id"], tile))
+    stripe = F.when(F.col("load") <= stripe_load, by_item).otherwise(-1 - by_tile).alias("stripe")
+    tiles = (
         lookup(contents.where(F.col("size") > 1), items, ["item"], spread_by=["basket"])
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(F.struct(stripe, "id", "giants")), asc=False).alias("items"))
-        .select(F.col("items.stripe").alias("stripes"), F.col("items.id").alias("ids"), "items.giants")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .groupBy(*tile)
+        .agg(F.sort_array(F.collect_list(F.struct(stripe, "id", "giants", side)), asc=False).alias("items"))
+        .select(F.col("items.stripe").alias("stripes"), F.col("items.id").alias("ids"), "items.giants", "items.sides")
     )
     start, size = F.array_position("stripes", F.col("stripe")), F.size("stripes")
-    return baskets.withColumn("stripe", F.explode(F.array_distinct(F.slice("stripes", 1, size - 1)))).select(
+    return tiles.withColumn("stripe", F.explode(F.array_distinct(F.slice("stripes", 1, size - 1)))).select(
         "stripe",
         (size - F.size(F.array_remove("stripes", F.col("stripe")))).alias("own"),
-        *(F.slice(column, start, size).alias(column) for column in ("ids", "giants")),
+        *(F.slice(column, start, size).alias(column) for column in ("ids", "giants", "sides")),
     )
 
 
@@ -116,8 +132,9 @@ def _count_stripe(parcels: pa.Table, min_baskets: int) -> pa.Table:
     offsets, own = lists.offsets.to_numpy(), parcels["own"].to_numpy()
     places = _runs(offsets[:-1], own)
     partners = np.repeat(offsets[1:], own) - places - 1
-    cells = np.repeat(items[places] * len(ids), partners) + items[_runs(places + 1, partners)]
-    cells, ordinary = np.unique(cells, return_counts=True)
+    later, sides = _runs(places + 1, partners), parcels["sides"].combine_chunks().values.to_numpy()
+    cells = np.repeat(items[places] * len(ids), partners) + items[later]
+    cells, ordinary = np.unique(cells[np.repeat(sides[places], partners) & sides[later] == 0], return_counts=True)
 
     one, other = np.divmod(cells, len(ids))
     shared_giants = np.bitwise_count(giants[one] & giants[other]).astype(np.int64)

@@ -15,22 +15,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, MapType, StringType
 
-from cellarbook.operators.joins import lookup
+from cellarbook.functions.dates import start_of_minute
+from cellarbook.operators.joins import keep_newer, lookup
+from cellarbook.operators.ranking import aggregate_preceding
 from cellarbook.sources.scratch import stage
+from cellarbook.sources.store import KeyedTable, Store
 
 # Tasks get this module's functions with the job, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# One row, and one task at a time, holds at most this many edges.
+EDGES_PER_BLOCK = 20_000
 
-def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+_NODE = ["graph", "node"]
+
+
+def shortest_depths(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Rows of ``graph``, ``node`` and ``depth`` for every node that can be reached from its graph's start.
 
-    ``starts`` has ``graph`` and ``node``. ``edges`` has ``graph``, ``source``, ``target`` and ``block``. The
-    caller chooses blocks that fit in a task; the choice affects only the speed. Nodes are strings.
+    ``starts`` has ``graph`` and ``node``. ``edges`` has ``graph``, ``source``, ``target`` and a ``time``, and is read
+    twice. Nodes are strings. Times affect only the speed: the search is fastest if they tend to rise along paths.
     """
-    blocks = stage(edges.groupBy("graph", "block").agg(F.collect_list(F.struct("source", "target")).alias("edges")))
+    blocks = stage(_pack(edges, edges_per_block))
     depths = _advance(blocks, starts.withColumn("depth", F.lit(0)))
-    split_graphs = stage(blocks.groupBy("graph").agg((F.count("*") > 1).alias("split")).where("split"))
+    split_graphs = stage(blocks.where(F.col("block") == 1).select("graph", F.lit(True).alias("split")))
     if split_graphs.isEmpty():
         return depths
 
@@ -40,15 +48,24 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return finished.unionByName(_settle(blocks, depths.where("split").drop("split")))
 
 
-def _settle(blocks: DataFrame, depths: DataFrame) -> DataFrame:
-    """Advance from the nodes whose depth has just improved, until there are none."""
-    frontier = depths
+def _pack(edges: DataFrame, edges_per_block: int) -> DataFrame:
+    """Number each graph's edges in the order of time, and cut them into blocks by count."""
+    order, minute = ["time", "source", "target"], start_of_minute(F.col("time"))
+    numbered = aggregate_preceding(edges, "before", F.sum, F.lit(1), keys=["graph"], order=order, chunk=minute)
+    block = F.floor(F.coalesce("before", F.lit(0)) / edges_per_block).alias("block")
+    return numbered.groupBy("graph", block).agg(F.collect_list(F.struct("source", "target")).alias("edges"))
+
+
+def _settle(blocks: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Advance from the nodes whose depth has just improved, until there are none. Only improvements are written."""
+    depths = KeyedTable(Store(blocks.sparkSession), "depths", frontier.schema, _NODE)
+    nearness = -F.col("depth")
     while not frontier.isEmpty():
-        known = depths.withColumnRenamed("depth", "known")
-        compared = stage(known.join(_advance(blocks, frontier), ["graph", "node"], "full"))
-        frontier = compared.where(F.col("known").isNull() | (F.col("depth") < F.col("known"))).drop("known")
-        depths = compared.select("graph", "node", F.least("depth", "known").alias("depth"))
-    return depths
+        depths.upsert(frontier)
+        reached = stage(_advance(blocks, frontier)).withColumn("nearness", nearness)
+        improved = keep_newer(reached, depths.versions().withColumn("nearness", nearness), _NODE, ["nearness"])
+        frontier = stage(improved.select(*frontier.columns))
+    return depths.read()
 
 
 def _advance(blocks: DataFrame, frontier: DataFrame) -> DataFrame:

@@ -1,52 +1,66 @@
-"""Stratified samples that depend only on the rows and the seed, not on row order or partitioning."""
+"""Stratified samples that depend only on the rows and the seed, not on row order or partitioning.
 
+Every row gets an exponentially distributed waiting time, and the earliest of each stratum are taken. Among ``c`` equal
+rows the first comes up after a wait of rate ``c``, the next after a further one of rate ``c - 1``, and so on. This
+yields the earliest copies directly, however many there are.
+
+Only rows that come up before a deadline are shuffled. A row's own hash rules it out unless it has very many copies,
+and a thin scan finds the rows that have. If too few come up in time, the draw is repeated with a later deadline.
+"""
+
+import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import lookup
 from cellarbook.operators.ranking import top_per_group
-from cellarbook.operators.sizing import broadcast_if_small
-from cellarbook.sources.scratch import checkpoint, stage
+from cellarbook.sources.scratch import stage
+
+# The thin scan expects to see a row with very many copies this often. It needs two sightings, which fails with a
+# chance of 1e-20.
+_EXPECTED_SIGHTINGS = 50
 
 
-def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
+def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int, margin: float = 1.0) -> DataFrame:
     """Draw ``size`` rows from each stratum without replacement, or all that it has.
 
-    Adds ``sample_no``, which counts from 1 in the stratum, and ``weight``, the number of rows that each
-    drawn row stands for. Equal rows are drawn independently. Only fingerprints are shuffled; the drawn
-    rows are then picked up in a second scan.
+    Adds ``sample_no``, which counts from 1 in the stratum, and ``weight``, the number of rows that each drawn row
+    stands for. Equal rows are drawn independently. ``margin`` scales the first deadline, and never changes the result.
     """
+    sizes = stage(rows.groupBy(stratum).agg(F.count("*").alias("_rows")))
+    wanted = F.least("_rows", F.lit(size))
+    total = sizes.dropna().agg(F.zeroifnull(F.sum(wanted))).first()[0]
     # The hash passes over nulls, so their places are hashed as well.
     marked = rows.withColumn("_fingerprint", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
-    identity = [stratum, "_fingerprint"]
-    counted = checkpoint(marked.groupBy(*identity).agg(F.count("*").alias("_copies")))
-    drawn = broadcast_if_small(stage(_draw(counted, stratum, size, seed)))
-    originals = marked.join(drawn, identity, "left_semi").distinct()
-    return originals.join(drawn, identity).drop("_fingerprint")
+    marked = lookup(marked, sizes, [stratum], spread_by=["_fingerprint"])
+    for attempt in itertools.count():
+        expected = margin * 4**attempt * (size + 6 * math.sqrt(size) + 20)
+        drawn = stage(top_per_group(_in_time(marked, size, seed, expected), [stratum], ["_time"], size, "sample_no"))
+        if drawn.count() == total:
+            return drawn.select(*rows.columns, "sample_no", (F.col("_rows") / wanted).alias("weight"))
 
 
-def _draw(counted: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
-    """Give every row an exponentially distributed waiting time, and take the earliest of each stratum.
+def _in_time(marked: DataFrame, size: int, seed: int, expected: float) -> DataFrame:
+    """The rows whose ``_time`` is before the deadline by which ``expected`` rows of their stratum come up."""
+    deadline = F.when(F.col("_rows") > expected, -F.log1p(-expected / F.col("_rows"))).otherwise(math.inf)
+    many_copies = F.greatest(F.sqrt(_EXPECTED_SIGHTINGS / deadline), F.lit(1.0))
+    sighted = marked.where(F.rand(seed) < _EXPECTED_SIGHTINGS / many_copies).groupBy("_fingerprint").count()
+    common = stage(sighted.where(F.col("count") > 1).select("_fingerprint", F.lit(True).alias("_common")))
 
-    Among ``c`` equal rows the next one comes up after a further wait of rate ``c``, then ``c - 1`` and so
-    on. This yields the ``size`` earliest copies directly, however many there are.
-    """
-    sizes = stage(counted.groupBy(stratum).agg(F.sum("_copies").alias("_rows")))
-    copies, copy_no, stratum_rows = F.col("_copies"), F.col("_copy_no"), F.col("_rows")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_fingerprint", copy_no), 12) + 0.5) / 2.0**52
-    wait = -F.log(uniform) / (copies - copy_no + 1)
-
-    # Rows later than this are so far behind that the chance of needing one is below 1e-30.
-    generous_share = (size + 12 * math.sqrt(size) + 150) / stratum_rows
-    contenders = (
-        lookup(counted, sizes, [stratum], spread_by=["_fingerprint"])
-        .withColumn("_copy_no", F.lit(1).cast("long"))
-        .where(-F.expm1(-wait) <= generous_share)
-        .withColumn("_copy_no", F.explode(F.sequence(copy_no, F.least(copies, F.lit(size)))))
-        .withColumn("_time", F.sum(wait).over(Window.partitionBy(stratum, "_fingerprint").orderBy("_copy_no")))
-    )
-    return top_per_group(contenders, [stratum], ["_time", "_fingerprint"], size, "sample_no").select(
-        stratum, "_fingerprint", "sample_no", (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("weight")
+    def wait(copy_no: Column, copies: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_fingerprint", copy_no.cast("long")), 12)
+        return -F.log((bits + 0.5) / 2.0**52) / (copies - copy_no + 1)
+
+    copies, copy_no, row = F.col("_copies"), F.col("_copy_no"), marked.columns
+    return (
+        lookup(marked, common, ["_fingerprint"], spread_by=["_fingerprint"], how="left")
+        .where(F.col("_common") | (wait(F.lit(1), many_copies) <= deadline))
+        .groupBy(*row)
+        .agg(F.count("*").alias("_copies"))
+        .where(wait(F.lit(1), copies) <= deadline)
+        .withColumn("_copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
+        .withColumn("_time", F.sum(wait(copy_no, copies)).over(Window.partitionBy(*row).orderBy(copy_no)))
+        .where(F.col("_time") <= deadline)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.operators.joins import salted_join
-from cellarbook.operators.paths import shortest_depths
+from cellarbook.operators.paths import EDGES_PER_BLOCK, shortest_depths
 from cellarbook.operators.sizing import spread_if_small
 from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, link_rows, order_pages, with_hrefs
 from cellarbook.plans.orders.extraction import shows_order
@@ -13,9 +13,6 @@ from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import publish
 from cellarbook.sources.tables import CRAWLED_PAGES, ORDER_RECORDS
 
-# One task follows the links of at most this many fetches at a time.
-FETCHES_PER_BLOCK = 20_000
-
 
 def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
     """Order urls that a member's history links to, but for which neither a record nor a readable page exists."""
@@ -60,7 +57,7 @@ def cover_product_pages(pages: DataFrame) -> DataFrame:
     return linked.join(fetched, "product_url", "left")
 
 
-def measure_link_depths(pages: DataFrame, fetches_per_block: int = FETCHES_PER_BLOCK) -> DataFrame:
+def measure_link_depths(pages: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For every url of a run, the fewest links from the run's first history page; null if none lead there."""
     fetched = pages.select(F.col("run_id").alias("graph"), F.col("url").alias("node")).distinct()
     starts = (
@@ -68,26 +65,19 @@ def measure_link_depths(pages: DataFrame, fetches_per_block: int = FETCHES_PER_B
         .groupBy(F.col("run_id").alias("graph"))
         .agg(F.min_by("url", F.struct(*FETCH_ORDER)).alias("node"))
     )
-    depths = shortest_depths(_followed_links(pages, fetched, fetches_per_block), starts)
+    depths = shortest_depths(_followed_links(pages, fetched), starts, edges_per_block)
     return fetched.join(depths, ["graph", "node"], "left").toDF("run_id", "url", "depth")
 
 
-def _followed_links(pages: DataFrame, fetched: DataFrame, fetches_per_block: int) -> DataFrame:
-    """The distinct links between a run's own urls, assigned to blocks.
-
-    A small run is one block. A large one is cut into ranges of fetch ids, which keeps most paths within a
-    block, since a crawler fetches a page soon after the one that links to it.
-    """
+def _followed_links(pages: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The distinct links between a run's own urls. A crawler fetches a page soon after the one that links to it."""
     links = stage(
         link_rows(with_hrefs(pages))
         .groupBy(F.col("run_id").alias("graph"), F.col("url").alias("source"), F.col("link_url").alias("node"))
-        .agg(F.min("fetch_id").alias("fetch_id"))
+        .agg(F.min("fetched_at").alias("time"))
     )
-    run_sizes = pages.groupBy(F.col("run_id").alias("graph")).agg(F.count("*").alias("fetches"))
-    targets = salted_join(fetched, run_sizes, ["graph"], spread_by=["node"])
-    block = F.when(F.col("fetches") > fetches_per_block, F.floor(F.col("fetch_id") / fetches_per_block)).otherwise(0)
-    followed = salted_join(links, targets, ["graph", "node"], spread_by=["source"])
-    return followed.select("graph", "source", F.col("node").alias("target"), block.alias("block"))
+    followed = salted_join(links, fetched, ["graph", "node"], spread_by=["source"])
+    return stage(followed.withColumnRenamed("node", "target"))
 
 
 def crawl_backlog(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

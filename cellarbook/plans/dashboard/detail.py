@@ -7,11 +7,11 @@ page far into a large selection costs no more than the first.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarbook.operators.joins import salted_join
-from cellarbook.operators.ranking import top_per_group
+from cellarbook.operators.ranking import aggregate_preceding, top_per_group
 from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.dashboard.filters import (
     CHOICES,
@@ -37,10 +37,13 @@ DETAIL_COLUMNS = (
 )
 _ORDER_WITHIN_DAY = ("product_code", "product_name", "purchase_price")
 
+# Up to this many first rows of a group, Spark drops the others before the shuffle.
+_SHALLOW_REACH = 1000
+
 
 def detail_rows(purchases: DataFrame, views: DataFrame) -> DataFrame:
     """The detail table of every view. With a small table of views, nothing is shuffled."""
-    return match_views(purchases, views).select("view_id", *DETAIL_COLUMNS)
+    return match_views(purchases, views, spread_by=DETAIL_COLUMNS).select("view_id", *DETAIL_COLUMNS)
 
 
 def detail_pages(
@@ -73,7 +76,7 @@ def _days_on_pages(purchases: DataFrame, pages: DataFrame, scope: Sequence[str],
     skipped = F.col("page_no").cast("long") * page_size
     before, rows = F.col("rows_before"), F.col("rows")
     return (
-        day_sizes.join(pages, listing)
+        salted_join(pages, day_sizes, listing, spread_by=["page_no", "year_from", "year_to"])
         .where(within_years(F.year("purchase_date")))
         .withColumns(
             {
@@ -95,20 +98,33 @@ def _rows_on_days(purchases: DataFrame, days: DataFrame, scope: Sequence[str], p
         .groupBy(*scope, "price_band", *DETAIL_COLUMNS)
         .agg(F.count("*").alias("copies"))
     )
-    on_days = with_choices(lines).join(broadcast_if_small(days), [*day, *CHOICES])
-
-    # No page reaches further into a day than this, so the rest of a crowded day is dropped before the shuffle.
-    reach = days.agg(F.max(F.col("last_row") - F.col("rows_before"))).first()[0] or 0
-    page_and_day, order = [*page, "purchase_date"], [F.asc_nulls_last(column) for column in _ORDER_WITHIN_DAY]
-    copies_so_far = F.sum("copies").over(Window.partitionBy(*page_and_day).orderBy(*order))
-    first = F.greatest("first_row", F.col("last_copy") - F.col("copies") + 1)
-    last = F.least("last_row", "last_copy")
-    return (
-        top_per_group(on_days, page_and_day, order, reach)
-        .withColumn("last_copy", F.col("rows_before") + copies_so_far)
-        .where(first <= last)
-        .select(*page, F.explode(F.sequence(first, last).cast("array<int>")).alias("row_no"), *DETAIL_COLUMNS)
-    )
+    reach, page_and_day = F.col("last_row") - F.col("rows_before"), [*page, "purchase_date"]
+    shallow = reach <= _SHALLOW_REACH
+    shallow_reach, any_deep = days.agg(F.max(F.when(shallow, reach)), F.bool_or(~shallow)).first()
+
+    def on_days(chosen: Column) -> DataFrame:
+        return with_choices(lines).join(broadcast_if_small(days).where(chosen), [*day, *CHOICES])
+
+    numbered = _number_first_lines(on_days(shallow), page_and_day, shallow_reach or 0)
+    if any_deep:
+        numbered = numbered.unionByName(_number_all_lines(stage(on_days(~shallow)), page_and_day))
+    skipped = F.col("rows_before") + F.coalesce("ahead", F.lit(0))
+    first, last = F.greatest("first_row", skipped + 1), F.least("last_row", skipped + F.col("copies"))
+    row_no = F.explode(F.sequence(first, last).cast("array<int>")).alias("row_no")
+    return numbered.where(first <= last).select(*page, row_no, *DETAIL_COLUMNS)
+
+
+def _number_first_lines(lines: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Keep the first lines of each day, with the number of purchases ``ahead`` of each."""
+    order = [F.asc_nulls_last(column) for column in _ORDER_WITHIN_DAY]
+    ahead = F.sum("copies").over(Window.partitionBy(*keys).orderBy(*order)) - F.col("copies")
+    return top_per_group(lines, keys, order, count).drop("position").withColumn("ahead", ahead)
+
+
+def _number_all_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same for a page that lies deep in a crowded day, whose products are sorted in separate tasks."""
+    order = [F.struct(F.isnull(column).alias("missing"), column) for column in _ORDER_WITHIN_DAY]
+    return aggregate_preceding(lines, "ahead", F.sum, F.col("copies"), keys=keys, order=order, chunk=order[0])
 
 
 def dashboard_detail_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.operators.sizing import broadcast_if_small
+from cellarbook.operators.joins import lookup, salted_join
 
 ALL = "All"
 CHOICES = ("type_choice", "band_choice")
@@ -52,12 +52,20 @@ def within_years(year: Column) -> Column:
     return year.between(F.col("year_from"), F.col("year_to"))
 
 
-def match_filters(rows: DataFrame, filters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Pair rows with the filters that select them, by an equi-join. Both must also agree on ``scope``."""
-    joined = with_choices(rows).join(as_choices(filters), [*scope, *CHOICES])
+def match_filters(totals: DataFrame, filters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Pair totals with the filters that select them, by an equi-join. Both must also agree on ``scope``.
+
+    Where very many filters differ only in their years, they are shared among tasks.
+    """
+    on, years = [*scope, *CHOICES], ["year_from", "year_to"]
+    joined = salted_join(as_choices(filters), with_choices(totals), on, spread_by=years)
     return joined.where(within_years(F.col("purchase_year")))
 
 
-def match_views(rows: DataFrame, views: DataFrame) -> DataFrame:
-    """Each row once for every saved view that selects it, with that ``view_id``."""
-    return match_filters(rows, broadcast_if_small(views)).select("view_id", *rows.columns)
+def match_views(rows: DataFrame, views: DataFrame, spread_by: Sequence[str] = CELL) -> DataFrame:
+    """Each row once for every saved view that selects it, with that ``view_id``.
+
+    If the views are too many to broadcast, the rows of a common choice are split by ``spread_by``.
+    """
+    joined = lookup(with_choices(rows), as_choices(views), CHOICES, spread_by=spread_by)
+    return joined.where(within_years(F.col("purchase_year"))).select("view_id", *rows.columns)

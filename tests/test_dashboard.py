@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from cellarbook.definitions import definition
+from cellarbook.plans.dashboard import detail
 from cellarbook.plans.dashboard.charts import dashboard_selection
 from cellarbook.plans.dashboard.detail import purchase_detail_page
+from cellarbook.plans.dashboard.requests import member_request_pages
 from cellarbook.plans.dashboard.summaries import approx_view_reach, dashboard_preview_sample, estimate_reach
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import SAVED_VIEWS
@@ -53,6 +55,18 @@ def test_any_page_of_any_size(spark, awkward_dir, page_no, page_size):
     assert_table(purchase_detail_page(spark, awkward_dir, page_no=page_no, page_size=page_size), expected)
 
 
+@pytest.mark.parametrize("reach", [0, 12])
+def test_pages_deep_in_a_day_are_numbered_across_tasks(spark, awkward_dir, monkeypatch, reach):
+    monkeypatch.setattr(detail, "_SHALLOW_REACH", reach)
+    assert_table(member_request_pages(spark, awkward_dir), run_sql(awkward_dir, definition("member_request_pages")))
+
+
+def test_the_preview_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, request):
+    expected = rows(dashboard_preview_sample(spark, awkward_dir, rows_per_type=5))
+    request.getfixturevalue("as_if_large")
+    assert_rows(dashboard_preview_sample(spark, awkward_dir, rows_per_type=5), expected)
+
+
 def test_reach_is_estimated_within_five_percent(spark, any_dir):
     exact = f"""
         SELECT view_id, count(member_id), count(DISTINCT member_id), count(DISTINCT nullif(product_code, ''))

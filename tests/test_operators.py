@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.operators import cooccurrence
 from cellarbook.operators.components import connected_components
 from cellarbook.operators.cooccurrence import STRIPE_LOAD, frequent_pairs
 from cellarbook.operators.histogram import price_bins
@@ -19,6 +20,7 @@ from cellarbook.operators.paths import shortest_depths
 from cellarbook.operators.ranking import aggregate_preceding, keep_greatest
 from cellarbook.operators.sampling import stratified_sample
 from tests.support.compare import assert_rows, rows
+from tests.support.tables import at
 
 
 def frame(spark: SparkSession, values: list[tuple], columns: str) -> DataFrame:
@@ -94,17 +96,19 @@ def test_components_of_a_long_shuffled_chain_beside_a_hub(spark):
 
 
 def test_depths_follow_a_shortcut_that_leads_through_other_blocks(spark):
-    chain = [(1, str(node), str(node + 1), 0) for node in range(300)]
-    shortcut = [(1, "0", "side", 1), (1, "side", "200", 2)]
-    others = [(1, "300", "0", 2), (1, "apart", "5", 0), (2, "0", "1", 0)]
-    edges = frame(spark, chain + shortcut + others, "graph source target block")
-    depths = shortest_depths(edges, frame(spark, [(1, "0"), (2, "1")], "graph node"))
+    chain = [(1, str(node), str(node + 1), at(node)) for node in range(300)]
+    shortcut = [(1, "0", "side", at(900)), (1, "side", "200", at(-900))]
+    others = [(1, "300", "0", at(0)), (1, "apart", "5", at(0)), (2, "0", "1", at(0))]
+    edges = frame(spark, chain + shortcut + others, "graph source target time")
+    depths = shortest_depths(edges, frame(spark, [(1, "0"), (2, "1")], "graph node"), edges_per_block=160)
     along_chain = [(1, str(node), node if node < 200 else node - 198) for node in range(301)]
     assert_rows(depths, [*along_chain, (1, "side", 1), (2, "1", 0)])
 
 
-@pytest.mark.parametrize(("min_baskets", "stripe_load"), [(1, STRIPE_LOAD), (3, STRIPE_LOAD), (3, 150), (12, 1)])
-def test_frequent_pairs(spark, min_baskets, stripe_load):
+@pytest.mark.parametrize(
+    ("min_baskets", "stripe_load", "block_items"), [(1, STRIPE_LOAD, 7), (3, STRIPE_LOAD, 999), (3, 150, 5), (12, 1, 3)]
+)
+def test_frequent_pairs(spark, min_baskets, stripe_load, block_items):
     chance = random.Random(0)
     baskets = [[int(chance.expovariate(0.06)) for _ in range(size)] for size in [1, 2, 3, 8] * 60 + [60, 90, 200]]
     own = Counter(item for basket in baskets for item in set(basket))
@@ -112,7 +116,7 @@ def test_frequent_pairs(spark, min_baskets, stripe_load):
     entries = frame(spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket item")
     expected = [(a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= min_baskets]
     assert expected
-    assert_rows(frequent_pairs(entries, min_baskets, stripe_load), expected)
+    assert_rows(frequent_pairs(entries, min_baskets, stripe_load, block_items), expected)
 
 
 def test_two_giant_baskets_do_not_cost_their_twenty_billion_pairs_each(spark):
@@ -121,6 +125,26 @@ def test_two_giant_baskets_do_not_cost_their_twenty_billion_pairs_each(spark):
     assert_rows(frequent_pairs(entries, 3), [(5, 77, 3, 3, 3)])
 
 
+def test_none_of_ten_giant_baskets_is_gathered_in_one_row(spark, monkeypatch):
+    entries = spark.range(6000).select((F.col("id") % 10).alias("basket"), F.floor(F.col("id") / 10).alias("item"))
+    make_parcels, longest = cooccurrence._parcels, []
+
+    def measured(*arguments) -> DataFrame:
+        parcels = make_parcels(*arguments)
+        longest.append(parcels.agg(F.max(F.size("ids"))).first()[0])
+        return parcels
+
+    monkeypatch.setattr(cooccurrence, "_parcels", measured)
+    assert_rows(frequent_pairs(entries, 3, block_items=50).groupBy("baskets").count(), [(10, 600 * 599 // 2)])
+    assert longest[0] < 150
+
+
+def test_a_draw_whose_deadline_is_too_early_is_repeated(spark):
+    population = spark.range(40_000).select(F.lit("all").alias("stratum"), F.greatest("id", F.lit(9000)).alias("value"))
+    hasty = stratified_sample(population, "stratum", 20, seed=1, margin=0.05)
+    assert_rows(hasty, rows(stratified_sample(population, "stratum", 20, seed=1, margin=1000)))
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_order_of_rows(spark):
     population = spark.range(3000).select((F.col("id") % 2).alias("stratum"), (F.col("id") % 700).alias("value"))
     sample = rows(stratified_sample(population, "stratum", 50, seed=1))
