@@ -191,3 +191,10 @@ def _count(values: Column | str) -> Column:
 
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+
+SUBJECTS = {
+    "Scans": [languages, license_labels, secret_spans, benchmark_contamination],
+    "Duplicates": [near_duplicates, repeated_passages, paragraph_fingerprints],
+    "Training data": [sentence_token_counts, source_mix, token_files],
+}

@@ -19,7 +19,7 @@ _PUNCTUATION = np.isin(_BYTES, list(b".,"))
 # Every white space character of Unicode begins with a byte that is missing here.
 _NEVER_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
-_PROBE = " It's  one of the\n\nfew, e.g. in New York.\r\n ́ΟΔΟΣ Σ   3,5 x   y\t日本 語 end... \n"
+_PROBE = " It's  one of the\n\nfew, e.g. in New York.\r\n \u0301ΟΔΟΣ Σ \u00a0 3,5 x\u00a0  y\t日本 語 end... \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

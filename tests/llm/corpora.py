@@ -52,8 +52,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     items = [prose(("item", n), words) for n, words in enumerate([30, 10, 9, 25])]
     passage, long_text = prose("passage", 80), prose("long", 160_000)
     texts = [
-        *(None, "", " \t\n", "7", "!!!", "\0", "ab" * 300, "é" * 150, "🙂 x y z \r\n\r\nend"),
-        "ΟΔΟΣ İstanbul <|endoftext|> it's é ́e 12,345.6  two  spaces \n\n x",
+        *(None, "", " \t\n", "7", "!!!", "\0", "ab" * 300, "é" * 150, "🙂 x\u00a0y\u2028z \r\n\r\nend"),
+        "ΟΔΟΣ İstanbul <|endoftext|> it's e\u0301 \u0301e 12,345.6  two  spaces \n\n x",
         *(long_text, long_text[:3000], long_text[:3000], long_text[:3000] + " tail", long_text[:3000].upper()),
         *(f"{prose(('before', n), 20)} {passage} {prose(('after', n), 20)}" for n in range(4)),
         *(f"{prose(('quote', n), 40)} {item.upper()} {prose(n, 5)}" for n, item in enumerate(items)),
@@ -64,7 +64,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         f"{prose('no secret', 30)} token=token: abcdefg",
         *(prose(("plain", n), 10 + 7 * n) for n in range(30)),
     ]
-    sources = ["a", "a", "a", "B", "é", None, "", "🙂", "￿"]
+    sources = ["a", "a", "a", "B", "é", None, "", "🙂", "\uffff"]
     rows = [(3 * n - 10, text, "en", sources[n % len(sources)]) for n, text in enumerate(texts)]
     rows += [(1000 + n, prose(n, 60, language), language, "a") for n, language in enumerate(["de", "fr"] * 8)]
     rows += [(2**62 + 1, prose("large", 50), None, "a"), (2**62 + 2, prose("larger", 50, "de"), "en", "only")]

@@ -2,14 +2,19 @@
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from cellarbook import cli
+from cellarbook.definitions import definition
 from cellarbook.llm import jobs
+from cellarbook.llm.token_store import TokenStore
 from cellarbook.llm.tokenizing import tokenizer_file
 from tests.llm import brute_force
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, assert_table
 from tests.support.tables import read_rows
 
 COLUMNS = {
@@ -46,6 +51,20 @@ def test_result(outcomes, job):
     outcomes[job].result()
 
 
+@pytest.mark.parametrize("job", ["benchmark_contamination", "repeated_passages"])
+def test_a_job_agrees_with_its_sql(spark, awkward_corpus, job):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{awkward_corpus}/{name}.parquet").create_view(name)
+        assert_table(getattr(jobs, job)(spark, awkward_corpus), pa.table(connection.sql(definition(job))))
+
+
+def test_the_command_line_writes_token_files(spark, awkward_corpus, output, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    cli.main(["token_files", awkward_corpus, "--output", output, "--show", "0"], jobs.SUBJECTS)
+    assert TokenStore(spark, output).documents().count() == len(brute_force.documents(awkward_corpus))
+
+
 def test_token_counts_agree_with_another_library_and_add_up(spark, any_corpus):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

@@ -15,7 +15,7 @@ from tests.llm.corpora import frame
 
 @pytest.mark.parametrize("shingle_words", [1, 4])
 def test_fingerprints_of_short_and_repetitive_texts(spark, shingle_words):
-    texts = [None, "", " ", "One", "a\tb  C", "a b c d", "a b c d e", "a a a a a a b", "É é x"]
+    texts = [None, "", " ", "One", "a\tb  C", "a b c d", "a b c d e", "a a a a a a b", "É é\u00a0x"]
     result = frame(spark, texts).select("text", simhash.simhash(F.col("text"), shingle_words)).collect()
     assert {text: bits % 2**64 for text, bits in result} == {t: brute_force.simhash(t, shingle_words) for t in texts}
 
