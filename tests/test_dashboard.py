@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellarbook.definitions import definition
 from cellarbook.plans.dashboard import detail
@@ -14,7 +15,7 @@ from cellarbook.plans.dashboard.summaries import approx_view_reach, dashboard_pr
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import SAVED_VIEWS
 from tests.support.compare import assert_rows, assert_table, rows
-from tests.support.tables import purchase, run_sql, saved_view
+from tests.support.tables import member_request, purchase, run_sql, saved_view
 
 CHARTS = ("timeline", "types", "prices", "regions", "vintages", "months")
 
@@ -61,6 +62,23 @@ def test_pages_deep_in_a_day_are_numbered_across_tasks(spark, awkward_dir, monke
     assert_table(member_request_pages(spark, awkward_dir), run_sql(awkward_dir, definition("member_request_pages")))
 
 
+def test_the_pages_of_a_dominant_member_meet_their_days_in_many_tasks(spark, data, as_if_large, monkeypatch):
+    data.add(
+        purchases=[purchase(date=f"{month}/{day}/2020") for month in range(1, 13) for day in range(1, 26)],
+        member_requests=[member_request(page, page=page) for page in range(200)],
+    )
+    salted_join, per_task = detail.salted_join, []
+
+    def measured(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        per_task.append([count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return joined
+
+    monkeypatch.setattr(detail, "salted_join", measured)
+    assert member_request_pages(spark, data.path).count() == 300
+    assert sum(per_task[0]) == 200 * 300 > 3 * max(per_task[0])
+
+
 def test_the_preview_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, request):
     expected = rows(dashboard_preview_sample(spark, awkward_dir, rows_per_type=5))
     request.getfixturevalue("as_if_large")

@@ -15,6 +15,7 @@ from cellarbook.plans.models.forecast import monthly_spend_forecast
 from cellarbook.plans.models.learning import classify, regress
 from cellarbook.plans.models.recommendations import member_recommendations
 from cellarbook.plans.models.segments import member_taste_segments
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
 from tests.support.compare import assert_rows, assert_table, rows
 from tests.support.tables import DataFolder, purchase, run_sql
@@ -126,12 +127,12 @@ def test_the_windows_of_a_held_out_name_do_not_choose_its_region(spark, tmp_path
 
 def test_a_deciding_word_is_learned_among_sixty_thousand_commoner_ones(spark):
     number = F.col("id")
-    rare, held_out = number >= 6000, number == 6009
+    rare, held_out = number >= 3000, number == 3004
     common = F.transform(F.sequence(F.lit(0), F.lit(99)), lambda term: (number % 600 * 100 + term).cast("string"))
     terms = F.array_append(F.when(rare, F.array(F.lit("tawny"))).otherwise(common), "(any)")
     kind = F.when(rare, "port").otherwise("wine")
-    names = spark.range(6010, numPartitions=1).select(number, held_out, terms, kind)
-    names = names.toDF("product_name", "held_out", "terms", "kind")
+    names = spark.range(3005, numPartitions=2).select(number, held_out, terms, kind)
+    names = stage(names.toDF("product_name", "held_out", "terms", "kind"))
     assert classify(names, "kind", "guess").where("held_out").first().guess == "port"
     assert regress(names, (F.col("kind") == "port").cast("int"), 1.0).where("held_out").first().prediction > 0.5
 

@@ -1,28 +1,16 @@
 """The shape of the physical plans: what is read, what is shuffled and what leaves the JVM."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from cellarbook.jobs import JOBS
 from cellarbook.plans.dashboard.filters import select_purchases
 from cellarbook.sources.downloads import list_download_folder
+from tests.support.plans import nodes, plan_of
 from tests.support.tables import purchase
 
 
-def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
-def nodes(plan: str, name: str) -> list[str]:
-    return re.findall(rf"^\(\d+\) {name}.*\n(?:.+\n)*", plan, re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
