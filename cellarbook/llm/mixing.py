@@ -1,6 +1,6 @@
 """Mixing the sources of a corpus to target weights, in DataFrame operations alone.
 
-Each source is a ring of documents in an order given by a hash. The mix goes round it until the source's budget of
+Each source is a ring of documents in an order given by a hash. The mix follows it until the source's budget of
 words is spent: some whole epochs, then the documents up to a cut, and the first words of the one at the cut.
 """
 
@@ -81,24 +81,28 @@ class Mix:
 
         The text at each source's cut is shortened. Texts aren't shuffled: a row only compares its turn with the cut.
         """
-        at_cut = self._walk().where((F.col("left") > 0) & (F.col("left") <= F.col("size")))
-        # Repeated rows share a turn, so the cut is measured from the first of them.
-        same_turn = self._walk().join(at_cut.select("ring", "turn"), ["ring", "turn"], "left_semi")
-        cuts = same_turn.groupBy("ring", "turn", "size").agg(F.max("left").alias("left"))
-        name, copy = unused_name(self._documents, "cut"), unused_name(self._documents, "copy")
-        plan = self._sources.join(cuts, "ring", "left").select(F.struct("ring", "epochs", "turn", "size", "left"))
-        cut = F.col(name)
-        rows = self._documents.where(F.col("text").rlike(WORD))
-        rows = rows.join(broadcast_if_small(stage(plan.toDF(name))), self._ring == cut["ring"])
+        ring, plan, copy = (unused_name(self._documents, name) for name in ("ring", "cut", "copy"))
+        cuts = stage(self._cuts().select("ring", F.struct("epochs", "turn", "size", "left")).toDF(ring, plan))
+        with_words = self._documents.where(F.col("text").rlike(WORD)).withColumn(ring, self._ring)
+        rows, cut = lookup(with_words, cuts, [ring], spread_by=["doc_id"]), F.col(plan)
 
         times = cut["epochs"] + F.when(self._turn < cut["turn"], 1).otherwise(0)
         whole = rows.withColumn(copy, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
         words_left = F.explode(F.sequence(cut["left"], F.lit(1), -cut["size"]))
         words = F.regexp_extract_all("text", F.lit(_WORD_WITH_SPACE_BEFORE), 0)
         beginning = F.array_join(F.slice(words, 1, F.col(copy).cast("int")), "")
-        last = rows.where(self._turn == cut["turn"]).dropDuplicates([name]).withColumn(copy, words_left)
+        last = rows.where(self._turn == cut["turn"]).dropDuplicates([ring]).withColumn(copy, words_left)
         last = last.withColumn("text", F.when(F.col(copy) < cut["size"], beginning).otherwise(F.col("text")))
-        return whole.drop(name, copy).union(last.drop(name, copy))
+        return whole.unionByName(last).drop(ring, plan, copy)
+
+    def _cuts(self) -> DataFrame:
+        """Each source's figures, with the ``turn``, ``size`` and words ``left`` at which its budget ends, if any."""
+        walk = stage(self._walk().where(F.col("left") > 0).select("ring", "turn", "size", "left"))
+        last_turns = stage(walk.where(F.col("left") <= F.col("size")).select("ring", "turn"))
+        # Repeated rows share a turn, so the cut is measured from the first of them.
+        at_cut = walk.join(broadcast_if_small(last_turns), ["ring", "turn"], "left_semi")
+        cuts = at_cut.groupBy("ring", "turn", "size").agg(F.max("left").alias("left"))
+        return self._sources.join(cuts, "ring", "left")
 
     def _walk(self) -> DataFrame:
         """Each document with its source's figures, and the words ``left`` for the last epoch when its turn comes.

@@ -10,7 +10,7 @@ from cellarbook.llm.mixing import Mix, named_weights
 from tests.llm.brute_force import NON_SPACE, targets, words
 from tests.llm.corpora import prose
 from tests.support.compare import rows
-from tests.test_plans import plan_of
+from tests.support.plans import plan_of
 
 WEIGHTS = {"hot": 1.0, "small": 5.0, "middle": 0.6, None: 0.3, "unwanted": 0.0, "blank": 1.0, "copies": 0.1}
 
