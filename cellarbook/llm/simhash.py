@@ -57,9 +57,8 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 4, max_d
     like any other; texts of any length are read whole. Every row is returned, also a repeated one. A null id is
     never the smallest, unless a group has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    fingerprints, leaders = _fingerprints_and_leaders(documents, shingle_words, max_distance)
-    grouped = lookup(fingerprints, leaders, ["fingerprint"], spread_by=["key"])
-    return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    rows = _with_leaders(documents, shingle_words, max_distance)
+    return rows.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -67,10 +66,9 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_di
 
     Among equal ids a hash of the text decides, and of rows that are equal in id and text any one stays.
     """
-    _, leaders = _fingerprints_and_leaders(documents, shingle_words, max_distance)
-    key = unused_name(documents, "key")
-    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders.select(F.col("leader").alias(key)).distinct(), key, "left_semi").drop(key)
+    key, rows = unused_name(documents, "key"), _with_leaders(documents, shingle_words, max_distance)
+    followers = rows.where(F.col("key") != F.col("leader")).select(F.col("key").alias(key)).distinct()
+    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(followers, key, "left_anti").drop(key)
 
 
 def link_fingerprints(points: DataFrame, max_distance: int, *, tile_points: int = 1000) -> DataFrame:
@@ -99,18 +97,24 @@ def link_fingerprints(points: DataFrame, max_distance: int, *, tile_points: int
     return map_buckets(tiles, partial(_spanning_links, max_distance), StructType.fromDDL("one LONG, other LONG"))
 
 
-def _fingerprints_and_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, ...]:
-    """Every row's ``key`` and ``fingerprint``, and for every fingerprint the key of its group's ``leader``."""
+def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's ``key`` and ``fingerprint``, and the key of its group's ``leader``.
+
+    Copies are one point from the first aggregate on. Rows that are a group by themselves take no part in later joins.
+    """
     keyed = ids_and_texts(documents).select(document_key(), simhash("text", shingle_words))
-    fingerprints = stage(keyed.toDF("key", "fingerprint"))
-    seniority = F.struct(F.isnull("key.doc_id").alias("nameless"), "key")
-    points = stage(fingerprints.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))
-    roots = connected_components(link_fingerprints(points, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = points.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    members = stage(rooted)
+    rows = stage(keyed.toDF("key", "fingerprint"))
+    senior = F.min(F.struct(F.isnull("key.doc_id").alias("nameless"), "key")).alias("senior")
+    points = stage(rows.groupBy("fingerprint").agg(senior, F.count("*").alias("copies")))
+
+    branches = connected_components(link_fingerprints(points, max_distance)).toDF("fingerprint", "component")
+    linked = branches.union(branches.select("component", "component").distinct())
+    component = F.coalesce("component", F.when(F.col("copies") > 1, F.col("fingerprint")))
+    members = stage(points.join(linked, "fingerprint", "left").withColumn("component", component).dropna())
     leaders = stage(members.groupBy("component").agg(F.min("senior")["key"].alias("leader")))
-    led = lookup(members, leaders, ["component"], spread_by=["fingerprint"])
-    return fingerprints, stage(led.select("fingerprint", "leader"))
+    led = stage(lookup(members, leaders, ["component"], spread_by=["fingerprint"]).select("fingerprint", "leader"))
+    grouped = lookup(rows, led, ["fingerprint"], spread_by=["key"], how="left")
+    return grouped.withColumn("leader", F.coalesce("leader", "key"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.BinaryArray) -> pa.Array:
