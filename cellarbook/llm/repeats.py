@@ -14,10 +14,12 @@ Hashes only decide where a piece goes. Whether it repeats is decided on its byte
 which has one place by definition, so no step joins on a passage that many documents share.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,17 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
+class Piece(NamedTuple):
+    """The windows that start from ``first`` up to ``stop`` are those of ``piece``, as often as it has ``copies``."""
+
+    first: int
+    stop: int
+    copies: int
+    anchor: int
+    bucket: int
+    piece: bytes
+
+
 @dataclass(frozen=True)
 class Windows:
     length: int
@@ -54,7 +67,18 @@ class Windows:
         """How many bytes from its anchor every window covers."""
         return self.length - self.reach + 1
 
-    def pieces(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+    def pieces(self, text: bytes) -> Iterator[Piece]:
+        """The text's pieces. A periodic stretch has the same one over and over, which is given once with its count."""
+        core, overhang = self.core, self.length - 1
+        cut = ((anchor - first, text[first : stop + overhang]) for first, stop, anchor in self.anchors(text))
+        first = 0
+        for (anchor, piece), run in itertools.groupby(cut):
+            copies = sum(1 for _ in run)
+            stop = first + copies * (len(piece) - overhang)
+            yield Piece(first, stop, copies, anchor, xxh3_64_intdigest(piece[anchor : anchor + core]) >> 1, piece)
+            first = stop
+
+    def anchors(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """For each anchor: the start of its first window, one more than the start of its last, and its own place."""
         total = len(text) - self.length + 1
         for base in range(0, total, WINDOWS_AT_ONCE):
@@ -88,7 +112,7 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 200, bucket_limit:
     with releasing_shuffles(documents.sparkSession):
         pieces = stage(_pieces_in_shared_buckets(texts, windows))
         suspected = pieces.select("key", "first", "stop")
-        buckets = _bounded_buckets(pieces, windows, bucket_limit)
+        buckets = _bounded_buckets(pieces.drop("stop"), windows, bucket_limit)
         unique = map_buckets(buckets, partial(_unique_windows, windows), suspected.schema)
         ranges = suspected.withColumn("unique", F.lit(False)).union(unique.withColumn("unique", F.lit(True)))
         findings = stage(ranges.groupBy("key").agg(_range_ends().alias("ends")))
@@ -100,23 +124,17 @@ def remove_repeats(documents: DataFrame, *, min_bytes: int = 200, bucket_limit:
 
 
 def _pieces_in_shared_buckets(texts: DataFrame, windows: Windows) -> DataFrame:
-    core, overhang = windows.core, windows.length - 1
-
     def buckets_of(text: bytes) -> Iterator[tuple]:
-        for first, _, anchor in windows.pieces(text):
-            yield first, xxh3_64_intdigest(text[anchor : anchor + core]) >> 1
+        return ((piece.first, piece.bucket) for piece in windows.pieces(text))
 
-    def pieces_of(text: bytes, alone: list[int] | None) -> Iterator[tuple]:
+    def pieces_of(text: bytes, alone: list[int] | None) -> Iterator[Piece]:
         skipped = set(alone or ())
-        for first, stop, anchor in windows.pieces(text):
-            if first not in skipped:
-                bucket = xxh3_64_intdigest(text[anchor : anchor + core]) >> 1
-                yield first, stop, anchor - first, bucket, text[first : stop + overhang]
+        return (piece for piece in windows.pieces(text) if piece.copies > 1 or piece.first not in skipped)
 
     counted = expand_rows(texts, buckets_of, "first INT, bucket LONG").groupBy("bucket")
     lonely = counted.agg(F.count("*").alias("pieces"), *_only_place()).where(F.col("pieces") == 1)
     marked = texts.join(lonely.groupBy("key").agg(F.collect_list("first")), "key", "left")
-    return expand_rows(marked, pieces_of, "first INT, stop INT, anchor INT, bucket LONG, piece BINARY")
+    return expand_rows(marked, pieces_of, "first INT, stop INT, copies LONG, anchor INT, bucket LONG, piece BINARY")
 
 
 def _only_place() -> list[Column]:
@@ -127,7 +145,6 @@ def _only_place() -> list[Column]:
 
 def _bounded_buckets(pieces: DataFrame, windows: Windows, limit: int) -> DataFrame:
     """The same windows, in buckets of at most ``limit`` pieces. Equal windows still share a bucket."""
-    pieces = pieces.drop("stop").withColumn("copies", F.lit(1).cast("long"))
     settled, offsets_per_piece = [], windows.reach
     while offsets_per_piece > 1:
         crowded = stage(pieces.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))

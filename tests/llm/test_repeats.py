@@ -38,8 +38,15 @@ def test_suffixes_are_sorted_with_their_common_prefixes(parts, longest):
 def test_a_window_has_the_same_anchor_wherever_it_stands(monkeypatch):
     monkeypatch.setattr(repeats, "WINDOWS_AT_ONCE", 100)
     text, windows = prose(1, 200).encode(), Windows(60)
-    anchors = [anchor - start for first, stop, anchor in windows.pieces(text) for start in range(first, stop)]
-    assert anchors == [next(windows.pieces(text[start : start + 60]))[2] for start in range(len(text) - 59)]
+    anchors = [anchor - start for first, stop, anchor in windows.anchors(text) for start in range(first, stop)]
+    assert anchors == [next(windows.anchors(text[start : start + 60]))[2] for start in range(len(text) - 59)]
+
+
+@pytest.mark.parametrize("period", [b"a", b"spam ", b"one line after another\n"])
+def test_a_long_periodic_text_has_few_pieces(period):
+    text = period * (200_000 // len(period))
+    pieces = list(Windows(200).pieces(text))
+    assert len(pieces) < 20 and pieces[-1].stop == len(text) - 199
 
 
 def test_exactly_the_minimum_length_counts_and_no_string_crosses_documents(spark):
