@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``docs``. Every result is stored in ``spark.checkpoint.dir`` and read again, so the loss of an executor
-never repeats a finished stage. Any value may be null, rows may repeat, and the table may be empty or have further
-columns; each operator says what it makes of that.
+never repeats a finished stage; it is removed once the next is stored. Any value may be null, rows may repeat, and the
+table may be empty or have further columns; each operator says what it makes of that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from cellarbook.llm.jobs import standard_mix, write_token_files
 from cellarbook.llm.language import keep_languages
 from cellarbook.llm.language_model import fit_language_model
 from cellarbook.llm.simhash import drop_near_duplicates
-from cellarbook.sources.scratch import stage
+from cellarbook.sources.filesystem import TemporaryFolder, join
+from cellarbook.sources.scratch import checkpoint_dir, releasing_shuffles, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +58,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. The token files go to ``output``, or else to scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), None
     *preparing, (_, last) = STAGES
     for _, prepare in preparing:
-        docs = stage(prepare(spark, docs, sf_dir))
+        consumed, folder = folder, TemporaryFolder(spark, checkpoint_dir(spark))
+        with scratch_scope(), releasing_shuffles(spark):
+            prepare(spark, docs, sf_dir).write.parquet(join(folder.path, "documents.parquet"))
+        docs = read_table(spark, folder.path, "documents")
+        if consumed:
+            consumed.remove()
     return last(spark, docs, sf_dir, output=output)
