@@ -6,6 +6,7 @@ Both may be null and neither need be unique. Further columns may have any name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarbook.llm.batches import limit_arrow_batches
 from cellarbook.operators.sizing import spread_if_small
 from cellarbook.sources import filesystem
 
@@ -16,7 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with the empty text for null, in enough partitions to occupy the cores."""
+    """Only ``doc_id`` and ``text``, with the empty text for null, ready to be sent to Python on all cores."""
+    limit_arrow_batches(documents.sparkSession)
     return spread_if_small(documents).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import map_texts, share
+from cellarbook.llm.batches import limit_arrow_batches, map_texts, share
 from cellarbook.llm.documents import document_key, unused_name
 from cellarbook.llm.language_model import UNDETERMINED, LanguageModel, language_code
 from cellarbook.operators.joins import lookup
@@ -75,6 +75,7 @@ def identify_languages(
     if declared_odds <= 0 or smoothing <= 0:
         raise ValueError("declared_odds and smoothing must be above 0")
     classes = [*model.languages, UNDETERMINED]
+    limit_arrow_batches(rows.sparkSession)
     shared = share(rows.sparkSession, model)
     weighed = map_texts("text", lambda texts: shared.value.weigh(texts), "has_words BOOLEAN, likelihoods ARRAY<DOUBLE>")
     host = F.lower(F.coalesce("host", F.lit("")))

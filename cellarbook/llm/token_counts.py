@@ -24,6 +24,7 @@ from cellarbook.llm.batches import (
     PIECE_BYTES,
     bounded_slices,
     expand_ranges,
+    limit_arrow_batches,
     lists,
     offsets_of,
     share,
@@ -70,6 +71,7 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
+    limit_arrow_batches(documents.sparkSession)
     vocabulary = share(documents.sparkSession, _Vocabulary(ranks_path, pattern))
 
     def per_batch(parts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm import addressable_codes
-from cellarbook.llm.batches import bounded_slices, byte_lengths, offsets_of, share, text_bytes
+from cellarbook.llm.batches import bounded_slices, byte_lengths, limit_arrow_batches, offsets_of, share, text_bytes
 from cellarbook.llm.tokenizing import Encoder
 from cellarbook.operators.ranking import aggregate_preceding
 from cellarbook.operators.sizing import shuffle_partitions
@@ -49,6 +49,7 @@ class TokenStore:
         their texts, and a repeated row is written as often as it occurs. A segment grows to hold a very long text.
         Other columns are ignored, and an empty table gives an empty store.
         """
+        limit_arrow_batches(self._spark)
         encoder = share(self._spark, Encoder(tokenizer_path))
         texts = documents.select(F.col("doc_id").cast("long"), text_bytes("text").alias("text"))
         order = [F.col("doc_id"), F.xxhash64("text")]

@@ -4,13 +4,15 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cellarbook.llm.batches import ROWS_PER_BATCH, byte_lengths, lists, offsets_of
+from cellarbook.llm.batches import byte_lengths, lists, offsets_of
 
 # An encoder that has seen this many different words forgets those that it didn't just need.
 REMEMBERED_WORDS = 1_000_000
 
+_TEXTS_PER_CALL = 500
 _ID_LISTS = pa.list_(pa.uint32())
 _BYTES = np.arange(256)
 _WHITE_SPACE = np.isin(_BYTES, list(b" \n"))
@@ -54,24 +56,35 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(texts), ROWS_PER_BATCH):
-            decoded = [text.decode(errors="replace") for text in texts[start : start + ROWS_PER_BATCH].to_pylist()]
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL].to_pylist()]
             encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
             encoded.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(encoded)
 
     def _encode_words(self, texts: pa.BinaryArray) -> pa.ListArray:
         words, firsts = _cut_into_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, places = coded.dictionary, coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(self._words[known:])])
-        per_word = self._ids.take(places)
-        if len(self._words) > REMEMBERED_WORDS:
-            needed = places.unique()
-            self._words, self._ids = self._words.take(needed), self._ids.take(needed)
+        coded = words.dictionary_encode()
+        per_word = self._ids_of(coded.dictionary).take(coded.indices)
         return lists(per_word.offsets.to_numpy()[firsts], per_word.values)
 
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The known words are looked up among the few wanted ones, which keeps the hash table small."""
+        wanted_as = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        new = np.setdiff1d(np.arange(len(distinct)), wanted_as[known], assume_unique=True)
+        new_words = distinct.take(new)
+        new_ids = self._encode_each(new_words)
+        ids = pa.concat_arrays([self._ids.take(known), new_ids]).take(np.argsort(np.append(wanted_as[known], new)))
+        if len(self._words) + len(new) > REMEMBERED_WORDS:
+            self._words, self._ids = distinct, ids
+        else:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+        # Each copy of the growing tables is a little larger than the last, so the pool would keep them all.
+        pa.default_memory_pool().release_unused()
+        return ids
+
 
 def _cut_into_words(texts: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
     """Pieces that make up the texts, and each text's first one. A word keeps the white space character before it."""
