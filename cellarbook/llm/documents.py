@@ -24,8 +24,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """Identifies a document on every reading of its table. Only rows with equal id and text share a key."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+    # The cast gives the very type of a stored key. Otherwise a join of the two would cast, and shuffle anew.
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast("STRUCT<doc_id: LONG, text_hash: LONG>")
 
 
 def unused_name(documents: DataFrame, name: str) -> str:

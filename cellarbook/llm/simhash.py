@@ -66,9 +66,12 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 4, max_di
 
     Among equal ids a hash of the text decides, and of rows that are equal in id and text any one stays.
     """
-    key, rows = unused_name(documents, "key"), _with_leaders(documents, shingle_words, max_distance)
-    followers = rows.where(F.col("key") != F.col("leader")).select(F.col("key").alias(key)).distinct()
-    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(followers, key, "left_anti").drop(key)
+    key, leader = unused_name(documents, "key"), unused_name(documents, "leader")
+    rows = _with_leaders(documents, shingle_words, max_distance)
+    followers = rows.where(F.col("key") != F.col("leader")).select("key", "leader").distinct().toDF(key, leader)
+    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
+    # Spark would move an anti join below the removal of repeats, which has to come before the shuffle.
+    return distinct.join(followers, key, "left").where(F.isnull(leader)).drop(key, leader)
 
 
 def link_fingerprints(points: DataFrame, max_distance: int, *, tile_points: int = 1000) -> DataFrame:
