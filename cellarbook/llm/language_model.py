@@ -50,10 +50,11 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, *, texts_per_language: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using at most ``texts_per_language`` distinct texts, chosen by a hash.
 
-    Rows without a text or a language are ignored. A model of no rows knows no language.
+    Rows without a text or a language are ignored, and copies count once. A model of no rows knows no language.
     """
-    rows = labelled.select(language_code("lang").alias("lang"), "text").dropna(subset="lang")
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    rows = labelled.select(language_code("lang").alias("lang"), "text").dropna()
+    distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart")
     languages = tuple(sorted(sizes))

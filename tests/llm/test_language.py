@@ -69,3 +69,11 @@ def test_only_wanted_languages_stay_and_wrong_labels_are_corrected(spark, model)
     documents = spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING, source STRING")
     kept = keep_languages(documents, model, ["de", "en"])
     assert_rows(kept.select("doc_id", "lang"), [(0, "en"), (1, "de"), (2, "de")])
+
+
+def test_copies_do_not_crowd_a_language_out_of_the_sample(spark):
+    rows = [(prose(n, 30, language), language) for n, language in enumerate(["de", "en"] * 5)]
+    labelled = spark.createDataFrame(rows, "text STRING, lang STRING")
+    copies = spark.range(20_000).select(*map(F.lit, rows[0]))
+    plain, crowded = (fit_language_model(table, texts_per_language=5) for table in (labelled, labelled.union(copies)))
+    assert (plain.log_ratios == crowded.log_ratios).all()
