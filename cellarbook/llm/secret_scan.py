@@ -44,15 +44,19 @@ _CHARACTER_CLASSES = {"lower": r"[a-z]", "upper": r"[A-Z]", "digit": r"[0-9]", "
 # A text without a match for this has no finding, and one pass of an automaton tells.
 _WORTH_READING = r"[:=>]|AKIA|[0-9a-f]{24}"
 
-_FINDINGS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, name: STRING, score: DOUBLE>>"
-_FINDING = pa.struct({"kind": "string", "start": "int64", "end": "int64", "name": "string", "score": "float64"})
+_FINDINGS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, secret_start: LONG, name: STRING, score: DOUBLE>>"
+_FINDING = pa.struct(
+    {"kind": "string", "start": "int64", "end": "int64", "secret_start": "int64", "name": "string", "score": "float64"}
+)
 
 
 def scan_secrets(documents: DataFrame, *, min_score: float = 0.5) -> DataFrame:
-    """Per row: ``doc_id`` and its ``findings``, each ``(kind, start, end, name, score)``, without the secret itself.
+    """Per row: ``doc_id`` and its ``findings``, which tell where each secret is without repeating it.
 
-    Spans count code points and exclude their end. They are ordered by start, then by kind: those of ``PATTERNS``,
-    then ``literal``. Only literals have a ``score``, from ``min_score`` to 1, and the ``name`` that earned it.
+    A finding has a ``kind`` and spans its whole match from ``start`` up to ``end``, in code points. The secret itself
+    begins at ``secret_start``, which in an ``assign`` lies after the name. Findings are ordered by start, then by kind:
+    those of ``PATTERNS``, then ``literal``. Only literals have a ``score``, from ``min_score`` to 1, and the ``name``
+    that earned it.
 
     Null and empty texts have no findings, and a text of any length is read whole. Every row is returned, whatever
     its id. Other columns are ignored, and an empty table gives no rows.
@@ -62,7 +66,7 @@ def scan_secrets(documents: DataFrame, *, min_score: float = 0.5) -> DataFrame:
 
 
 def mask_secrets(text: Column | str, *, min_score: float = 0.5, mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in place of every stretch that ``scan_secrets`` finds. Null stays null."""
+    """The text with ``mask`` in place of every secret that ``scan_secrets`` finds. Null stays null."""
     return F.when(F.isnotnull(text), map_texts(text, partial(_mask, min_score, mask), "STRING"))
 
 
@@ -77,17 +81,17 @@ def _mask(min_score: float, mask: str, texts: pa.BinaryArray) -> pa.Array:
     masked = []
     for encoded, findings in zip(texts.to_pylist(), _scan(min_score, texts).to_pylist()):
         text, parts, position = encoded.decode(errors="replace"), [], 0
-        for finding in findings:
-            if finding["start"] >= position:
-                parts += [text[position : finding["start"]], mask]
-            position = max(position, finding["end"])
+        for start, end in sorted((finding["secret_start"], finding["end"]) for finding in findings):
+            if start >= position:
+                parts += [text[position:start], mask]
+            position = max(position, end)
         masked.append("".join([*parts, text[position:]]))
     return pa.array(masked, pa.string())
 
 
 def _findings(text: str, min_score: float) -> list[tuple]:
     found = [
-        (kind, *match.span(pattern.groups), None, None)
+        (kind, *match.span(), match.start(pattern.groups), None, None)
         for kind, (pattern, least) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
@@ -107,7 +111,7 @@ def _sensitive_literals(text: str, min_score: float) -> Iterator[tuple]:
         for source in assignment.sources:
             best[source] = max(best[source], best[number])
         if score > 0 and score >= min_score:
-            yield from ((LITERAL, start, end, name, round(score, 4)) for start, end in assignment.literals)
+            yield from ((LITERAL, start, end, start, name, round(score, 4)) for start, end in assignment.literals)
 
 
 def _sensitivity(name: str) -> float:

@@ -108,7 +108,7 @@ def secret_spans(data_dir: str) -> Iterator[tuple]:
     rules = {"assign": (assignment, 2, 6), "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
     for doc_id, text in documents(data_dir):
         found = {
-            kind: [match.span(group) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+            kind: [match.span() for match in re.finditer(pattern, text) if len(match[group]) >= least]
             for kind, (pattern, group, least) in rules.items()
         }
         spans = sorted((a, n, f"{kind}:{a}:{b}") for n, kind in enumerate(found) for a, b in found[kind])

@@ -42,6 +42,11 @@ def test_literals_are_scored_by_the_names_that_they_reach(spark):
     assert found == LITERALS
 
 
+def test_a_pattern_spans_its_whole_match_and_tells_where_the_secret_begins(spark):
+    findings = scan_secrets(frame(spark, [f'é Token = "{"0a" * 12}"'])).first().findings
+    assert [tuple(one[:4]) for one in findings] == [("assign", 2, 35, 11), ("hex", 11, 35, 11), ("literal", 11, 35, 11)]
+
+
 def test_masking_covers_overlapping_findings_once(spark):
     masked = {f'é token = "{"0a" * 20}" end': 'é token = "[SECRET]" end', "plain": "plain", "": "", None: None}
     assert dict(frame(spark, masked).select("text", mask_secrets(F.col("text"))).collect()) == masked
