@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm.decontamination import find_contamination
-from cellarbook.llm.documents import read_table
+from cellarbook.llm.documents import ids_and_texts, read_table
 from cellarbook.llm.language import identify_languages, page_evidence
 from cellarbook.llm.language_model import fit_language_model
 from cellarbook.llm.licenses import scan_licenses
 from cellarbook.llm.mixing import Mix, cyclic_weights
-from cellarbook.llm.multiset_hash import MultisetHash, likeness, to_hex
-from cellarbook.llm.neighbours import with_next_text
+from cellarbook.llm.multiset_hash import MultisetHash, to_hex
 from cellarbook.llm.repeats import remove_repeats
 from cellarbook.llm.secret_scan import LITERAL, scan_secrets
 from cellarbook.llm.simhash import near_duplicate_groups
@@ -143,33 +142,10 @@ def languages(spark: SparkSession, data_dir: str, *, texts_per_language: int = 1
     return identified.select("id.*", "language", "confidence", "text_language")
 
 
-def paragraph_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each document, and show how alike a partly edited version and an unrelated document come out.
-
-    The edit replaces the last quarter of the text by the beginning of the next document. Its fingerprint is derived
-    from the original one, by deleting and inserting the paragraphs that change.
-    """
-    multiset, text, following = MultisetHash(), F.col("text"), F.col("next_text")
-    edited_chars = (F.length(text) / 4).cast("int")
-    kept, old = F.left(text, F.length(text) - edited_chars), F.right(text, edited_chars)
-    new = F.left(following, edited_chars)
-    hashed = with_next_text(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.length(text).cast("long").alias("n_chars"),
-        F.sha2(F.concat(kept, new), 256).alias("edited_sha256"),
-        multiset.of(text).alias("own"),
-        multiset.replace_ending("own", kept, old, new).alias("edited"),
-        multiset.of(following).alias("next"),
-    )
-    return hashed.select(
-        "doc_id",
-        "n_chars",
-        "edited_sha256",
-        to_hex("own").alias("fingerprint"),
-        to_hex("edited").alias("edited_fingerprint"),
-        likeness("own", "edited").alias("near_edited"),
-        likeness("own", "next").alias("near_next"),
-    )
+def paragraph_fingerprints(spark: SparkSession, data_dir: str, *, lanes: int = 64) -> DataFrame:
+    """Fingerprint each document, so that those with the same paragraphs in any order come out equal."""
+    texts = ids_and_texts(read_table(spark, data_dir, "documents"))
+    return texts.select("doc_id", to_hex(MultisetHash(lanes).of("text")).alias("fingerprint"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, *, window_words: int = 10) -> DataFrame:

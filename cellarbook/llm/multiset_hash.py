@@ -11,14 +11,16 @@ texts share. The hash isn't meant to withstand someone who constructs collisions
 
 import hashlib
 import itertools
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import ROWS_PER_BATCH, lists, map_texts
+from cellarbook.llm.batches import ROWS_PER_BATCH, limit_arrow_batches, lists, map_texts, text_bytes
 
 MODULUS = 1 << 32
 
@@ -39,17 +41,15 @@ class MultisetHash:
 
     def insert(self, fingerprint: Column | str, paragraphs: Column | str) -> Column:
         """The fingerprint after adding the paragraphs of a text."""
-        return F.zip_with(fingerprint, self.of(paragraphs), lambda lane, added: _wrapped(lane.cast("long") + added))
+        return _plus(fingerprint, self.of(paragraphs))
 
     def delete(self, fingerprint: Column | str, paragraphs: Column | str) -> Column:
         """The fingerprint after taking away the paragraphs of a text."""
         return F.zip_with(fingerprint, self.of(paragraphs), lambda lane, gone: _wrapped(lane.cast("long") - gone))
 
-    def replace_ending(self, fingerprint: Column | str, kept: Column, old: Column, new: Column) -> Column:
-        """From the fingerprint of ``kept + old``, that of ``kept + new``. Of ``kept``, only the last line is hashed."""
-        open_line = F.substring_index(kept, "\n", -1)
-        shortened = self.delete(fingerprint, F.concat_ws("", open_line, old))
-        return self.insert(shortened, F.concat_ws("", open_line, new))
+    def revise(self, fingerprint: Column | str, old: Column | str, new: Column | str) -> Column:
+        """The fingerprint after an old text gives way to a new one. Only paragraphs that come or go are hashed."""
+        return _plus(fingerprint, F.arrow_udf(self._sum_changes, "ARRAY<INT>")(text_bytes(old), text_bytes(new)))
 
     def union(self, fingerprint: Column) -> Column:
         """Aggregate: the fingerprint of all paragraphs of a group's rows. No rows give zero."""
@@ -57,14 +57,43 @@ class MultisetHash:
         return F.array(*(_wrapped(F.coalesce(lane.cast("long"), F.lit(0))) for lane in sums))
 
     def _sum_paragraphs(self, texts: pa.BinaryArray) -> pa.ListArray:
-        sums = np.zeros((len(texts), self.lanes), np.int64)
-        for total, text in zip(sums, texts.to_pylist()):
-            paragraphs = [paragraph for line in text.split(b"\n") if (paragraph := line.strip())]
-            for some in itertools.batched(paragraphs, ROWS_PER_BATCH):
-                hashes = [hashlib.shake_128(paragraph).digest(self.lanes) for paragraph in some]
-                vectors = np.frombuffer(b"".join(hashes), np.int8).reshape(-1, self.lanes)
-                total += 2 * vectors.sum(axis=0) + len(hashes)
-        return lists(np.arange(len(texts) + 1) * self.lanes, sums.astype(np.int32).ravel())
+        return self._as_lists([self._sum_vectors(_paragraphs(text)) for text in texts])
+
+    def _sum_changes(self, olds: pa.Array, news: pa.Array) -> pa.Array:
+        versions = ((Counter(_paragraphs(old)), Counter(_paragraphs(new))) for old, new in zip(olds, news))
+        changes = (((new - old).elements(), (old - new).elements()) for old, new in versions)
+        return self._as_lists([self._sum_vectors(added) - self._sum_vectors(gone) for added, gone in changes])
+
+    def _sum_vectors(self, paragraphs: Iterable[bytes]) -> np.ndarray:
+        total = np.zeros(self.lanes, np.int64)
+        for some in itertools.batched(paragraphs, ROWS_PER_BATCH):
+            hashes = b"".join([hashlib.shake_128(paragraph).digest(self.lanes) for paragraph in some])
+            total += 2 * np.frombuffer(hashes, np.int8).reshape(-1, self.lanes).sum(axis=0) + len(some)
+        return total
+
+    def _as_lists(self, sums: list[np.ndarray]) -> pa.ListArray:
+        return lists(np.arange(len(sums) + 1) * self.lanes, np.array(sums, np.int64).astype(np.int32).ravel())
+
+
+def compare_versions(
+    documents: DataFrame, versions: Sequence[str], multiset: MultisetHash = MultisetHash()
+) -> DataFrame:
+    """Fingerprint ``text`` and the other versions of it that the named columns hold, and tell how alike they are.
+
+    ``text`` is replaced by its fingerprint, and each version by a struct of its own ``fingerprint``, which is derived
+    from the first by deleting and inserting paragraphs, and the ``likeness`` of the two.
+
+    A null text is empty, two empty texts are wholly alike, and a text of any length is read whole. Every row is
+    returned, also a repeated one. Other columns pass through, whatever their names, and an empty table gives no rows.
+    """
+
+    def compared(version: str) -> Column:
+        return F.struct(F.col(version).alias("fingerprint"), likeness("text", version).alias("likeness"))
+
+    limit_arrow_batches(documents.sparkSession)
+    own = multiset.of("text")
+    hashed = documents.withColumns({"text": own} | {name: multiset.revise(own, "text", name) for name in versions})
+    return hashed.withColumns({name: compared(name) for name in versions})
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -83,6 +112,14 @@ def to_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
+def _paragraphs(text: pa.Scalar) -> list[bytes]:
+    return [paragraph for line in text.as_py().split(b"\n") if (paragraph := line.strip())]
+
+
+def _plus(fingerprint: Column | str, change: Column) -> Column:
+    return F.zip_with(fingerprint, change, lambda lane, added: _wrapped(lane.cast("long") + added))
+
+
 def _wrapped(lane: Column) -> Column:
     return (F.pmod(lane + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("int")
 

@@ -145,10 +145,7 @@ def paragraph_hash(text: str) -> str:
 
 
 def paragraph_fingerprints(data_dir: str) -> Iterator[tuple]:
-    rows = sorted(documents(data_dir), key=lambda row: (row[0] is not None, *row))
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        edited = text[: len(text) - len(text) // 4] + following[: len(text) // 4]
-        yield doc_id, len(text), sha256(edited), paragraph_hash(text), paragraph_hash(edited)
+    return ((doc_id, paragraph_hash(text)) for doc_id, text in documents(data_dir))
 
 
 def benchmark_contamination(data_dir: str) -> Iterator[tuple]:

@@ -25,8 +25,7 @@ COLUMNS = {
     "source_mix": "size:bigint,source_size:bigint,target:double,taken:bigint,source:string",
     "secret_spans": "n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,n_literal:bigint",
     "near_duplicates": "fingerprint:string,component_id:bigint",
-    "paragraph_fingerprints": "n_chars:bigint,edited_sha256:string,fingerprint:string,edited_fingerprint:string,"
-    "near_edited:double,near_next:double",
+    "paragraph_fingerprints": "fingerprint:string",
     "benchmark_contamination": "n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean",
 }
 

@@ -1,10 +1,12 @@
 """The laws of the paragraph fingerprint."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
-from cellarbook.llm.multiset_hash import MultisetHash, likeness
-from cellarbook.llm.neighbours import with_next_text
+from cellarbook.llm.multiset_hash import MultisetHash, compare_versions, likeness, to_hex
+from tests.llm.brute_force import paragraph_hash
 from tests.llm.corpora import frame
 from tests.support.compare import assert_rows
 
@@ -39,5 +41,13 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert frame(spark, [None]).select(likeness(wide.of("text"), wide.of(F.lit("")))).first()[0] == 1
 
 
-def test_a_single_document_is_its_own_next(spark):
-    assert_rows(with_next_text(frame(spark, ["only"])), [(0, "only", "only")])
+def test_a_version_gets_the_fingerprint_that_hashing_it_anew_gives(spark):
+    texts = [None, "", "a\nb", "b\n a", "a\na\nb", "é\n🙂", "\n".join(map(str, range(30_000)))]
+    pairs = [(old, new, "mine") for old, new in itertools.product(texts, texts)] * 2
+    versions = spark.createDataFrame(pairs, "text STRING, later STRING, fingerprint STRING")
+    compared = compare_versions(versions, ["later"])
+    result = compared.select(to_hex("text"), to_hex("later.fingerprint"), F.col("later.likeness") == 1, "fingerprint")
+    hashes = {text: paragraph_hash(text or "") for text in texts}
+    expected = [(hashes[old], hashes[new], hashes[old] == hashes[new], other) for old, new, other in pairs]
+    assert_rows(result.toDF("old", "new", "equal", "other"), expected)
+    assert compare_versions(versions.limit(0), ["later"]).collect() == []
