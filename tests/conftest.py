@@ -15,7 +15,8 @@ from tests.support.tables import DataFolder
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # Tests run many plans on few rows, where the JVM's optimising compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
