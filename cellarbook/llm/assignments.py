@@ -1,19 +1,24 @@
 """Reading assignments of constants out of source code and configuration, whatever the language.
 
 Known forms are ``name = value`` with ``=``, ``:``, ``:=``, ``=>`` or ``+=``, with a quoted, subscripted or typed name,
-and ``<name>value``. A value is a string, a bare word or a variable, or several of them joined by ``+``. Strings may
-interpolate variables, and may hold assignments themselves, as connection strings do.
+``<name>value``, the option ``--name value``, an entry with the fields ``name`` (or ``key``) and ``value``, and the
+password in ``scheme://user:password@host``. A value is a string, a bare word or a variable, or several of them joined
+by ``+``. Strings may interpolate variables, and may hold assignments themselves, as connection strings do.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+# No variable can have this name, so it hides none.
+URL_PASSWORD = "url password"
+
 _TARGET = re.compile(
-    r"""(?<![\w.-]) (?P<name> [\w.-]++ )
+    r"""(?<![\w.-]) (?P<name> (?P<option> -- (?=\w) )?+ [\w.-]++ )
         (?: ["']? \]? [ \t]*+ (?: : [ \t]*+ [\w.&\[\]]++ [ \t]++ (?==) )?
             (?P<operator> := | => | \+= | =(?!=) | :(?![:/]) )
-          | > (?= [^\s<>]++ </ ) )""",
+          | > (?= [^\s<>]++ </ )
+          | (?(option) [ \t]++ (?!-) | (?!) ) )""",
     re.VERBOSE,
 )
 _VARIABLE = re.compile(r"\$?\{\{? ?([\w.-]++) ?}}?|\$(\w++)|%\((\w++)\)s")
@@ -25,6 +30,7 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _BLOCK_STRING = re.compile(r"""[ \t]*+[rbuf]{0,2}(?P<quote>\"\"\"|''')(?P<string>.*?)(?P=quote)""", re.DOTALL)
+_BEFORE_HOST = re.compile(r"""(?P<string>[^\s"'`/@]++)@""")
 _PLUS = re.compile(r"[ \t]*+\+\s*+")
 
 
@@ -44,9 +50,15 @@ def read_assignments(text: str) -> list[Assignment]:
     latest: dict[str, int] = {}
     position = 0
     while target := _TARGET.search(text, position):
-        assignment, position = Assignment(target["name"]), target.end()
-        variables = [assignment.name] if target["operator"] == "+=" else []
-        for term in _terms(text, position):
+        name, position = target["name"], target.end()
+        terms = _terms(text, position)
+        if text.endswith("://", 0, target.start()) and (password := _BEFORE_HOST.match(text, position)):
+            name, terms = URL_PASSWORD, [password]
+        elif name.lower() == "value" and assignments and _names_an_entry(assignments[-1]):
+            name = text[slice(*assignments[-1].literals.pop())]
+        assignment = Assignment(name)
+        variables = [name] if target["operator"] == "+=" else []
+        for term in terms:
             if term["string"] is not None:
                 variables += _variables(term["string"])
                 if _VARIABLE.sub("", term["string"]):
@@ -59,12 +71,16 @@ def read_assignments(text: str) -> list[Assignment]:
             else:
                 assignment.literals.append(term.span("bare"))
                 position = max(position, text.rfind(":", *term.span("bare")))
-        assignment.sources = [latest[name] for name in variables if name in latest]
-        latest[assignment.name] = len(assignments)
+        assignment.sources = [latest[variable] for variable in variables if variable in latest]
+        latest[name] = len(assignments)
         assignments.append(assignment)
     return assignments
 
 
+def _names_an_entry(assignment: Assignment) -> bool:
+    return assignment.name.lower() in ("name", "key") and len(assignment.literals) == 1
+
+
 def _terms(text: str, position: int) -> Iterator[re.Match]:
     while term := _BLOCK_STRING.match(text, position) or _TERM.match(text, position):
         yield term

@@ -39,10 +39,10 @@ SENSITIVE_NAMES = {
 
 _SENSITIVE_NAMES = [(re.compile(pattern), weight) for pattern, weight in SENSITIVE_NAMES.items()]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_PLACEHOLDER = re.compile(r"(?is)(.)\1*+|<.*>|.*(?:changeme|example|placeholder|redacted|your[_ -]).*")
+_PLACEHOLDER = re.compile(r"(?is)(.)\1*+|<.*>|password|.*(?:changeme|example|placeholder|redacted|your[_ -]).*")
 _CHARACTER_CLASSES = {"lower": r"[a-z]", "upper": r"[A-Z]", "digit": r"[0-9]", "sign": r"[^\w\s.]"}
 # A text without a match for this has no finding, and one pass of an automaton tells.
-_WORTH_READING = r"[:=>]|AKIA|[0-9a-f]{24}"
+_WORTH_READING = r"[:=>]|--|AKIA|[0-9a-f]{24}"
 
 _FINDINGS = "ARRAY<STRUCT<kind: STRING, start: LONG, end: LONG, secret_start: LONG, name: STRING, score: DOUBLE>>"
 _FINDING = pa.struct(

@@ -25,6 +25,14 @@ LITERALS = {
     'X=Wq81LmNo\nauthorization: "${X}"': [("authorization", "Wq81LmNo")],
     's = "Ab1"\ns += "Cd2e"\nsecret = s': [("secret", "Ab1"), ("secret", "Cd2e")],
     'v = "Old1Val2"\nv = "New3Val4"\ntoken = v': [("token", "New3Val4")],
+    "backup --verbose --password Jd83nVx1 --user Jd83nVx2": [("--password", "Jd83nVx1")],
+    'DATABASE_URL = "postgres://app:Zx81%21kL@db.test:5432/shop"': [("url password", "Zx81%21kL")],
+    'p = "Lk29sQwe"\nbroker = f"amqp://app:{p}@queue.test"': [("url password", "Lk29sQwe")],
+    "env:\n- name: DB_PASSWORD\n  value: Ty64pBn0\n- name: REGION\n  value: Ty64pBn1": [("DB_PASSWORD", "Ty64pBn0")],
+    '<add key="Billing-Service2-Secret" value="Gf57hJk3"/>': [("Billing-Service2-Secret", "Gf57hJk3")],
+    "<name>store.access.key</name>\n<value>Vb45nMq7</value>": [("store.access.key", "Vb45nMq7")],
+    "login --password --Verbose12 --password-file Secrets1.txt": [],
+    "https://shop.test:8443/people/Ann12@home ftp://user:password@files.test": [],
     'password_file = "/etc/App1/pw"': [],
     'if password == "Cmp4Only": pass': [],
     "password = read_input(2)\ntoken = other_variable\npwd = $UNSET_1": [],
@@ -52,7 +60,10 @@ def test_masking_covers_overlapping_findings_once(spark):
     assert dict(frame(spark, masked).select("text", mask_secrets(F.col("text"))).collect()) == masked
 
 
-@pytest.mark.parametrize("unit", ["a=", "a:", 'a="', "a", "a = a + a\n", 'a="b=" + ', "a: b ", "<a>", "a=b + "])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "a:", 'a="', "a", "a = a + a\n", 'a="b=" + ', "a: b ", "<a>", "a=b + ", "--a ", "://a:", "key=a value=b "],
+)
 def test_hostile_texts_are_read_in_linear_time(unit):
     def seconds(times: int) -> float:
         started = time.process_time()
