@@ -3,9 +3,9 @@
 # Phrases that mark a license wherever their words stand in a row, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Names of common licenses and sentences of their public notices, by label.
+# Names of common licenses, sentences of their public notices, and SPDX tags where the name misses them, by label.
 TEMPLATES = {
-    "agpl": ["Affero General Public License"],
+    "agpl": ["Affero General Public License", "SPDX-License-Identifier: AGPL"],
     "apache": [
         "Apache License",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
@@ -22,18 +22,22 @@ TEMPLATES = {
     "cc-by-sa": ["Creative Commons Attribution-ShareAlike", "CC BY-SA"],
     "gpl": [
         "GNU General Public License",
+        "SPDX-License-Identifier: GPL",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
-    "lgpl": ["Lesser General Public License"],
+    "lgpl": ["Lesser General Public License", "SPDX-License-Identifier: LGPL"],
     "mit": [
         "the MIT License",
+        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ],
-    "mpl": ["Mozilla Public License"],
+    "mpl": ["Mozilla Public License", "SPDX-License-Identifier: MPL"],
     "public-domain": [
         "CC0 Public Domain",
+        "SPDX-License-Identifier: CC0",
+        "SPDX-License-Identifier: Unlicense",
         "This is free and unencumbered software released into the public domain.",
     ],
     "reserved": [

@@ -50,6 +50,20 @@ def test_notices_are_found_though_rewrapped_and_reworded(spark, tmp_path):
     assert [row.score for row in result] == pytest.approx([1, 1, 1, 22 / 24, 0, 0])
 
 
+def test_spdx_tags_give_just_the_licenses_that_they_name(spark):
+    labels = {
+        "MIT OR Apache-2.0": ["apache", "mit"],
+        "GPL-2.0-or-later": ["gpl"],
+        "LGPL-2.1-only": ["lgpl"],
+        "BSD-3-Clause": ["bsd"],
+        "CC0-1.0": ["public-domain"],
+        "Zlib": [],
+    }
+    tagged = frame(spark, [f"// SPDX-License-Identifier: {tag}\n\nint main;" for tag in labels])
+    result = scan_licenses(tagged).orderBy("doc_id").select("matches.label").collect()
+    assert [row.label for row in result] == list(labels.values())
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="needs a word"):
         scan_licenses(frame(spark, ["text"]), {"label": ["..."]})
