@@ -6,7 +6,7 @@ suffixes at anchors need sorting: about one in 67 for windows of 200 bytes. A *p
 windows that share an anchor, and its *bucket* is a hash of the bytes that all such windows must cover.
 
 1. Buckets are counted without moving any text. A piece that is alone in its bucket can't repeat.
-2. Crowded buckets are cut into finer ones, until each fits a task.
+2. In crowded buckets equal pieces are merged. Those still crowded are cut into finer ones, until each fits a task.
 3. Tasks order their buckets' pieces by deep-shallow sorting, once by the suffix from the anchor and once by the
    reversed text before it. Two windows are equal just if their pieces agree far enough in both orders.
 
@@ -16,7 +16,7 @@ which has one place by definition, so no step joins on a passage that many docum
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -145,18 +145,31 @@ def _only_place() -> list[Column]:
 
 def _bounded_buckets(pieces: DataFrame, windows: Windows, limit: int) -> DataFrame:
     """The same windows, in buckets of at most ``limit`` pieces. Equal windows still share a bucket."""
-    settled, offsets_per_piece = [], windows.reach
-    while offsets_per_piece > 1:
+    settled = []
+    for thin_out in _ways_to_thin_out(windows):
         crowded = stage(pieces.groupBy("bucket").count().where(F.col("count") > limit).select("bucket"))
         if crowded.isEmpty():
             break
         select = partial(lookup, pieces, crowded, ["bucket"], spread_by=["key", "first"])
         settled.append(select(how="left_anti"))
-        offsets_per_piece = math.ceil(offsets_per_piece / FAN_OUT)
-        pieces = stage(_cut_finer(select(how="left_semi"), windows, offsets_per_piece))
+        pieces = stage(thin_out(select(how="left_semi")))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
+def _ways_to_thin_out(windows: Windows) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Merging comes first, so that a piece is cut once however many documents have it."""
+    yield _merge_equal
+    offsets_per_piece = windows.reach
+    while offsets_per_piece > 1:
+        offsets_per_piece = math.ceil(offsets_per_piece / FAN_OUT)
+        yield partial(_cut_finer, windows=windows, offsets_per_piece=offsets_per_piece)
+
+
+def _merge_equal(pieces: DataFrame) -> DataFrame:
+    """One row for equal pieces. A piece with several copies has no unique window, so its place no longer matters."""
+    return pieces.groupBy("bucket", "anchor", "piece").agg(F.sum("copies").alias("copies"), *_only_place())
+
+
 def _cut_finer(pieces: DataFrame, windows: Windows, offsets_per_piece: int) -> DataFrame:
     """Split pieces by the offset that the anchor has in their windows, and merge those that come out equal.
 
@@ -178,7 +191,7 @@ def _cut_finer(pieces: DataFrame, windows: Windows, offsets_per_piece: int) -> D
         F.xxhash64(covered, band_from, band_to).alias("bucket"),
         F.substring("piece", anchor - high + 1, windows.length + high - low).alias("piece"),
     )
-    return finer.groupBy("bucket", "anchor", "piece").agg(F.sum("copies").alias("copies"), *_only_place())
+    return _merge_equal(finer)
 
 
 def _unique_windows(windows: Windows, pieces: pa.RecordBatch) -> pa.RecordBatch:

@@ -75,3 +75,18 @@ def test_passages_that_most_documents_share_leave_no_crowded_bucket(spark, monke
     monkeypatch.setattr(repeats, "map_buckets", measured)
     assert_as_brute_force(spark, texts + [prose("copy", 90)] * 80, bucket_limit=10)
     assert largest[0] <= 10
+
+
+def test_more_copies_of_a_text_give_no_more_pieces_to_cut(spark, monkeypatch):
+    line, cut_finer, counts = prose("line", 100)[:150], repeats._cut_finer, []
+    texts = [f"{prose(n, 30)}{line}{prose(-n, 30)}" for n in range(1, 9)]
+
+    def measured(pieces, *arguments, **options):
+        counts[-1] += pieces.count()
+        return cut_finer(pieces, *arguments, **options)
+
+    monkeypatch.setattr(repeats, "_cut_finer", measured)
+    for copies in (10, 40):
+        counts.append(0)
+        assert_as_brute_force(spark, texts + [texts[0]] * copies, bucket_limit=5)
+    assert 0 < counts[0] == counts[1]
