@@ -63,6 +63,11 @@ def price_sums(price: str = "purchase_price") -> list[Column]:
     return [F.count("*").alias("purchases"), F.count(price).alias("priced"), F.sum(pence(F.col(price))).alias("pence")]
 
 
+def sums_of_one(price: Column) -> dict[str, Column]:
+    """The columns of ``price_sums`` for a single purchase."""
+    return {"purchases": F.lit(1), "priced": price.isNotNull().cast("int"), "pence": pence(price)}
+
+
 def combined_sums() -> list[Column]:
     """Aggregates that carry ``price_sums`` over to a coarser grouping."""
     return [F.sum(column).alias(column) for column in ("purchases", "priced", "pence")]

@@ -1,7 +1,7 @@
 """The data of the six charts, for any number of filter settings from one scan of the purchases.
 
 Purchases are reduced to totals before they meet the filters, so another view costs work on totals only.
-All charts are cut from the same stored totals and therefore always show the same selection.
+All charts are cut from the same stored rows and therefore always show the same selection.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.functions.money import combined_mean, combined_sums, combined_total, price_sums
+from cellarbook.functions.money import combined_mean, combined_sums, combined_total, price_sums, sums_of_one
 from cellarbook.operators.histogram import price_bins
 from cellarbook.operators.ranking import top_per_group
 from cellarbook.operators.sizing import broadcast_if_small
@@ -18,7 +18,7 @@ from cellarbook.plans.dashboard.detail import DETAIL_COLUMNS
 from cellarbook.plans.dashboard.filters import ALL, CELL, match_filters, select_purchases
 from cellarbook.plans.purchases.cleaning import read_cleaned
 from cellarbook.plans.purchases.summary import TOP_REGIONS
-from cellarbook.sources.scratch import checkpoint
+from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import SAVED_VIEWS
 
@@ -31,7 +31,7 @@ _FACET_COLUMNS = [column for columns in _FACETS.values() for column in columns]
 
 def build_charts(purchases: DataFrame) -> Charts:
     """Each chart's data as a typed DataFrame in drawing order, for dated purchases that are selected already."""
-    charts = build_charts_by(purchases, [])
+    charts = _cut_charts(_stored_facets(_facet_totals(purchases, [])), [])
     for name, chart in charts.items():
         commonest_first = [F.desc("purchases")] if name in ("types", "regions") else []
         # One chart has a few thousand points, however many purchases it covers.
@@ -40,8 +40,12 @@ def build_charts(purchases: DataFrame) -> Charts:
 
 
 def build_charts_by(purchases: DataFrame, keys: Sequence[str]) -> Charts:
-    """The charts of each group of dated purchases."""
-    return _cut_charts(_facet_totals(purchases, keys), keys)
+    """The charts of each group of dated purchases. Each chart reads ``purchases``, so it should be a stored table.
+
+    Small groups have more facet totals than purchases. So none are kept, and a chart shuffles only its own columns.
+    """
+    lines = purchases.withColumns({"wine_type": F.col("product_type"), **sums_of_one(F.col("purchase_price"))})
+    return _cut_charts(dict.fromkeys(_FACETS, lines), keys)
 
 
 def build_filtered_charts(
@@ -49,7 +53,7 @@ def build_filtered_charts(
 ) -> Charts:
     """The charts of every row of ``filters``, which ``keys`` identifies. One that selects nothing has no rows."""
     matched = match_filters(_facet_totals(purchases, [*scope, *CELL]), filters, scope)
-    return _cut_charts(matched.groupBy(*keys, "facet", *_FACET_COLUMNS).agg(*combined_sums()), keys)
+    return _cut_charts(_stored_facets(matched.groupBy(*keys, "facet", *_FACET_COLUMNS).agg(*combined_sums())), keys)
 
 
 def as_points(charts: Charts, keys: Sequence[str] = ()) -> DataFrame:
@@ -79,9 +83,14 @@ def _facet_totals(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _cut_charts(totals: DataFrame, keys: Sequence[str]) -> Charts:
-    totals = checkpoint(totals)
-    by_date, by_price, by_origin = (totals.where(F.col("facet") == facet) for facet in _FACETS)
+def _stored_facets(totals: DataFrame) -> dict[str, DataFrame]:
+    """Each facet's totals, computed once. They are stored by column, where the other facets' nulls take no room."""
+    stored = stage(totals)
+    return {facet: stored.where(F.col("facet") == facet) for facet in _FACETS}
+
+
+def _cut_charts(facets: dict[str, DataFrame], keys: Sequence[str]) -> Charts:
+    by_date, by_price, by_origin = (facets[facet] for facet in _FACETS)
     spend, count = combined_total().alias("spend"), F.sum("purchases").alias("purchases")
     regions = by_origin.dropna(subset="region_code").groupBy(*keys, "region_code").agg(count)
     vintages = by_origin.dropna(subset="vintage").groupBy(*keys, "vintage")

@@ -11,16 +11,19 @@ import pytest
 from cellarbook.definitions import definition
 from cellarbook.jobs import JOBS
 from cellarbook.plans.dashboard.charts import dashboard_selection
-from cellarbook.plans.exports.dashboard import export_dashboard
+from cellarbook.plans.exports.dashboard import build_panels, export_dashboard
 from cellarbook.plans.exports.history import export_history_merge
 from cellarbook.plans.exports.loading import LoadReport, append_exports, export_load
 from cellarbook.plans.exports.report import export_report
 from cellarbook.plans.purchases.cleaning import purchase_clean_table
+from cellarbook.sources import filesystem
 from cellarbook.sources import store as stores
 from cellarbook.sources.exports import read_exports
+from cellarbook.sources.scratch import checkpoint_dir
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import EXPORT_FIELDS
 from tests.support.compare import assert_rows, assert_table, rows
+from tests.support.plans import nodes, plan_of
 from tests.support.tables import export_file, export_text, purchase, read_rows, run_sql
 
 
@@ -93,6 +96,15 @@ def test_the_dashboard_run_reports_rejects_and_leaves_a_table_for_later_choices(
     assert_rows(dashboard_selection(spark, output, year_from=2020).where("chart = 'types'"), [("types", "BB", 1.0)])
 
 
+def test_members_panels_read_few_columns_of_the_cleaned_table_and_store_no_totals(spark, awkward_dir):
+    cleaned = purchase_clean_table(spark, awkward_dir)
+    stored = filesystem.list_names(spark, checkpoint_dir(spark))
+    plan = plan_of(build_panels(cleaned))
+    assert filesystem.list_names(spark, checkpoint_dir(spark)) == stored
+    assert "spark_grouping_id" not in plan and nodes(plan, "Scan") == nodes(plan, "Scan parquet")
+    assert max(scan.partition("ReadSchema: ")[2].count(":") for scan in nodes(plan, "Scan")) <= 4
+
+
 def test_a_rerun_loads_only_the_new_files(spark, tmp_path, output, stopping):
     folder = land(tmp_path / "exports", "first.csv", export_text("Alder"))
     export_load(spark, folder, member_id=1, output=output)
