@@ -22,7 +22,7 @@ from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
 from cellarbook.sources import filesystem
 from cellarbook.sources.labels import read_type_labels
 from cellarbook.sources.purchases import read_purchases
-from cellarbook.sources.store import Store
+from cellarbook.sources.store import Store, writing_unsorted
 from cellarbook.sources.tables import EXPORT_FIELDS, PURCHASES, TYPE_LABELS
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,9 @@ CLEAN_COLUMNS = (
     "age_at_purchase",
 )
 
+# A task holds one unfinished row group on the heap for each year that it writes.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -172,8 +175,8 @@ def write_clean_table(raw: DataFrame, type_labels: DataFrame, store: Store, inpu
     """Replace the store's ``purchases`` by the cleaned lines, by year, in one pass that also takes the counts."""
     incoming = Observation()
     cleaned = clean_purchases(raw.observe(incoming, F.count("*").alias("rows")), type_labels)
-    with store.commit() as commit:
-        written = commit.write("purchases", cleaned, partitionBy="purchase_year")
+    with writing_unsorted(store.spark), store.commit() as commit:
+        written = commit.write("purchases", cleaned, partitionBy="purchase_year", **_SMALL_ROW_GROUPS)
         commit.facts["cleaned_from"] = inputs
     read = incoming.get["rows"]
     return CleaningReport(read, read - written, written, dict(cleaned.dtypes))

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With a file open for each year, a task writes the cleaned table without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # No job adds classes to its session. Isolation would have executors ask for them whenever they compile a plan.
     "spark.sql.artifact.isolation.enabled": "false",
     # Loops and streams run the same plans again, and would push each other's compiled code out of 100 entries.

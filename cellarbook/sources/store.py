@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -33,6 +33,10 @@ from cellarbook.sources.scratch import scratch_folder
 COMPACT_AFTER = 4
 # A part of this many rows is large enough to stay as it is, unless later rows can supersede its own.
 LARGE_PART_ROWS = 100_000_000
+# A task keeps up to this many files of a partitioned dataset open. Only if it meets more does it sort its other rows.
+OPEN_FILES_PER_TASK = 100
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Part(NamedTuple):
@@ -185,6 +189,19 @@ def _first_to_merge(parts: Sequence[Part], spare_large: bool) -> int:
     return first
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let tasks pass each row straight to the file of its partition, unless the session sets their number itself.
+
+    By default a task first sorts all its rows by partition, uncompressed, which takes many times the size of its split.
+    """
+    with ExitStack() as restoring:
+        if spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, OPEN_FILES_PER_TASK)
+            restoring.callback(spark.conf.unset, _OPEN_FILES)
+        yield
+
+
 def publish(frame: DataFrame, output: str | None, dataset: str) -> DataFrame:
     """Replace a single dataset of an output, and return what was written."""
     with Store(frame.sparkSession, output).commit() as commit:

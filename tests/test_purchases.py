@@ -16,6 +16,7 @@ from cellarbook.plans.purchases.summary import purchase_report_text
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import PURCHASES, TYPE_LABELS
 from tests.support.compare import assert_rows, rows
+from tests.support.metrics import task_metrics
 from tests.support.tables import purchase, run_sql
 
 
@@ -41,6 +42,16 @@ def test_cleaning_derives_what_it_can_and_reports_its_counts(spark, data, output
     assert_rows(read_clean_table(store).drop(*unchanged), expected)
 
 
+def test_cleaning_writes_many_years_without_holding_rows_for_a_sort(spark, data, output):
+    years = list(range(1990, 2026)) * 3
+    data.add(purchases=[purchase(date=f"3/7/{year}") for year in years])
+    with task_metrics(spark) as used:
+        table = purchase_clean_table(spark, data.path, output=output)
+    assert used["memory_bytes"] < 4 << 20
+    assert_rows(table.select("purchase_year"), [(year,) for year in years])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_cleaning_refuses_a_table_without_an_export_column(spark, data, tmp_path):
     PURCHASES.read(spark, data.path).drop("drink_date").write.parquet(PURCHASES.path(tmp_path))
     with pytest.raises(ValueError, match="drink_date"):
