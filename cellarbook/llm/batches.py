@@ -17,17 +17,6 @@ from pyspark.sql.types import StructType
 PIECE_BYTES = 1 << 20
 ROWS_PER_BATCH = 10_000
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark send Python 8 MB at a time, unless the session sets a size itself.
-
-    A batch is held several times over outside the heap, which at the default size outgrows an executor's overhead.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
 
 def text_bytes(text: Column | str) -> Column:
     """A text as UTF-8. Null is the empty text."""

@@ -6,8 +6,7 @@ Both may be null and neither need be unique. Further columns may have any name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import limit_arrow_batches
-from cellarbook.operators.sizing import spread_if_small
+from cellarbook.operators.sizing import limit_arrow_batches, spread_if_small
 from cellarbook.sources import filesystem
 
 

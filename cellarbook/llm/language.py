@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import limit_arrow_batches, map_texts, share
+from cellarbook.llm.batches import map_texts, share
 from cellarbook.llm.documents import document_key, unused_name
 from cellarbook.llm.language_model import UNDETERMINED, LanguageModel, language_code
 from cellarbook.operators.joins import lookup
-from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
+from cellarbook.operators.sizing import broadcast_if_small, limit_arrow_batches, spread_if_small
 from cellarbook.sources.scratch import stage
 
 # The country suffixes of addresses under which a language is at home.

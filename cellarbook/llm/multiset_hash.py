@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarbook.llm.batches import ROWS_PER_BATCH, limit_arrow_batches, lists, map_texts, text_bytes
+from cellarbook.llm.batches import ROWS_PER_BATCH, lists, map_texts, text_bytes
+from cellarbook.operators.sizing import limit_arrow_batches
 
 MODULUS = 1 << 32
 

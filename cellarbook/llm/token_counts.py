@@ -24,14 +24,13 @@ from cellarbook.llm.batches import (
     PIECE_BYTES,
     bounded_slices,
     expand_ranges,
-    limit_arrow_batches,
     lists,
     offsets_of,
     share,
     structs,
     sum_runs,
 )
-from cellarbook.operators.sizing import spread_if_small
+from cellarbook.operators.sizing import limit_arrow_batches, spread_if_small
 
 RULES = ("first", "last", "majority", "proportional")
 

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarbook.llm import addressable_codes
-from cellarbook.llm.batches import bounded_slices, byte_lengths, limit_arrow_batches, offsets_of, share, text_bytes
+from cellarbook.llm.batches import bounded_slices, byte_lengths, offsets_of, share, text_bytes
 from cellarbook.llm.tokenizing import Encoder
 from cellarbook.operators.ranking import aggregate_preceding
-from cellarbook.operators.sizing import shuffle_partitions
+from cellarbook.operators.sizing import limit_arrow_batches, shuffle_partitions
 from cellarbook.sources import filesystem
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store

@@ -1,6 +1,6 @@
 """Choices that depend on how large a DataFrame is. Sizes come from file statistics and cost no job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Up to this size on disk, a table may be broadcast, and one task can take all of it.
@@ -10,6 +10,8 @@ SMALL_TABLE_BYTES = 8 << 20
 SMALLEST_SPLIT_BYTES = 4 << 20
 SMALLEST_TASK_BYTES = 128 << 10
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def size_in_bytes(frame: DataFrame) -> int:
     """The size of the files behind a scan, or the optimizer's estimate for a derived plan."""
@@ -29,6 +31,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """Have Spark send Python this much at a time, unless the session sets a size itself.
+
+    A batch is held several times over outside the heap, which at the default size outgrows an executor's overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, f"{megabytes}m")
+
+
 def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
     """Share costly per-row work among the cores when the input is too small to give each one a split.
 
