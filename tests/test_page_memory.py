@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarbook.jobs import JOBS
 from tests.support.compare import assert_rows
-from tests.support.tables import fetch, order_page, order_url
+from tests.support.tables import SITE, fetch, history_page, order_page, order_url
 
 ORDERS = range(1, 121)
 FOOTER = f"<p class='small print'>{'terms ' * 170}</p>" * 100
@@ -42,3 +42,10 @@ def long_order_pages() -> list[dict]:
 def test_wine_notes_are_planned_from_many_long_pages(spark, data):
     plan = JOBS["wine_notes_download_plan"](spark, data.add(crawled_pages=long_order_pages()))
     assert_rows(plan.select("order_digits"), [(str(order),) for order in ORDERS])
+
+
+def test_orders_are_scraped_from_many_long_history_and_order_pages(spark, data):
+    url = f"{SITE}/my-account/order-history/"
+    histories = [fetch(1000 + order, f"{url}?page={order}", FOOTER + history_page(order)) for order in ORDERS]
+    orders = JOBS["order_scrape"](spark, data.add(crawled_pages=histories + long_order_pages()))
+    assert_rows(orders.select("history_fetch_id", "order_number"), [(1000 + order, f"WEB-{order}") for order in ORDERS])
