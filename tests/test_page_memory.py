@@ -49,3 +49,11 @@ def test_orders_are_scraped_from_many_long_history_and_order_pages(spark, data):
     histories = [fetch(1000 + order, f"{url}?page={order}", FOOTER + history_page(order)) for order in ORDERS]
     orders = JOBS["order_scrape"](spark, data.add(crawled_pages=histories + long_order_pages()))
     assert_rows(orders.select("history_fetch_id", "order_number"), [(1000 + order, f"WEB-{order}") for order in ORDERS])
+
+
+def test_document_links_of_many_long_pages_stay_with_their_page(spark, data):
+    pages = long_order_pages()
+    pages.insert(50, fetch(1000, order_url(1000), None))
+    links = JOBS["order_document_links"](spark, data.add(crawled_pages=pages))
+    expected = [(order, kind, str(order)) for order in ORDERS for kind in ("receipt", "wine_notes")]
+    assert_rows(links.select("fetch_id", "kind", "order_digits"), expected)
