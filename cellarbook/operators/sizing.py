@@ -40,6 +40,15 @@ def limit_arrow_batches(spark: SparkSession, megabytes: int = 8) -> None:
         spark.conf.set(_BATCH_BYTES, f"{megabytes}m")
 
 
+def cap_arrow_batches(spark: SparkSession, megabytes: int) -> None:
+    """Have Spark send Python this much at a time, even if the session allows more. A smaller size is kept.
+
+    Spark reads the size when a plan runs, so it stays set after the plan is built. No row is ever cut or dropped.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > megabytes << 20:
+        spark.conf.set(_BATCH_BYTES, f"{megabytes}m")
+
+
 def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
     """Share costly per-row work among the cores when the input is too small to give each one a split.
 

@@ -35,6 +35,22 @@ def little_memory(spark, monkeypatch):
     monkeypatch.setattr(F, "arrow_udf", watched_udf)
 
 
+@pytest.fixture
+def small_batches(little_memory, monkeypatch):
+    """Also fail any task whose Python gets more than a megabyte at once, beyond the page that fills it."""
+    arrow_udf, allowed = F.arrow_udf, (1 << 20) + 2 * len(FOOTER)
+
+    def watched_udf(function, result_type):
+        def watched(batch: pa.Array) -> pa.Array:
+            if batch.nbytes > allowed:
+                raise MemoryError(f"{batch.nbytes} bytes of pages came at once")
+            return function(batch)
+
+        return arrow_udf(watched, result_type)
+
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+
+
 def long_order_pages() -> list[dict]:
     return [fetch(order, order_url(order), FOOTER + order_page(order)) for order in ORDERS]
 
@@ -57,3 +73,19 @@ def test_document_links_of_many_long_pages_stay_with_their_page(spark, data):
     links = JOBS["order_document_links"](spark, data.add(crawled_pages=pages))
     expected = [(order, kind, str(order)) for order in ORDERS for kind in ("receipt", "wine_notes")]
     assert_rows(links.select("fetch_id", "kind", "order_digits"), expected)
+
+
+def test_orders_are_scraped_in_small_batches_where_the_session_allows_large_ones(spark, data, small_batches):
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    url = f"{SITE}/my-account/order-history/"
+    histories = [fetch(1000 + order, f"{url}?page={order}", FOOTER + history_page(order)) for order in ORDERS]
+    orders = JOBS["order_scrape"](spark, data.add(crawled_pages=histories + long_order_pages()))
+    assert_rows(orders.select("history_fetch_id", "order_number"), [(1000 + order, f"WEB-{order}") for order in ORDERS])
+
+
+def test_a_smaller_batch_size_is_kept_and_a_longer_page_is_read_whole(spark, data, request):
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch"))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64k")
+    pages = [fetch(1000, f"{SITE}/my-account/order-history/", history_page(1)), long_order_pages()[0]]
+    assert_rows(JOBS["order_scrape"](spark, data.add(crawled_pages=pages)).select("order_number"), [("WEB-1",)])
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64k"
