@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.paths import EDGES_PER_BLOCK, shortest_depths
-from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, link_rows, order_pages, with_hrefs
+from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, link_rows, order_pages, ready_to_parse, with_hrefs
 from cellarbook.plans.orders.extraction import shows_order
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import publish
@@ -23,7 +22,7 @@ def find_backlog(pages: DataFrame, order_records: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_linked_at"))
     )
     tried = (
-        spread_if_small(order_pages(pages))
+        ready_to_parse(order_pages(pages))
         .select(*order, "fetch_id", "fetched_at", "http_status", shows_order(F.col("html")).alias("captured"))
         .distinct()
         .groupBy(*order)

@@ -14,13 +14,13 @@ from cellarbook.functions.shop import ORDER_PATH, PRODUCT_PATH
 from cellarbook.functions.text import is_filled, trim_white_space
 from cellarbook.functions.urls import absolute_url
 from cellarbook.operators.joins import lookup
-from cellarbook.operators.sizing import spread_if_small
 from cellarbook.plans.crawl.pages import (
     distinct_links,
     history_pages,
     is_history_page,
     link_rows,
     order_pages,
+    ready_to_parse,
     with_hrefs,
 )
 from cellarbook.plans.crawl.sessions import sign_in_succeeded, summarise_runs
@@ -96,7 +96,7 @@ def harvest_order_links(pages: DataFrame, store: Store) -> DataFrame:
 
 def _history_controls(pages: DataFrame) -> DataFrame:
     controls = parse_page(F.col("html"), {"a", "button"})["elements"]
-    return spread_if_small(history_pages(pages)).select("fetch_id", "url", controls.alias("controls"))
+    return ready_to_parse(history_pages(pages)).select("fetch_id", "url", controls.alias("controls"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.markup import decode_attributes, raw_hrefs
 from cellarbook.functions.shop import HISTORY_PATH, ORDER_PATH, PRODUCT_PATH
 from cellarbook.functions.urls import absolute_url
-from cellarbook.operators.sizing import spread_if_small
+from cellarbook.operators.sizing import cap_arrow_batches, spread_if_small
 
 # Of two fetches, the one that is greater in these columns is the later.
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -32,6 +32,15 @@ def order_pages(pages: DataFrame) -> DataFrame:
     return pages.where(is_order_page())
 
 
+def ready_to_parse(pages: DataFrame) -> DataFrame:
+    """The same pages, shared among the cores and sent to Python a megabyte at a time.
+
+    The limit goes on the pages' own session. That runs the plan, and need not be the active one.
+    """
+    cap_arrow_batches(pages.sparkSession, megabytes=1)
+    return spread_if_small(pages)
+
+
 def fetch_failure() -> Column:
     """Why the site gave no page; null if it gave one."""
     status = F.col("http_status")
@@ -46,7 +55,7 @@ def product_links(hrefs: Column) -> Column:
 
 def with_hrefs(pages: DataFrame, containing: str | None = None) -> DataFrame:
     """Replace ``html`` by the decoded ``hrefs`` of its anchors, or by only those that contain a text."""
-    found = spread_if_small(pages).withColumn("hrefs", raw_hrefs(F.col("html"))).drop("html")
+    found = ready_to_parse(pages).withColumn("hrefs", raw_hrefs(F.col("html"))).drop("html")
     found = found.withColumn("hrefs", decode_attributes(F.col("hrefs")))
     if containing is None:
         return found

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cellarbook.functions.elements import attribute, first_where, is_a, parse_page, shown_text
 from cellarbook.functions.shop import PRODUCT_PATH, product_code_in_link
 from cellarbook.operators.ranking import keep_greatest
-from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.pages import FETCH_ORDER, fetch_failure, product_links
+from cellarbook.plans.crawl.pages import FETCH_ORDER, fetch_failure, product_links, ready_to_parse
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
 from cellarbook.sources.tables import CRAWLED_PAGES
@@ -27,7 +26,7 @@ def scrape_product_pages(pages: DataFrame) -> DataFrame:
     paragraph = first_where(elements, lambda element: is_a(element, "p") & (element["position"] > heading["position"]))
     anchors = F.filter(elements, lambda element: is_a(element, "a"))
     fetches = (
-        spread_if_small(pages.where(F.col("url").contains(PRODUCT_PATH)))
+        ready_to_parse(pages.where(F.col("url").contains(PRODUCT_PATH)))
         .withColumn("page", parse_page(F.when(fetch_failure().isNull(), F.col("html")), {"h1", "p", "a"}))
         .withColumn("heading", first_where(elements, lambda element: is_a(element, "h1")))
         .select(

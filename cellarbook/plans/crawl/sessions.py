@@ -7,8 +7,7 @@ from cellarbook.functions.markup import decode_attributes, raw_attribute, start_
 from cellarbook.functions.shop import LOGIN_PATH, is_login_attempt, is_signed_in
 from cellarbook.functions.text import is_filled, matches_whole
 from cellarbook.functions.urls import query_parameter
-from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.pages import history_pages
+from cellarbook.plans.crawl.pages import history_pages, ready_to_parse
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 
@@ -21,7 +20,7 @@ def hidden_fields(pages: DataFrame) -> DataFrame:
     attributes = ("type", "name", "value")
     forms = pages.where((F.col("http_method") == "GET") & F.col("url").endswith(LOGIN_PATH))
     return (
-        spread_if_small(forms)
+        ready_to_parse(forms)
         .select("fetch_id", start_tags(F.col("html"), "input").alias("inputs"))
         .select("fetch_id", *map(of_every_input, attributes))
         .withColumns({name: decode_attributes(F.col(name)) for name in attributes})

@@ -22,8 +22,7 @@ from cellarbook.functions.shop import (
 )
 from cellarbook.functions.text import contains_any_case, first_capture, is_filled, trim_white_space
 from cellarbook.functions.urls import absolute_url
-from cellarbook.operators.sizing import spread_if_small
-from cellarbook.plans.crawl.pages import fetch_failure, order_pages, product_links
+from cellarbook.plans.crawl.pages import fetch_failure, order_pages, product_links, ready_to_parse
 from cellarbook.sources.tables import CRAWLED_PAGES
 
 HEADER_FIELDS = ("order_number", "order_date", "order_total", "pdf_path")
@@ -83,7 +82,7 @@ def parse_order_pages(pages: DataFrame, naming: Naming = Naming(), more_tags: Se
         "download_dir": F.lit(naming.documents_folder),
     }
     return (
-        spread_if_small(pages)
+        ready_to_parse(pages)
         .withColumn("hrefs", raw_hrefs(html))
         .withColumns(parsed)
         .withColumns(landmarks)

@@ -10,9 +10,9 @@ from cellarbook.functions.elements import parse_page
 from cellarbook.functions.shop import DOCUMENTS_FOLDER, PAGES_FOLDER, Naming
 from cellarbook.operators.joins import salted_join
 from cellarbook.operators.ranking import keep_greatest
-from cellarbook.operators.sizing import broadcast_if_small, spread_if_small
+from cellarbook.operators.sizing import broadcast_if_small
 from cellarbook.plans.crawl.links import is_styled_link, link_targets
-from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, is_order_page, order_pages
+from cellarbook.plans.crawl.pages import FETCH_ORDER, history_pages, is_order_page, order_pages, ready_to_parse
 from cellarbook.plans.orders.extraction import RECORD_FIELDS, RECORD_SCHEMA, extract_order_fields, has_order_label
 from cellarbook.sources.scratch import stage
 from cellarbook.sources.store import Store
@@ -32,7 +32,7 @@ def scrape_orders(pages: DataFrame, naming: Naming = Naming()) -> dict[str, Data
     """
     view_links = link_targets(F.filter("page.elements", is_styled_link)).alias("links")
     histories = stage(
-        spread_if_small(history_pages(pages))
+        ready_to_parse(history_pages(pages))
         .withColumn("page", parse_page(F.col("html"), {"a"}))
         .select(F.col("fetch_id").alias("history_fetch_id"), "run_id", "member_id", view_links)
         .distinct()

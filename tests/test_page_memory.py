@@ -89,3 +89,10 @@ def test_a_smaller_batch_size_is_kept_and_a_longer_page_is_read_whole(spark, dat
     pages = [fetch(1000, f"{SITE}/my-account/order-history/", history_page(1)), long_order_pages()[0]]
     assert_rows(JOBS["order_scrape"](spark, data.add(crawled_pages=pages)).select("order_number"), [("WEB-1",)])
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64k"
+
+
+def test_document_links_are_read_in_small_batches_in_a_session_that_is_not_the_active_one(spark, data, small_batches):
+    links = JOBS["order_document_links"](spark.newSession(), data.add(crawled_pages=long_order_pages()))
+    expected = [(order, kind, str(order)) for order in ORDERS for kind in ("receipt", "wine_notes")]
+    assert_rows(links.select("fetch_id", "kind", "order_digits"), expected)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
